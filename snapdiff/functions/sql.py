@@ -1,0 +1,93 @@
+"""Helpers for composing Spark SQL expressions as text.
+
+Expressions that repeat for every column of a wide table are built as text, because text reaches the
+JVM in one call, whereas each ``Column`` method costs several.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from datetime import date
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
+
+
+class Value(NamedTuple):
+    """A SQL expression and its type."""
+
+    sql: str
+    type: DataType
+
+
+def quote(name: str) -> str:
+    """A column name as a SQL identifier, so that dots, spaces and back-ticks in it are harmless."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def quoted(names: Iterable[str]) -> list[str]:
+    """Each name as a SQL identifier."""
+    return [quote(name) for name in names]
+
+
+def listed(names: Iterable[str]) -> str:
+    """The names as one comma-separated list of identifiers."""
+    return ", ".join(quoted(names))
+
+
+def text_literal(text: str) -> str:
+    """A string as a SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def date_literal(day: date | None) -> str:
+    """A date, or its absence, as a SQL literal."""
+    return f"DATE '{day.isoformat()}'" if day else "CAST(NULL AS DATE)"
+
+
+def all_of(conditions: Iterable[str]) -> str:
+    """The conjunction of ``conditions``; true if there are none."""
+    return "(" + (" AND ".join(f"({condition})" for condition in conditions) or "true") + ")"
+
+
+def any_of(conditions: Iterable[str]) -> str:
+    """The disjunction of ``conditions``; false if there are none."""
+    return "(" + (" OR ".join(f"({condition})" for condition in conditions) or "false") + ")"
+
+
+def not_null(names: Iterable[str]) -> str:
+    """True where none of the named columns is null."""
+    return all_of(f"{quote(name)} IS NOT NULL" for name in names)
+
+
+def count_up_to(sorted_array: str, length: int, value: str) -> str:
+    """How many entries of a sorted array are at most ``value``, by binary search; 0 for null."""
+    strides = ", ".join(str(1 << bit) for bit in reversed(range(max(length.bit_length(), 1))))
+    return (
+        f"aggregate(array({strides}), 0, (__found, __stride) ->"
+        f" IF(get({sorted_array}, __found + __stride - 1) <= {value}, __found + __stride, __found))"
+    )
+
+
+def values_of(rows: DataFrame, names: Iterable[str]) -> list[Value]:
+    """The named columns with their types."""
+    types = {field.name: field.dataType for field in rows.schema}
+    return [Value(quote(name), types[name]) for name in names]
+
+
+def other_columns(rows: DataFrame, excluded: Iterable[str]) -> list[str]:
+    """The columns of ``rows`` that are not excluded, in table order."""
+    excluded = set(excluded)
+    return [name for name in rows.columns if name not in excluded]
+
+
+def aggregate(rows: DataFrame, by: Iterable[str], *aggregates: str) -> DataFrame:
+    """Group by the named columns and evaluate SQL aggregates."""
+    return rows.groupBy(*quoted(by)).agg(*map(F.expr, aggregates))
+
+
+def firsts(names: Iterable[str]) -> list[str]:
+    """Aggregates that keep the named columns of a group whose rows are all alike."""
+    return [f"first({name}) AS {name}" for name in quoted(names)]

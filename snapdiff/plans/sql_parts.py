@@ -1,0 +1,90 @@
+"""Building blocks of the DuckDB statements that say what each query returns.
+
+They compare values directly and pair rows naively, and so share no method with the Spark code.
+"""
+
+VALUE_NAMES = (
+    "first_name last_name dept role location salary bonus age years_exp manager_id team_size rating status email"
+).split()
+VALUES = ", ".join(VALUE_NAMES)
+ROSTER_VALUES = "dept_id, pay_band, salary, terms, status"
+
+
+def each(template: str, names=VALUE_NAMES, separator: str = ", ") -> str:
+    """The template filled in for every column name."""
+    return separator.join(template.format(name) for name in names)
+
+
+def double_text(sql: str) -> str:
+    """A double as text, in which the sign of zero shows and NaN equals NaN."""
+    return f"CASE WHEN isnan({sql}) THEN 'NaN' ELSE replace({sql}::VARCHAR, 'inf', 'Infinity') END"
+
+
+def java_double_text(sql: str) -> str:
+    """A double's shortest text, with an exponent below 0.001 and from ten million up."""
+    digits = f"trim(regexp_replace({sql}::VARCHAR, 'e.*|[-.]', '', 'g'), '0')"
+    exponent = f"split_part(printf('%.*e', (length({digits}) - 1)::INT, {sql}), 'e', 2)::INT"
+    return f"""CASE WHEN isfinite({sql}) AND {sql} <> 0 AND (abs({sql}) < 0.001 OR abs({sql}) >= 1e7)
+        THEN concat(if({sql} < 0, '-', ''), {digits}[1], '.', coalesce(nullif({digits}[2:], ''), '0'), 'E', {exponent})
+        ELSE {double_text(sql)} END"""
+
+
+def exact_list(names=VALUE_NAMES) -> str:
+    """Employee values as one list that compares exactly."""
+    return "[" + ", ".join(double_text(name) if name == "rating" else f"{name}::VARCHAR" for name in names) + "]"
+
+
+def flag(existed: str, exists: str, same: str) -> str:
+    """The change flag for three conditions."""
+    return (
+        f"CASE WHEN ({existed}) AND ({exists}) THEN if({same}, 'NC', 'U')"
+        f" WHEN {exists} THEN 'I' WHEN {existed} THEN 'D' ELSE 'NC' END"
+    )
+
+
+def counts(**flags: str) -> str:
+    """One named count per flag."""
+    return ", ".join(f"count(*) FILTER (cdc_flag = '{value}') AS {name}" for name, value in flags.items())
+
+
+# p and c: the employee snapshots, with each row's values as the list v.
+PREV = f"p AS (SELECT *, {exact_list()} AS v FROM employees_prev)"
+CURR = f"c AS (SELECT *, {exact_list()} AS v FROM employees_curr)"
+SAME = "p.v IS NOT DISTINCT FROM c.v"
+PAIR_FLAG = flag("p.v IS NOT NULL", "c.v IS NOT NULL", SAME)
+
+# p and c without repeats, null ids, and ids that are ambiguous in either.
+CLEAN = f"""
+    dp AS (SELECT DISTINCT ON (emp_id, v) *, {exact_list()} AS v FROM employees_prev WHERE emp_id IS NOT NULL),
+    dc AS (SELECT DISTINCT ON (emp_id, v) *, {exact_list()} AS v FROM employees_curr WHERE emp_id IS NOT NULL),
+    ambiguous AS (
+        SELECT emp_id FROM dp GROUP BY 1 HAVING count(*) > 1 UNION SELECT emp_id FROM dc GROUP BY 1 HAVING count(*) > 1),
+    p AS (SELECT * FROM dp ANTI JOIN ambiguous USING (emp_id)),
+    c AS (SELECT * FROM dc ANTI JOIN ambiguous USING (emp_id))"""
+
+# records: the feed without redeliveries and null ids, numbered by n in the order of saving.
+RECORDS = f"""
+    records AS (
+        SELECT *, {exact_list()} AS v, row_number() OVER (ORDER BY changed_at, record_id) AS n
+        FROM (SELECT DISTINCT ON (record_id) * FROM employee_feed WHERE emp_id IS NOT NULL))"""
+
+
+def last_records(condition: str = "true") -> str:
+    """Each id's last record among those that meet a condition."""
+    return f"(SELECT * FROM records WHERE {condition} QUALIFY n = max(n) OVER (PARTITION BY emp_id))"
+
+
+def numbered_roster(source: str = "roster_snapshots") -> str:
+    """``dates`` numbered by n, and the distinct ``roster`` rows with n and their values as the struct v."""
+    return f"""
+    dates AS (SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) AS n FROM {source} GROUP BY 1),
+    roster AS (SELECT DISTINCT *, struct_pack({ROSTER_VALUES}) AS v FROM {source} JOIN dates USING (snapshot_date))"""
+
+
+# roster_audit: every roster snapshot against the one before it.
+ROSTER_AUDIT = f"""{numbered_roster()},
+    roster_audit AS (
+        SELECT d.snapshot_date, coalesce(c.emp_id, p.emp_id) AS emp_id, {each("c.{}", ROSTER_VALUES.split(", "))},
+            {flag("p.n > 0", "c.n > 0", SAME)} AS cdc_flag
+        FROM roster c FULL JOIN roster p ON p.emp_id = c.emp_id AND p.n + 1 = c.n
+        JOIN dates d ON d.n = coalesce(c.n, p.n + 1))"""

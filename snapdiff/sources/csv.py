@@ -1,0 +1,204 @@
+"""CSV snapshots: reading them under inferred or declared types, and checking their lines.
+
+Files have a header. Commas separate fields, double quotes enclose them, and a backslash escapes a
+quote; no field spans lines. Blank lines are skipped, fields stay untrimmed and empty ones are null.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from snapdiff.functions.equality import FLOAT_TYPES
+from snapdiff.functions.numbers import DECIMAL, canonical_decimal, convert, matches, parse_number, unsigned_zero
+from snapdiff.functions.sql import aggregate, listed, quote, quoted, text_literal, values_of
+from snapdiff.operators.validation import check_comparison, require_columns
+from snapdiff.sources.files import Location
+from snapdiff.sources.inline import empty_table
+
+# What a column's fields can be, from the narrowest kind to the widest.
+KINDS = ("empty", "integer", "decimal", "text")
+LINES_PER_FILE = 500_000
+
+_MALFORMED = "__malformed"
+_BIGINT_DIGITS = 18
+_DECIMAL_DIGITS = 38
+
+
+class CsvSnapshots(NamedTuple):
+    """Two snapshots with the same column types, and their numbers of rows."""
+
+    prev: DataFrame
+    curr: DataFrame
+    prev_rows: int
+    curr_rows: int
+
+
+def read_csv_snapshots(spark: SparkSession, prev_path: str, curr_path: str, keys: Sequence[str]) -> CsvSnapshots:
+    """Read two snapshots with one set of types, inferred from both together in a single pass.
+
+    Inferring each side alone would make ``100`` differ from ``100.0`` once one file has a fraction.
+    Missing fields are null and surplus ones are dropped. A bad request is refused from the headers.
+    """
+    prev, curr = read_fields(spark, prev_path), read_fields(spark, curr_path)
+    prev = prev if prev.columns else empty_table(spark, curr.schema)
+    curr = curr if curr.columns else empty_table(spark, prev.schema)
+    check_comparison(prev, curr, keys)
+    profile = sorted(_profile(prev, curr).collect(), key=lambda column: column.position)
+    typed = [f"{_inferred(name, column)} AS {name}" for name, column in zip(quoted(curr.columns), profile)]
+    return CsvSnapshots(prev.selectExpr(typed), curr.selectExpr(typed), profile[0].prev_rows, profile[0].curr_rows)
+
+
+def read_fields(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files as text columns named by the header, which all files must share. An empty folder has no columns."""
+    location = Location(spark, path)
+    if location.exists() and all(name[0] in "._" for name in location.names()):
+        return empty_table(spark, T.StructType())
+    return spark.read.csv(path, header=True, enforceSchema=False, recursiveFileLookup=True)
+
+
+def type_drift(prev: DataFrame, curr: DataFrame) -> DataFrame:
+    """Per text column: the kind of its fields on each side and on both, and how many fit only text."""
+    names = ", ".join(text_literal(name) for name in curr.columns)
+    kinds = f"array({', '.join(text_literal(kind) for kind in KINDS)})"
+    return _profile(prev, curr).selectExpr(
+        f"array({names})[position] AS column_name",
+        *(f"{kinds}[{side}_kind] AS {side}_type" for side in ("prev", "curr", "common")),
+        "text_fields",
+    )
+
+
+def read_checked_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The data lines of CSV files, each with its ``file``, as :func:`check_lines` judges them."""
+    header = read_fields(spark, path).columns or schema.names
+    require_columns(header, schema.names, "column_not_in_header", f"the header in {path} lacks declared columns")
+    require_columns(schema.names, header, "column_not_declared", f"the header in {path} has undeclared columns")
+    lines = spark.read.text(path, recursiveFileLookup=True).selectExpr("_metadata.file_path AS file", "value AS line")
+    is_header = " AND ".join(f"fields.{quote(name)} <=> {text_literal(name)}" for name in header)
+    return _judged(_split(lines, header).where(f"NOT ({is_header})"), schema)
+
+
+def split_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The column ``line`` as text columns. Missing fields are null and surplus ones are dropped."""
+    return _split(lines, names).selectExpr([f"fields.{name}" for name in quoted(names)])
+
+
+def check_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    """Judge the column ``line`` by a schema, adding the typed ``row``, a ``reason`` and the first ``bad_column``.
+
+    ``reason`` is null for a valid line, else ``field_count``, ``bad_number`` or ``bad_value``. A number is
+    optionally signed digits that fit 64 bits; fractional types may add a point and digits.
+    """
+    return _judged(_split(lines, schema.names), schema)
+
+
+def valid_rows(checked: DataFrame) -> DataFrame:
+    """The typed rows of the lines that passed their check."""
+    return checked.where("reason IS NULL").select("row.*")
+
+
+def with_types(rows: DataFrame, types: T.StructType) -> DataFrame:
+    """Convert the columns that ``types`` names; a value that cannot be converted becomes null."""
+    return rows.selectExpr(
+        *(
+            f"{convert(value, types[name].dataType)} AS {value.sql}" if name in types.names else value.sql
+            for name, value in zip(rows.columns, values_of(rows, rows.columns))
+        )
+    )
+
+
+def as_exported(table: DataFrame) -> DataFrame:
+    """A table without the distinctions that CSV loses: empty text and NaN are null, and zero has no sign."""
+
+    def exported(sql: str, kind: T.DataType) -> str:
+        if isinstance(kind, T.StringType):
+            return f"nullif({sql}, '') AS {sql}"
+        return f"IF(isnan({sql}), NULL, {unsigned_zero(sql)}) AS {sql}" if isinstance(kind, FLOAT_TYPES) else sql
+
+    return table.selectExpr([exported(*value) for value in values_of(table, table.columns)])
+
+
+def unpack_lines(lines: DataFrame, folder: object, sides: Sequence[str]) -> Mapping[str, str]:
+    """Write a table of (``file_id``, ``line_no``, ``side``, ``line``) as CSV files; return each side's folder.
+
+    A long file is cut into parts that each repeat its header, so no task has to write it alone.
+    """
+    body = lines.where("line_no > 1").selectExpr("*", f"line_no DIV {LINES_PER_FILE} AS part")
+    files = aggregate(lines, ["side", "file_id"], "min_by(line, line_no) AS line", "max(line_no) AS length")
+    headers = files.selectExpr("* EXCEPT (length)", "1 AS line_no", f"explode(sequence(0, length DIV {LINES_PER_FILE})) AS part")
+    place = ["side", "file_id", "part"]
+    parts = body.unionByName(headers).repartition(*place).sortWithinPartitions(*place, "line_no")
+    parts.select(*place, "line").write.partitionBy(*place).text(str(folder))
+    locations = {side: Location(lines.sparkSession, folder) / f"side={side}" for side in sides}
+    for location in locations.values():
+        location.make_folder()
+    return {side: location.path for side, location in locations.items()}
+
+
+def _split(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add the struct ``fields`` to the lines that are not blank.
+
+    Passing it through a generator stops the optimizer from parsing a line again for every use of a field.
+    """
+    layout = ", ".join(f"{name} STRING" for name in quoted([*names, _MALFORMED]))
+    parsed = F.from_csv("line", layout, {"columnNameOfCorruptRecord": _MALFORMED})
+    return lines.where("trim(line) != ''").withColumn("fields", F.explode(F.array(parsed)))
+
+
+def _judged(split: DataFrame, schema: T.StructType) -> DataFrame:
+    typed, offences = [], []
+    for field, name in zip(schema, quoted(schema.names)):
+        reason = "bad_number" if isinstance(field.dataType, T.NumericType) else "bad_value"
+        typed.append(f"{_declared(f'fields.{name}', field.dataType)} AS {name}")
+        offences.append(f"WHEN fields.{name} IS NOT NULL AND row.{name} IS NULL THEN array('{reason}', {text_literal(field.name)})")
+    offence = f"CASE WHEN fields.{_MALFORMED} IS NOT NULL THEN array('field_count', NULL) {' '.join(offences)} END"
+    return (
+        split.selectExpr("*", f"explode(array(struct({', '.join(typed)}))) AS row")
+        .selectExpr("* EXCEPT (fields)", f"{offence} AS offence")
+        .selectExpr("* EXCEPT (offence)", "offence[0] AS reason", "offence[1] AS bad_column")
+    )
+
+
+def _declared(text: str, kind: T.DataType) -> str:
+    """A field in its declared type, or null if it does not fit."""
+    if isinstance(kind, T.FractionalType):
+        fits = f"try_cast(substring_index({text}, '.', 1) AS BIGINT) IS NOT NULL"
+        return f"IF({fits}, {parse_number(text, kind)}, NULL)"
+    return parse_number(text, kind) if isinstance(kind, T.IntegralType) else f"try_cast({text} AS {kind.simpleString()})"
+
+
+def _profile(prev: DataFrame, curr: DataFrame) -> DataFrame:
+    """One row per column position, with the kinds of its fields and the digits its numbers need."""
+    fields = f"posexplode(array({listed(curr.columns)})) AS (position, field)"
+    # One null field on no side, so that every column has a row even when there is no data.
+    seeds = curr.sparkSession.range(len(curr.columns), numPartitions=1).selectExpr("int(id) AS position")
+    rows = prev.selectExpr("'prev' AS side", fields).unionByName(curr.selectExpr("'curr' AS side", fields))
+    kind = f"CASE WHEN field IS NULL THEN 0 WHEN NOT {matches('field', DECIMAL)} THEN 3 ELSE 1 + int(contains(field, '.')) END"
+    whole_digits = "length(substring_index(field, '.', 1))"
+    classified = rows.unionByName(seeds, allowMissingColumns=True).selectExpr("*", f"{kind} AS kind")
+    return aggregate(
+        classified,
+        ["position"],
+        *(f"max(IF(side = '{side}', kind, 0)) AS {side}_kind" for side in ("prev", "curr")),
+        *(f"count_if(side = '{side}') AS {side}_rows" for side in ("prev", "curr")),
+        "max(kind) AS common_kind",
+        "count_if(kind = 3) AS text_fields",
+        f"max(IF(kind IN (1, 2), {whole_digits}, 0)) AS whole_digits",
+        f"max(IF(kind = 2, length(field) - {whole_digits} - 1, 0)) AS scale",
+    )
+
+
+def _inferred(text: str, column: Row) -> str:
+    """A text column in the narrowest type that holds all its values exactly."""
+    kind, precision = KINDS[column.common_kind], column.whole_digits + column.scale
+    if kind in ("empty", "text"):
+        return text
+    if kind == "integer" and precision <= _BIGINT_DIGITS:
+        return f"CAST({text} AS BIGINT)"
+    if precision <= _DECIMAL_DIGITS:
+        return f"CAST({text} AS DECIMAL({precision}, {column.scale}))"
+    return canonical_decimal(text)
