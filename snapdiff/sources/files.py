@@ -32,10 +32,7 @@ class Location:
         system, path = self._resolve()
         if not system.exists(path):
             return []
-        apache = self.spark._jvm.org.apache
-        paths = apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(path))
-        listing = apache.commons.lang3.StringUtils.join(paths, "\n")
-        return sorted(line.rsplit("/", 1)[-1] for line in listing.split("\n") if line)
+        return sorted(status.getPath().getName() for status in system.listStatus(path))
 
     def make_folder(self) -> None:
         """Create the folder and its parents, unless it exists."""
