@@ -1 +1 @@
-"""Builders of Spark SQL expressions. They read no data and use no Python UDFs."""
+"""Column expressions built from Spark's own functions. They read no data and use no Python UDFs."""

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapdiff.functions.columns import Value, values_of
 from snapdiff.functions.equality import exact_parts, framed_text, plain_text
-from snapdiff.functions.sql import Value, values_of
 from snapdiff.labels import ROW_HASH
 
 # The working column that holds a row's digest.
@@ -19,45 +19,43 @@ SEPARATOR = "|"
 NULL_TEXT = "__NULL__"
 
 
-def fingerprint(values: Iterable[Value]) -> str:
-    """A 128-bit digest: two differently seeded xxHash64 values over the typed columns and their null marks.
+def fingerprint(values: Iterable[Value]) -> Column:
+    """A 128-bit digest: a struct of two differently seeded xxHash64 values, ``high`` and ``low``.
 
-    No text is built, which makes it far cheaper than SHA-256. It guards against chance, not against
-    someone who crafts collisions.
+    Spark's hashes skip nulls, so each value is preceded by a mark that says whether it is null. No text
+    is built for simple types, which makes this far cheaper than SHA-256. It guards against chance, not
+    against someone who crafts collisions.
     """
-    parts = "".join(f", {part}" for value in values for part in (f"isnull({value.sql})", *exact_parts(value)))
-    return f"named_struct('high', xxhash64(1{parts}), 'low', xxhash64(2{parts}))"
+    parts = [part for value in values for part in (F.isnull(value.column), *exact_parts(value))]
+    return F.struct(F.xxhash64(F.lit(1), *parts).alias("high"), F.xxhash64(F.lit(2), *parts).alias("low"))
 
 
-def sole_fingerprint(column: str = DIGEST) -> str:
-    """An aggregate: the fingerprint that all rows of a group share, or null if they differ."""
-    high, low = f"({column}).high", f"({column}).low"
-    return (
-        f"IF(min({high}) = max({high}) AND min({low}) = max({low}),"
-        f" named_struct('high', min({high}), 'low', min({low})), NULL)"
-    )
+def sole_fingerprint(digest: Column) -> Column:
+    """An aggregate: the fingerprint that all rows of a group share, or null if they differ.
 
-
-def sha256_digest(values: Iterable[Value]) -> str:
-    """The 32 bytes of SHA-256 over an unambiguous text. For untrusted sources and for digests kept long."""
-    return f"unhex(sha2({framed_text(values)}, 256))"
+    It needs four numbers per group, where counting distinct fingerprints would need another shuffle.
+    """
+    high, low = digest["high"], digest["low"]
+    least, greatest = (F.struct(pick(high).alias("high"), pick(low).alias("low")) for pick in (F.min, F.max))
+    return F.when(least == greatest, least)
 
 
-def delimited_text(values: Iterable[Value]) -> str:
-    """The values joined by the separator, with nothing escaped."""
-    fields = ", ".join(plain_text(value) for value in values)
-    return f"array_join(CAST(array({fields}) AS ARRAY<STRING>), '{SEPARATOR}', '{NULL_TEXT}')"
+def sha256_digest(values: Iterable[Value]) -> Column:
+    """The 32 bytes of SHA-256 over an unambiguous text, for sources that might craft collisions."""
+    return F.unhex(F.sha2(framed_text(values), 256))
 
 
-def delimited_digest(values: Iterable[Value]) -> str:
-    """SHA-256 of the delimited text in 64 hex digits, for agreeing with digests stored in that format.
+def delimited_digest(values: Iterable[Value]) -> Column:
+    """SHA-256, in 64 hex digits, of the values joined by the separator with nothing escaped.
 
-    It misses text that moves across a separator, and confuses null with the text written for it.
+    It exists to agree with digests stored in that format. It misses text that moves across a separator,
+    and confuses null with the text that is written for it.
     """
-    return f"sha2({delimited_text(values)}, 256)"
+    fields = F.array(*map(plain_text, values)).cast("array<string>")
+    return F.sha2(F.array_join(fields, SEPARATOR, NULL_TEXT), 256)
 
 
-DIGESTS: dict[str, Callable[[Iterable[Value]], str]] = {
+DIGESTS: dict[str, Callable[[Iterable[Value]], Column]] = {
     "xxhash": fingerprint,
     "sha256": sha256_digest,
     "delimited": delimited_digest,
@@ -65,20 +63,20 @@ DIGESTS: dict[str, Callable[[Iterable[Value]], str]] = {
 }
 
 
-def digest_function(name: str) -> Callable[[Iterable[Value]], str]:
+def digest_function(name: str) -> Callable[[Iterable[Value]], Column]:
     """The digest of that name. ``exact`` hashes nothing: it is the whole row as unambiguous text."""
     if name not in DIGESTS:
         raise ValueError(f"unknown digest {name!r}; choose one of {sorted(DIGESTS)}")
     return DIGESTS[name]
 
 
-def fingerprint_column(rows: DataFrame, columns: Iterable[str]) -> str:
-    """SQL for the working column with the fingerprint of the named columns."""
-    return f"{fingerprint(values_of(rows, columns))} AS {DIGEST}"
-
-
 def with_row_digest(
     rows: DataFrame, columns: Sequence[str], name: str = ROW_HASH, digest: str = "delimited"
 ) -> DataFrame:
     """Add a column with the digest of ``columns``, taken in the order given."""
-    return rows.withColumn(name, F.expr(digest_function(digest)(values_of(rows, columns))))
+    return rows.withColumn(name, digest_function(digest)(values_of(rows, columns)))
+
+
+def with_fingerprint(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add the working column ``DIGEST`` with the fingerprint of ``columns``."""
+    return with_row_digest(rows, columns, DIGEST, "xxhash")

@@ -10,94 +10,110 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snapdiff.functions.numbers import shortest_text
-from snapdiff.functions.sql import Value, all_of, quote
+from snapdiff.functions.columns import Value, all_of, is_true
+from snapdiff.functions.numbers import FLOAT_TYPES, shortest_text
 
 NESTED_TYPES = (T.ArrayType, T.MapType, T.StructType, T.VariantType)
-FLOAT_TYPES = (T.FloatType, T.DoubleType)
 
 
-def exact_text(value: Value, depth: int = 0) -> str:
+def exact_text(value: Value) -> Column:
     """Text that is equal for two values of one type exactly if they are the same. Null stays null."""
-    sql, kind = value
-    item = f"__item{depth}"
-    if isinstance(kind, T.ArrayType):
-        element = framed_text([Value(item, kind.elementType)], depth + 1)
-        return f"array_join(transform({sql}, {item} -> {element}), '')"
-    if isinstance(kind, T.MapType):
-        entry = framed_text([Value(f"{item}.key", kind.keyType), Value(f"{item}.value", kind.valueType)], depth + 1)
-        return f"array_join(sort_array(transform(map_entries({sql}), {item} -> {entry})), '')"
-    if isinstance(kind, T.StructType):
-        fields = framed_text([Value(f"{sql}.{quote(field.name)}", field.dataType) for field in kind], depth)
-        return f"IF({sql} IS NULL, NULL, {fields})"
-    if isinstance(kind, T.VariantType):
-        return f"to_json({sql})"
-    if isinstance(kind, T.BinaryType):
-        return f"hex({sql})"
-    if isinstance(kind, T.TimestampType):
-        return f"CAST(unix_micros({sql}) AS STRING)"
-    return f"CAST({sql} AS STRING)"
-
-
-def framed_text(values: Iterable[Value], depth: int = 0) -> str:
-    """Several values as one text, each quoted, so that none can pass for null or run into the next."""
-    fields = (f"""coalesce(concat('"', replace({exact_text(v, depth)}, '"', '""'), '",'), ',')""" for v in values)
-    return f"concat({', '.join(fields)})"
-
-
-def exact_parts(value: Value) -> list[str]:
+    column, kind = value
+    match kind:
+        case T.ArrayType():
+            return _joined(F.transform(column, lambda item: _in_quotes(Value(item, kind.elementType))))
+        case T.MapType():
+            entries = F.transform(
+                F.map_entries(column),
+                lambda entry: framed_text([Value(entry["key"], kind.keyType), Value(entry["value"], kind.valueType)]),
+            )
+            return _joined(F.sort_array(entries))
+        case T.StructType():
+            return F.when(column.isNotNull(), framed_text(Value(column[field.name], field.dataType) for field in kind))
+        case T.VariantType():
+            return F.to_json(column)
+        case T.BinaryType():
+            return F.hex(column)
+        case T.TimestampType():
+            return F.unix_micros(column).cast("string")
+        case _:
+            return column.cast("string")
+
+
+def framed_text(values: Iterable[Value]) -> Column:
+    """Several values as one text, each in quotes, so that none can pass for null or run into the next."""
+    return _joined(F.array(*map(_in_quotes, values)).cast("array<string>"))
+
+
+def exact_parts(value: Value) -> list[Column]:
     """Simple expressions that Spark's own equality and hashes treat as exact equality treats the value."""
-    sql, kind = value
+    column, kind = value
     if isinstance(kind, FLOAT_TYPES):
-        return [sql, f"({sql} = 0 AND CAST({sql} AS STRING) = '-0.0')"]
+        return [column, (column == 0) & (column.cast("string") == "-0.0")]
     collated = isinstance(kind, T.StringType) and kind != T.StringType()
-    return [exact_text(value)] if collated or isinstance(kind, NESTED_TYPES) else [sql]
+    return [exact_text(value)] if collated or isinstance(kind, NESTED_TYPES) else [column]
 
 
-def same_value(left: Value, right: Value) -> str:
+def same_value(left: Value, right: Value) -> Column:
     """True if two values of one type are exactly equal; never null."""
-    return all_of(f"{a} <=> {b}" for a, b in zip(exact_parts(left), exact_parts(right), strict=True))
+    return all_of(a.eqNullSafe(b) for a, b in zip(exact_parts(left), exact_parts(right), strict=True))
 
 
-def readable_text(value: Value) -> str:
-    """A value as text for people: JSON for nested values and hex digits for bytes."""
-    if isinstance(value.type, NESTED_TYPES):
-        return f"to_json({value.sql})"
-    if isinstance(value.type, T.BinaryType):
-        return f"hex({value.sql})"
-    return plain_text(value)
+def plain_text(value: Value) -> Column:
+    """Spark's cast to text, with doubles in their shortest form."""
+    if value.type == T.StringType():
+        return value.column
+    return shortest_text(value.column) if isinstance(value.type, T.DoubleType) else value.column.cast("string")
 
 
-def plain_text(value: Value) -> str:
-    """Spark's cast to text, with doubles in their shortest form."""
-    return shortest_text(value.sql) if isinstance(value.type, T.DoubleType) else f"CAST({value.sql} AS STRING)"
+def readable_text(value: Value) -> Column:
+    """A value as text for people: JSON for nested values and hex digits for bytes."""
+    if isinstance(value.type, NESTED_TYPES):
+        return F.to_json(value.column)
+    return F.hex(value.column) if isinstance(value.type, T.BinaryType) else plain_text(value)
 
 
-def folded_text(text: str) -> str:
-    """Text in NFC form, lower-cased, with single spaces and trimmed; null if nothing is left.
+def folded_text(text: Column) -> Column:
+    """Text in NFC form, lower-cased, with single spaces and trimmed. Null becomes empty text.
 
     Spark has no normalising function, so text that is not plain ASCII goes to the ICU library that
-    ships with it.
+    ships with it. That keeps the rows inside the JVM.
     """
-    composed = f"java_method('com.ibm.icu.text.Normalizer', 'compose', {text}, false)"
-    normal = rf"IF({text} RLIKE r'[^\x00-\x7F]', {composed}, {text})"
-    return rf"nullif(trim(regexp_replace(lower({normal}), r'[ \t-\r]+', ' ')), '')"
+    composed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False))
+    normal = F.when(F.octet_length(text) > F.length(text), composed).otherwise(F.coalesce(text, F.lit("")))
+    return F.trim(F.regexp_replace(F.lower(normal), r"[ \t-\r]+", " "))
 
 
 @dataclass(frozen=True)
 class Tolerance:
-    """Which differences to overlook: those of spelling in text, and small ones in floating-point numbers."""
+    """Which differences to overlook.
+
+    Attributes:
+        fold_text: Overlook case, white space and Unicode form, and let blank text equal null.
+        float_margin: How far apart two floating-point numbers may be.
+    """
 
     fold_text: bool = True
     float_margin: float = 0.001
 
-    def close_enough(self, left: Value, right: Value) -> str:
+    def close_enough(self, left: Value, right: Value) -> Column:
         """True if two values of one type are equal but for the tolerated differences; never null."""
         same = same_value(left, right)
         if self.fold_text and isinstance(left.type, T.StringType):
-            return f"IF({same}, true, {folded_text(left.sql)} <=> {folded_text(right.sql)})"
+            return same | (folded_text(left.column) == folded_text(right.column))
         if isinstance(left.type, FLOAT_TYPES):
-            return f"({same} OR (abs({left.sql} - {right.sql}) <= {self.float_margin!r}D) IS TRUE)"
+            return same | is_true(F.abs(left.column - right.column) <= self.float_margin)
         return same
+
+
+def _in_quotes(value: Value) -> Column:
+    quote = F.lit('"')
+    return F.concat(quote, F.replace(exact_text(value), quote, F.lit('""')), quote)
+
+
+def _joined(quoted_texts: Column) -> Column:
+    return F.array_join(quoted_texts, ",", null_replacement="~")

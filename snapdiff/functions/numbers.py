@@ -2,61 +2,62 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, NumericType, StringType
+import sys
 
-from snapdiff.functions.sql import Value
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Optionally signed ASCII digits, and the same with an optional point and more digits.
-INTEGER = "[+-]?[0-9]+"
-DECIMAL = "[+-]?[0-9]+(?:[.][0-9]+)?"
+from snapdiff.functions.columns import Value
 
+FLOAT_TYPES = (T.FloatType, T.DoubleType)
 
-def matches(text: str, pattern: str) -> str:
-    """True if the whole text matches the regular expression."""
-    return rf"{text} RLIKE r'\A(?:{pattern})\z'"
+# Whole texts of optionally signed ASCII digits, and the same with an optional point and more digits.
+INTEGER = r"\A[+-]?[0-9]+\z"
+DECIMAL = r"\A[+-]?[0-9]+(?:\.[0-9]+)?\z"
 
 
-def parse_number(text: str, target: NumericType) -> str:
+def parse_number(text: Column, target: T.NumericType) -> Column:
     """The number that plain digits stand for; null for any other text or if it does not fit ``target``."""
-    pattern = INTEGER if isinstance(target, IntegralType) else DECIMAL
-    number = f"try_cast({text} AS {target.simpleString()})"
-    if isinstance(target, (FloatType, DoubleType)):
+    number = text.try_cast(target)
+    if isinstance(target, FLOAT_TYPES):
         number = unsigned_zero(number)
-    return f"IF({matches(text, pattern)}, {number}, NULL)"
+    return F.when(text.rlike(INTEGER if isinstance(target, T.IntegralType) else DECIMAL), number)
 
 
-def unsigned_zero(number: str) -> str:
+def unsigned_zero(number: Column) -> Column:
     """The same floating-point value, with -0.0 turned into 0.0."""
-    return f"({number} + 0)"
+    return F.when(number == 0, F.abs(number)).otherwise(number)
 
 
-def canonical_decimal(text: str) -> str:
+def canonical_decimal(text: Column) -> Column:
     """One spelling per value for decimal text of any length: ``+007.50`` becomes ``7.5``."""
-    no_padding = rf"regexp_replace({text}, r'\A(?:\+|(-))?0*(?=[0-9])', '$1')"
-    no_trailing_zeros = rf"regexp_replace({no_padding}, r'(?:\.0+|(\.[0-9]*[1-9])0+)\z', '$1')"
-    return rf"regexp_replace({no_trailing_zeros}, r'\A-0\z', '0')"
+    no_padding = F.regexp_replace(text, r"\A(?:\+|(-))?0*(?=[0-9])", "$1")
+    no_trailing_zeros = F.regexp_replace(no_padding, r"(?:\.0+|(\.[0-9]*[1-9])0+)\z", "$1")
+    return F.regexp_replace(no_trailing_zeros, r"\A-0\z", "0")
 
 
-def convert(value: Value, target: DataType) -> str:
+def convert(value: Value, target: T.DataType) -> Column:
     """The value in another type, or null where that is impossible. A fraction is never cut off."""
-    if value.type == target:
-        return value.sql
-    if isinstance(target, IntegralType) and isinstance(value.type, StringType):
-        return rf"try_cast(regexp_replace({value.sql}, r'\.0+\z', '') AS {target.simpleString()})"
-    converted = f"try_cast({value.sql} AS {target.simpleString()})"
-    if isinstance(target, IntegralType) and isinstance(value.type, NumericType):
-        return f"IF({converted} = {value.sql}, {converted}, NULL)"
+    if value.type.simpleString() == target.simpleString():
+        return value.column
+    if isinstance(target, T.IntegralType) and isinstance(value.type, T.StringType):
+        return F.regexp_replace(value.column, r"\.0+\z", "").try_cast(target)
+    converted = value.column.try_cast(target)
+    if isinstance(target, T.IntegralType) and isinstance(value.type, T.NumericType):
+        return F.when(converted == value.column, converted)
     return converted
 
 
-def shortest_text(double: str) -> str:
+def shortest_text(double: Column) -> Column:
     """The shortest decimal text that identifies a double, in Java's notation (``4.0``, ``1.0E-4``).
 
     Before version 19, Java prints surplus digits for some very large and very small values. Those
     take the first of 15, 16 and 17 digits that reads back exactly.
     """
-    attempts = [f"format_string('%.{digits - 1}E', {double})" for digits in (15, 16, 17)]
-    exact = " ".join(f"WHEN CAST({attempt} AS DOUBLE) = {double} THEN {attempt}" for attempt in attempts[:-1])
-    tidy = rf"regexp_replace(CASE {exact} ELSE {attempts[-1]} END, r'(?<=[0-9])0*E\+?(-?)0*', 'E$1')"
-    extreme = f"abs({double}) BETWEEN 1E15 AND 1.7976931348623157E308 OR abs({double}) BETWEEN 2.3E-308 AND 9E-4"
-    return f"IF({extreme}, {tidy}, CAST({double} AS STRING))"
+    *shorter, longest = (F.format_string(f"%.{digits - 1}E", double) for digits in (15, 16, 17))
+    exact = F.coalesce(*(F.when(text.cast("double") == double, text) for text in shorter), longest)
+    tidy = F.regexp_replace(exact, r"(?<=[0-9])0*E\+?(-?)0*", "E$1")
+    size = F.abs(double)
+    extreme = size.between(1e15, sys.float_info.max) | ((size >= sys.float_info.min) & (size < 1e-3))
+    return F.when(extreme, tidy).otherwise(double.cast("string"))

@@ -6,14 +6,15 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from snapdiff.functions.sql import quoted
+from snapdiff.functions.columns import quoted
 from snapdiff.labels import FLAG, load_time_column
 from snapdiff.operators.alignment import conform
 from snapdiff.operators.comparison import Comparison
-from snapdiff.operators.pairing import ambiguous_keys, pair_images, rejected_rows, require_clear_keys
+from snapdiff.operators.pairing import ambiguous_in_either, pair_images, rejected_rows, require_clear_keys
 from snapdiff.operators.validation import check_comparison, check_free_names
-from snapdiff.sources.audit import write_audit
+from snapdiff.sources.audit import write_audit, write_quarantine
 from snapdiff.sources.files import Location
 from snapdiff.sources.scratch import materialize
 
@@ -39,6 +40,10 @@ def run_audit(
     """Label one Parquet snapshot against another, store the audit by kind of change, and return it as read back.
 
     ``options`` are those of :class:`Comparison`. :func:`split_audit` gives the kinds separately.
+
+    Raises:
+        ValueError: For a bad request.
+        FileExistsError: If ``output`` exists and ``replace`` is not set.
     """
     comparison = Comparison(spark.read.parquet(prev_path), spark.read.parquet(curr_path), keys, **options)
     if not replace:
@@ -55,18 +60,17 @@ def run_quarantined_audit(
     and ``reason``. With ``strict``, such a key raises ``ValueError`` before anything is written.
     """
     check_comparison(prev, curr, keys)
-    check_free_names(curr)
+    check_free_names(curr, "side", "reason")
+    if not replace:
+        Location(curr.sparkSession, output).require_free()
     if strict:
         require_clear_keys(keys, prev=prev, curr=curr)
-    sides = {"prev": conform(prev, curr.schema), "curr": curr}
-    ambiguous = materialize(ambiguous_keys(sides["prev"], keys).unionByName(ambiguous_keys(curr, keys)).distinct())
-    old, new = (rejected_rows(rows, keys, ambiguous).selectExpr("*", f"'{side}' AS side") for side, rows in sides.items())
-    quarantine = write_quarantine(old.unionByName(new), f"{output}/quarantine", replace)
-    audit = pair_images(prev, curr, keys, "left").selectExpr(*quoted(keys), "after.*", FLAG, load_time_column())
-    return QuarantinedAudit(write_audit(audit, f"{output}/audit", replace), quarantine)
+    prev = conform(prev, curr.schema)
 
+    ambiguous = materialize(ambiguous_in_either(prev, curr, keys))
+    old = rejected_rows(prev, keys, ambiguous).withColumn("side", F.lit("prev"))
+    new = rejected_rows(curr, keys, ambiguous).withColumn("side", F.lit("curr"))
+    quarantine = write_quarantine(old.union(new), f"{output}/quarantine", replace)
 
-def write_quarantine(rows: DataFrame, path: str, replace: bool) -> DataFrame:
-    """Store rows that were set aside, and return them as read back."""
-    Location(rows.sparkSession, path).fill(rows.write.parquet, replace)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    audit = pair_images(prev, curr, keys, "left").select(*quoted(keys), "after.*", FLAG, load_time_column())
+    return QuarantinedAudit(write_audit(audit, f"{output}/audit", replace), quarantine)

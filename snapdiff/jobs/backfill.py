@@ -1,33 +1,18 @@
-"""Jobs that publish the changes between the snapshots of an archive."""
+"""Backfilling the audit for an archive of snapshots."""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection
 from datetime import date
-from typing import NamedTuple
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
-from snapdiff.labels import FLAG, UNCHANGED
-from snapdiff.operators.archive import SNAPSHOT_DATE, Archive, count_changes
-from snapdiff.sources.inline import inline_table
+from snapdiff.labels import FLAG
+from snapdiff.operators.archive import SNAPSHOT_DATE, Archive
 from snapdiff.sources.versioned import VersionedTable
 
 
-class Verdict(NamedTuple):
-    """Whether a snapshot was accepted, and how it differs from the base that it was compared with."""
-
-    snapshot_date: date
-    base_date: date | None
-    inserted: int
-    updated: int
-    deleted: int
-    accepted: bool
-
-
-_VERDICTS = "snapshot_date date, base_date date, inserted bigint, updated bigint, deleted bigint, accepted boolean"
-
-
 def backfill_audit(archive: Archive, output: str, redo: Collection[date] = (), dates_per_step: int = 24) -> DataFrame:
     """Store each snapshot's audit in folders by date and flag, and return the whole as read back.
 
@@ -35,7 +20,7 @@ def backfill_audit(archive: Archive, output: str, redo: Collection[date] = (), d
     is named in ``redo``. Each step handles ``dates_per_step`` dates in one pass and publishes them.
     """
     table = VersionedTable(archive.rows.sparkSession, output, [SNAPSHOT_DATE, FLAG])
-    predecessors = {str(day): str(before) for before, day in zip([None, *archive.dates], archive.dates)}
+    predecessors = {str(day): str(before) for before, day in pairwise([None, *archive.dates])}
     done = table.notes.get("compared_with", {})
     pending = [day for day in archive.dates if day in redo or done.get(str(day)) != predecessors[str(day)]]
     for start in range(0, len(pending), dates_per_step):
@@ -43,39 +28,3 @@ def backfill_audit(archive: Archive, output: str, redo: Collection[date] = (), d
         done |= {str(day): predecessors[str(day)] for day in dates}
         table.replace_partitions(archive.audit(dates), dates, compared_with=done)
     return table.read() if done else archive.audit()
-
-
-def publish_guarded(archive: Archive, output: str, max_deleted_percent: float) -> DataFrame:
-    """Publish the changes between snapshots, holding back any snapshot that looks cut short.
-
-    ``output/changes`` gets the changed rows of accepted snapshots, and ``output/verdicts`` one row per
-    snapshot, which is also returned.
-    """
-    spark = archive.rows.sparkSession
-    verdicts = list(judge_snapshots(archive, max_deleted_percent))
-    accepted = archive.only([verdict.snapshot_date for verdict in verdicts if verdict.accepted])
-    changes = accepted.audit().where(f"{FLAG} != '{UNCHANGED}'")
-    VersionedTable(spark, f"{output}/changes", [SNAPSHOT_DATE]).overwrite(changes)
-    record = VersionedTable(spark, f"{output}/verdicts")
-    record.overwrite(inline_table(spark, verdicts, _VERDICTS).coalesce(1))
-    return record.read()
-
-
-def judge_snapshots(archive: Archive, max_deleted_percent: float) -> Iterator[Verdict]:
-    """Accept each snapshot that deletes no more than a share of the keys of the last accepted one.
-
-    One pass compares all neighbours. Only a snapshot that follows one held back needs a comparison of
-    its own, which reads just the two snapshots.
-    """
-    against_neighbour = _counts_by_date(archive.audit())
-    base = None
-    for before, day in zip([None, *archive.dates], archive.dates):
-        counts = (against_neighbour if base == before else _counts_by_date(archive.only([base, day]).audit([day])))[day]
-        accepted = 100 * counts.deleted <= max_deleted_percent * (counts.deleted + counts.updated + counts.unchanged)
-        yield Verdict(day, base, counts.inserted, counts.updated, counts.deleted, accepted)
-        if accepted:
-            base = day
-
-
-def _counts_by_date(audit: DataFrame) -> dict[date, Row]:
-    return {row[SNAPSHOT_DATE]: row for row in count_changes(audit).collect()}

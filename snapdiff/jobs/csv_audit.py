@@ -9,11 +9,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from snapdiff.jobs.audit import QuarantinedAudit, write_quarantine
+from snapdiff.jobs.audit import QuarantinedAudit
 from snapdiff.operators.comparison import ChangeSet, Comparison
 from snapdiff.operators.validation import check_comparison
-from snapdiff.sources.audit import in_key_order, split_audit, write_audit
-from snapdiff.sources.csv import read_checked_lines, read_csv_snapshots, valid_rows, with_types
+from snapdiff.sources.audit import in_key_order, split_audit, write_audit, write_quarantine
+from snapdiff.sources.csv_files import read_checked_lines, read_csv_snapshots
+from snapdiff.sources.csv_lines import valid_rows
+from snapdiff.sources.csv_types import with_types
 from snapdiff.sources.files import Location
 from snapdiff.sources.scratch import materialize
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snapdiff.functions.columns import has_key, other_columns, quoted
 from snapdiff.functions.digest import DIGEST, with_row_digest
-from snapdiff.functions.sql import not_null, other_columns, quoted
-from snapdiff.labels import FLAG, ROW_HASH
+from snapdiff.labels import FLAG
 from snapdiff.operators.comparison import label_against_digests
 from snapdiff.operators.skew import lookup
 from snapdiff.operators.validation import check_free_names, check_keys
@@ -16,11 +17,17 @@ from snapdiff.sources.versioned import VersionedTable
 
 
 class DigestStore:
-    """The distinct (key, SHA-256 digest) pairs of the rows that each key had when it was last read."""
+    """The distinct (key, digest) pairs of the rows that each key had when it was last read.
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    A digest takes 16 bytes with ``xxhash`` and 32 with ``sha256``.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], digest: Literal["xxhash", "sha256"] = "xxhash"
+    ):
         self.table = VersionedTable(spark, path)
-        self._keys = keys
+        self._keys = list(keys)
+        self._digest = digest
 
     def run(self, rows: DataFrame, run_id: str) -> DataFrame:
         """Label each row against the store as it was before this run, then remember the rows.
@@ -28,20 +35,22 @@ class DigestStore:
         A row is unchanged if it equals any row remembered for its key. The store changes in one step,
         and repeating the latest ``run_id`` gives the same labels again, so a consumer that fails after
         the store has moved on loses no change.
+
+        Raises:
+            ValueError: If the columns or their types are not those that the stored digests were made from.
         """
-        keys, latest = self._keys, self.table.version()
+        keys, latest = self._keys, self.table.latest()
         check_keys(keys, rows=rows)
         check_free_names(rows)
-        values = sorted(other_columns(rows, keys))
-        if latest.notes.get("columns", values) != values:
-            raise ValueError(f"the stored digests cover the columns {latest.notes['columns']}, not {values}")
+        recipe = {"digest": self._digest, "keys": keys, "columns": dict(rows.dtypes)}
+        if latest.notes.get("recipe", recipe) != recipe:
+            raise ValueError(f"the stored digests were made from {latest.notes['recipe']}, not from {recipe}")
 
-        digested = with_row_digest(rows, values, DIGEST, "sha256")
-        seen = digested.where(not_null(keys)).selectExpr(*quoted(keys), f"{DIGEST} AS {ROW_HASH}")
+        digested = with_row_digest(rows, sorted(other_columns(rows, keys)), DIGEST, self._digest)
+        seen = digested.where(has_key(keys)).select(*quoted(keys), DIGEST)
         repeated = latest.notes.get("run_id") == run_id
-        before = self.table.read(latest.number - repeated, if_missing=seen.schema)
+        before = self.table.read(latest.number - 1 if repeated else latest.number, if_missing=seen.schema)
         if not repeated:
-            unread = lookup(before, seen.drop(ROW_HASH).distinct(), keys, "left_anti")
-            self.table.overwrite(seen.distinct().unionByName(unread), run_id=run_id, columns=values)
-        labelled = label_against_digests(digested, before.withColumnRenamed(ROW_HASH, DIGEST), keys)
-        return labelled.selectExpr(*quoted(rows.columns), FLAG)
+            unread = lookup(before, seen.drop(DIGEST).distinct(), keys, "left_anti")
+            self.table.overwrite(seen.distinct().unionByName(unread), run_id=run_id, recipe=recipe)
+        return label_against_digests(digested, before, keys).select(*quoted(rows.columns), FLAG)

@@ -5,17 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapdiff.functions.sql import quote
+from snapdiff.functions.columns import column
 from snapdiff.operators.checksums import compare_checksums
 from snapdiff.operators.skew import balanced_repartition
 from snapdiff.sources.inline import inline_table
 from snapdiff.sources.versioned import VersionedTable
 
-_ACTION = (
-    "CASE WHEN prev_rows = 0 THEN 'created' WHEN curr_rows = 0 THEN 'dropped'"
-    " WHEN differs THEN 'rewritten' ELSE 'kept' END AS action"
-)
-
 
 def store_in_folders(table: VersionedTable, rows: DataFrame) -> None:
     """Write a whole table, with few files per folder."""
@@ -28,14 +23,19 @@ def sync_folders(table: VersionedTable, wanted: DataFrame) -> DataFrame:
     Folders are compared by checksum, so finding the changed ones moves no rows. All changes are
     published together, and the files of kept folders are not touched.
     """
-    folder = table.partition_by[0]
-    compared = compare_checksums(table.read(if_missing=wanted.schema), wanted, quote(folder), folder)
-    report = compared.selectExpr(quote(folder), _ACTION, "prev_rows", "curr_rows")
+    folder = column(table.partition_by[0])
+    action = (
+        F.when(F.col("prev_rows") == 0, "created")
+        .when(F.col("curr_rows") == 0, "dropped")
+        .when(F.col("differs"), "rewritten")
+        .otherwise("kept")
+    )
+    compared = compare_checksums(table.read(if_missing=wanted.schema), wanted, folder)
+    report = compared.select(folder, action.alias("action"), "prev_rows", "curr_rows")
     actions = report.collect()
-    changed = [row[folder] for row in actions if row.action != "kept"]
+    changed = [row[0] for row in actions if row.action != "kept"]
     if changed:
-        column = F.col(quote(folder))
-        is_changed = column.isin([value for value in changed if value is not None])
-        rows = wanted.where(is_changed | column.isNull() if None in changed else is_changed)
-        table.replace_partitions(balanced_repartition(rows, [folder]), changed)
-    return inline_table(table.spark, actions, report.schema.toDDL())
+        is_changed = folder.isin([value for value in changed if value is not None])
+        rows = wanted.where(is_changed | folder.isNull() if None in changed else is_changed)
+        table.replace_partitions(balanced_repartition(rows, table.partition_by), changed)
+    return inline_table(table.spark, actions, report.schema)

@@ -7,7 +7,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapdiff.functions.sql import date_literal
 from snapdiff.operators.archive import Archive
 from snapdiff.operators.history import history_from_archive, merge_snapshot, period_changes, splice_snapshot
 from snapdiff.sources.versioned import VersionedTable
@@ -32,7 +31,7 @@ class RunningHistory:
         if str(day) not in merged:
             if merged and str(day) < merged[-1]:
                 raise ValueError(f"the history has moved on to {merged[-1]} and cannot take a snapshot of {day}")
-            layout = snapshot.selectExpr("*", f"{date_literal(day)} AS valid_from", "true AS is_current").schema
+            layout = snapshot.selectExpr("*", "date(NULL) AS valid_from", "true AS is_current").schema
             versions = merge_snapshot(self.table.read(if_missing=layout).where("is_current"), snapshot, self._keys, day)
             self.table.replace_partitions(versions, [True], dates=[*merged, str(day)])
         return self.table.read()

@@ -6,10 +6,13 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from snapdiff.functions.sql import aggregate, date_literal
-from snapdiff.labels import COUNT_NAMES, DELETE, FLAG, INSERT, STALE, UNCHANGED, UPDATE, flag_counts
-from snapdiff.operators.feed import apply_changes, label_days, rollback_corrections
+from snapdiff.labels import COUNT_NAMES, DELETE, FLAG, INSERT, STALE, UNCHANGED, UPDATE, flag_counts, has_flag
+from snapdiff.operators.arrivals import label_days
+from snapdiff.operators.feed import batch_dates
+from snapdiff.operators.merging import apply_changes
+from snapdiff.operators.rollback import rollback_corrections
 from snapdiff.operators.sizing import narrowed_to
 from snapdiff.sources.inline import inline_table
 from snapdiff.sources.replica import Replica
@@ -22,7 +25,8 @@ class DailyIncrements:
     """A running state in ``folder/state``, and each day's labelled records in ``folder/audit``.
 
     A day's audit is written first; the state, the last finished date and the day's figures then change
-    together. A run that stops in between does that day again and replaces its audit.
+    together. A run that stops in between does that day again and replaces its audit. The state starts
+    from the snapshot given to ``state.seed``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]):
@@ -35,9 +39,8 @@ class DailyIncrements:
 
         A backlog is worked off ``days_per_step`` days at a time, each step in one pass over the state.
         """
-        finished = self.state.records.table.notes.get("last_batch_date")
-        pending = feed.where(f"batch_date > DATE '{finished}'") if finished else feed
-        days = sorted(day for (day,) in pending.select("batch_date").distinct().collect())
+        finished = self._progress.get("last_batch_date")
+        days = batch_dates(feed.where(F.col("batch_date") > finished) if finished else feed)
         for start in range(0, len(days), days_per_step):
             self._apply(feed, days[start : start + days_per_step])
         return self.log()
@@ -45,23 +48,27 @@ class DailyIncrements:
     def log(self) -> DataFrame:
         """Per finished day: its keys per outcome, and the number of rows in the state after it."""
         counts = ", ".join(f"{COUNT_NAMES[flag]} bigint" for flag in _FLAGS)
-        days = [(date.fromisoformat(day), *figures) for day, *figures in self.state.records.table.notes.get("log", [])]
+        days = [(date.fromisoformat(day), *figures) for day, *figures in self._progress.get("log", [])]
         return inline_table(self._spark, days, f"batch_date date, {counts}, rows_after bigint")
 
+    @property
+    def _progress(self) -> dict:
+        return self.state.records.table.notes
+
     def _apply(self, feed: DataFrame, days: Sequence[date]) -> None:
-        keys, in_step = self.state.keys, f"batch_date BETWEEN {date_literal(days[0])} AND {date_literal(days[-1])}"
-        records, base = self.state.fingerprinted(feed.where(in_step)), self.state.base.read()
+        keys, base = self.state.keys, self.state.base.read()
+        records = self.state.conformed(feed.where(F.col("batch_date").between(days[0], days[-1])))
         known = narrowed_to(self.state.records.candidates(records), records, keys)
         self.audit.replace_partitions(label_days(records, known, narrowed_to(base, records, keys), keys), days)
 
-        labelled = self.audit.read().where(in_step)
-        log = self.state.records.table.notes.get("log", [])
+        labelled = self.audit.read(partitions=days)
+        log = self._progress.get("log", [])
         rows = log[-1][-1] if log else base.count()
-        figures = aggregate(labelled, ["batch_date"], *flag_counts(*_FLAGS), "sum(row_change)")
+        figures = labelled.groupBy("batch_date").agg(*flag_counts(*_FLAGS), F.sum("row_change"))
         for day, *counts, row_change in sorted(figures.collect()):
             rows += row_change
             log.append([str(day), *counts, rows])
-        applied = labelled.where(f"{FLAG} != '{STALE}'").drop(FLAG, "row_change")
+        applied = labelled.where(~has_flag(STALE)).drop(FLAG, "row_change")
         self.state.records.merge(applied, last_batch_date=str(days[-1]), log=log)
 
 

@@ -5,21 +5,24 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from snapdiff.functions.columns import packed, quoted, values_of
 from snapdiff.functions.digest import DIGEST, fingerprint
-from snapdiff.functions.sql import listed, quoted, values_of
-from snapdiff.operators.archive import SAME_AS_PRECEDING, SNAPSHOT_DATE, Archive
+from snapdiff.labels import UNCHANGED, has_flag
+from snapdiff.operators.archive import PLACE, SNAPSHOT_DATE, Archive
 from snapdiff.sources.versioned import VersionedTable
 
-_BOOKKEEPING = {"first_seen": "date", "last_changed": "date", "is_deleted": "boolean", "deleted_on": "date"}
+_BOOKKEEPING = "first_seen date, last_changed date, is_deleted boolean, deleted_on date"
 
 
 def sync_mirror(mirror: VersionedTable, snapshots: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Apply the snapshots that are newer than any the mirror has seen, and return it as read back."""
     seen = mirror.notes.get("last_snapshot")
-    archive = Archive(snapshots.where(f"{SNAPSHOT_DATE} > DATE '{seen}'") if seen else snapshots, keys)
-    bookkeeping = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in _BOOKKEEPING.items()]
-    layout = snapshots.selectExpr(*quoted([*keys, *archive.values]), *bookkeeping).schema
+    archive = Archive(snapshots.where(F.col(SNAPSHOT_DATE) > seen) if seen else snapshots, keys)
+    mirrored = [snapshots.schema[name] for name in [*keys, *archive.values]]
+    layout = StructType([*mirrored, *StructType.fromDDL(_BOOKKEEPING)])
     if archive.dates:
         mirror.overwrite(apply_snapshots(mirror.read(if_missing=layout), archive), last_snapshot=str(archive.dates[-1]))
     return mirror.read(if_missing=layout)
@@ -31,25 +34,30 @@ def apply_snapshots(mirror: DataFrame, archive: Archive) -> DataFrame:
     Each key has its latest values, ``first_seen``, ``last_changed`` (when it last arrived or was
     updated), ``is_deleted`` and ``deleted_on``.
     """
-    first_date = archive.date_at("1")
+    values, first_date = packed(archive.values), F.lit(archive.dates[0])
     # Whether the first of the new snapshots changed a key is decided against the mirror, below.
-    change_date = f"IF(__place > 1 AND NOT {SAME_AS_PRECEDING}, {SNAPSHOT_DATE}, NULL)"
-    latest = archive.trace().selectExpr(
-        *quoted(archive.keys),
-        f"struct({listed(archive.values)}) AS __new",
-        DIGEST,
-        f"min({SNAPSHOT_DATE}) {archive.by_key} AS __first_seen",
-        f"max({change_date}) {archive.by_key} AS __last_changed",
-        f"{archive.date_at('__place + 1')} AS __deleted_on",
-        "__next_place IS NULL AS __is_latest",
+    changed_later = (F.col(PLACE) > 1) & ~has_flag(UNCHANGED)
+    by_key = archive.trace().groupBy(quoted(archive.keys))
+    news = by_key.agg(
+        F.max_by(values, PLACE).alias("__values"),
+        F.max_by(DIGEST, PLACE).alias(DIGEST),
+        F.min(SNAPSHOT_DATE).alias("__first_seen"),
+        F.max(F.when(changed_later, F.col(SNAPSHOT_DATE))).alias("__last_changed"),
+        archive.date_at(F.max(PLACE) + 1).alias("__deleted_on"),
     )
-    carried_on = f"__new IS NULL OR (NOT is_deleted AND {fingerprint(values_of(mirror, archive.values))} = {DIGEST})"
-    deleted_on = f"IF(__new IS NULL, coalesce(deleted_on, {first_date}), __deleted_on)"
-    return mirror.join(latest.where("__is_latest"), archive.keys, "full").selectExpr(
-        *quoted(archive.keys),
-        *(f"IF(__new IS NULL, {name}, __new.{name}) AS {name}" for name in quoted(archive.values)),
-        "coalesce(first_seen, __first_seen) AS first_seen",
-        f"coalesce(__last_changed, IF({carried_on}, last_changed, {first_date})) AS last_changed",
-        f"{deleted_on} IS NOT NULL AS is_deleted",
-        f"{deleted_on} AS deleted_on",
+    absent = F.isnull("__values")
+    as_before = ~F.col("is_deleted") & (fingerprint(values_of(mirror, archive.values)) == F.col(DIGEST))
+    last_changed = F.when(absent | as_before, F.col("last_changed")).otherwise(first_date)
+    deleted_on = F.when(absent, F.coalesce("deleted_on", first_date)).otherwise(F.col("__deleted_on"))
+    return (
+        mirror.join(news, archive.keys, "full")
+        .withColumn("__latest", F.coalesce("__values", values))
+        .select(
+            *quoted(archive.keys),
+            "__latest.*",
+            F.coalesce("first_seen", "__first_seen").alias("first_seen"),
+            F.coalesce("__last_changed", last_changed).alias("last_changed"),
+            deleted_on.isNotNull().alias("is_deleted"),
+            deleted_on.alias("deleted_on"),
+        )
     )

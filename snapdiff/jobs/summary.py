@@ -5,15 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from snapdiff.functions.sql import aggregate, listed, quote, quoted
-from snapdiff.labels import FLAG, change_flag
+from snapdiff.functions.columns import column, packed, quoted
+from snapdiff.labels import change_flag
 from snapdiff.operators.sizing import narrowed_to
 from snapdiff.sources.scratch import materialize_and_count
 from snapdiff.sources.versioned import VersionedTable
 
-_FIGURES = "struct(row_count, amount_sum, amount_max)"
-
 
 class StoredSummary:
     """Per group: ``row_count``, and ``amount_count``, ``amount_sum`` and ``amount_max`` of one column."""
@@ -21,12 +20,17 @@ class StoredSummary:
     def __init__(self, spark: SparkSession, path: str, by: Sequence[str], amount: str):
         self.table = VersionedTable(spark, path)
         self._by = list(by)
-        self._amount = quote(amount)
+        self._amount = column(amount)
 
     def build(self, rows: DataFrame) -> None:
         """Summarise a whole snapshot."""
-        figures = [f"{function}({self._amount}) AS amount_{function}" for function in ("count", "sum", "max")]
-        self.table.overwrite(aggregate(rows, self._by, "count(*) AS row_count", *figures), run_id=None)
+        summary = rows.groupBy(quoted(self._by)).agg(
+            F.count("*").alias("row_count"),
+            F.count(self._amount).alias("amount_count"),
+            F.sum(self._amount).alias("amount_sum"),
+            F.max(self._amount).alias("amount_max"),
+        )
+        self.table.overwrite(summary, run_id=None)
 
     def refresh(self, changes: DataFrame, curr: DataFrame, run_id: str) -> DataFrame:
         """Apply the output of :func:`row_diff`, and return every old or new group with its figures and flag.
@@ -36,45 +40,45 @@ class StoredSummary:
         """
         if self.table.notes.get("run_id") != run_id:
             self.table.overwrite(self._updated(changes, curr), run_id=run_id)
-        number = self.table.version().number
-        old, new = (self.table.read(n).selectExpr("*", f"{n == number} AS __is_new") for n in (number - 1, number))
-        groups = aggregate(
-            old.unionByName(new),
-            self._by,
-            f"max({_FIGURES}) FILTER (WHERE NOT __is_new) AS old",
-            f"max({_FIGURES}) FILTER (WHERE __is_new) AS new",
-        )
-        return groups.selectExpr(
-            *quoted(self._by),
-            "coalesce(new.row_count, 0) AS row_count",
-            "new.amount_sum",
-            "new.amount_max",
-            f"{change_flag('old IS NOT NULL', 'new IS NOT NULL', 'old = new')} AS {FLAG}",
+        by, figures = quoted(self._by), F.struct("row_count", "amount_sum", "amount_max")
+        old = self.table.read(self.table.latest().number - 1).select(*by, figures.alias("__old"))
+        new = self.table.read().select(*by, figures.alias("__new"))
+        before, after = F.max("__old"), F.max("__new")
+        groups = old.unionByName(new, allowMissingColumns=True).groupBy(by)
+        return groups.agg(
+            F.zeroifnull(after["row_count"]).alias("row_count"),
+            after["amount_sum"].alias("amount_sum"),
+            after["amount_max"].alias("amount_max"),
+            change_flag(before.isNotNull(), after.isNotNull(), before == after),
         )
 
     def _updated(self, changes: DataFrame, curr: DataFrame) -> DataFrame:
-        amount, gain, group = self._amount, "(curr_count - prev_count)", f"struct({listed(self._by)}) AS __group"
+        amount, gain = self._amount, F.col("curr_count") - F.col("prev_count")
         stored = self.table.read()
-        deltas = changes.selectExpr(
+        deltas = changes.select(
             *quoted(self._by),
-            f"{gain} AS row_count",
-            f"IF({amount} IS NULL, 0, {gain}) AS amount_count",
-            f"{gain} * {amount} AS amount_sum",
-            f"IF({gain} > 0, {amount}, NULL) AS amount_max",
-            f"IF({gain} < 0, {amount}, NULL) AS __removed",
+            gain.alias("row_count"),
+            F.when(amount.isNull(), 0).otherwise(gain).alias("amount_count"),
+            (gain * amount).alias("amount_sum"),
+            F.when(gain > 0, amount).alias("amount_max"),
+            F.when(gain < 0, amount).alias("__removed"),
         )
-        merged = aggregate(
-            stored.unionByName(deltas, allowMissingColumns=True),
-            self._by,
-            "sum(row_count) AS row_count",
-            "sum(amount_count) AS amount_count",
-            "IF(sum(amount_count) > 0, sum(amount_sum), NULL) AS amount_sum",
-            "max(amount_max) AS amount_max",
-            "max(__removed) = max(amount_max) AS __lost_max",
+        groups = stored.unionByName(deltas, allowMissingColumns=True).groupBy(quoted(self._by))
+        merged = groups.agg(
+            F.sum("row_count").alias("row_count"),
+            F.sum("amount_count").alias("amount_count"),
+            F.when(F.sum("amount_count") > 0, F.sum("amount_sum")).alias("amount_sum"),
+            F.max("amount_max").alias("amount_max"),
+            (F.max("__removed") == F.max("amount_max")).alias("__lost_max"),
         )
-        groups, lost = materialize_and_count(merged.where("row_count > 0").selectExpr("*", group), "__lost_max")
-        if lost:
-            remaining = narrowed_to(curr.selectExpr(group, amount), groups.where("__lost_max"), ["__group"])
-            groups = groups.join(aggregate(remaining, ["__group"], f"max({amount}) AS __max"), "__group", "left")
-            groups = groups.selectExpr("* EXCEPT (amount_max)", "IF(__lost_max, __max, amount_max) AS amount_max")
-        return groups.selectExpr(quoted(stored.columns))
+        summary, lost = materialize_and_count(merged.where("row_count > 0"), F.col("__lost_max"))
+        return (self._with_maximum_restored(summary, curr) if lost else summary).select(quoted(stored.columns))
+
+    def _with_maximum_restored(self, summary: DataFrame, curr: DataFrame) -> DataFrame:
+        # Groups are joined as structs, inside which null equals null.
+        group, lost_max = packed(self._by).alias("__group"), F.col("__lost_max")
+        summary = summary.select("*", group)
+        remaining = narrowed_to(curr.select(group, self._amount), summary.where(lost_max), ["__group"])
+        maxima = remaining.groupBy("__group").agg(F.max(self._amount).alias("__max"))
+        restored = F.when(lost_max, F.col("__max")).otherwise(F.col("amount_max"))
+        return summary.join(maxima, "__group", "left").withColumn("amount_max", restored)

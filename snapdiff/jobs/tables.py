@@ -45,7 +45,8 @@ class TableSpec:
     @classmethod
     def from_config(cls, entry: Mapping) -> TableSpec:
         """Build from JSON, in which a snapshot is a path or an object with the fields of :class:`Snapshot`."""
-        prev, curr = (Snapshot(side) if isinstance(side, str) else Snapshot(**side) for side in (entry["prev"], entry["curr"]))
+        sides = entry["prev"], entry["curr"]
+        prev, curr = (Snapshot(side) if isinstance(side, str) else Snapshot(**side) for side in sides)
         return cls(entry["name"], prev, curr, entry["keys"])
 
 
@@ -75,7 +76,7 @@ def run_tables(spark: SparkSession, tables: Sequence[TableSpec], output: str, at
     with ThreadPoolExecutor(at_once) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(finish), *job) for job in zip(names, comparisons)]
     entries = [job.result().values() for job in started]
-    return inline_table(spark, entries, _LOG_SCHEMA).selectExpr("*", load_time_column(load_time))
+    return inline_table(spark, entries, _LOG_SCHEMA).select("*", load_time_column(load_time))
 
 
 def _audit_table(name: str, comparison: Comparison, folder: Location) -> dict:
@@ -85,5 +86,5 @@ def _audit_table(name: str, comparison: Comparison, folder: Location) -> dict:
         "table_name": name,
         "prev_rows": comparison.prev.rows.count(),
         "curr_rows": comparison.curr.rows.count(),
-        **audit.selectExpr(flag_counts(INSERT, UPDATE, UNCHANGED)).first().asDict(),
+        **audit.select(flag_counts(INSERT, UPDATE, UNCHANGED)).first().asDict(),
     }

@@ -5,36 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from snapdiff.functions.digest import fingerprint
-from snapdiff.functions.sql import listed, other_columns, quoted, text_literal, values_of
-from snapdiff.labels import FLAG, INSERT, UPDATE
+from snapdiff.labels import FLAG
 from snapdiff.operators.alignment import conform
+from snapdiff.operators.merging import upsert
 from snapdiff.operators.pairing import ambiguous_keys, rejected_rows, unambiguous_rows
-from snapdiff.operators.skew import balanced_join, find_hot_keys
 from snapdiff.operators.validation import check_comparison, check_free_names, check_keys
 from snapdiff.sources.scratch import materialize
 from snapdiff.sources.versioned import VersionedTable
 
 
-def upsert(target: DataFrame, increment: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add an increment's new keys to a target, and overwrite each target row that differs. Nothing is deleted.
-
-    The increment has one row per key. The target's ``cdc_flag`` tells how a row last changed.
-    """
-    values = other_columns(increment, keys)
-    digest = fingerprint(values_of(increment, values))
-    offered = increment.selectExpr(*quoted(keys), f"struct({listed(values)}) AS __new", f"{digest} AS __new_digest")
-    stored = target.selectExpr("*", f"{digest} AS __old_digest")
-    rows = balanced_join(stored, offered, keys, "full", find_hot_keys(target, keys), {}, spread_by=["__old_digest"])
-    flag = f"CASE WHEN __old_digest IS NULL THEN '{INSERT}' WHEN __old_digest != __new_digest THEN '{UPDATE}' ELSE {FLAG} END"
-    return rows.selectExpr(
-        *quoted(keys),
-        *(f"IF(__new IS NULL, {name}, __new.{name}) AS {name}" for name in quoted(values)),
-        f"{flag} AS {FLAG}",
-    ).selectExpr(quoted(target.columns))
-
-
 class UpsertTarget:
     """The table in ``folder/table``, and in ``folder/quarantine`` the rows that each merge rejected."""
 
@@ -46,9 +27,9 @@ class UpsertTarget:
     def seed(self, snapshot: DataFrame) -> None:
         """Start from a snapshot, unless the table exists."""
         check_keys(self._keys, snapshot=snapshot)
-        check_free_names(snapshot)
+        check_free_names(snapshot, "reason", "run_id")
         if not self.table.exists():
-            self.table.overwrite(snapshot.selectExpr("*", f"string(NULL) AS {FLAG}"))
+            self.table.overwrite(snapshot.withColumn(FLAG, F.lit(None).cast("string")))
 
     def merge(self, increment: DataFrame, run_id: str) -> DataFrame:
         """Merge an increment and return the table as read back. Merging it again changes nothing.
@@ -59,6 +40,6 @@ class UpsertTarget:
         check_comparison(target.drop(FLAG), increment, keys)
         increment = conform(increment, target.drop(FLAG).schema)
         rejected = rejected_rows(increment, keys, materialize(ambiguous_keys(increment, keys)))
-        self.quarantine.replace_partitions(rejected.selectExpr("*", f"{text_literal(run_id)} AS run_id"), [run_id])
+        self.quarantine.replace_partitions(rejected.withColumn("run_id", F.lit(run_id)), [run_id])
         self.table.overwrite(upsert(target, unambiguous_rows(increment, keys), keys))
         return self.table.read()

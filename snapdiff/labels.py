@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # Flag values and column names that consumers of audit tables rely on.
 INSERT = "I"
 UPDATE = "U"
@@ -19,20 +22,28 @@ ROW_HASH = "row_hash"
 COUNT_NAMES = {INSERT: "inserted", UPDATE: "updated", DELETE: "deleted", UNCHANGED: "unchanged", STALE: "stale"}
 
 
-def change_flag(existed: str, exists: str, same: str) -> str:
-    """SQL for a row's flag, from three conditions in which null counts as false.
+def change_flag(existed: Column, exists: Column, same: Column) -> Column:
+    """The column ``cdc_flag``, from three conditions in which null counts as false.
 
     Something that neither existed nor exists, such as the deletion of an unknown key, is unchanged.
     """
     return (
-        f"CASE WHEN ({existed}) AND ({exists}) THEN IF({same}, '{UNCHANGED}', '{UPDATE}')"
-        f" WHEN {exists} THEN '{INSERT}' WHEN {existed} THEN '{DELETE}' ELSE '{UNCHANGED}' END"
+        F.when(existed & exists, F.when(same, UNCHANGED).otherwise(UPDATE))
+        .when(exists, INSERT)
+        .when(existed, DELETE)
+        .otherwise(UNCHANGED)
+        .alias(FLAG)
     )
 
 
-def flag_counts(*flags: str) -> list[str]:
-    """SQL aggregates that count the rows with each of ``flags``."""
-    return [f"count_if({FLAG} = '{flag}') AS {COUNT_NAMES[flag]}" for flag in flags]
+def has_flag(*flags: str) -> Column:
+    """True where ``cdc_flag`` is one of ``flags``."""
+    return F.col(FLAG).isin(*flags)
+
+
+def flag_counts(*flags: str) -> list[Column]:
+    """Aggregates that count the rows with each of ``flags``."""
+    return [F.count_if(has_flag(flag)).alias(COUNT_NAMES[flag]) for flag in flags]
 
 
 def run_time(given: datetime | None = None) -> datetime:
@@ -42,6 +53,6 @@ def run_time(given: datetime | None = None) -> datetime:
     return given if given.tzinfo else given.replace(tzinfo=timezone.utc)
 
 
-def load_time_column(moment: datetime | None = None) -> str:
-    """SQL for the load timestamp. It is a literal, so that every action and retry sees the same value."""
-    return f"TIMESTAMP_LTZ '{run_time(moment).isoformat()}' AS {LOAD_TIME}"
+def load_time_column(moment: datetime | None = None) -> Column:
+    """The column ``load_timestamp``. It is a literal, so that every action and retry sees the same value."""
+    return F.lit(run_time(moment)).alias(LOAD_TIME)

@@ -6,26 +6,32 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from snapdiff.functions.sql import aggregate, any_of, listed, quoted
-from snapdiff.operators.archive import IN_PRECEDING, SAME_AS_FOLLOWING, SAME_AS_PRECEDING, Archive, on_dates
+from snapdiff.functions.columns import any_of, array_literal, column, has_key, is_true, packed, quoted
+from snapdiff.labels import FLAG, UNCHANGED
+from snapdiff.operators.archive import NEXT_FLAG, SNAPSHOT_DATE, Archive, on_dates
+from snapdiff.sources.files import Location
+from snapdiff.sources.scratch import materialize
 
 # An amount that moves by more than this factor is probably a slip that will be corrected.
 JUMP_FACTOR = 1.5
-HASHED_FEATURES = 4096
+# The model has a weight for this many of the commonest terms; rarer ones count as average.
+MAX_TERMS = 500
+# The precision of the normal prior on each weight, and the rows of each label that are assumed beforehand.
 RIDGE_PENALTY = 5.0
+PRIOR_ROWS = 0.5
 
 
 @dataclass(frozen=True)
 class ChangePropensity:
-    """A logistic regression on a row's ``categories``, its last change, its gaps, and jumps in its ``amounts``.
+    """A logistic regression on a row's ``categories``, its last change, its nulls, and jumps in its ``amounts``.
 
-    A row's features come from its own snapshot and the one before, never from a later one.
+    A row's terms come from its own snapshot and the one before, never from a later one. The model is
+    stored at ``path`` as readable JSON: an intercept and one weight per term.
     """
 
     path: str
@@ -35,49 +41,59 @@ class ChangePropensity:
     def train(self, archive: Archive) -> None:
         """Learn from every snapshot that has a successor, and store the model.
 
-        Rows with equal features are first counted, so the solver iterates over a small weighted table
+        Rows with equal traits are first counted, so the solver iterates over a small weighted table
         however large the archive is.
         """
-        examples = self._examples(archive).where(on_dates(archive.dates[:-1]))
-        features = [name for name in examples.columns if name.startswith("feature_")]
-        cells = aggregate(examples, [*features, "changed"], "count(*) AS weight", "double(changed) AS label").persist()
-        try:
-            row_count = cells.selectExpr("sum(weight)").first()[0]
-            hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=HASHED_FEATURES)
-            regression = LogisticRegression(
-                family="binomial", weightCol="weight", regParam=RIDGE_PENALTY / row_count, standardization=False, tol=1e-4
-            )
-            Pipeline(stages=[hasher, regression]).fit(cells).save(self.path)
-        finally:
-            cells.unpersist()
+        examples = self._examples(archive).where("changed IS NOT NULL").groupBy("traits")
+        counted = examples.agg(F.count("*").alias("rows"), F.count_if("changed").alias("changes"))
+        cells = materialize(counted.select(self._terms().alias("terms"), "rows", "changes"))
+
+        frequencies = cells.select(F.explode("terms").alias("term"), "rows").groupBy("term").agg(F.sum("rows"))
+        commonest = frequencies.toDF("term", "rows").orderBy(F.desc("rows"), "term").limit(MAX_TERMS).collect()
+        terms = [found.term for found in commonest]
+        total = cells.agg(F.sum("rows")).first()[0]
+
+        indicators = F.transform(array_literal(terms, "string"), lambda t: F.array_contains("terms", t).cast("double"))
+        share = (F.col("changes") / F.col("rows") * total + PRIOR_ROWS) / (total + 2 * PRIOR_ROWS)
+        regression = GeneralizedLinearRegression(
+            family="binomial", weightCol="rows", regParam=RIDGE_PENALTY / total, tol=1e-3
+        )
+        model = regression.fit(cells.select(array_to_vector(indicators).alias("features"), share.alias("label"), "rows"))
+        weights = dict(zip(terms, model.coefficients.toArray().tolist()))
+        Location(cells.sparkSession, self.path).create_json({"intercept": model.intercept, "weights": weights})
 
     def score(self, archive: Archive, day: date) -> DataFrame:
         """Per key of one snapshot, the stored model's ``probability`` that it changes or vanishes next.
 
         ``changed`` is what really happened, or null while the archive has no later snapshot.
         """
+        model = Location(archive.rows.sparkSession, self.path).read_json()
+        terms, weights = array_literal(model["weights"], "string"), array_literal(model["weights"].values(), "double")
+        weight_of = F.map_from_arrays(terms, weights)
+        logit = F.aggregate(
+            self._terms(), F.lit(model["intercept"]), lambda total, term: total + F.zeroifnull(weight_of[term])
+        )
         place = archive.dates.index(day)
         examples = self._examples(archive.only(archive.dates[max(place - 1, 0) : place + 2])).where(on_dates([day]))
-        scored = PipelineModel.load(self.path).transform(examples)
-        return scored.select(*quoted(archive.keys), "changed", vector_to_array("probability")[1].alias("probability"))
+        return examples.select(*quoted(archive.keys), "changed", (1 / (1 + F.exp(-logit))).alias("probability"))
 
     def _examples(self, archive: Archive) -> DataFrame:
-        jumps = (
-            f"try_divide({name}, lag({name}) {archive.by_key}) NOT BETWEEN {1 / JUMP_FACTOR}D AND {JUMP_FACTOR}D"
-            for name in quoted(self.amounts)
-        )
-        features = [
-            *(f"to_json(struct({name}))" for name in quoted(self.categories)),
-            f"to_json(struct({listed(self.categories)}))",
-            f"CASE WHEN {SAME_AS_PRECEDING} THEN 'steady' WHEN {IN_PRECEDING} THEN 'updated' ELSE 'new' END",
-            any_of(f"{name} IS NULL" for name in quoted(archive.values)),
-            f"{any_of(jumps)} IS TRUE",
+        """The keys, the date, the label ``changed``, and the struct ``traits``."""
+        ratios = [F.try_divide(column(name), F.lag(column(name)).over(archive.by_key)) for name in self.amounts]
+        traits = F.struct(
+            packed(self.categories).alias("categories"),
+            F.col(FLAG).alias("last_change"),
+            (~has_key(archive.values)).alias("has_nulls"),
+            is_true(any_of(~ratio.between(1 / JUMP_FACTOR, JUMP_FACTOR) for ratio in ratios)).alias("jumped"),
             # Soaks up events that hit a whole snapshot, such as a general raise, so that they bias nothing else.
-            "string(snapshot_date)",
-        ]
-        return archive.trace().selectExpr(
-            *quoted(archive.keys),
-            "snapshot_date",
-            f"IF(__place < {len(archive.dates)}, NOT {SAME_AS_FOLLOWING}, NULL) AS changed",
-            *(f"{sql} AS feature_{number}" for number, sql in enumerate(features)),
+            F.col(SNAPSHOT_DATE),
         )
+        changed = (F.col(NEXT_FLAG) != UNCHANGED).alias("changed")
+        return archive.trace().select(*quoted(archive.keys), SNAPSHOT_DATE, changed, traits.alias("traits"))
+
+    def _terms(self) -> Column:
+        """One text for each trait, for each category alone, and so also for their combination."""
+        traits = [("traits", name) for name in ("categories", "last_change", "has_nulls", "jumped", SNAPSHOT_DATE)]
+        paths = traits + [("traits", "categories", name) for name in self.categories]
+        keep_nulls = {"ignoreNullFields": "false"}
+        return F.array([F.to_json(F.struct(column(*path).alias(path[-1])), keep_nulls) for path in paths])

@@ -11,20 +11,18 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from snapdiff.functions.digest import fingerprint
-from snapdiff.functions.equality import same_value
-from snapdiff.functions.sql import Value, aggregate, quote
-from snapdiff.labels import DELETE, FLAG, INSERT, UNCHANGED, UPDATE, flag_counts
-from snapdiff.operators.cells import paired_values
-from snapdiff.operators.pairing import pair_images
-from snapdiff.sources.scratch import materialize
+from snapdiff.functions.columns import Value, array_literal, column
+from snapdiff.functions.equality import exact_parts, same_value
+from snapdiff.labels import DELETE, INSERT, UNCHANGED, UPDATE, has_flag
+from snapdiff.operators.pairing import pair_images, paired_values
+from snapdiff.sources.scratch import materialize, materialize_and_count
 
 # How two values can relate. Text is close within two edits, numbers within 15%.
-LEVELS = ("equal", "close", "different", "missing")
+LEVELS = EQUAL, CLOSE, DIFFERENT, MISSING = range(4)
 CLOSE_EDITS = 2
 CLOSE_SHARE = 0.15
 # How many of the commonest change patterns are turned into signatures.
@@ -51,55 +49,63 @@ class RekeyModel:
         ``identifiers`` are groups of columns that name a record, such as the parts of a name. They
         change with a key far more often than without, so little is held against a pair that differs there.
         """
-        values = _comparable(kept)
+        names, levels = kept.schema["after"].dataType.names, _levels(kept).alias("levels")
         naming = {name for group in identifiers for name in group}
-        same, strange = _level_shares(kept, values), _level_shares(_strangers(kept, key), values)
+        own = kept.select(F.lit(True).alias("is_same"), "before", "after")
+        pairs = own.union(_strangers(kept, key).select(F.lit(False), "before", "after"))
+        patterns = materialize(pairs.groupBy("is_same", levels).count())
+
+        cells = patterns.select("is_same", F.posexplode("levels"), "count").groupBy("is_same", "pos", "col").sum("count")
+        counts = Counter({tuple(cell): count for *cell, count in cells.collect()})
         evidence = {}
-        for name in values:
-            expected = [(share + 1 / len(LEVELS)) / 2 for share in same[name]] if name in naming else same[name]
-            evidence[name] = [math.log(m / u) for m, u in zip(expected, strange[name])]
-            evidence[name][LEVELS.index("missing")] = 0.0
-        others = {name: pair for name, pair in values.items() if name not in naming}
-        return cls(evidence, [*map(list, identifiers), *_surviving_sets(kept, others)])
+        for position, name in enumerate(names):
+            same, strange = (_shares([counts[kind, position, level] for level in LEVELS]) for kind in (True, False))
+            if name in naming:
+                same = [(share + 1 / len(LEVELS)) / 2 for share in same]
+            evidence[name] = [0.0 if level == MISSING else math.log(same[level] / strange[level]) for level in LEVELS]
+        return cls(evidence, [*map(list, identifiers), *_surviving_sets(patterns.where("is_same"), names, naming)])
 
     def match(self, changes: DataFrame, key: str, prior: float, min_probability: float) -> DataFrame:
         """The deleted and inserted keys that are each other's best candidate; ``prior`` is the chance of any one pair."""
-        gone = changes.where(f"{FLAG} = '{DELETE}'").selectExpr(f"{quote(key)} AS old_key", "before")
-        new = changes.where(f"{FLAG} = '{INSERT}'").selectExpr(f"{quote(key)} AS new_key", "after")
-        values = _comparable(changes)
-        terms = [f"array({', '.join(f'{w!r}D' for w in self.evidence[name])})[{_level(*values[name])}]" for name in values]
-        scored = (
-            self._candidates(changes, key, values)
-            .join(gone, "old_key")
-            .join(new, "new_key")
-            .selectExpr("old_key", "new_key", f"{' + '.join(terms)} AS evidence")
-        )
+        gone = changes.where(has_flag(DELETE)).select(column(key).alias("old_key"), "before")
+        new = changes.where(has_flag(INSERT)).select(column(key).alias("new_key"), "after")
+        weights = array_literal(self.evidence.values(), "array<double>")
+        terms = F.zip_with(weights, _levels(changes), lambda weight, level: weight[level])
+        evidence = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+        pairs = self._candidates(changes, key).join(gone, "old_key").join(new, "new_key")
+
         # A key has at most one candidate per signature, which bounds these windows.
-        ranked = scored.selectExpr(
-            "*",
-            f"1 / (1 + exp(-evidence) * {(1 - prior) / prior!r}D) AS probability",
-            "row_number() OVER (PARTITION BY new_key ORDER BY evidence DESC, old_key) AS for_new",
-            "row_number() OVER (PARTITION BY old_key ORDER BY evidence DESC, new_key) AS for_old",
+        def is_best_for(own: str, other: str) -> Column:
+            return F.row_number().over(Window.partitionBy(own).orderBy(F.desc("evidence"), other)) == 1
+
+        return (
+            pairs.select("old_key", "new_key", evidence.alias("evidence"))
+            .withColumn("probability", 1 / (1 + F.exp(-F.col("evidence")) * ((1 - prior) / prior)))
+            .withColumn("is_mutual", is_best_for("new_key", "old_key") & is_best_for("old_key", "new_key"))
+            .where(F.col("is_mutual") & (F.col("probability") >= min_probability))
+            .select("old_key", "new_key", "probability", "evidence")
+            .withColumnsRenamed({"old_key": f"old_{key}", "new_key": f"new_{key}"})
         )
-        best = ranked.where(f"for_old = 1 AND for_new = 1 AND probability >= {min_probability!r}D")
-        return best.select("old_key", "new_key", "probability", "evidence").toDF(f"old_{key}", f"new_{key}", "probability", "evidence")
 
-    def _candidates(self, changes: DataFrame, key: str, values: dict[str, tuple[Value, Value]]) -> DataFrame:
+    def _candidates(self, changes: DataFrame, key: str) -> DataFrame:
         """Found by one aggregation over hashed signatures; no group of rows is ever paired up."""
-        own = {name: Value(f"value{number}", old.type) for number, (name, (old, _)) in enumerate(values.items())}
-        rows = changes.where(f"{FLAG} IN ('{DELETE}', '{INSERT}')").selectExpr(
-            f"IF({FLAG} = '{DELETE}', {quote(key)}, NULL) AS old_key",
-            f"IF({FLAG} = '{INSERT}', {quote(key)}, NULL) AS new_key",
-            *(f"coalesce({old.sql}, {new.sql}) AS {own[name].sql}" for name, (old, new) in values.items()),
+        values = _comparable(changes)
+        hashes = [F.xxhash64(*exact_parts(Value(F.coalesce(a.column, b.column), a.type))) for a, b in values.values()]
+        positions = [[list(values).index(name) for name in signature] for signature in self.signatures]
+        signed = (
+            changes.where(has_flag(DELETE, INSERT))
+            .select(column(key).alias("key"), has_flag(DELETE).alias("gone"), F.array(hashes).alias("hashes"))
+            .withColumn("signature", F.explode(array_literal(positions, "array<int>")))
+            .selectExpr(
+                "xxhash64(signature, transform(signature, position -> hashes[position])) AS shared",
+                "IF(gone, key, NULL) AS old_key",
+                "IF(gone, NULL, key) AS new_key",
+            )
         )
-        hashed = rows.selectExpr("old_key", "new_key", *(f"{fingerprint([v])}.high AS {v.sql}" for v in own.values()))
-        hashes = ", ".join(f"xxhash64({', '.join(own[name].sql for name in names)})" for names in self.signatures)
-        holders = aggregate(
-            hashed.selectExpr("old_key", "new_key", f"posexplode(array({hashes})) AS (signature, shared)"),
-            ["signature", "shared"],
-            "min(old_key) AS old_key",
-            "min(new_key) AS new_key",
-            "count(old_key) = 1 AND count(new_key) = 1 AS singles_out",
+        holders = signed.groupBy("shared").agg(
+            F.min("old_key").alias("old_key"),
+            F.min("new_key").alias("new_key"),
+            F.expr("count(old_key) = 1 AND count(new_key) = 1 AS singles_out"),
         )
         return holders.where("singles_out").select("old_key", "new_key").distinct()
 
@@ -116,9 +122,8 @@ def match_reissued_keys(
 
     Each key is in at most one pair. ``reissued_share`` is the assumed share of deletes that came back.
     """
-    changes = materialize(pair_images(prev, curr, [key]))
-    model = RekeyModel.learn(changes.where(f"{FLAG} IN ('{UPDATE}', '{UNCHANGED}')"), key, identifiers)
-    inserted = changes.selectExpr(flag_counts(INSERT)).first()[0]
+    changes, inserted = materialize_and_count(pair_images(prev, curr, [key]), has_flag(INSERT))
+    model = RekeyModel.learn(changes.where(has_flag(UPDATE, UNCHANGED)), key, identifiers)
     return model.match(changes, key, reissued_share / max(inserted, 1), min_probability)
 
 
@@ -126,40 +131,45 @@ def _comparable(pairs: DataFrame) -> dict[str, tuple[Value, Value]]:
     """Each column's old and new value, with text lower-cased and trimmed, and blank text as null."""
 
     def tidy(value: Value) -> Value:
-        return Value(f"nullif(lower(trim({value.sql})), '')", value.type) if isinstance(value.type, StringType) else value
+        if not isinstance(value.type, StringType):
+            return value
+        return Value(F.nullif(F.lower(F.trim(value.column)), F.lit("")), value.type)
 
     return {name: (tidy(old), tidy(new)) for name, (old, new) in paired_values(pairs).items()}
 
 
-def _level(old: Value, new: Value) -> str:
-    """SQL for the position in ``LEVELS`` of how two values relate."""
-    close = "false"
-    if isinstance(old.type, StringType):
-        close = f"levenshtein({old.sql}, {new.sql}, {CLOSE_EDITS}) >= 0"
-    elif isinstance(old.type, NumericType):
-        close = f"abs(try_divide(double({new.sql}), {old.sql}) - 1) <= {CLOSE_SHARE}D"
-    return f"CASE WHEN {old.sql} IS NULL OR {new.sql} IS NULL THEN 3 WHEN {same_value(old, new)} THEN 0 WHEN {close} THEN 1 ELSE 2 END"
+def _levels(pairs: DataFrame) -> Column:
+    """An array that says for each column how its two values relate."""
+    levels = []
+    for old, new in _comparable(pairs).values():
+        level = F.when(F.isnull(old.column) | F.isnull(new.column), MISSING).when(same_value(old, new), EQUAL)
+        if isinstance(old.type, StringType):
+            level = level.when(F.levenshtein(old.column, new.column, CLOSE_EDITS) >= 0, CLOSE)
+        elif isinstance(old.type, NumericType):
+            level = level.when(F.abs(F.try_divide(new.column, old.column) - 1) <= CLOSE_SHARE, CLOSE)
+        levels.append(level.otherwise(DIFFERENT))
+    return F.array(levels)
 
 
-def _level_shares(pairs: DataFrame, values: dict[str, tuple[Value, Value]]) -> dict[str, list[float]]:
-    """Per column, the smoothed share of the pairs at each level."""
-    levels = pairs.selectExpr(f"posexplode(array({', '.join(_level(*pair) for pair in values.values())})) AS (position, level)")
-    counts = Counter({(position, level): n for position, level, n in levels.groupBy("position", "level").count().collect()})
-    smoothed = {name: [counts[position, level] + 0.5 for level in range(len(LEVELS))] for position, name in enumerate(values)}
-    return {name: [count / sum(column) for count in column] for name, column in smoothed.items()}
+def _shares(counts: Sequence[int]) -> list[float]:
+    """Counts as shares, smoothed so that none is zero."""
+    return [(count + 0.5) / (sum(counts) + 0.5 * len(counts)) for count in counts]
 
 
 def _strangers(kept: DataFrame, key: str) -> DataFrame:
     """Random pairs of one key's before image with another key's after image."""
     draws = max(1, min(STRANGER_PAIRS, kept.count() // 2))
-    rows = kept.selectExpr("*", f"pmod(xxhash64(1, {quote(key)}), {draws}) AS __draw", f"xxhash64(2, {quote(key)}) AS __luck")
-    pairs = aggregate(rows, ["__draw"], "min_by(before, __luck) AS before", "max_by(after, __luck) AS after", "count(*) AS members")
+    draw, luck = F.pmod(F.xxhash64(F.lit(1), column(key)), draws), F.xxhash64(F.lit(2), column(key))
+    pairs = kept.groupBy(draw).agg(
+        F.min_by("before", luck).alias("before"), F.max_by("after", luck).alias("after"), F.count("*").alias("members")
+    )
     return pairs.where("members > 1")
 
 
-def _surviving_sets(kept: DataFrame, values: dict[str, tuple[Value, Value]]) -> list[list[str]]:
-    """The sets of columns that most often stay the same together, if they are at least half the columns."""
-    patterns = kept.selectExpr(f"array({', '.join(same_value(*pair) for pair in values.values())}) AS survived")
-    commonest = patterns.groupBy("survived").count().orderBy(F.desc("count"), "survived").limit(PATTERNS).collect()
-    sets = [[name for name, survived in zip(values, row.survived) if survived] for row in commonest]
-    return [names for names in sets if names and 2 * len(names) >= len(values)]
+def _surviving_sets(patterns: DataFrame, names: Sequence[str], naming: set[str]) -> list[list[str]]:
+    """The sets of columns, identifiers aside, that most often stay the same together and are at least half of them."""
+    eligible = array_literal((None if name in naming else name for name in names), "string")
+    survivors = F.array_compact(F.zip_with(eligible, "levels", lambda name, level: F.when(level == EQUAL, name)))
+    counted = patterns.groupBy(survivors.alias("survivors")).agg(F.sum("count").alias("keys"))
+    large = counted.where(2 * F.size("survivors") >= max(1, len(names) - len(naming)))
+    return [row.survivors for row in large.orderBy(F.desc("keys"), "survivors").limit(PATTERNS).collect()]

@@ -10,17 +10,16 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType
-
-from snapdiff.functions.equality import same_value
-from snapdiff.functions.sql import Value, aggregate, listed, not_null, other_columns, quoted, text_literal
-from snapdiff.labels import FLAG, UPDATE
-from snapdiff.operators.cells import paired_values
-from snapdiff.operators.feed import ORDER
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from snapdiff.functions.columns import evaluated_once, other_columns, packed, quoted
+from snapdiff.labels import UPDATE, has_flag
+from snapdiff.operators.cells import changed_cells
+from snapdiff.operators.feed import ORDER, is_save
 from snapdiff.operators.pairing import pair_images, unambiguous_rows
 from snapdiff.operators.skew import lookup
-from snapdiff.operators.timeline import Timeline, previous
+from snapdiff.operators.timeline import Preceding, Timeline
 from snapdiff.sources.ordered import write_in_order
 from snapdiff.sources.scratch import materialize, scratch_folder
 
@@ -28,94 +27,101 @@ from snapdiff.sources.scratch import materialize, scratch_folder
 MIN_SPREAD = 0.01
 
 _TRAIT = ["subject", "kind"]
-_ALL_COLUMNS = "*"
+# The subject of the trait whose kind is the list of changed columns.
+_COMBINATION = "*"
 
 
 @dataclass(frozen=True)
 class UpdateProfile:
-    """What ordinary updates look like: per trait its ``surprise``, and the ``centre`` and ``spread`` of its size."""
+    """What ordinary updates look like.
+
+    ``traits`` has the ``votes`` of each trait, and the 10th, 50th and 90th percentile of its ``sizes``.
+    ``subject_votes`` are the votes of all traits of each subject.
+    """
 
     keys: Sequence[str]
     amounts: Sequence[str]
     traits: DataFrame
-    unseen_surprise: float
+    subject_votes: dict[str, int]
 
     @classmethod
     def learn(cls, base: DataFrame, feed: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> UpdateProfile:
         """Learn from the updates in a feed. Each key has one vote per trait, so no busy account sets the norm."""
         observed = _traits(_past_updates(base, feed, keys), keys, amounts)
-        votes = aggregate(observed, [*keys, *_TRAIT], "min_by(size, xxhash64(size)) AS size")
-        counted = materialize(
-            aggregate(votes, _TRAIT, "count(*) AS votes", "percentile_approx(size, array(0.1, 0.5, 0.9)) AS sizes")
-        )
-        totals = aggregate(counted, ["subject"], "sum(votes) AS total")
-        traits = counted.join(totals, "subject").selectExpr(
-            *_TRAIT,
-            "ln((total + 1) / votes) AS surprise",
-            "sizes[1] AS centre",
-            f"greatest((sizes[2] - sizes[0]) / 2, {MIN_SPREAD}D) AS spread",
-        )
-        most_votes = totals.selectExpr("coalesce(max(total), 0)").first()[0]
-        return cls(keys, amounts, traits, math.log(2 * (most_votes + 1)))
+        votes = observed.groupBy("key", *_TRAIT).agg(F.min_by("size", F.xxhash64("size")).alias("size"))
+        figures = F.count("*").alias("votes"), F.percentile_approx("size", [0.1, 0.5, 0.9]).alias("sizes")
+        traits = materialize(votes.groupBy(_TRAIT).agg(*figures))
+        return cls(keys, amounts, traits, dict(traits.groupBy("subject").agg(F.sum("votes")).collect()))
 
     def rank(self, prev: DataFrame, curr: DataFrame) -> DataFrame:
-        """Every updated key with its ``rank`` (1 is the most unusual), ``score``, ``changed_columns`` and main ``reason``."""
-        keys = self.keys
-        updates = pair_images(prev, curr, keys, "inner").where(f"{FLAG} = '{UPDATE}'")
-        # The size of a change costs what it would under a Student t distribution with three degrees of freedom.
-        scored = lookup(materialize(_traits(updates, keys, self.amounts)), self.traits, _TRAIT).selectExpr(
-            "*",
-            f"coalesce(surprise, {self.unseen_surprise}D) + coalesce(2 * log1p(pow((size - centre) / spread, 2) / 3), 0) AS cost",
-        )
-        reason = (
-            f"IF(subject = '{_ALL_COLUMNS}', 'combination of columns',"
-            " concat_ws(' ', subject, kind, IF(size IS NULL, NULL, format_string('by a factor of %.3g', exp(size)))))"
+        """Every updated key with its ``rank`` (1 is the most unusual), ``score``, ``changed_columns`` and ``reason``.
+
+        ``reason`` describes the trait that adds most to the score.
+        """
+        updates = pair_images(prev, curr, self.keys, "inner").where(has_flag(UPDATE))
+        traits = lookup(_traits(updates, self.keys, self.amounts), self.traits, _TRAIT).withColumn("cost", self._cost())
+        is_combination = F.col("subject") == _COMBINATION
+        factor = F.when(F.isnotnull("size"), F.format_string("by a factor of %.3g", F.exp("size")))
+        worst = F.max(F.struct("cost", "subject", "kind", "size"))
+        totals = traits.groupBy("key").agg(
+            F.sum(F.col("cost").cast("decimal(8, 4)")).cast("double").alias("score"),
+            F.max(F.when(is_combination, F.col("kind"))).alias("changed_columns"),
+            worst.alias("worst"),
         )
-        totals = aggregate(
-            scored,
-            keys,
-            "double(sum(CAST(cost AS DECIMAL(18, 6)))) AS score",
-            f"max(IF(subject = '{_ALL_COLUMNS}', kind, NULL)) AS changed_columns",
-            f"max_by({reason}, struct(cost, subject)) AS reason",
-        ).selectExpr("*", "-score AS __order")
-        ranked = write_in_order(totals, ["__order", *keys], scratch_folder(curr.sparkSession, "ranking"))
-        return ranked.drop("__order").withColumnRenamed("row_no", "rank")
+        reason = F.when(is_combination, "combination of columns").otherwise(F.concat_ws(" ", "subject", "kind", factor))
+        scored = totals.select("*", "worst.*").select("key.*", "score", "changed_columns", reason.alias("reason"))
+        order = [F.desc("score"), *quoted(self.keys)]
+        ranked = write_in_order(materialize(scored), order, scratch_folder(curr.sparkSession, "ranking"))
+        return ranked.withColumnRenamed("row_no", "rank")
+
+    def _cost(self) -> Column:
+        """A trait's surprise: that of its kind, plus that of its size under a Student t with three degrees of freedom.
+
+        A kind that was never seen counts as half a vote among the votes of the busiest subject.
+        """
+        totals = F.create_map(*(F.lit(item) for entry in {"": 0, **self.subject_votes}.items() for item in entry))
+        unseen = math.log(2 * (max(self.subject_votes.values(), default=0) + 1))
+        of_kind = F.coalesce(F.log((totals[F.col("subject")] + 1) / F.col("votes")), F.lit(unseen))
+        low, centre, high = (F.col("sizes")[position] for position in range(3))
+        deviation = (F.col("size") - centre) / F.greatest((high - low) / 2, F.lit(MIN_SPREAD))
+        return of_kind + F.zeroifnull(2 * F.log1p(deviation**2 / 3))
 
 
 def _past_updates(base: DataFrame, feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``before`` and ``after`` for each save in the feed that follows an earlier state of its key."""
-    image = f"struct({listed(other_columns(base, keys))}) AS after"
-    saves = feed.where(f"{not_null(keys)} AND NOT is_deleted").selectExpr(*quoted(keys), *ORDER, image)
-    timeline = Timeline(saves, keys, ORDER)
-    later = timeline.with_columns(timeline.rows, previous("after", "before")).where("before IS NOT NULL")
-    first_saves = aggregate(saves, keys, f"min_by(after, struct({listed(ORDER)})) AS after")
-    start = unambiguous_rows(base, keys).selectExpr(*quoted(keys), image).withColumnRenamed("after", "before")
-    return later.select(*quoted(keys), "before", "after").unionByName(start.join(first_saves, list(keys)))
+    image = packed(other_columns(base, keys)).alias("after")
+    saves = feed.where(is_save()).select(*quoted(keys), *ORDER, image)
+    # A row of the base has null in the order columns, which puts it first.
+    start = unambiguous_rows(base, keys).select(*quoted(keys), image)
+    timeline = Timeline(saves.unionByName(start, allowMissingColumns=True), keys, ORDER)
+    return timeline.with_columns(timeline.rows, before=Preceding(F.col("after"))).where("before IS NOT NULL")
 
 
 def _traits(pairs: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
-    """One (``subject``, ``kind``, ``size``) per changed column of each pair, and one for its set of columns."""
-    changes = [
-        f"IF({same_value(old, new)}, NULL, struct({text_literal(name)} AS subject, {_kind(old, new)} AS kind,"
-        f" {_size(old, new) if name in amounts else 'double(NULL)'} AS size))"
-        for name, (old, new) in paired_values(pairs).items()
-    ]
-    combination = f"struct('{_ALL_COLUMNS}' AS subject, array_join(__changes.subject, ',') AS kind, double(NULL) AS size)"
-    return (
-        pairs.selectExpr(*quoted(keys), f"explode(array(array_compact(array({', '.join(changes)})))) AS __changes")
-        .where("size(__changes) > 0")
-        .selectExpr(*quoted(keys), f"inline(array_append(__changes, {combination}))")
+    """(``key``, ``subject``, ``kind``, ``size``) for each changed column of each pair, and for its set of columns."""
+    changes = pairs.select(packed(keys).alias("key"), evaluated_once(changed_cells(pairs)).alias("cells"))
+    combination = F.struct(
+        F.lit(_COMBINATION).alias("column_name"),
+        F.lit("").alias("old_value"),
+        F.array_join("cells.column_name", ",").alias("new_value"),
+    )
+    cells = changes.where("size(cells) > 0").select("key", F.inline(F.array_append("cells", combination)))
+
+    subject, old, new = F.col("column_name"), F.col("old_value"), F.col("new_value")
+    kind = (
+        F.when(subject == _COMBINATION, new)
+        .when(old.isNull(), "filled")
+        .when(new.isNull(), "cleared")
+        .when(F.trim(new) == "", "blanked")
+        .when(F.lower(F.trim(old)) == F.lower(F.trim(new)), "respelled")
+        .otherwise("altered")
+    )
+    size = F.when(subject.isin(list(amounts)), _magnitude(new) - _magnitude(old))
+    return cells.select("key", subject.alias("subject"), kind.alias("kind"), size.alias("size")).withColumn(
+        "size", F.when(F.abs("size") < math.inf, F.col("size"))
     )
 
 
-def _kind(old: Value, new: Value) -> str:
-    respelled = ""
-    if isinstance(new.type, StringType):
-        respelled = f"WHEN lower(trim({old.sql})) = lower(trim({new.sql})) THEN 'respelled' WHEN trim({new.sql}) = '' THEN 'blanked'"
-    return f"CASE WHEN {old.sql} IS NULL THEN 'filled' WHEN {new.sql} IS NULL THEN 'cleared' {respelled} ELSE 'altered' END"
-
-
-def _size(old: Value, new: Value) -> str:
-    """The log ratio of two amounts, in a form that copes with zero and negative ones; null unless finite."""
-    size = f"(signum({new.sql}) * log1p(abs(double({new.sql}))) - signum({old.sql}) * log1p(abs(double({old.sql}))))"
-    return f"IF(abs({size}) < double('inf'), {size}, NULL)"
+def _magnitude(text: Column) -> Column:
+    """A logarithm that copes with zero and negative amounts, so that differences of it are log ratios."""
+    return F.asinh(text.try_cast("double"))

@@ -5,30 +5,29 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from snapdiff.functions.columns import Value, column, other_columns
 from snapdiff.functions.digest import DIGEST, fingerprint
 from snapdiff.functions.equality import NESTED_TYPES, exact_text
 from snapdiff.functions.numbers import convert, parse_number
-from snapdiff.functions.sql import Value, other_columns, quote, quoted, values_of
 from snapdiff.operators.validation import check_comparison, require_columns
 
-_ABSENT = Value("NULL", T.NullType())
-
 
 @dataclass(frozen=True)
 class Side:
     """One table of a comparison, with its keys and compared values in the types that both tables share."""
 
     rows: DataFrame
-    keys: dict[str, str]
+    keys: dict[str, Column]
     values: dict[str, Value]
 
-    def fingerprinted(self, *columns: str) -> DataFrame:
-        """The keys, the fingerprint of the compared values, and further SQL ``columns``."""
-        keys = [f"{sql} AS {quote(name)}" for name, sql in self.keys.items()]
-        return self.rows.selectExpr(*keys, f"{fingerprint(self.values.values())} AS {DIGEST}", *columns)
+    def fingerprinted(self, *columns: Column) -> DataFrame:
+        """The keys, the fingerprint of the compared values, and further ``columns``."""
+        keys = [key.alias(name) for name, key in self.keys.items()]
+        return self.rows.select(*keys, fingerprint(self.values.values()).alias(DIGEST), *columns)
 
 
 @dataclass(frozen=True)
@@ -66,64 +65,62 @@ def align(
     only the previous table has plays no part; an allowed new column counts as null in previous rows.
     """
     check_comparison(prev, curr, keys, ignore, allow_added_columns)
-    old = dict(zip(prev.columns, values_of(prev, prev.columns)))
-    new = dict(zip(curr.columns, values_of(curr, curr.columns)))
-    prev_side, curr_side = Side(prev, {}, {}), Side(curr, {}, {})
+    old_types, new_types = ({field.name: field.dataType for field in rows.schema} for rows in (prev, curr))
+
+    def on_both_sides(name: str) -> tuple[Value, Value]:
+        new = Value(column(name), new_types[name])
+        if name not in old_types:
+            return Value(F.lit(None).cast(new.type), new.type), new
+        return Value(new.column, old_types[name]), new
+
+    old_side, new_side = Side(prev, {}, {}), Side(curr, {}, {})
     for name in keys:
-        prev_side.keys[name], curr_side.keys[name] = _shared_key(old[name], new[name])
+        old_side.keys[name], new_side.keys[name] = _shared_key(*on_both_sides(name))
     for name in other_columns(curr, [*keys, *ignore]):
-        prev_side.values[name], curr_side.values[name] = shared_value(old.get(name, _ABSENT), new[name])
-    return prev_side, curr_side
+        old_side.values[name], new_side.values[name] = shared_value(*on_both_sides(name))
+    return old_side, new_side
 
 
 def conform(rows: DataFrame, layout: T.StructType) -> DataFrame:
-    """The rows in another layout: its columns, in its order and types."""
+    """The rows in another layout: its columns, in its order and cast to its types."""
     require_columns(rows.columns, layout.names, "missing_column", "the rows lack columns of the target layout")
-    types = dict(rows.dtypes)
-    return rows.selectExpr(
-        *(
-            name if types[field.name] == field.dataType.simpleString() else _cast(name, field.dataType) + f" AS {name}"
-            for field, name in zip(layout, quoted(layout.names))
-        )
-    )
-
-
-def _cast(sql: str, target: T.DataType) -> str:
-    return f"CAST({sql} AS {target.simpleString()})"
-
-
-def _same_type(old: Value, new: Value) -> bool:
-    return old.type.simpleString() == new.type.simpleString()
-
-
-def _both_integers(old: Value, new: Value) -> bool:
-    return isinstance(old.type, T.IntegralType) and isinstance(new.type, T.IntegralType)
+    if rows.dtypes == [(field.name, field.dataType.simpleString()) for field in layout]:
+        return rows
+    return rows.select([column(field.name).cast(field.dataType).alias(field.name) for field in layout.toNullable()])
 
 
 def shared_value(old: Value, new: Value) -> tuple[Value, Value]:
-    """Values of different types compare as text: 4 equals '4', but not '04'."""
+    """Two values in one type. Those of different types compare as text: 4 equals '4', but not '04'."""
     if _same_type(old, new):
         return old, new
     shared = T.LongType() if _both_integers(old, new) else T.StringType()
 
     def widened(value: Value) -> Value:
-        return Value(exact_text(value) if isinstance(value.type, NESTED_TYPES) else _cast(value.sql, shared), shared)
+        return Value(exact_text(value) if isinstance(value.type, NESTED_TYPES) else value.column.cast(shared), shared)
 
     return widened(old), widened(new)
 
 
-def _shared_key(old: Value, new: Value) -> tuple[str, str]:
+def _shared_key(old: Value, new: Value) -> tuple[Column, Column]:
     """Keys of different types match by value: '0042' is 42. What cannot be converted matches nothing."""
     if _same_type(old, new):
-        return old.sql, new.sql
+        return old.column, new.column
     if _both_integers(old, new):
-        return _cast(old.sql, T.LongType()), _cast(new.sql, T.LongType())
+        return old.column.cast("bigint"), new.column.cast("bigint")
     if isinstance(new.type, T.StringType):
-        return old.sql, _key_as(new, old.type)
-    return _key_as(old, new.type), new.sql
+        return old.column, _key_as(new, old.type)
+    return _key_as(old, new.type), new.column
 
 
-def _key_as(key: Value, target: T.DataType) -> str:
+def _key_as(key: Value, target: T.DataType) -> Column:
     if isinstance(key.type, T.StringType) and isinstance(target, T.NumericType):
-        return parse_number(f"trim({key.sql})", target)
+        return parse_number(F.trim(key.column), target)
     return convert(key, target)
+
+
+def _same_type(old: Value, new: Value) -> bool:
+    return old.type.simpleString() == new.type.simpleString()
+
+
+def _both_integers(old: Value, new: Value) -> bool:
+    return isinstance(old.type, T.IntegralType) and isinstance(new.type, T.IntegralType)

@@ -7,56 +7,60 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from snapdiff.functions.columns import Value, array_literal, quoted
 from snapdiff.functions.equality import readable_text, same_value
-from snapdiff.functions.sql import Value, aggregate, quote, quoted, text_literal
-from snapdiff.labels import FLAG, UNCHANGED, UPDATE, change_flag
-from snapdiff.operators.alignment import shared_value
-from snapdiff.operators.pairing import pair_images
-
-_ELEMENTS = "ARRAY<STRUCT<column_name: STRING, element: STRING, value: STRING, is_old: BOOLEAN>>"
+from snapdiff.labels import UNCHANGED, UPDATE, change_flag, has_flag
+from snapdiff.operators.pairing import pair_images, paired_values
 
 
 def cell_changes(prev: DataFrame, curr: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key and changed column: ``column_name``, and ``old_value`` and ``new_value`` as text."""
-    pairs = pair_images(prev, curr, keys, "inner")
+    updates = pair_images(prev, curr, keys, "inner").where(has_flag(UPDATE))
+    return updates.select(*quoted(keys), F.inline(changed_cells(updates)))
+
+
+def changed_cells(pairs: DataFrame) -> Column:
+    """For rows with a ``before`` and an ``after`` image, the array of the cells that differ."""
     cells = [
-        f"IF({same_value(old, new)}, NULL, named_struct('column_name', {text_literal(name)},"
-        f" 'old_value', {readable_text(old)}, 'new_value', {readable_text(new)}))"
+        F.when(~same_value(old, new), F.array(F.lit(name), readable_text(old), readable_text(new)))
         for name, (old, new) in paired_values(pairs).items()
     ]
-    return (
-        pairs.where(f"{FLAG} = '{UPDATE}'")
-        .selectExpr(*quoted(keys), f"explode(array({', '.join(cells)})) AS __cell")
-        .where("__cell IS NOT NULL")
-        .selectExpr(*quoted(keys), "__cell.*")
+    return F.transform(
+        F.array_compact(F.array(cells)),
+        lambda cell: F.struct(cell[0].alias("column_name"), cell[1].alias("old_value"), cell[2].alias("new_value")),
     )
 
 
 def column_change_profile(prev: DataFrame, curr: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per column, how many of the ``compared`` keys had it ``filled``, ``cleared`` or ``altered``.
 
-    ``sole_change`` counts the keys in which nothing else changed.
+    ``sole_change`` counts the keys in which nothing else changed. Each key is first reduced to a pattern
+    with one letter per column, so the per-column work is done for each pattern and not for each key.
     """
     pairs = pair_images(prev, curr, keys, "inner")
     values = paired_values(pairs)
-    moves = [f"move{number}" for number in range(len(values))]
-    moved = pairs.selectExpr(
-        *(
-            f"CASE WHEN {same_value(old, new)} THEN NULL WHEN {old.sql} IS NULL THEN 'filled'"
-            f" WHEN {new.sql} IS NULL THEN 'cleared' ELSE 'altered' END AS {move}"
-            for move, (old, new) in zip(moves, values.values())
-        )
-    ).selectExpr("*", " + ".join(f"int({move} IS NOT NULL)" for move in moves) + " AS changes")
-    profiles = [
-        f"struct({text_literal(name)} AS column_name, count(*) AS compared, count_if({move} = 'filled') AS filled,"
-        f" count_if({move} = 'cleared') AS cleared, count_if({move} = 'altered') AS altered,"
-        f" count_if({move} IS NOT NULL AND changes = 1) AS sole_change)"
-        for move, name in zip(moves, values)
+    letters = [
+        F.when(same_value(old, new), ".").when(F.isnull(old.column), "f").when(F.isnull(new.column), "c").otherwise("a")
+        for old, new in values.values()
     ]
-    return moved.selectExpr(f"array({', '.join(profiles)}) AS profiles").selectExpr("inline(profiles)")
+    patterns = pairs.groupBy(F.concat(*letters).alias("pattern")).agg(F.count("*").alias("keys"))
+    # An empty pattern without keys gives every column its row even if nothing was compared.
+    patterns = patterns.union(pairs.sparkSession.sql("SELECT '' AS pattern, 0L AS keys"))
+    cells = patterns.select("*", F.posexplode(array_literal(values, "string")).alias("position", "column_name"))
+    letter, alone = F.expr("substr(pattern, position + 1, 1)"), F.expr("length(replace(pattern, '.')) = 1")
+    conditions = {
+        "compared": F.lit(True),
+        "filled": letter == "f",
+        "cleared": letter == "c",
+        "altered": letter == "a",
+        "sole_change": (letter != ".") & alone,
+    }
+    counts = [F.sum(F.when(holds, F.col("keys")).otherwise(0)).alias(name) for name, holds in conditions.items()]
+    return cells.groupBy("column_name").agg(*counts)
 
 
 def element_changes(prev: DataFrame, curr: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -66,55 +70,45 @@ def element_changes(prev: DataFrame, curr: DataFrame, keys: Sequence[str], colum
     struct its non-null fields. Only keys with exactly one row on each side are used.
     """
     wanted = quoted([*keys, *columns])
-    pairs = pair_images(prev.selectExpr(wanted), curr.selectExpr(wanted), keys, "inner")
-    changed_columns = [
-        f"IF({same_value(old, new)}, array(), concat({_elements(name, old, True)}, {_elements(name, new, False)}))"
-        for name, (old, new) in paired_values(pairs).items()
+    pairs = pair_images(prev.select(wanted), curr.select(wanted), keys, "inner")
+    updates = pairs.where(has_flag(UPDATE)).where("prev_rows = 1 AND curr_rows = 1")
+    sides = [
+        F.struct(F.lit(name).alias("column_name"), F.lit(is_old).alias("is_old"), _elements(name, value).alias("all"))
+        for name, values in paired_values(updates).items()
+        for is_old, value in zip((True, False), values)
     ]
-    elements = pairs.where(f"{FLAG} = '{UPDATE}' AND prev_rows = 1 AND curr_rows = 1").selectExpr(
-        *quoted(keys), f"inline(concat({', '.join(changed_columns)}))"
+    elements = updates.select(*quoted(keys), F.inline(F.array(sides))).select("*", F.inline("all"))
+
+    is_old, value = F.col("is_old"), F.col("value")
+    old_value, new_value = F.max(F.when(is_old, value)), F.max(F.when(~is_old, value))
+    flag = change_flag(F.bool_or(is_old), F.bool_or(~is_old), old_value.eqNullSafe(new_value))
+    return (
+        elements.groupBy(*quoted(keys), "column_name", "element")
+        .agg(flag, old_value.alias("old_value"), new_value.alias("new_value"))
+        .where(~has_flag(UNCHANGED))
     )
-    old_value, new_value = "max(IF(is_old, value, NULL))", "max(IF(is_old, NULL, value))"
-    flag = change_flag("bool_or(is_old)", "bool_or(NOT is_old)", f"{old_value} <=> {new_value}")
-    return aggregate(
-        elements,
-        [*keys, "column_name", "element"],
-        f"{flag} AS {FLAG}",
-        f"{old_value} AS old_value",
-        f"{new_value} AS new_value",
-    ).where(f"{FLAG} != '{UNCHANGED}'")
-
-
-def paired_values(pairs: DataFrame) -> dict[str, tuple[Value, Value]]:
-    """Each current non-key column's old and new value, in a type that they share."""
-    before, after = pairs.schema["before"].dataType, pairs.schema["after"].dataType
-    if not after.names:
-        raise ValueError("the tables have only key columns, so no cell can change")
-    return {
-        name: shared_value(
-            Value(f"before.{quote(name)}", before[name].dataType), Value(f"after.{quote(name)}", after[name].dataType)
-        )
-        for name in after.names
-    }
 
 
-def _elements(name: str, nested: Value, is_old: bool) -> str:
-    """SQL for the elements of a list, map or struct, as an array that is never null."""
-    sql, kind = nested
-
-    def entry(element: str, value: Value) -> str:
-        return f"struct({text_literal(name)}, {element}, {readable_text(value)}, {is_old})"
-
-    if isinstance(kind, T.ArrayType):
-        item = Value("__item", kind.elementType)
-        entries = f"transform(array_compact({sql}), __item -> {entry(readable_text(item), item)})"
-    elif isinstance(kind, T.MapType):
-        key, value = Value("__item.key", kind.keyType), Value("__item.value", kind.valueType)
-        entries = f"transform(map_entries({sql}), __item -> {entry(readable_text(key), value)})"
-    elif isinstance(kind, T.StructType):
-        fields = {field.name: Value(f"{sql}.{quote(field.name)}", field.dataType) for field in kind}
-        filled = [f"IF({v.sql} IS NULL, NULL, {entry(text_literal(field), v)})" for field, v in fields.items()]
-        entries = f"array_compact(array({', '.join(filled)}))"
-    else:
-        raise ValueError(f"{name} is not a list, map or struct of the same type in both tables")
-    return f"coalesce(CAST({entries} AS {_ELEMENTS}), array())"
+def _elements(name: str, nested: Value) -> Column:
+    """The array of (``element``, ``value``) texts of a list, map or struct."""
+    column, kind = nested
+
+    def entry(element: Value, value: Value) -> Column:
+        return F.struct(readable_text(element).alias("element"), readable_text(value).alias("value"))
+
+    def list_entry(item: Column) -> Column:
+        return entry(Value(item, kind.elementType), Value(item, kind.elementType))
+
+    def map_entry(item: Column) -> Column:
+        return entry(Value(item["key"], kind.keyType), Value(item["value"], kind.valueType))
+
+    match kind:
+        case T.ArrayType():
+            return F.transform(F.array_compact(column), list_entry)
+        case T.MapType():
+            return F.transform(F.map_entries(column), map_entry)
+        case T.StructType():
+            fields = [entry(Value(F.lit(f.name), T.StringType()), Value(column[f.name], f.dataType)) for f in kind]
+            return F.filter(F.array(fields), lambda field: field["value"].isNotNull())
+        case _:
+            raise ValueError(f"{name} is not a list, map or struct of the same type in both tables")

@@ -2,41 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from snapdiff.functions.equality import framed_text
-from snapdiff.functions.sql import aggregate, quote, values_of
+from snapdiff.functions.columns import column, values_of
+from snapdiff.functions.digest import fingerprint
 from snapdiff.operators.alignment import conform
 
-EMPTY_CHECKSUM = "0" * 64
 
+def key_range(key: str, width: int) -> Column:
+    """An integer key divided by ``width``, toward minus infinity. Exact for all 64-bit keys, unlike ``/``."""
+    return F.call_function("div", column(key), F.lit(width)) - (column(key) % width < 0).cast("int")
 
-def key_range(key: str, width: int) -> str:
-    """SQL for an integer key divided by ``width``, toward minus infinity. Exact for all 64-bit keys."""
-    return f"{quote(key)} DIV {width} - IF({quote(key)} % {width} < 0, 1, 0)"
 
+def compare_checksums(prev: DataFrame, curr: DataFrame, group: Column) -> DataFrame:
+    """Per value of the named column ``group``, null included: both tables' rows and checksums, and if it ``differs``.
 
-def group_checksums(rows: DataFrame, group: str, name: str) -> DataFrame:
-    """``row_count`` and ``checksum`` per value of the SQL expression ``group``, in a column called ``name``.
-
-    120 bits of each row's SHA-256 are summed. A sum ignores order and is combined before the shuffle,
-    and unlike exclusive-or it does not lose rows that occur twice.
+    A checksum comes from the sum of the rows' fingerprints. A sum ignores order and is combined before
+    the shuffle, and unlike exclusive-or it does not lose rows that occur twice.
     """
-    row_hash = f"sha2({framed_text(values_of(rows, rows.columns))}, 256)"
-    hashed = rows.selectExpr(f"{group} AS {quote(name)}", f"{row_hash} AS __hash")
-    sums = ", ".join(f"sum(CAST(conv(substr(__hash, {start}, 15), 16, 10) AS DECIMAL(28, 0)))" for start in (1, 16))
-    return aggregate(hashed, [name], "count(*) AS row_count", f"sha2(concat_ws(':', count(*), {sums}), 256) AS checksum")
-
-
-def compare_checksums(prev: DataFrame, curr: DataFrame, group: str, name: str) -> DataFrame:
-    """Both tables' row counts and checksums per group, null included, and whether the group ``differs``."""
-    old = group_checksums(conform(prev, curr.schema), group, name).selectExpr("*", "true AS __is_prev")
-    new = group_checksums(curr, group, name).selectExpr("*", "false AS __is_prev")
-    return aggregate(
-        old.unionByName(new),
-        [name],
-        "sum(IF(__is_prev, row_count, 0)) AS prev_rows",
-        "sum(IF(__is_prev, 0, row_count)) AS curr_rows",
-        f"max(IF(__is_prev, checksum, '{EMPTY_CHECKSUM}')) AS prev_checksum",
-        f"max(IF(__is_prev, '{EMPTY_CHECKSUM}', checksum)) AS curr_checksum",
-    ).selectExpr("*", "prev_checksum != curr_checksum AS differs")
+    digest = fingerprint(values_of(curr, curr.columns))
+    old = conform(prev, curr.schema).select(group, digest.alias("__prev"))
+    rows = old.unionByName(curr.select(group, digest.alias("__curr")), allowMissingColumns=True)
+    checksums = rows.groupBy(column(rows.columns[0])).agg(
+        F.count("__prev").alias("prev_rows"),
+        F.count("__curr").alias("curr_rows"),
+        _checksum(F.col("__prev")).alias("prev_checksum"),
+        _checksum(F.col("__curr")).alias("curr_checksum"),
+    )
+    return checksums.withColumn("differs", F.col("prev_checksum") != F.col("curr_checksum"))
+
+
+def _checksum(digest: Column) -> Column:
+    sums = [F.sum(digest[half].cast("decimal(28, 0)")) for half in ("high", "low")]
+    return F.sha2(F.concat_ws(":", F.count(digest), *sums), 256)

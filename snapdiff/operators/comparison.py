@@ -8,27 +8,29 @@ from datetime import datetime
 from functools import cached_property
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapdiff.functions.columns import column, other_columns, quoted, values_of
 from snapdiff.functions.digest import DIGEST, digest_function
 from snapdiff.functions.numbers import convert
-from snapdiff.functions.sql import aggregate, firsts, other_columns, quote, quoted, values_of
 from snapdiff.labels import DELETE, FLAG, INSERT, UNCHANGED, UPDATE, change_flag, load_time_column, run_time
 from snapdiff.operators.alignment import Side, align, schema_drift
-from snapdiff.operators.sizing import fits_broadcast, narrowed_to
-from snapdiff.operators.skew import HotKeys, balanced_join, find_hot_keys, lookup
+from snapdiff.operators.sizing import fits_broadcast, is_small, narrowed_to
+from snapdiff.operators.skew import NO_KEY, HotKeys, JoinSide, balanced_join, find_hot_keys, lookup, may_be_flooded
 from snapdiff.operators.validation import check_free_names
 from snapdiff.session import hot_key_rows
 
 log = logging.getLogger(__name__)
 
-# Working columns of joined rows: true where that side has a row, else null.
+# Working columns of joined rows: true where that side has a row, and what the previous row brought along.
 IN_PREV = "__in_prev"
 IN_CURR = "__in_curr"
+CARRIED = "__carried"
 
 _PREV_DIGEST = "__prev_digest"
-_SAME = f"{DIGEST} = {_PREV_DIGEST}"
+_LOT = "__lot"
+_COPIES = "__copies"
 
 
 class ChangeSet(NamedTuple):
@@ -50,7 +52,7 @@ class Comparison:
         ignore: Non-key columns that are delivered but trigger no update.
         allow_added_columns: Accept columns that ``prev`` lacks, counting them as null there.
         null_safe_keys: Let null match null in key columns.
-        small_side: Spare the other side its shuffle. The claim is checked, and ignored if it is wrong.
+        small_side: Spare the other side its shuffle. The claim is measured, and ignored if it is wrong.
         digest: ``xxhash``, ``sha256``, ``delimited`` or ``exact``; see :mod:`snapdiff.functions.digest`.
         load_time: The run's time, by default now.
 
@@ -92,42 +94,38 @@ class Comparison:
         Absence from an increment is no delete. Only when ``curr`` is declared a ``full_snapshot`` does
         each unmatched previous row give a ``D`` row, with its key and otherwise nulls.
         """
-        old_keys = [f"{sql} AS __old{position}" for position, sql in enumerate(self._prev_keys_as_current())]
-        rows = self.joined([self._prev_digest, *old_keys], [self._curr_digest], "full" if full_snapshot else "left")
         if full_snapshot:
-            rows = rows.withColumns(
-                {key: F.expr(f"coalesce({quote(key)}, __old{position})") for position, key in enumerate(self.keys)}
-            )
-        return self._delivered(rows, change_flag(IN_PREV, IN_CURR, _SAME))
+            keys = {key: F.coalesce(column(key), column(CARRIED, key)) for key in self.keys}
+            rows = self.matches("full", carry=F.struct(self._prev_keys_as_current())).withColumns(keys)
+        else:
+            rows = self.matches("left")
+        same = F.col(_PREV_DIGEST) == self._curr_digest
+        return self._delivered(rows, change_flag(F.col(IN_PREV), F.col(IN_CURR), same))
 
     def inserts(self) -> DataFrame:
         """Current rows whose key the previous table lacks. Only its key columns are read."""
-        known = self._keyed(self.prev)
-        if self._small_side == "curr":
-            known = narrowed_to(known, self._keyed(self.curr), self._join_keys)
-        rows = self._keyed(self.curr, "*")
+        rows, known = self._keyed(self.curr, "*"), self._narrowed(self._keyed(self.prev))
         if self._small_side == "prev" and fits_broadcast(known):
             rows = rows.join(F.broadcast(known), self._join_keys, "left_anti")
         else:
-            rows = lookup(rows, known.distinct(), self._join_keys, "left_anti", self._curr_hot)
-        return self._delivered(rows, f"'{INSERT}'")
+            rows = lookup(rows, known.distinct(), self._join_keys, "left_anti")
+        return self._delivered(rows, F.lit(INSERT))
 
     def updates(self) -> DataFrame:
         """The current row of each matching pair that differs."""
-        return self._delivered(self.differing_pairs(), f"'{UPDATE}'")
+        return self._delivered(self.differing_matches(), F.lit(UPDATE))
 
     def unchanged(self) -> DataFrame:
-        """The current row of each matching pair that is equal."""
-        rows = self.joined([self._prev_digest], [self._curr_digest], "inner").where(_SAME)
-        return self._delivered(rows, f"'{UNCHANGED}'")
+        """The current row of each matching pair that is equal. Rows are joined by digest, so no other pair forms."""
+        curr = self._keyed(self.curr, "*", self._curr_digest.alias(DIGEST))
+        rows = self._join(curr, self._prev_rows(), "inner").where(F.col(_PREV_DIGEST) == F.col(DIGEST))
+        return self._delivered(rows, F.lit(UNCHANGED))
 
     def deletes(self) -> DataFrame:
         """The key of each previous row that the current table lacks. Meaningful for full snapshots only."""
-        keys = [f"{sql} AS {quote(key)}" for key, sql in zip(self.keys, self._prev_keys_as_current())]
-        remaining = self._keyed(self.curr).distinct()
-        gone = lookup(self._keyed(self.prev, *keys), remaining, self._join_keys, "left_anti", self._prev_hot)
-        padded = gone.unionByName(self.curr.rows.limit(0), allowMissingColumns=True)
-        return self._delivered(padded, f"'{DELETE}'")
+        rows, remaining = self._keyed(self.prev, "*"), self._keyed(self.curr).distinct()
+        gone = lookup(rows, remaining, self._join_keys, "left_anti").select(self._prev_keys_as_current())
+        return self._delivered(gone.unionByName(self.curr.rows.limit(0), allowMissingColumns=True), F.lit(DELETE))
 
     def split(self) -> ChangeSet:
         """Inserts, updates and unchanged rows, each with the cheapest plan for it alone.
@@ -138,61 +136,74 @@ class Comparison:
 
     def label_once(self) -> DataFrame:
         """Exactly one row per current row: unchanged if any of its ``match_count`` matches equals it."""
-        stored = self._keyed(self.prev, f"{self._digest_of(self.prev.values.values())} AS {DIGEST}")
-        rows = label_against_digests(self._keyed(self.curr, "*", self._curr_digest), stored, self._join_keys)
-        return rows.select(*quoted(self.columns), FLAG, "match_count")
+        rows = self._keyed(self.curr, "*", self._curr_digest.alias(DIGEST))
+        stored = self._narrowed(self._keyed(self.prev, self._prev_digest.alias(DIGEST)))
+        return label_against_digests(rows, stored, self._join_keys).select(*quoted(self.columns), FLAG, "match_count")
 
-    def joined(self, prev_columns: Sequence[str], curr_columns: Sequence[str], how: str = "left") -> DataFrame:
+    def matches(self, how: Literal["inner", "left", "full"], carry: Column | None = None) -> DataFrame:
         """Current rows beside their matches, for labelling them by other rules.
 
-        The result has the current table's columns, ``IN_PREV``, ``IN_CURR``, and the given SQL columns
-        as evaluated on each side.
+        The result has the current table's columns, ``IN_PREV`` and ``IN_CURR``, and in ``CARRIED`` the
+        value of ``carry`` for the previous row.
         """
-        return self._join(self._keyed(self.prev, *prev_columns), curr_columns, how)
+        return self._join(self._keyed(self.curr, "*"), self._prev_rows(carry), how)
 
-    def differing_pairs(self, prev_columns: Sequence[str] = (), curr_columns: Sequence[str] = ()) -> DataFrame:
-        """Like :meth:`joined`, but only the matching pairs that differ.
+    def differing_matches(self, carry: Column | None = None) -> DataFrame:
+        """Like :meth:`matches`, but only the matching pairs that differ.
 
-        Where a key is hot on both sides, equal previous rows are counted instead of paired, so that the
+        Where a key may repeat very often, equal previous rows are counted instead of paired, so that the
         work follows the size of the result and not the number of equal pairs.
         """
-        prev = self._keyed(self.prev, self._prev_digest, *prev_columns)
-        curr_columns = [self._curr_digest, *curr_columns]
-        if not self._prev_hot or self._prev_hot.keys().isdisjoint(self._curr_hot):
-            return self._join(prev, curr_columns, "inner").where(f"NOT {_SAME}")
-        pairs = self._join(_in_lots(prev, [*self._join_keys, _PREV_DIGEST]), curr_columns, "inner")
-        return pairs.where(f"NOT {_SAME}").withColumn("__copies", F.expr("explode(sequence(1, __copies))"))
-
-    def _join(self, prev: DataFrame, curr_columns: Sequence[str], how: str) -> DataFrame:
-        curr = self._keyed(self.curr, "*", *curr_columns, f"true AS {IN_CURR}")
-        prev = prev.selectExpr("*", f"true AS {IN_PREV}")
+        differs = F.col(_PREV_DIGEST) != self._curr_digest
+        if not may_be_flooded(self.prev.rows, self._prev_hot):
+            return self.matches("inner", carry).where(differs)
+        lots = _in_lots(self._prev_rows(carry), [*self._join_keys, _PREV_DIGEST])
+        pairs = self._join(self._keyed(self.curr, "*"), lots, "inner").where(differs)
+        return pairs.withColumn(_COPIES, F.explode(F.sequence(F.lit(1), _COPIES)))
+
+    def _join(self, curr: DataFrame, prev: DataFrame, how: str) -> DataFrame:
+        """Broadcast the previous side if it is small, and otherwise shuffle both with their hot keys salted."""
+        curr, prev = curr.withColumn(IN_CURR, F.lit(True)), prev.withColumn(IN_PREV, F.lit(True))
         if how != "full":
+            if is_small(prev):
+                return curr.join(prev, self._join_keys, how)
             if self._small_side == "prev" and fits_broadcast(prev):
                 return curr.join(F.broadcast(prev), self._join_keys, how)
-            if self._small_side == "curr":
-                prev = narrowed_to(prev, curr, self._join_keys)
-        spread_by = [DIGEST, _PREV_DIGEST, "__lot"]
-        return balanced_join(curr, prev, self._join_keys, how, self._curr_hot, self._prev_hot, spread_by)
-
-    def _keyed(self, side: Side, *columns: str) -> DataFrame:
-        """The join keys of a side, and further SQL columns. Inside a struct, null equals null."""
-        keys = [f"named_struct('key', {sql})" if self._null_safe_keys else sql for sql in side.keys.values()]
-        return side.rows.selectExpr(*(f"{sql} AS {name}" for sql, name in zip(keys, self._join_keys)), *columns)
-
-    def _prev_keys_as_current(self) -> list[str]:
-        old_keys, new_keys = values_of(self.prev.rows, self.keys), values_of(self.curr.rows, self.keys)
-        return [convert(old, new.type) for old, new in zip(old_keys, new_keys)]
-
-    def _delivered(self, rows: DataFrame, flag: str) -> DataFrame:
-        return rows.selectExpr(*quoted(self.columns), f"{flag} AS {FLAG}", load_time_column(self.load_time))
+            prev = self._narrowed(prev)
+        left = JoinSide(curr, self._curr_hot, spread_by=[self._curr_digest])
+        right = JoinSide(prev, self._prev_hot, [name for name in (_PREV_DIGEST, _LOT) if name in prev.columns])
+        return balanced_join(left, right, self._join_keys, how)
+
+    def _keyed(self, side: Side, *columns: Column | str) -> DataFrame:
+        """The join keys of a side, and further ``columns``."""
+        keys = list(side.keys.values())
+        if self._null_safe_keys:
+            # Inside a struct null equals null. The mark keeps a key that cannot be converted from passing for null.
+            marks = [F.isnull(name).alias("is_null") for name in quoted(side.keys)]
+            keys = [F.struct(key.alias("key"), mark) for key, mark in zip(keys, marks)]
+        return side.rows.select(*(key.alias(name) for key, name in zip(keys, self._join_keys)), *columns)
+
+    def _prev_rows(self, carry: Column | None = None) -> DataFrame:
+        carried = [] if carry is None else [carry.alias(CARRIED)]
+        return self._keyed(self.prev, self._prev_digest.alias(_PREV_DIGEST), *carried)
+
+    def _narrowed(self, prev: DataFrame) -> DataFrame:
+        return narrowed_to(prev, self._keyed(self.curr), self._join_keys) if self._small_side == "curr" else prev
+
+    def _prev_keys_as_current(self) -> list[Column]:
+        old_keys = zip(self.keys, values_of(self.prev.rows, self.keys))
+        return [convert(key, self.curr.rows.schema[name].dataType).alias(name) for name, key in old_keys]
+
+    def _delivered(self, rows: DataFrame, flag: Column) -> DataFrame:
+        return rows.select(*quoted(self.columns), flag.alias(FLAG), load_time_column(self.load_time))
 
     @cached_property
-    def _prev_digest(self) -> str:
-        return f"{self._digest_of(self.prev.values.values())} AS {_PREV_DIGEST}"
+    def _prev_digest(self) -> Column:
+        return self._digest_of(self.prev.values.values()) if self.drift else self._curr_digest
 
     @cached_property
-    def _curr_digest(self) -> str:
-        return f"{self._digest_of(self.curr.values.values())} AS {DIGEST}"
+    def _curr_digest(self) -> Column:
+        return self._digest_of(self.curr.values.values())
 
     @cached_property
     def _prev_hot(self) -> HotKeys:
@@ -203,7 +214,9 @@ class Comparison:
         return find_hot_keys(self._keyed(self.curr, "*"), self._join_keys)
 
 
-def label_against_digests(rows: DataFrame, stored: DataFrame, keys: Sequence[str], exists: str = "true") -> DataFrame:
+def label_against_digests(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], exists: Column | None = None
+) -> DataFrame:
     """Add ``cdc_flag`` and ``match_count`` to rows with a digest, given stored (key, digest) pairs.
 
     Two lookups take the place of pairing rows up, so the work is linear however often a key repeats
@@ -211,20 +224,18 @@ def label_against_digests(rows: DataFrame, stored: DataFrame, keys: Sequence[str
     """
     variant = [*keys, DIGEST]
     hot_keys = find_hot_keys(rows, keys)
-    hot_variants = find_hot_keys(rows, variant) if hot_keys else {}
-    counted = lookup(rows, aggregate(stored, keys, "count(*) AS match_count"), keys, hot=hot_keys)
-    variants = stored.selectExpr(*quoted(variant), "true AS __equal").distinct()
-    return (
-        lookup(counted, variants, variant, hot=hot_variants)
-        .withColumn(FLAG, F.expr(change_flag("match_count > 0", exists, "__equal")))
-        .withColumn("match_count", F.expr("coalesce(match_count, 0)"))
-        .drop("__equal")
-    )
+    hot_variants = find_hot_keys(rows, variant) if hot_keys.keys() - {NO_KEY} else hot_keys
+    counts = stored.groupBy(quoted(keys)).agg(F.count("*").alias("match_count"))
+    variants = stored.select(quoted(variant)).distinct().withColumn("__equal", F.lit(True))
+    found = lookup(lookup(rows, counts, keys, hot=hot_keys), variants, variant, hot=hot_variants)
+    flag = change_flag(F.isnotnull("match_count"), F.lit(True) if exists is None else exists, F.col("__equal"))
+    return found.withColumns({FLAG: flag, "match_count": F.coalesce("match_count", F.lit(0))}).drop("__equal")
 
 
 def _in_lots(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
     """Replace copies by numbered lots with a count, each lot small enough for one task to expand."""
-    size = hot_key_rows(rows.sparkSession)
-    counted = aggregate(rows, identity, "count(*) AS __copies", *firsts(other_columns(rows, identity)))
-    lots = counted.selectExpr("*", f"explode(sequence(0, __copies - 1, {size})) AS __lot")
-    return lots.withColumn("__copies", F.expr(f"least(__copies - __lot, {size})"))
+    size = F.lit(hot_key_rows(rows.sparkSession))
+    kept = [F.first(name).alias(name) for name in other_columns(rows, identity)]
+    counted = rows.groupBy(*identity).agg(F.count("*").alias(_COPIES), *kept)
+    lots = counted.withColumn(_LOT, F.explode(F.sequence(F.lit(0), F.col(_COPIES) - 1, size)))
+    return lots.withColumn(_COPIES, F.least(F.col(_COPIES) - F.col(_LOT), size))

@@ -2,43 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snapdiff.functions.digest import DIGEST, delimited_text, fingerprint, sole_fingerprint
+from snapdiff.functions.columns import Value, all_of, any_of, column, is_true, quoted
+from snapdiff.functions.digest import NULL_TEXT, SEPARATOR, delimited_digest, fingerprint
 from snapdiff.functions.equality import NESTED_TYPES, Tolerance, same_value
-from snapdiff.functions.sql import Value, aggregate, all_of, not_null, quoted, text_literal
-from snapdiff.labels import FLAG, UNCHANGED, UPDATE, change_flag
-from snapdiff.operators.comparison import IN_CURR, IN_PREV, Comparison
-from snapdiff.operators.sizing import is_small, narrowed_to
-from snapdiff.sources.scratch import materialize
+from snapdiff.labels import FLAG, UNCHANGED, UPDATE, change_flag, has_flag
+from snapdiff.operators.alignment import align
+from snapdiff.operators.comparison import CARRIED, IN_CURR, IN_PREV, Comparison
 
 _UNBOUNDED_TYPES = (T.StringType, T.BinaryType, *NESTED_TYPES)
+# Types whose text tells all values apart, and can hold neither a separator nor the text for null.
+_PLAIN_TYPES = (T.NumericType, T.BooleanType, T.DateType, T.TimestampNTZType)
 
 
 def audit_with_changed_columns(comparison: Comparison) -> DataFrame:
     """The audit with ``changed_columns``: the differing columns of an update, comma-separated in table order."""
-    prev_columns, curr_columns, changed = _column_witnesses(comparison)
-    rows = comparison.joined(prev_columns, curr_columns).selectExpr("*", f"IF({IN_PREV}, {changed}, '') AS __changed")
-    flag = change_flag(IN_PREV, IN_CURR, "__changed = ''")
-    return rows.selectExpr(*quoted(comparison.columns), f"{flag} AS {FLAG}", "nullif(__changed, '') AS changed_columns")
+    rows = comparison.matches("left", carry=_witnesses(comparison.prev.values))
+    rows = rows.withColumn("__changed", F.when(F.col(IN_PREV), _differing_names(comparison.curr.values)))
+    flag = change_flag(F.col(IN_PREV), F.col(IN_CURR), F.col("__changed") == "")
+    return rows.select(*quoted(comparison.columns), flag, F.nullif("__changed", F.lit("")).alias("changed_columns"))
 
 
 def audit_with_added_columns(comparison: Comparison) -> DataFrame:
     """The audit with ``only_added``: true for updates that differ only in columns that the source gained."""
-    added = [name for name in comparison.curr.values if name in comparison.drift.added]
-    shared = [name for name in comparison.curr.values if name not in added]
-    rows = comparison.joined(
-        [f"{fingerprint(comparison.prev.values[name] for name in shared)} AS __old"],
-        [f"{fingerprint(comparison.curr.values[name] for name in shared)} AS __new"],
-    )
-    nothing_added = all_of(f"{name} IS NULL" for name in quoted(added))
-    return rows.selectExpr(
+    prev, curr = comparison.prev.values, comparison.curr.values
+    shared = [name for name in curr if name not in comparison.drift.added]
+    rows = comparison.matches("left", carry=fingerprint(prev[name] for name in shared))
+    same_shared = is_true(F.col(CARRIED) == fingerprint(curr[name] for name in shared))
+    added_filled = any_of(value.column.isNotNull() for name, value in curr.items() if name not in shared)
+    return rows.select(
         *quoted(comparison.columns),
-        f"{change_flag(IN_PREV, IN_CURR, f'__old = __new AND {nothing_added}')} AS {FLAG}",
-        f"__old <=> __new AND NOT {nothing_added} AS only_added",
+        change_flag(F.col(IN_PREV), F.col(IN_CURR), same_shared & ~added_filled),
+        (same_shared & added_filled).alias("only_added"),
     )
 
 
@@ -49,55 +49,58 @@ def tolerant_audit(comparison: Comparison, tolerance: Tolerance | None = None) -
     return, text is normalised only where the raw values differ.
     """
     tolerance = tolerance or Tolerance()
-    carried = [f"{value.sql} AS __old{number}" for number, value in enumerate(comparison.prev.values.values())]
-    pairs = [(Value(f"__old{number}", new.type), new) for number, new in enumerate(comparison.curr.values.values())]
-    flag = change_flag(IN_PREV, IN_CURR, all_of(tolerance.close_enough(old, new) for old, new in pairs))
+    old_values = F.struct([value.column.alias(name) for name, value in comparison.prev.values.items()])
+    pairs = [(Value(column(CARRIED, name), new.type), new) for name, new in comparison.curr.values.items()]
+    close = all_of(tolerance.close_enough(old, new) for old, new in pairs)
     identical = all_of(same_value(old, new) for old, new in pairs)
-    return (
-        comparison.joined(carried, [])
-        .selectExpr("*", f"{flag} AS {FLAG}")
-        .selectExpr(*quoted(comparison.columns), FLAG, f"{FLAG} = '{UNCHANGED}' AND NOT {identical} AS cosmetic")
-    )
+    rows = comparison.matches("left", carry=old_values).select("*", change_flag(F.col(IN_PREV), F.col(IN_CURR), close))
+    return rows.select(*quoted(comparison.columns), FLAG, (has_flag(UNCHANGED) & ~identical).alias("cosmetic"))
 
 
 def delimited_blind_spots(prev: DataFrame, curr: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The updates that the delimited digest reports as unchanged, with their ``changed_columns``."""
-    comparison = Comparison(prev, curr, keys)
-    if not (is_small(prev) and is_small(curr)) and comparison.drift.retyped.keys().isdisjoint(keys):
-        suspects = materialize(_keys_with_clashing_text(comparison))
-        comparison = Comparison(narrowed_to(prev, suspects, keys), narrowed_to(curr, suspects, keys), keys)
-    prev_columns, curr_columns, changed = _column_witnesses(comparison)
-    pairs = comparison.differing_pairs(
-        [*prev_columns, f"{delimited_text(comparison.prev.values.values())} AS __old_text"],
-        [*curr_columns, f"{delimited_text(comparison.curr.values.values())} AS __new_text"],
-    )
-    return pairs.where("__old_text = __new_text").selectExpr(
-        *quoted(comparison.columns), f"'{UPDATE}' AS {FLAG}", f"{changed} AS changed_columns"
-    )
+    """The updates that the delimited digest reports as unchanged, with their ``changed_columns``.
+
+    Both rows of such a pair have a value that the digest's text leaves unclear, so all other rows are
+    dropped at the scan. The digest then joins the key, and only pairs that it confuses are formed.
+    """
+    suspects = [
+        side.rows.where(any_of(map(_unclear_as_text, side.values.values()))).withColumn(
+            "__delimited", delimited_digest(side.values.values())
+        )
+        for side in align(prev, curr, keys)
+    ]
+    comparison = Comparison(*suspects, [*keys, "__delimited"])
+    pairs = comparison.differing_matches(carry=_witnesses(comparison.prev.values))
+    changed = _differing_names(comparison.curr.values).alias("changed_columns")
+    return pairs.select(*quoted(comparison.columns), F.lit(UPDATE).alias(FLAG), changed).drop("__delimited")
 
 
-def _keys_with_clashing_text(comparison: Comparison) -> DataFrame:
-    """The few keys for which different rows give one delimited text, found by shuffling hashes only."""
-    old, new = (
-        side.fingerprinted(f"xxhash64({delimited_text(side.values.values())}) AS __text")
-        for side in (comparison.prev, comparison.curr)
-    )
-    rows = old.unionByName(new).where(not_null(comparison.keys))
-    texts = aggregate(rows, [*comparison.keys, "__text"], f"{sole_fingerprint()} AS {DIGEST}")
-    return texts.where(f"{DIGEST} IS NULL").select(*quoted(comparison.keys))
+def _unclear_as_text(value: Value) -> Column:
+    if isinstance(value.type, T.StringType):
+        return value.column.isNull() | (value.column == NULL_TEXT) | value.column.contains(SEPARATOR)
+    return F.lit(not isinstance(value.type, _PLAIN_TYPES))
 
 
-def _column_witnesses(comparison: Comparison) -> tuple[list[str], list[str], str]:
-    """Per-column evidence to carry on each side, and SQL that lists the columns whose evidence differs.
+def _witnesses(values: Mapping[str, Value]) -> Column:
+    """A struct that shows, column by column, whether a row differs from another, and yet is small.
 
-    A value of fixed width is its own evidence; text, bytes and nested values travel as fingerprints.
+    A value of fixed width is its own witness; text, bytes and nested values travel as fingerprints.
     """
-    prev_columns, curr_columns, names = [], [], []
-    for number, (name, new) in enumerate(comparison.curr.values.items()):
-        old, before, after = comparison.prev.values[name], f"__old{number}", f"__new{number}"
-        unbounded = isinstance(new.type, _UNBOUNDED_TYPES)
-        prev_columns.append(f"{fingerprint([old]) if unbounded else old.sql} AS {before}")
-        curr_columns.append(f"{fingerprint([new]) if unbounded else new.sql} AS {after}")
-        same = f"{before} = {after}" if unbounded else same_value(Value(before, new.type), Value(after, new.type))
-        names.append(f", IF({same}, NULL, {text_literal(name)})")
-    return prev_columns, curr_columns, f"concat_ws(','{''.join(names)})"
+    return F.struct(
+        [
+            (fingerprint([value]) if isinstance(value.type, _UNBOUNDED_TYPES) else value.column).alias(name)
+            for name, value in values.items()
+        ]
+    )
+
+
+def _differing_names(values: Mapping[str, Value]) -> Column:
+    """The names of the values that differ from the carried witnesses, separated by commas."""
+    names = []
+    for name, value in values.items():
+        witness = column(CARRIED, name)
+        if isinstance(value.type, _UNBOUNDED_TYPES):
+            names.append(F.when(witness != fingerprint([value]), name))
+        else:
+            names.append(F.when(~same_value(Value(witness, value.type), value), name))
+    return F.concat_ws(",", *names)

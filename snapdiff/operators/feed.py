@@ -1,4 +1,4 @@
-"""Operators on a feed of increments.
+"""Replaying a feed of increments onto a snapshot.
 
 A feed holds *records*: whole rows as they were saved, or deletions, in an envelope of four columns.
 
@@ -15,21 +15,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from snapdiff.functions.digest import DIGEST, fingerprint_column, sole_fingerprint
-from snapdiff.functions.sql import aggregate, date_literal, listed, not_null, other_columns, quoted
-from snapdiff.labels import DELETE, FLAG, STALE, UNCHANGED, change_flag
+from snapdiff.functions.columns import column, has_key, is_true, other_columns, packed, quoted
+from snapdiff.functions.digest import DIGEST, sole_fingerprint, with_fingerprint
+from snapdiff.labels import DELETE, INSERT, UNCHANGED, change_flag, has_flag
 from snapdiff.operators.alignment import conform
 from snapdiff.operators.skew import lookup
 from snapdiff.operators.tally import key_tally
-from snapdiff.operators.timeline import Timeline, previous
-from snapdiff.sources.scratch import materialize
 
 ENVELOPE = ["record_id", "batch_date", "changed_at", "is_deleted"]
 ORDER = ["changed_at", "record_id"]
 
-_POSITION = "struct(changed_at, record_id)"
+# The columns of base_states().
+BASE_ROWS = "__base_rows"
+BASE_DIGEST = "__base_digest"
 
 
 def payload(feed: DataFrame) -> DataFrame:
@@ -37,26 +38,41 @@ def payload(feed: DataFrame) -> DataFrame:
     return feed.drop(*ENVELOPE, DIGEST)
 
 
+def is_save() -> Column:
+    """True for a record that is no deletion."""
+    return ~F.col("is_deleted")
+
+
+def days_late() -> Column:
+    """The number of days from a record's save to its delivery."""
+    return F.datediff("batch_date", F.to_date("changed_at"))
+
+
+def batch_dates(feed: DataFrame) -> list[date]:
+    """The dates of the increments, in order."""
+    return sorted(day for (day,) in feed.select("batch_date").distinct().collect())
+
+
 def latest_batch_date(feed: DataFrame) -> date | None:
-    """The date of the newest increment."""
-    return feed.selectExpr("max(batch_date)").first()[0]
+    """The date of the newest increment, if there is one."""
+    return feed.agg(F.max("batch_date")).first()[0]
 
 
-def with_fingerprint(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the fingerprint of the values: the columns that are neither key nor envelope."""
-    return rows.selectExpr("*", fingerprint_column(rows, other_columns(rows, [*keys, *ENVELOPE])))
+def fingerprinted(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Records or base rows with the fingerprint of their values: the columns that are neither key nor envelope."""
+    return with_fingerprint(rows, other_columns(rows, [*keys, *ENVELOPE]))
 
 
 def last_records(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The last record of each key. Each task forwards one candidate per key, however hot the key is."""
-    newest = f"max_by(struct({listed(other_columns(feed, keys))}), {_POSITION}) AS __last"
-    return aggregate(feed.where(not_null(keys)), keys, newest).selectExpr(*quoted(keys), "__last.*")
+    last = F.max_by(packed(other_columns(feed, keys)), packed(ORDER)).alias("__last")
+    return feed.where(has_key(keys)).groupBy(quoted(keys)).agg(last).select(*quoted(keys), "__last.*")
 
 
 def base_states(base: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per non-null key of a fingerprinted base: its number of rows, and their fingerprint if all are alike."""
-    keyed = base.where(not_null(keys))
-    return aggregate(keyed, keys, "count(*) AS __base_rows", f"{sole_fingerprint()} AS __base_digest")
+    figures = F.count("*").alias(BASE_ROWS), sole_fingerprint(F.col(DIGEST)).alias(BASE_DIGEST)
+    return base.where(has_key(keys)).groupBy(quoted(keys)).agg(*figures)
 
 
 def replay(base: DataFrame, feed: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -64,183 +80,50 @@ def replay(base: DataFrame, feed: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     The envelope columns tell which record a row comes from, and are null for untouched rows.
     """
-    untouched = lookup(base, feed.select(*quoted(keys)).distinct(), keys, "left_anti")
-    saved = last_records(feed.selectExpr(quoted([*base.columns, *ENVELOPE])), keys).where("NOT is_deleted")
-    return saved.unionByName(untouched, allowMissingColumns=True).selectExpr(quoted([*base.columns, *ENVELOPE]))
+    layout = quoted([*base.columns, *ENVELOPE])
+    untouched = lookup(base, feed.select(quoted(keys)).distinct(), keys, "left_anti")
+    saved = last_records(feed.select(layout), keys).where(is_save())
+    return saved.unionByName(untouched, allowMissingColumns=True).select(layout)
 
 
 def state_as_of(base: DataFrame, feed: DataFrame, keys: Sequence[str], moment: datetime) -> DataFrame:
     """The table just before ``moment``. ``known_later`` marks rows delivered on that day or after it."""
-    earlier = feed.where(f"changed_at < '{moment.isoformat()}'")
-    known_later = f"(batch_date >= {date_literal(moment.date())}) IS TRUE AS known_later"
-    return replay(base, earlier, keys).selectExpr(*quoted(base.columns), "record_id", known_later)
+    # As text, the moment is read in the type of changed_at instead of being shifted to this machine's zone.
+    earlier = feed.where(F.col("changed_at") < moment.isoformat())
+    known_later = is_true(F.col("batch_date") >= moment.date()).alias("known_later")
+    return replay(base, earlier, keys).select(*quoted(base.columns), "record_id", known_later)
 
 
 def net_changes(base: DataFrame, feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The smallest change set with the feed's effect on the base: at most one row per key."""
-    counts = aggregate(feed, keys, "count(DISTINCT record_id) AS record_count")
-    flag = change_flag("__base_rows > 0", "NOT is_deleted", f"__base_digest = {DIGEST}")
-    values = [f"IF(is_deleted, NULL, {name}) AS {name}" for name in quoted(other_columns(payload(feed), keys))]
+    states = base_states(fingerprinted(conform(base, payload(feed).schema), keys), keys)
+    counts = feed.groupBy(quoted(keys)).agg(F.count_distinct("record_id").alias("record_count"))
+    saved = is_save()
+    values = [F.when(saved, column(name)).alias(name) for name in other_columns(feed, [*keys, *ENVELOPE])]
+    flag = change_flag(F.isnotnull(BASE_ROWS), saved, F.col(BASE_DIGEST) == F.col(DIGEST))
     return (
-        with_fingerprint(last_records(feed, keys), keys)
+        fingerprinted(last_records(feed, keys), keys)
         .join(counts, list(keys))
-        .join(_states_in_feed_layout(base, feed, keys), list(keys), "left")
-        .selectExpr(*quoted(keys), *values, f"{flag} AS {FLAG}", "record_id", "record_count")
-        .where(f"{FLAG} != '{UNCHANGED}'")
+        .join(states, list(keys), "left")
+        .select(*quoted(keys), *values, flag, "record_id", "record_count")
+        .where(~has_flag(UNCHANGED))
     )
 
 
 def replay_drift(base: DataFrame, feed: DataFrame, extract: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys for which replaying the feed onto the base does not give the rows of a full extract."""
-    layout = payload(feed).schema
-    last = last_records(with_fingerprint(feed, keys).select(*quoted(keys), *ORDER, "is_deleted", DIGEST), keys)
-    rows = key_tally(conform(base, layout), conform(extract, layout), keys).where(not_null(keys))
-    replayed = "coalesce(NOT is_deleted, prev_rows > 0)"
-    same = f"IF(record_id IS NULL, NOT sets_differ, curr_fingerprint = {DIGEST})"
-    verdict = f"CASE WHEN {FLAG} = '{DELETE}' THEN 'only_replayed' WHEN {replayed} THEN 'different' ELSE 'only_extracted' END"
-    return (
-        rows.join(last, list(keys), "full")
-        .selectExpr("*", f"{change_flag(replayed, 'curr_rows > 0', same)} AS {FLAG}")
-        .where(f"{FLAG} != '{UNCHANGED}'")
-        .selectExpr(*quoted(keys), f"{verdict} AS verdict", "record_id")
-    )
+    """The keys for which replaying the feed onto the base does not give the rows of a full extract.
 
-
-def mark_overtaken(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``overtaken``: true if an earlier batch holds a later record of the same key.
-
-    The window runs over one row per key and day, not over records.
+    ``verdict`` is ``only_replayed``, ``only_extracted`` or ``different``. Only fingerprints are shuffled.
     """
-    key_day = [*keys, "batch_date"]
-    days = aggregate(feed.where(not_null(keys)), key_day, f"min({_POSITION}) AS __first", f"max({_POSITION}) AS __last")
-    overtaken_days = (
-        days.selectExpr("*", f"max(__last) OVER ({_earlier_days(keys)}) AS __newest")
-        .where("__first < __newest")
-        .drop("__first", "__last")
-    )
-    marked = lookup(feed, overtaken_days, key_day)
-    return marked.selectExpr(*quoted(feed.columns), f"({_POSITION} < __newest) IS TRUE AS overtaken")
-
-
-def arrival_report(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per increment: rows ``delivered``, distinct records, and those that were keyless, late or overtaken."""
-    marked = mark_overtaken(feed.select(*quoted(keys), "batch_date", *ORDER), keys).selectExpr(
-        "batch_date", "record_id", "overtaken", f"NOT {not_null(keys)} AS keyless", f"{days_late()} AS days_late"
-    )
-    return aggregate(
-        aggregate(marked, marked.columns, "count(*) AS deliveries"),
-        ["batch_date"],
-        "sum(deliveries) AS delivered",
-        "count(*) AS record_count",
-        "count_if(keyless) AS null_ids",
-        "count_if(days_late > 0) AS late",
-        "count_if(overtaken) AS overtaken",
-        "greatest(max(days_late), 0) AS max_days_late",
-    )
-
-
-def days_late() -> str:
-    """SQL for the number of days from a record's save to its delivery."""
-    return "datediff(batch_date, date(changed_at))"
-
-
-def label_days(records: DataFrame, known: DataFrame, base: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Label the last record of each key and day against the state that the earlier days left.
-
-    ``known`` holds records applied before, and all three inputs are fingerprinted. The state before a
-    day is the newest record of the earlier days, so one window labels any number of days at once.
-    ``row_change`` is what the record does to the number of rows in the state.
-    """
-    version = f"struct(changed_at, record_id, is_deleted, {DIGEST})"
-    rows = (
-        last_records(records, [*keys, "batch_date"])
-        .join(aggregate(known, keys, f"max({version}) AS __known"), list(keys), "left")
-        .join(base_states(base, keys), list(keys), "left")
-        .selectExpr("*", f"greatest(__known, max({version}) OVER ({_earlier_days(keys)})) AS __prior")
-        .selectExpr(
-            "*",
-            f"(__prior > {version}) IS TRUE AS __stale",
-            "coalesce(int(NOT __prior.is_deleted), __base_rows, 0) AS __rows_before",
-        )
-    )
-    flag = change_flag("__rows_before > 0", "NOT is_deleted", f"coalesce(__prior.{DIGEST}, __base_digest) = {DIGEST}")
-    return rows.selectExpr(
-        *quoted(records.columns),
-        f"IF(__stale, '{STALE}', {flag}) AS {FLAG}",
-        "IF(__stale, 0, int(NOT is_deleted) - __rows_before) AS row_change",
-    )
-
-
-def label_records(records: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Label every record against its key's preceding record, which ``prior_record_id`` names.
-
-    An overtaken record is stale, and no other is judged against it. ``known`` holds the last records
-    of earlier runs; both inputs are fingerprinted.
-    """
-    # Without a batch date, known records count as delivered before all new ones.
-    history = last_records(known, keys).drop("batch_date")
-    marked = materialize(mark_overtaken(records.unionByName(history, allowMissingColumns=True), keys))
-    timeline = Timeline(marked.where(not_null(keys)), [*keys, "overtaken"], ORDER)
-    rows = timeline.with_columns(timeline.rows, previous(f"struct(record_id, is_deleted, {DIGEST})", "__prior"))
-    flag = change_flag("NOT __prior.is_deleted", "NOT is_deleted", f"__prior.{DIGEST} = {DIGEST}")
-    return rows.where("batch_date IS NOT NULL").selectExpr(
-        *quoted(records.columns),
-        f"IF(overtaken, '{STALE}', {flag}) AS {FLAG}",
-        "IF(overtaken, NULL, __prior.record_id) AS prior_record_id",
-    )
-
-
-def rollback_corrections(base: DataFrame, feed: DataFrame, keys: Sequence[str], bad_batch: date | None) -> DataFrame:
-    """The rows that restore each key that one increment changed to its state without that increment.
-
-    ``cdc_flag`` is the correction to make. A key that returns to the base has one row for each of its
-    rows there, and a key to delete has one row without values.
-    """
-    keys, bad = list(keys), date_literal(bad_batch)
-    base = conform(base, payload(feed).schema)
-    values = quoted(other_columns(base, keys))
-    states = aggregate(
-        with_fingerprint(feed.where(not_null(keys)), keys),
-        keys,
-        f"max_by(struct(record_id, batch_date, is_deleted, {DIGEST}), {_POSITION}) AS __undone",
-        f"max_by(struct(record_id, is_deleted, {DIGEST}), {_POSITION}) FILTER (WHERE batch_date != {bad}) AS __restored",
-    )
-    flag = change_flag(
-        "NOT __undone.is_deleted",
-        "coalesce(NOT __restored.is_deleted, __base_rows > 0)",
-        f"__undone.{DIGEST} = coalesce(__restored.{DIGEST}, __base_digest)",
-    )
-    verdicts = materialize(
-        states.where(f"__undone.batch_date = {bad}")
-        .join(_states_in_feed_layout(base, feed, keys), keys, "left")
-        .selectExpr(
-            *quoted(keys),
-            f"{flag} AS {FLAG}",
-            "__undone.record_id AS undone_record_id",
-            "__restored.record_id AS restored_record_id",
-        )
-        .where(f"{FLAG} != '{UNCHANGED}'")
+    layout = payload(feed).schema
+    last = last_records(fingerprinted(feed, keys).select(*quoted(keys), *ORDER, "is_deleted", DIGEST), keys)
+    tally = key_tally(conform(base, layout), conform(extract, layout), keys).where(has_key(keys))
+    replayed = F.coalesce(is_save(), F.col("prev_rows") > 0)
+    same = F.when(F.isnull("record_id"), ~F.col("sets_differ")).otherwise(F.col("curr_fingerprint") == F.col(DIGEST))
+    verdict = F.when(has_flag(DELETE), "only_replayed").when(has_flag(INSERT), "only_extracted").otherwise("different")
+    return (
+        tally.join(last, list(keys), "full")
+        .select("*", change_flag(replayed, F.col("curr_rows") > 0, same))
+        .where(~has_flag(UNCHANGED))
+        .select(*quoted(keys), verdict.alias("verdict"), "record_id")
     )
-    restoring = verdicts.where(f"{FLAG} != '{DELETE}'")
-    saves = feed.selectExpr("record_id AS restored_record_id", *values)
-    from_feed = lookup(saves, restoring, ["restored_record_id"], "inner").dropDuplicates(["restored_record_id"])
-    from_base = lookup(base, restoring.where("restored_record_id IS NULL"), keys, "inner")
-    removals = verdicts.where(f"{FLAG} = '{DELETE}'")
-    return from_base.unionByName(from_feed).unionByName(removals, allowMissingColumns=True)
-
-
-def apply_changes(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give each key of a flagged change set exactly its rows there, or none if it is deleted.
-
-    Applying a change set twice is the same as applying it once.
-    """
-    untouched = lookup(table, changes.select(*quoted(keys)).distinct(), keys, "left_anti")
-    return changes.where(f"{FLAG} != '{DELETE}'").selectExpr(quoted(table.columns)).unionByName(untouched)
-
-
-def _states_in_feed_layout(base: DataFrame, feed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return base_states(with_fingerprint(conform(base, payload(feed).schema), keys), keys)
-
-
-def _earlier_days(keys: Sequence[str]) -> str:
-    return f"PARTITION BY {listed(keys)} ORDER BY batch_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"

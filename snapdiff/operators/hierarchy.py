@@ -10,15 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from snapdiff.functions.sql import aggregate, quote
-from snapdiff.labels import FLAG, INSERT, UPDATE
+from snapdiff.functions.columns import column
+from snapdiff.labels import INSERT, UPDATE, has_flag
 from snapdiff.operators.skew import find_hot_keys, lookup
 from snapdiff.operators.tally import key_flags
 from snapdiff.sources.scratch import materialize_and_count
 
 _NODE = ["graph", "node"]
+_PROGRESS = ["jump", "last", "steps", "low", "loop"]
 
 
 def chain_changes(prev: DataFrame, curr: DataFrame, key: str, parent: str) -> DataFrame:
@@ -27,39 +29,43 @@ def chain_changes(prev: DataFrame, curr: DataFrame, key: str, parent: str) -> Da
     Two chains agree for as long as they follow links that both tables share, so the first difference
     lies one step beyond the end of the id's walk in the graph of shared links.
     """
-    old, new = _links(prev, key, parent), _links(curr, key, parent)
-    both = old.selectExpr("node", "parent AS old", "true AS in_prev").join(
-        new.selectExpr("node", "parent AS new", "true AS in_curr"), "node", "full"
-    )
-    graphs = both.selectExpr(
+    old = _links(prev, key, parent).selectExpr("node", "parent AS old", "true AS in_prev")
+    new = _links(curr, key, parent).selectExpr("node", "parent AS new", "true AS in_curr")
+    graphs = old.join(new, "node", "full").selectExpr(
         "node",
-        "stack(3, 'prev', in_prev, old, 'curr', in_curr, new, 'shared', in_prev AND in_curr, IF(old = new, old, NULL))"
-        " AS (graph, present, parent)",
+        """stack(3,
+            'prev', in_prev, old,
+            'curr', in_curr, new,
+            'shared', in_prev AND in_curr, IF(old = new, old, NULL)
+        ) AS (graph, present, parent)""",
     )
     walks = climb(graphs.where("present").drop("present"))
+    # A walk that loops along shared links is the same in both tables.
     chains = _chain_ends(walks.where("graph != 'shared' OR loop IS NULL"))
-    compared = aggregate(
-        chains,
-        ["node"],
-        *(f"max(IF(graph = '{side}', {end}, NULL)) AS {side}_{end}" for end in ("depth", "top") for side in ("prev", "curr")),
-        "max(IF(graph = 'shared', depth + 1, NULL)) AS first_difference",
+
+    def in_graph(graph: str, name: str) -> Column:
+        return F.max(F.when(F.col("graph") == graph, F.col(name)))
+
+    compared = chains.groupBy(F.col("node").alias(key)).agg(
+        *(in_graph(side, end).alias(f"{side}_{end}") for end in ("depth", "top") for side in ("prev", "curr")),
+        (in_graph("shared", "depth") + 1).alias("first_difference"),
     )
-    return compared.where("first_difference <= greatest(prev_depth, curr_depth)").withColumnRenamed("node", key)
+    return compared.where("first_difference <= greatest(prev_depth, curr_depth)")
 
 
 def changes_below(prev: DataFrame, curr: DataFrame, key: str, parent: str) -> DataFrame:
-    """For each id in some current chain: the ``people`` whose chain holds it, and how many were inserted or updated."""
-    weights = {"people": "1L", "inserted": f"bigint({FLAG} = '{INSERT}')", "updated": f"bigint({FLAG} = '{UPDATE}')"}
+    """For each id in some current chain: the ``people`` whose chain holds it, and how many are new or updated."""
+    weights = {"people": F.lit(1), "inserted": has_flag(INSERT), "updated": has_flag(UPDATE)}
+    weights = {name: weight.cast("bigint") for name, weight in weights.items()}
     nodes = _links(curr, key, parent).join(key_flags(prev, curr, [key]).withColumnRenamed(key, "node"), "node")
-    weighted = nodes.selectExpr("'curr' AS graph", "*", *(f"{sql} AS {name}" for name, sql in weights.items()))
-    walks = climb(weighted, list(weights))
+    walks = climb(nodes.withColumns({"graph": F.lit("curr"), **weights}), totals=list(weights))
 
     # Everyone who leads into a loop has all its members in their chain.
     looped = walks.where("loop IS NOT NULL")
-    loop_totals = aggregate(looped, ["loop"], *(f"sum({sql}) AS loop_{name}" for name, sql in weights.items()))
+    loop_totals = looped.groupBy("loop").agg(*(F.sum(own).alias(f"loop_{name}") for name, own in weights.items()))
     members = lookup(looped.selectExpr("jump AS node", "loop").distinct(), loop_totals, ["loop"]).drop("loop")
-    below = [f"coalesce(loop_{name}, {name}) - {own} AS {name}" for name, own in weights.items()]
-    return walks.join(members, "node", "left").selectExpr(f"node AS {quote(parent)}", *below).where("people > 0")
+    below = [(F.coalesce(f"loop_{name}", name) - own).alias(name) for name, own in weights.items()]
+    return walks.join(members, "node", "left").select(F.col("node").alias(parent), *below).where("people > 0")
 
 
 def climb(links: DataFrame, totals: Sequence[str] = ()) -> DataFrame:
@@ -74,14 +80,16 @@ def climb(links: DataFrame, totals: Sequence[str] = ()) -> DataFrame:
     ``jump`` is the node after them. Two such stretches in a row share their smallest node only if the
     walk has gone all the way through a loop.
     """
-    fixed, progress = links.columns, ["jump", "last", "steps", "low", "loop"]
-    start = ["parent AS jump", "node AS last", "0L AS steps", "node AS low", "IF(false, node, NULL) AS loop"]
-    walks, unsettled = materialize_and_count(links.selectExpr("*", *start), "jump IS NOT NULL")
-    while unsettled:
+    start = links.selectExpr(
+        "*", "parent AS jump", "node AS last", "0L AS steps", "node AS low", "IF(false, node, NULL) AS loop"
+    )
+    unsettled = F.expr("jump IS NOT NULL AND loop IS NULL")
+    walks, remaining = materialize_and_count(start, unsettled)
+    while remaining:
         moving = walks.where("jump IS NOT NULL")
-        onward = walks.selectExpr("graph", "node AS jump", *(f"{name} AS next_{name}" for name in progress))
+        onward = walks.select(*_NODE, *_PROGRESS).toDF("graph", "jump", *(f"next_{name}" for name in _PROGRESS))
         doubled = lookup(moving, onward, ["graph", "jump"], "inner").selectExpr(
-            *fixed,
+            *links.columns,
             "next_jump AS jump",
             "next_last AS last",
             "steps + 1 + next_steps AS steps",
@@ -91,23 +99,22 @@ def climb(links: DataFrame, totals: Sequence[str] = ()) -> DataFrame:
         advanced = doubled.unionByName(walks.where("jump IS NULL"))
         if totals:
             advanced = _add_totals(advanced, moving.selectExpr("graph", "jump AS node", *totals), totals)
-        walks, unsettled = materialize_and_count(advanced, "jump IS NOT NULL AND loop IS NULL")
+        walks, remaining = materialize_and_count(advanced, unsettled)
     return walks
 
 
 def _add_totals(walks: DataFrame, contributions: DataFrame, totals: Sequence[str]) -> DataFrame:
-    gains = aggregate(contributions, _NODE, *(f"sum({name}) AS gained_{name}" for name in totals))
-    return walks.join(gains, _NODE, "left").selectExpr(
-        *(f"{name} + coalesce(gained_{name}, 0) AS {name}" if name in totals else name for name in walks.columns)
-    )
+    gains = contributions.groupBy(_NODE).agg(*(F.sum(name).alias(f"gained_{name}") for name in totals))
+    increased = {name: F.col(name) + F.zeroifnull(f"gained_{name}") for name in totals}
+    return walks.join(gains, _NODE, "left").withColumns(increased).select(walks.columns)
 
 
 def _links(rows: DataFrame, key: str, parent: str) -> DataFrame:
     """One (``node``, ``parent``) per non-null id. A parent that is missing or the id itself becomes null."""
-    named = rows.selectExpr(f"{quote(key)} AS node", f"{quote(parent)} AS parent").where("node IS NOT NULL")
-    declared = aggregate(named, ["node"], "min(parent) AS parent")
+    named = rows.select(column(key).alias("node"), column(parent).alias("parent")).where("node IS NOT NULL")
+    declared = named.groupBy("node").agg(F.min("parent").alias("parent"))
     known = declared.selectExpr("node AS parent", "true AS known")
-    links = lookup(declared, known, ["parent"], hot=find_hot_keys(named, ["parent"]))
+    links = lookup(declared, known, ["parent"], hot=find_hot_keys(rows, [parent]))
     return links.selectExpr("node", "IF(known AND parent != node, parent, NULL) AS parent")
 
 
@@ -125,6 +132,7 @@ def _chain_ends(walks: DataFrame) -> DataFrame:
         marked.selectExpr(*_NODE, "IF(is_member, NULL, parent) AS parent", "parent AS successor", "loop AS ring")
     )
     rings = tails.where("parent IS NULL").selectExpr("graph", "ring", "successor AS last", "node AS top")
-    entries = lookup(rings, aggregate(rings, ["graph", "ring"], "count(*) AS size"), ["graph", "ring"]).drop("ring")
+    sizes = rings.groupBy("graph", "ring").agg(F.count("*").alias("size"))
+    entries = lookup(rings, sizes, ["graph", "ring"]).drop("ring")
     entered = lookup(tails, entries, ["graph", "last"], "inner")
     return ended.unionByName(entered.selectExpr(*_NODE, "int(steps + size - 1) AS depth", "top"))

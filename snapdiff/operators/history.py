@@ -9,43 +9,39 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
-
-from snapdiff.functions.digest import DIGEST, fingerprint_column
-from snapdiff.functions.sql import date_literal, listed, not_null, other_columns, quoted
-from snapdiff.labels import DELETE, FLAG, INSERT, UNCHANGED, UPDATE, change_flag
-from snapdiff.operators.archive import SNAPSHOT_DATE, Archive
-from snapdiff.operators.feed import ENVELOPE, ORDER, with_fingerprint
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from snapdiff.functions.columns import column, is_true, other_columns, quoted
+from snapdiff.functions.digest import DIGEST, with_fingerprint
+from snapdiff.labels import DELETE, INSERT, UNCHANGED, UPDATE, change_flag, has_flag
+from snapdiff.operators.archive import PLACE, SNAPSHOT_DATE, Archive
+from snapdiff.operators.feed import ENVELOPE, ORDER, is_save
 from snapdiff.operators.pairing import pair_images
-from snapdiff.operators.timeline import Timeline, following, previous, running_count
-
-_IS_CURRENT = "valid_to IS NULL AS is_current"
+from snapdiff.operators.timeline import Following, Preceding, SumBefore, Timeline
 
 
 def history_from_archive(archive: Archive) -> DataFrame:
     """One version per run of consecutive snapshots in which a key is present with equal values."""
-    periods = archive.trace().selectExpr(
-        *quoted([*archive.keys, *archive.values]),
-        DIGEST,
-        f"{SNAPSHOT_DATE} AS valid_from",
-        f"{archive.date_at('__place + 1')} AS valid_to",
-    )
-    return _merge_adjacent(periods, archive.keys, archive.values)
+    periods = archive.distinct_rows().withColumn("valid_to", archive.date_at(F.col(PLACE) + 1))
+    return _merge_adjacent(periods.withColumnRenamed(SNAPSHOT_DATE, "valid_from"), archive.keys, archive.values)
 
 
 def history_from_feed(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One version per record that really changes its key, whenever and however often it was delivered."""
-    timeline = Timeline(with_fingerprint(feed.where(not_null(keys)), keys), keys, ORDER)
-    rows = timeline.with_columns(timeline.rows, previous(f"struct(is_deleted, {DIGEST})", "__prior"))
-    turning_points = rows.where(f"is_deleted OR NOT __prior <=> struct(is_deleted, {DIGEST})")
+    values = other_columns(feed, [*keys, *ENVELOPE])
+    timeline = Timeline(feed, keys, ORDER)
+    state = F.struct("is_deleted", DIGEST)
+    records = timeline.with_columns(with_fingerprint(timeline.rows, values), __prior=Preceding(state))
+    turning_points = records.where(F.col("is_deleted") | ~state.eqNullSafe(F.col("__prior")))
     dated = timeline.with_columns(
-        turning_points, following("changed_at", "valid_to"), running_count("NOT is_deleted", "version_no")
+        turning_points, valid_to=Following(F.col("changed_at")), __earlier=SumBefore(is_save().cast("int"))
     )
-    return dated.where("NOT is_deleted").selectExpr(
+    return dated.where(is_save()).select(
         *quoted(keys),
-        "int(version_no) AS version_no",
-        *quoted(other_columns(feed, [*keys, *ENVELOPE])),
-        "changed_at AS valid_from",
+        F.expr("int(coalesce(__earlier, 0) + 1) AS version_no"),
+        *quoted(values),
+        F.col("changed_at").alias("valid_from"),
         "valid_to",
     )
 
@@ -55,18 +51,21 @@ def merge_snapshot(open_versions: DataFrame, snapshot: DataFrame, keys: Sequence
 
     A key that is null or ambiguous in the snapshot changes nothing.
     """
-    opens, closes = f"{FLAG} IN ('{INSERT}', '{UPDATE}')", f"{FLAG} IN ('{UPDATE}', '{DELETE}')"
+    values, today = other_columns(snapshot, keys), F.lit(day)
+
+    def version(image: str, valid_from: Column, valid_to: Column) -> Column:
+        fields = [column(image, name) for name in values]
+        return F.struct(*fields, valid_from.alias("valid_from"), valid_to.cast("date").alias("valid_to"))
+
+    old = version("before", column("before", "valid_from"), F.when(has_flag(UPDATE, DELETE), today))
+    new = version("after", today, F.lit(None))
+    versions = F.array(F.when(F.isnotnull("before"), old), F.when(has_flag(INSERT, UPDATE), new))
     return (
         pair_images(open_versions, snapshot, keys, keep_ambiguous=True)
-        .selectExpr("*", "explode(array(false, true)) AS __new")
-        .where(f"IF(__new, {opens}, prev_rows > 0)")
-        .selectExpr(
-            *quoted(keys),
-            *(f"IF(__new, after.{name}, before.{name}) AS {name}" for name in quoted(other_columns(snapshot, keys))),
-            f"IF(__new, {date_literal(day)}, before.valid_from) AS valid_from",
-            f"IF(NOT __new AND {closes}, {date_literal(day)}, NULL) AS valid_to",
-        )
-        .selectExpr("*", _IS_CURRENT)
+        .select(*quoted(keys), F.explode(versions).alias("__version"))
+        .where(F.isnotnull("__version"))
+        .select(*quoted(keys), "__version.*")
+        .withColumn("is_current", F.isnull("valid_to"))
     )
 
 
@@ -79,19 +78,18 @@ def splice_snapshot(
     out of every version and filled from the snapshot, and equal neighbours are joined again.
     """
     values = other_columns(snapshot, keys)
-    columns, start, end = quoted([*keys, *values]), date_literal(day), date_literal(next_day)
-    remainders = (
-        history.selectExpr("*", "explode(array(false, true)) AS __after")
-        .where(f"IF(__after, coalesce(valid_to > {end}, {end} IS NOT NULL), valid_from < {start})")
-        .selectExpr(
-            *columns,
-            f"IF(__after, greatest(valid_from, {end}), valid_from) AS valid_from",
-            f"IF(__after, valid_to, least(valid_to, {start})) AS valid_to",
-        )
-    )
-    filling = snapshot.dropDuplicates(list(keys)).selectExpr(*columns, f"{start} AS valid_from", f"{end} AS valid_to")
-    periods = remainders.unionByName(filling)
-    return _merge_adjacent(periods.selectExpr("*", fingerprint_column(periods, values)), keys, values)
+    start, end = F.lit(day), F.lit(next_day).cast("date")
+    valid_from, valid_to = F.col("valid_from"), F.col("valid_to")
+
+    def period(first: Column, last: Column) -> Column:
+        return F.struct(first.alias("valid_from"), last.alias("valid_to"))
+
+    part_before = F.when(valid_from < start, period(valid_from, F.least(valid_to, start)))
+    part_after = F.when(F.coalesce(valid_to > end, end.isNotNull()), period(F.greatest(valid_from, end), valid_to))
+    remainders = history.select(*quoted([*keys, *values]), F.inline(F.array(part_before, part_after)))
+    filling = snapshot.dropDuplicates(list(keys)).withColumns({"valid_from": start, "valid_to": end})
+    periods = remainders.where(valid_from.isNotNull()).unionByName(filling)
+    return _merge_adjacent(with_fingerprint(periods, values), keys, values)
 
 
 def period_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -99,30 +97,31 @@ def period_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataF
     version = [*keys, "valid_from"]
     before = old.selectExpr(*quoted(version), "valid_to AS old_valid_to", "true AS __old")
     after = new.selectExpr(*quoted(version), "valid_to AS new_valid_to", "true AS __new")
-    flag = change_flag("__old", "__new", "old_valid_to <=> new_valid_to")
+    flag = change_flag(F.col("__old"), F.col("__new"), F.expr("old_valid_to <=> new_valid_to"))
     return (
         before.join(after, version, "full")
-        .selectExpr(*quoted(version), f"{flag} AS {FLAG}", "old_valid_to", "new_valid_to")
-        .where(f"{FLAG} != '{UNCHANGED}'")
+        .select(*quoted(version), flag, "old_valid_to", "new_valid_to")
+        .where(~has_flag(UNCHANGED))
     )
 
 
 def valid_on(history: DataFrame, day: date) -> DataFrame:
     """The versions in force on a date."""
-    return history.where(f"valid_from <= {date_literal(day)} AND (valid_to IS NULL OR valid_to > {date_literal(day)})")
+    return history.where((F.col("valid_from") <= day) & (F.isnull("valid_to") | (F.col("valid_to") > day)))
 
 
 def _merge_adjacent(periods: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Join each run of a key's touching periods with equal fingerprints into one numbered version."""
-    by_key = f"OVER (PARTITION BY {listed(keys)} ORDER BY valid_from)"
-    edges = periods.selectExpr(
-        "*",
-        f"(lag(valid_to) {by_key} = valid_from AND lag({DIGEST}) {by_key} = {DIGEST}) IS NOT TRUE AS __opens",
-        f"(lead(valid_from) {by_key} = valid_to AND lead({DIGEST}) {by_key} = {DIGEST}) IS NOT TRUE AS __closes",
+    by_key = Window.partitionBy(quoted(keys)).orderBy("valid_from")
+    start, end = F.struct("valid_from", DIGEST), F.struct("valid_to", DIGEST)
+    edges = periods.withColumns(
+        {"__opens": ~is_true(F.lag(end).over(by_key) == start), "__closes": ~is_true(F.lead(start).over(by_key) == end)}
     ).where("__opens OR __closes")
+    run_end = F.when(F.col("__closes"), F.col("valid_to")).otherwise(F.lead("valid_to").over(by_key))
+    version_no = F.row_number().over(by_key).alias("version_no")
     return (
-        edges.selectExpr("*", f"IF(__closes, valid_to, lead(valid_to) {by_key}) AS __until")
+        edges.withColumn("valid_to", run_end)
         .where("__opens")
-        .selectExpr(*quoted(keys), f"row_number() {by_key} AS version_no", *quoted(values), "valid_from", "__until AS valid_to")
-        .selectExpr("*", _IS_CURRENT)
+        .select(*quoted(keys), version_no, *quoted(values), "valid_from", "valid_to")
+        .withColumn("is_current", F.isnull("valid_to"))
     )

@@ -9,8 +9,9 @@ from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from snapdiff.functions.sql import aggregate, quote
+from snapdiff.functions.columns import column
 from snapdiff.operators.skew import lookup
 from snapdiff.sources.scratch import materialize, materialize_and_count
 
@@ -18,15 +19,15 @@ from snapdiff.sources.scratch import materialize, materialize_and_count
 def reissued_keys(prev: DataFrame, curr: DataFrame, key: str, identifier: str) -> DataFrame:
     """The identifiers held by exactly one vanished key, exactly one new key, and no key that stayed."""
     old, new = _holdings(prev, key, identifier), _holdings(curr, key, identifier)
-    holdings = old.selectExpr("*", "true AS is_prev").unionByName(new.selectExpr("*", "false AS is_prev"))
-    fates = aggregate(holdings, ["node"], "bool_and(is_prev) AS gone", "NOT bool_or(is_prev) AS new")
-    gone, new = "IF(gone, node, NULL)", "IF(new, node, NULL)"
-    holders = aggregate(
-        lookup(holdings.where("handle != ''"), fates, ["node"], "inner"),
-        ["handle"],
-        f"min({gone}) AS old_node",
-        f"min({new}) AS new_node",
-        f"bool_and(gone OR new) AND min({gone}) = max({gone}) AND min({new}) = max({new}) AS one_to_one",
+    holdings = old.withColumn("is_prev", F.lit(True)).union(new.withColumn("is_prev", F.lit(False)))
+    fates = holdings.groupBy("node").agg(F.bool_and("is_prev").alias("gone"), (~F.bool_or("is_prev")).alias("new"))
+    marked = lookup(holdings.where("handle != ''"), fates.where("gone OR new"), ["node"]).selectExpr(
+        "handle", "IF(gone, node, NULL) AS old_node", "IF(new, node, NULL) AS new_node", "gone IS NULL AS stayed"
+    )
+    holders = marked.groupBy("handle").agg(
+        F.min("old_node"),
+        F.min("new_node"),
+        F.expr("min(old_node) = max(old_node) AND min(new_node) = max(new_node) AND NOT any(stayed) AS one_to_one"),
     )
     return holders.where("one_to_one").drop("one_to_one").toDF(identifier, f"old_{key}", f"new_{key}")
 
@@ -37,13 +38,13 @@ def identity_clusters(tables: Iterable[DataFrame], key: str, identifier: str, sh
     An identifier held by more than ``shared_above`` keys is a shared one and links nothing. Each holder
     is linked only to the identifier's smallest holder, so links never outnumber holdings.
     """
-    mentions = reduce(DataFrame.unionByName, (_holdings(table, key, identifier) for table in tables))
+    mentions = reduce(DataFrame.union, (_holdings(table, key, identifier) for table in tables))
     holdings = materialize(mentions.where("handle != ''").distinct())
-    hubs = aggregate(holdings, ["handle"], "min(node) AS neighbour", "count(*) AS holders")
-    links = lookup(holdings, hubs.where(f"holders BETWEEN 2 AND {shared_above}"), ["handle"], "inner")
+    hubs = holdings.groupBy("handle").agg(F.min("node").alias("neighbour"), F.count("*").alias("holders"))
+    links = lookup(holdings, hubs.where(F.col("holders").between(2, shared_above)), ["handle"], "inner")
     members = materialize(connected_components(links.select("node", "neighbour")))
-    clusters = aggregate(members, ["component"], "min(node) AS cluster_id", "count(*) AS cluster_size")
-    return lookup(members, clusters, ["component"]).selectExpr(f"node AS {quote(key)}", "cluster_id", "cluster_size")
+    clusters = members.groupBy("component").agg(F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size"))
+    return lookup(members, clusters, ["component"]).select(F.col("node").alias(key), "cluster_id", "cluster_size")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -53,18 +54,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     the lowest hash, which changes from pass to pass. The graph shrinks geometrically, so even one long
     path takes logarithmically many passes.
     """
-    both_ways = links.where("node != neighbour").selectExpr(
-        "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)"
-    )
-    graph, remaining = materialize_and_count(both_ways)
+    both_ways = "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)"
+    graph, remaining = materialize_and_count(links.where("node != neighbour").selectExpr(both_ways))
     merges = []
     while remaining:
-        ranked = [f"struct(xxhash64({len(merges)}, {end}) AS rank, {end} AS id)" for end in ("node", "neighbour")]
-        merge = materialize(aggregate(graph, ["node"], f"min(least({', '.join(ranked)})).id AS component"))
+        seed = F.lit(len(merges))
+        ends = [F.struct(F.xxhash64(seed, end).alias("rank"), F.col(end).alias("id")) for end in ("node", "neighbour")]
+        merge = materialize(graph.groupBy("node").agg(F.min(F.least(*ends))["id"].alias("component")))
         merges.append(merge)
-        for _ in ("node", "neighbour"):
-            graph = lookup(graph, merge, ["node"], "inner").selectExpr("neighbour AS node", "component AS neighbour")
-        graph, remaining = materialize_and_count(graph.where("node != neighbour").distinct())
+        contracted = _renamed_and_reversed(_renamed_and_reversed(graph, merge), merge)
+        graph, remaining = materialize_and_count(contracted.where("node != neighbour").distinct())
 
     components = graph.toDF("node", "component")
     for merge in reversed(merges):
@@ -73,6 +72,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
+def _renamed_and_reversed(graph: DataFrame, merge: DataFrame) -> DataFrame:
+    """Replace the first end of each link by its component, and swap the ends so that the other can be next."""
+    return lookup(graph, merge, ["node"], "inner").selectExpr("neighbour AS node", "component AS neighbour")
+
+
 def _holdings(rows: DataFrame, key: str, identifier: str) -> DataFrame:
-    holdings = rows.selectExpr(f"{quote(key)} AS node", f"lower(trim({quote(identifier)})) AS handle")
+    holdings = rows.select(column(key).alias("node"), F.lower(F.trim(column(identifier))).alias("handle"))
     return holdings.where("node IS NOT NULL")

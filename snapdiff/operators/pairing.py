@@ -1,15 +1,19 @@
-"""One row per key with its before and after image, for everything that needs a key to mean one row."""
+"""One row per key with its before and after image, for everything that needs a key to mean one row.
+
+Repeated rows count once. A key is *ambiguous* if it has differing rows within one table.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from snapdiff.functions.digest import DIGEST, fingerprint_column, sole_fingerprint
-from snapdiff.functions.sql import aggregate, firsts, listed, not_null, other_columns, quote, quoted, text_literal
+from snapdiff.functions.columns import Value, column, has_key, other_columns, packed, quoted
+from snapdiff.functions.digest import DIGEST, sole_fingerprint, with_fingerprint
 from snapdiff.labels import FLAG, change_flag
-from snapdiff.operators.alignment import Side, align
+from snapdiff.operators.alignment import Side, align, shared_value
 from snapdiff.operators.skew import lookup
 
 # Why a row is set aside.
@@ -18,68 +22,89 @@ AMBIGUOUS_KEY = "ambiguous_key"
 
 
 def pair_images(
-    prev: DataFrame, curr: DataFrame, keys: Sequence[str], how: str = "full", keep_ambiguous: bool = False
+    prev: DataFrame,
+    curr: DataFrame,
+    keys: Sequence[str],
+    how: str = "full",
+    columns: Sequence[str] | None = None,
+    keep_ambiguous: bool = False,
 ) -> DataFrame:
     """The keys, the structs ``before`` and ``after``, ``cdc_flag``, and ``prev_rows`` and ``curr_rows``.
 
-    Repeated rows count once. Null keys are left out, and so are ambiguous ones: those with differing
-    rows within either table. With ``keep_ambiguous`` these stay, with a null flag. Where a side lacks
-    the key, its image holds nulls and its count is null. ``how`` is ``full``, ``left`` (current keys)
-    or ``inner``. Each side is shuffled once, with only the fields that are used afterwards.
+    Where a side lacks the key, its image and its count are null. Null keys are left out. Each side is
+    shuffled once, after every task has merged the rows that it holds of a key.
+
+    Args:
+        how: Which keys to return: ``full`` for all, ``left`` for the current ones, ``inner`` for shared ones.
+        columns: The columns that the images need. All are compared, but only these are shuffled.
+        keep_ambiguous: Return keys that are ambiguous in either table with a null flag, instead of dropping them.
     """
     old, new = align(prev, curr, keys)
-    pairs = _collapsed(new, "curr").join(_collapsed(old, "prev"), list(keys), how)
-    clear = "(prev_rows IS NULL OR __prev_digest IS NOT NULL) AND (curr_rows IS NULL OR __curr_digest IS NOT NULL)"
-    flag = change_flag("prev_rows > 0", "curr_rows > 0", "__prev_digest = __curr_digest")
-    return (pairs if keep_ambiguous else pairs.where(clear)).selectExpr(
-        *quoted(keys),
-        f"{_image(old, 'prev')} AS before",
-        f"{_image(new, 'curr')} AS after",
-        f"IF({clear}, {flag}, NULL) AS {FLAG}",
-        "prev_rows",
-        "curr_rows",
-    )
+    before = _one_per_key(old, columns).toDF(*keys, "before", "prev_rows", "__before")
+    after = _one_per_key(new, columns).toDF(*keys, "after", "curr_rows", "__after")
+    pairs = after.join(before, list(keys), how)
+    ambiguous = F.expr("prev_rows IS NOT NULL AND __before IS NULL OR curr_rows IS NOT NULL AND __after IS NULL")
+    flag = change_flag(F.isnotnull("prev_rows"), F.isnotnull("curr_rows"), F.expr("__before = __after"))
+    if keep_ambiguous:
+        flag = F.when(~ambiguous, flag).alias(FLAG)
+    else:
+        pairs = pairs.where(~ambiguous)
+    return pairs.select(*quoted(keys), "before", "after", flag, "prev_rows", "curr_rows")
+
+
+def paired_values(pairs: DataFrame) -> dict[str, tuple[Value, Value]]:
+    """For each field of the ``after`` image, its old and its new value in a type that they share."""
+    before, after = pairs.schema["before"].dataType, pairs.schema["after"].dataType
+    if not after.names:
+        raise ValueError("the tables have only key columns, so no value can change")
+    return {
+        name: shared_value(
+            Value(column("before", name), before[name].dataType), Value(column("after", name), after[name].dataType)
+        )
+        for name in after.names
+    }
 
 
 def unambiguous_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row for each non-null key whose rows are all alike."""
-    values = other_columns(rows, keys)
-    keyed = rows.where(not_null(keys)).selectExpr("*", fingerprint_column(rows, values))
-    collapsed = aggregate(keyed, keys, *firsts(values), f"{sole_fingerprint()} AS {DIGEST}")
-    return collapsed.where(f"{DIGEST} IS NOT NULL").selectExpr(quoted(rows.columns))
+    collapsed = _one_per_key(align(rows, rows, keys)[0]).where(F.isnotnull(DIGEST))
+    return collapsed.select(*quoted(keys), "__image.*")
 
 
 def ambiguous_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The non-null keys that have differing rows."""
-    keyed = rows.where(not_null(keys)).selectExpr(*quoted(keys), fingerprint_column(rows, other_columns(rows, keys)))
-    return aggregate(keyed, keys, f"{sole_fingerprint()} AS {DIGEST}").where(f"{DIGEST} IS NULL").drop(DIGEST)
+    """The non-null keys that have differing rows. Only keys and fingerprints are shuffled."""
+    keyed = with_fingerprint(rows.where(has_key(keys)), other_columns(rows, keys))
+    shared = keyed.groupBy(quoted(keys)).agg(sole_fingerprint(F.col(DIGEST)).alias(DIGEST))
+    return shared.where(F.isnull(DIGEST)).drop(DIGEST)
+
+
+def ambiguous_in_either(prev: DataFrame, curr: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct keys that are ambiguous in at least one of two tables."""
+    return ambiguous_keys(prev, keys).union(ambiguous_keys(curr, keys)).distinct()
 
 
 def rejected_rows(rows: DataFrame, keys: Sequence[str], ambiguous: DataFrame) -> DataFrame:
     """Every row whose key is null or one of the distinct ``ambiguous`` keys, with the ``reason``."""
-    marked = lookup(rows, ambiguous.selectExpr(*quoted(keys), "true AS __ambiguous"), keys)
-    return marked.where(f"__ambiguous OR NOT {not_null(keys)}").selectExpr(
-        *quoted(rows.columns), f"IF(__ambiguous, '{AMBIGUOUS_KEY}', '{NULL_KEY}') AS reason"
-    )
+    marked = lookup(rows, ambiguous.withColumn("__reason", F.lit(AMBIGUOUS_KEY)), keys)
+    reason = F.when(has_key(keys), F.col("__reason")).otherwise(NULL_KEY)
+    return marked.where(reason.isNotNull()).select(*quoted(rows.columns), reason.alias("reason"))
 
 
 def require_clear_keys(keys: Sequence[str], **tables: DataFrame) -> None:
     """Raise ``ValueError`` if a key is null or ambiguous in any of the named tables."""
     for role, rows in tables.items():
-        if not rows.where(f"NOT {not_null(keys)}").isEmpty():
+        if not rows.where(~has_key(keys)).isEmpty():
             raise ValueError(f"{role} has rows with a null key")
-        example = ambiguous_keys(rows, keys).selectExpr(f"to_json(struct({listed(keys)}))").first()
+        example = ambiguous_keys(rows, keys).first()
         if example:
-            raise ValueError(f"{role} has ambiguous keys, whose rows differ, such as {example[0]}")
+            raise ValueError(f"{role} has ambiguous keys, whose rows differ, such as {example.asDict()}")
 
 
-def _collapsed(side: Side, role: str) -> DataFrame:
+def _one_per_key(side: Side, columns: Sequence[str] | None = None) -> DataFrame:
+    """Per non-null key: one of its rows, their number, and their fingerprint unless they differ."""
     keys = list(side.keys)
-    fields = {f"__{role}{number}": name for number, name in enumerate(other_columns(side.rows, keys))}
-    rows = side.fingerprinted(*(f"{quote(name)} AS {alias}" for alias, name in fields.items())).where(not_null(keys))
-    return aggregate(rows, keys, *firsts(fields), f"count(*) AS {role}_rows", f"{sole_fingerprint()} AS __{role}_digest")
-
-
-def _image(side: Side, role: str) -> str:
-    names = other_columns(side.rows, side.keys)
-    return "named_struct(" + ", ".join(f"{text_literal(name)}, __{role}{n}" for n, name in enumerate(names)) + ")"
+    image = packed(other_columns(side.rows, keys) if columns is None else columns)
+    rows = side.fingerprinted(image.alias("__image")).where(has_key(keys))
+    return rows.groupBy(quoted(keys)).agg(
+        F.first("__image").alias("__image"), F.count("*"), sole_fingerprint(F.col(DIGEST)).alias(DIGEST)
+    )

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapdiff.functions.sql import aggregate, any_of, not_null, quote, quoted
-from snapdiff.labels import DELETE, FLAG, INSERT, UNCHANGED, UPDATE, flag_counts
+from snapdiff.functions.columns import any_of, column, has_key, quoted
+from snapdiff.labels import DELETE, FLAG, INSERT, UNCHANGED, UPDATE, flag_counts, has_flag
 from snapdiff.operators.pairing import pair_images
 
 
@@ -18,13 +18,14 @@ def change_rate_rollup(prev: DataFrame, curr: DataFrame, keys: Sequence[str], by
 
     ``level`` is the number of grouping columns in use. A deleted key belongs to its previous group.
     """
-    groups = [f"IF({FLAG} = '{DELETE}', before.{name}, after.{name}) AS {name}" for name in quoted(by)]
-    figures = [
-        f"int({len(by)} - bit_count(grouping_id())) AS level",
+    deleted = has_flag(DELETE)
+    groups = [F.when(deleted, column("before", name)).otherwise(column("after", name)).alias(name) for name in by]
+    flags = pair_images(prev, curr, keys, columns=by).select(*groups, FLAG)
+    rolled_up = flags.rollup(quoted(by)).agg(
+        (len(by) - F.bit_count(F.grouping_id())).alias("level"),
         *flag_counts(INSERT, UPDATE, DELETE, UNCHANGED),
-        f"count_if({FLAG} != '{UNCHANGED}') / count(*) AS change_rate",
-    ]
-    rolled_up = pair_images(prev, curr, keys).selectExpr(*groups, FLAG).rollup(*quoted(by)).agg(*map(F.expr, figures))
+        (F.count_if(~has_flag(UNCHANGED)) / F.count("*")).alias("change_rate"),
+    )
     return rolled_up.selectExpr("level", "* EXCEPT (level)")
 
 
@@ -34,31 +35,33 @@ def control_total_bridge(prev: DataFrame, curr: DataFrame, keys: Sequence[str],
     Always, closing = opening + inserted - deleted + moved_in - moved_out + adjusted. Each key is booked
     once out of its previous group and once into its current one.
     """
-    group, amount = quote(by), quote(amount)
+    closing = F.col("closing")
+
+    def booked(name: str) -> Column:
+        return F.when(closing, column("after", name)).otherwise(column("before", name))
+
     movement = (
-        f"CASE WHEN {FLAG} = '{INSERT}' THEN 'inserted' WHEN {FLAG} = '{DELETE}' THEN 'deleted'"
-        f" WHEN before.{group} <=> after.{group} THEN 'stayed' WHEN __closing THEN 'moved_in' ELSE 'moved_out' END"
+        F.when(has_flag(INSERT), "inserted")
+        .when(has_flag(DELETE), "deleted")
+        .when(column("before", by).eqNullSafe(column("after", by)), "stayed")
+        .when(closing, "moved_in")
+        .otherwise("moved_out")
     )
     bookings = (
-        pair_images(prev, curr, keys)
-        .selectExpr("*", "explode(array(false, true)) AS __closing")
-        .where("IF(__closing, curr_rows, prev_rows) > 0")
-        .selectExpr(
-            f"IF(__closing, after.{group}, before.{group}) AS {group}",
-            f"coalesce(IF(__closing, after.{amount}, before.{amount}), 0) AS __amount",
-            f"{movement} AS __movement",
-            "__closing",
-        )
-    )
-    one_sided = ("inserted", "deleted", "moved_in", "moved_out")
-    return aggregate(
-        bookings,
-        [by],
-        "sum(IF(__closing, 0, __amount)) AS opening",
-        *(f"sum(IF(__movement = '{name}', __amount, 0)) AS {name}" for name in one_sided),
-        "sum(IF(__movement = 'stayed', IF(__closing, __amount, -__amount), 0)) AS adjusted",
-        "sum(IF(__closing, __amount, 0)) AS closing",
+        pair_images(prev, curr, keys, columns=[by, amount])
+        .withColumn("closing", F.explode(F.lit([False, True])))
+        .where("IF(closing, curr_rows, prev_rows) > 0")
+        .select(booked(by).alias("group"), booked(amount).alias("amount"), movement.alias("movement"), closing)
     )
+    value, kind = F.col("amount"), F.col("movement")
+    lines = {
+        "opening": F.when(~closing, value),
+        **{name: F.when(kind == name, value) for name in ("inserted", "deleted", "moved_in", "moved_out")},
+        "adjusted": F.when(kind == "stayed", F.when(closing, value).otherwise(-value)),
+        "closing": F.when(closing, value),
+    }
+    totals = [F.coalesce(F.sum(line), F.lit(0)).alias(name) for name, line in lines.items()]
+    return bookings.groupBy(F.col("group").alias(by)).agg(*totals)
 
 
 def orphaned_by_deletes(
@@ -68,12 +71,15 @@ def orphaned_by_deletes(
 
     Each of ``referrers`` holds just the referring columns, in key order, and gives one column of counts.
     """
-    tables = [prev.select(*quoted(keys)), curr.select(*quoted(keys)), *referrers.values()]
-    mentions = [table.toDF(*keys).selectExpr("*", f"{number} AS __table") for number, table in enumerate(tables)]
-    counts = aggregate(
-        reduce(DataFrame.unionByName, mentions).where(not_null(keys)),
-        keys,
-        "bool_or(__table = 0) AND NOT bool_or(__table = 1) AS __deleted",
-        *(f"count_if(__table = {number}) AS {name}" for number, name in enumerate(quoted(referrers), start=2)),
+    tables = {"__prev": prev.select(quoted(keys)), "__curr": curr.select(quoted(keys)), **referrers}
+    mentions = [table.toDF(*keys).withColumn("__table", F.lit(number)) for number, table in enumerate(tables.values())]
+    counts = [F.count_if(F.col("__table") == number).alias(name) for number, name in enumerate(tables)]
+    return (
+        reduce(DataFrame.union, mentions)
+        .where(has_key(keys))
+        .groupBy(quoted(keys))
+        .agg(*counts)
+        .where("__prev > 0 AND __curr = 0")
+        .where(any_of(column(name) > 0 for name in referrers))
+        .drop("__prev", "__curr")
     )
-    return counts.where(f"__deleted AND {any_of(f'{name} > 0' for name in quoted(referrers))}").drop("__deleted")

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapdiff.functions.columns import quoted, values_of
 from snapdiff.functions.equality import framed_text
-from snapdiff.functions.sql import quoted, values_of
 from snapdiff.session import broadcast_bytes
 
 # What a row costs in a broadcast hash table beyond its values.
@@ -16,20 +16,18 @@ ROW_OVERHEAD_BYTES = 64
 
 
 def is_small(rows: DataFrame) -> bool:
-    """True if Spark's own estimate is within its threshold for broadcasts. No job runs.
+    """True if Spark would broadcast the rows of its own accord. No job runs.
 
-    A table that Spark would copy to every task cannot overload one, so it needs no care for hot keys.
+    This is the estimate that ``explain("cost")`` prints; PySpark has no public accessor for it.
     """
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return threshold >= 0 and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """True if the rows are small by Spark's estimate, or measure no more than the library's limit."""
-    if is_small(rows):
-        return True
-    row_bytes = f"{ROW_OVERHEAD_BYTES} + octet_length({framed_text(values_of(rows, rows.columns))})"
-    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= broadcast_bytes(rows.sparkSession)
+    """Measure the rows with one job, and tell whether they are within ``spark.snapdiff.broadcastBytes``."""
+    row_bytes = F.octet_length(framed_text(values_of(rows, rows.columns))) + ROW_OVERHEAD_BYTES
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes(rows.sparkSession)
 
 
 def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -38,7 +36,7 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Data
     This thins out a large table ahead of a join with a small one. When the wanted keys are too many
     to broadcast, the rows come back as they are and that join does the work.
     """
-    wanted_keys = wanted.select(*quoted(keys))
+    wanted_keys = wanted.select(quoted(keys))
     if is_small(rows) or not fits_broadcast(wanted_keys):
         return rows
-    return rows.join(F.broadcast(wanted_keys.distinct()), list(keys), "left_semi")
+    return rows.join(F.broadcast(wanted_keys), list(keys), "left_semi").select(quoted(rows.columns))

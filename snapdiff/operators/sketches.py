@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from snapdiff.functions.columns import column, has_key, other_columns, quoted, values_of
 from snapdiff.functions.digest import fingerprint
-from snapdiff.functions.sql import aggregate, listed, not_null, quote, quoted, values_of
-from snapdiff.labels import COUNT_NAMES, DELETE, FLAG, INSERT, UNCHANGED, UPDATE, flag_counts
+from snapdiff.labels import DELETE, FLAG, INSERT, UNCHANGED, UPDATE, flag_counts
 from snapdiff.operators.alignment import align
 from snapdiff.operators.archive import SNAPSHOT_DATE, Archive
-from snapdiff.operators.skew import balanced_join, find_hot_keys
 from snapdiff.operators.tally import key_flags
 
 # A theta sketch keeps 2^14 hashes (128 KiB), for a standard error of 0.8%.
@@ -20,86 +21,36 @@ THETA_SIZE_BITS = 14
 # Four keys share a 64-bit word and set six bits each, which lets about 0.5% of other keys through.
 KEYS_PER_WORD = 4
 BITS_PER_KEY = 6
-# A distribution is summed up by this many evenly spaced quantiles.
-QUANTILE_POINTS = 200
 # Frequent-item sketches are merged in this many tasks rather than in one.
 SKETCH_SHARDS = 64
 
 
 def sampled_change_counts(prev: DataFrame, curr: DataFrame, keys: Sequence[str], one_in: int) -> DataFrame:
     """Estimate the keys per kind of change from one key in ``one_in``, chosen by the key's hash alone."""
-    samples = [
-        side.rows.where(f"pmod(xxhash64({', '.join(side.keys.values())}), {one_in}) = 0")
-        for side in align(prev, curr, keys)
-    ]
-    flags = (INSERT, UPDATE, DELETE, UNCHANGED)
-    counts = ", ".join(f"'{flag}', {COUNT_NAMES[flag]}" for flag in flags)
-    return (
-        key_flags(*samples, keys)
-        .selectExpr(flag_counts(*flags))
-        .selectExpr(f"stack({len(flags)}, {counts}) AS ({FLAG}, sampled_ids)")
-        .selectExpr("*", f"sampled_ids * {one_in} AS estimated_ids")
-    )
+    samples = [side.rows.where(F.xxhash64(*side.keys.values()) % one_in == 0) for side in align(prev, curr, keys)]
+    flags = [INSERT, UPDATE, DELETE, UNCHANGED]
+    counts = key_flags(*samples, keys).agg(*flag_counts(*flags)).toDF(*flags)
+    return counts.unpivot([], flags, FLAG, "sampled_ids").withColumn("estimated_ids", F.col("sampled_ids") * one_in)
 
 
 def heavy_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
-    """The keys with at least ``share`` of the keyed rows, and none with under half that. No rows are shuffled.
+    """The keys with at least ``share`` of the keyed rows, and none with under half that.
 
-    ``estimated_rows`` is off by less than a quarter of that share of ``total_rows``.
+    ``estimated_rows`` is off by less than a quarter of that share of ``total_rows``. No rows are shuffled,
+    only one frequent-items sketch per task, and from each shard a list of fixed length.
     """
-    reported = math.ceil(10 / share)
-    keyed = rows.where(not_null([key])).selectExpr(f"{quote(key)} AS item", f"spark_partition_id() % {SKETCH_SHARDS} AS shard")
-    shards = aggregate(keyed, ["shard"], f"approx_top_k(item, {reported}, {4 * reported}) AS top", "count(*) AS rows")
-    items = shards.selectExpr("flatten(collect_list(top)) AS top", "sum(rows) AS total_rows").selectExpr(
-        "inline(top)", "total_rows"
-    )
+    listed = math.ceil(5 / share)
+    top = F.call_function("approx_top_k", column(key), F.lit(listed), F.lit(4 * listed))
+    by_shard = rows.where(has_key([key])).withColumn("__shard", F.spark_partition_id() % SKETCH_SHARDS)
+    shards = by_shard.groupBy("__shard").agg(top.alias("top"), F.count("*").alias("rows"))
     return (
-        aggregate(items, ["item", "total_rows"], "sum(count) AS estimated_rows")
-        .where(f"estimated_rows >= total_rows * {0.75 * share}D")
-        .selectExpr(f"item AS {quote(key)}", "estimated_rows", "total_rows")
-    )
-
-
-def delta_quantiles(
-    prev: DataFrame, curr: DataFrame, keys: Sequence[str], amount: str, by: str, percents: Sequence[int]
-) -> DataFrame:
-    """Per current group, quantiles of the change in ``amount`` over the matching pairs in which it changed.
-
-    Repeated rows are counted rather than paired, so each change comes with a weight. Ranks are off by
-    at most about half a percent.
-    """
-    value = quote(amount)
-    old = aggregate(prev.selectExpr(*quoted(keys), f"{value} AS __old"), [*keys, "__old"], "count(*) AS __old_rows")
-    new = curr.selectExpr(*quoted(keys), f"{quote(by)} AS __group", f"{value} AS __new")
-    new = aggregate(new, new.columns, "count(*) AS __new_rows")
-    hot = find_hot_keys(curr, keys), find_hot_keys(prev, keys)
-    deltas = (
-        balanced_join(new, old, keys, "inner", *hot, spread_by=["__old", "__new"])
-        .where("__new != __old")
-        .selectExpr("__group AS group", "__new - __old AS value", "__old_rows * __new_rows AS weight")
+        shards.selectExpr("flatten(collect_list(top)) AS top", "sum(rows) AS total_rows")
+        .selectExpr("inline(top)", "total_rows")
+        .groupBy("item", "total_rows")
+        .agg(F.sum("count").alias("estimated_rows"))
+        .where(F.col("estimated_rows") >= F.col("total_rows") * (0.75 * share))
+        .select(F.col("item").alias(key), "estimated_rows", "total_rows")
     )
-    return weighted_quantiles(deltas, percents).toDF(by, "pct", "pair_count", f"{amount}_delta")
-
-
-def weighted_quantiles(rows: DataFrame, percents: Sequence[int]) -> DataFrame:
-    """From (``group``, ``value``, ``weight``) rows: ``group``, ``pct``, ``total`` weight and the ``value`` there.
-
-    Spark's quantile sketch takes no weights. So a row goes into one sketch for each binary digit of its
-    weight, and a group's few sketches are merged through evenly spaced points of known weight.
-    """
-    digits = rows.selectExpr("*", "explode(sequence(0, length(bin(weight)) - 1)) AS digit").where("getbit(weight, digit) = 1")
-    spacing = ", ".join(f"{(point + 0.5) / QUANTILE_POINTS}D" for point in range(QUANTILE_POINTS))
-    points = aggregate(
-        digits,
-        ["group", "digit"],
-        f"percentile_approx(value, array({spacing}), {5 * QUANTILE_POINTS}) AS points",
-        "shiftleft(count(*), digit) AS weight",
-    ).selectExpr("group", "weight", "sum(weight) OVER (PARTITION BY group) AS total", "points")
-    ranked = points.selectExpr("group", "weight", "total", "explode(points) AS value").selectExpr(
-        "*", f"100 * sum(double(weight)) OVER (PARTITION BY group ORDER BY value) / total / {QUANTILE_POINTS} AS reached"
-    )
-    asked = ranked.selectExpr("*", f"explode(array({', '.join(map(str, percents))})) AS pct")
-    return aggregate(asked, ["group", "pct", "total"], "coalesce(min(IF(reached >= pct, value, NULL)), max(value)) AS value")
 
 
 def key_filter(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
@@ -107,50 +58,52 @@ def key_filter(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
 
     Being a table, it grows with the keys without ever having to fit into one machine.
     """
-    keyed = rows.where(not_null(keys))
-    words = keyed.selectExpr(f"approx_count_distinct(xxhash64({listed(keys)}))").first()[0] // KEYS_PER_WORD + 1
-    return aggregate(keyed.selectExpr(*_filter_bits(keys, words)), ["word"], "bit_or(mask) AS bits"), words
+    keyed = rows.where(has_key(keys))
+    words = keyed.agg(F.approx_count_distinct(F.xxhash64(*quoted(keys)))).first()[0] // KEYS_PER_WORD + 1
+    return keyed.groupBy(_filter_word(keys, words)).agg(F.bit_or(_filter_mask(keys)).alias("bits")), words
 
 
 def screen_keys(rows: DataFrame, keys: Sequence[str], filter_table: DataFrame, words: int) -> DataFrame:
     """The distinct non-null keys, and whether a :func:`key_filter` proves each ``surely_new``."""
-    probes = rows.where(not_null(keys)).selectExpr(quoted(keys)).distinct().selectExpr("*", *_filter_bits(keys, words))
-    return probes.join(filter_table, "word", "left").selectExpr(
-        *quoted(keys), "coalesce(bits, 0) & mask != mask AS surely_new"
-    )
+    probes = rows.where(has_key(keys)).select(quoted(keys)).distinct().select("*", _filter_word(keys, words))
+    unset_bits = _filter_mask(keys).bitwiseAND(F.bitwise_not(F.zeroifnull("bits")))
+    return probes.join(filter_table, "word", "left").select(*quoted(keys), (unset_bits != 0).alias("surely_new"))
 
 
 def snapshot_sketches(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per snapshot of an archive, one theta sketch of its keys and one of its whole rows."""
-    whole_row = fingerprint(values_of(rows, (name for name in rows.columns if name != SNAPSHOT_DATE)))
-    hashed = rows.selectExpr(SNAPSHOT_DATE, f"xxhash64({listed(keys)}) AS key_hash", f"{whole_row}.high AS row_hash")
-    return aggregate(
-        hashed,
-        [SNAPSHOT_DATE],
-        f"theta_sketch_agg(key_hash, {THETA_SIZE_BITS}) AS key_sketch",
-        f"theta_sketch_agg(row_hash, {THETA_SIZE_BITS}) AS row_sketch",
+    whole_row = fingerprint(values_of(rows, other_columns(rows, [SNAPSHOT_DATE])))["high"]
+    hashed = rows.select(SNAPSHOT_DATE, F.xxhash64(*quoted(keys)).alias("key_hash"), whole_row.alias("row_hash"))
+    return hashed.groupBy(SNAPSHOT_DATE).agg(
+        F.theta_sketch_agg("key_hash", THETA_SIZE_BITS).alias("key_sketch"),
+        F.theta_sketch_agg("row_hash", THETA_SIZE_BITS).alias("row_sketch"),
     )
 
 
 def snapshot_overlaps(sketches: DataFrame) -> DataFrame:
     """For every two snapshots, from their sketches alone: keys in either, in both, and equal in both."""
-    older = sketches.selectExpr(
-        f"{SNAPSHOT_DATE} AS older_date",
-        "key_sketch AS older_keys",
-        "row_sketch AS older_rows",
-        f"explode({Archive(sketches, [SNAPSHOT_DATE]).dates_after(SNAPSHOT_DATE)}) AS newer_date",
-    )
-    return older.join(sketches.withColumnRenamed(SNAPSHOT_DATE, "newer_date"), "newer_date").selectExpr(
+    later_dates = F.filter(Archive(sketches, [SNAPSHOT_DATE]).calendar, lambda day: day > F.col("older_date"))
+    older = sketches.toDF("older_date", "older_keys", "older_rows").withColumn("newer_date", F.explode(later_dates))
+    return older.join(sketches.toDF("newer_date", "newer_keys", "newer_rows"), "newer_date").select(
         "older_date",
         "newer_date",
-        f"theta_sketch_estimate(theta_union(older_keys, key_sketch, {THETA_SIZE_BITS})) AS all_ids",
-        "theta_sketch_estimate(theta_intersection(older_keys, key_sketch)) AS shared_ids",
-        "theta_sketch_estimate(theta_intersection(older_rows, row_sketch)) AS unchanged_ids",
+        F.theta_sketch_estimate(F.theta_union("older_keys", "newer_keys", THETA_SIZE_BITS)).alias("all_ids"),
+        F.theta_sketch_estimate(F.theta_intersection("older_keys", "newer_keys")).alias("shared_ids"),
+        F.theta_sketch_estimate(F.theta_intersection("older_rows", "newer_rows")).alias("unchanged_ids"),
     )
 
 
-def _filter_bits(keys: Sequence[str], words: int) -> list[str]:
-    """SQL for the word that a key belongs to, and for its bits there, from two independent hashes."""
-    source = f"xxhash64(2, {listed(keys)})"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright({source}, {6 * number}) & 63))" for number in range(BITS_PER_KEY))
-    return [f"pmod(xxhash64(1, {listed(keys)}), {words}) AS word", f"{bits} AS mask"]
+def _filter_hash(seed: int, keys: Sequence[str]) -> Column:
+    """Keys are hashed as text, so that a stored filter stays right when an integer key is widened."""
+    return F.xxhash64(F.lit(seed), *(column(key).cast("string") for key in keys))
+
+
+def _filter_word(keys: Sequence[str], words: int) -> Column:
+    return F.pmod(_filter_hash(1, keys), words).alias("word")
+
+
+def _filter_mask(keys: Sequence[str]) -> Column:
+    """A key's bits within its word, each chosen by six bits of a second hash."""
+    source, one = _filter_hash(2, keys), F.lit(1).cast("bigint")
+    places = [F.shiftright(source, 6 * number).bitwiseAND(63).cast("int") for number in range(BITS_PER_KEY)]
+    return reduce(lambda mask, bit: mask.bitwiseOR(bit), (F.call_function("shiftleft", one, at) for at in places))

@@ -2,17 +2,18 @@
 
 Adaptive execution splits only one side of an outer join, neither side of a full one, and nothing when
 a side comes straight from an aggregation. So hot keys are found up front, from a sample of the key
-columns, and spread explicitly. The sample steers only where rows go; it never changes a result.
+columns, and salted explicitly. The sample steers only where rows go; it never changes a result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapdiff.functions.sql import listed, not_null, quoted
+from snapdiff.functions.columns import has_key, packed, quoted
 from snapdiff.operators.sizing import is_small
 from snapdiff.session import hot_key_rows, shuffle_partitions
 
@@ -21,11 +22,33 @@ MAX_HOT_KEYS = 1000
 # How many sampled rows are expected of a key that is just hot.
 SAMPLED_ROWS = 50
 SLICES_PER_PARTITION = 4
+# The hash of every key that contains null. Such rows match nothing, so they need no partners nearby.
+NO_KEY = 0
 
 _SLICE = "__slice"
+_LEFT_COPY = "__left_copy"
+_RIGHT_COPY = "__right_copy"
 
 HotKeys = Mapping[int, int]
-"""The estimated number of rows of each hot key, by the key's hash."""
+"""The estimated number of rows of each hot key, by :func:`key_hash`."""
+
+
+class JoinSide(NamedTuple):
+    """One input of :func:`balanced_join`. ``spread_by`` are values that tell apart the rows of one key."""
+
+    rows: DataFrame
+    hot: HotKeys
+    spread_by: Sequence[Column | str] = ()
+
+
+def key_hash(keys: Sequence[str]) -> Column:
+    """A number that stands for a key of any type and width."""
+    return F.when(has_key(keys), F.xxhash64(*quoted(keys))).otherwise(NO_KEY)
+
+
+def has_hot_key(keys: Sequence[str], hashes: Collection[int]) -> Column:
+    """True for the rows of the given hot keys; never null."""
+    return key_hash(keys).isin(list(hashes)) if hashes else F.lit(False)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -34,17 +57,17 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         return {}
     threshold = hot_key_rows(rows.sparkSession)
     share = min(1.0, SAMPLED_ROWS / threshold)
-    sample = rows.selectExpr(f"xxhash64({listed(keys)}) AS key_hash").sample(share, seed=0)
-    heavy = sample.groupBy("key_hash").count().where(f"count >= {threshold * share}")
-    heaviest = heavy.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-    return {key_hash: int(count / share) for key_hash, count in heaviest}
+    counts = rows.sample(share, seed=0).groupBy(key_hash(keys)).count()
+    heaviest = counts.where(F.col("count") >= threshold * share).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+    return {hashed: int(count / share) for hashed, count in heaviest.collect()}
 
 
-def has_hot_key(keys: Sequence[str], key_hashes: Collection[int]) -> str:
-    """SQL that is true for the rows of the given hot keys; never null."""
-    if not key_hashes:
-        return "false"
-    return f"xxhash64({listed(keys)}) IN ({', '.join(f'{key_hash}L' for key_hash in key_hashes)})"
+def may_be_flooded(rows: DataFrame, hot: HotKeys) -> bool:
+    """True unless the table is known to hold no row with a key very many times.
+
+    Copies compress to almost nothing, so they can hide in a table that is too small to be sampled.
+    """
+    return bool(hot.keys() - {NO_KEY}) or is_small(rows)
 
 
 def slice_count(rows: DataFrame) -> int:
@@ -52,34 +75,26 @@ def slice_count(rows: DataFrame) -> int:
     return SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
 
 
-def balanced_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    left_hot: HotKeys,
-    right_hot: HotKeys,
-    spread_by: Sequence[str] = (),
-) -> DataFrame:
-    """The rows of ``left.join(right, keys, how)``, for an ``inner``, ``left`` or ``full`` join.
+def balanced_join(left: JoinSide, right: JoinSide, keys: Sequence[str], how: str) -> DataFrame:
+    """The rows of an ordinary ``inner``, ``left`` or ``full`` join on ``keys``.
 
     The side with more rows for a hot key is cut into slices, and the other side's rows for that key
-    are copied to every slice. ``spread_by`` names columns that tell apart the rows of one key.
+    are copied to every slice.
     """
-    keys = list(keys)
-    if not left_hot and not right_hot:
-        return left.join(right, keys, how)
-    cut_left = {key for key, count in left_hot.items() if count >= right_hot.get(key, 0)}
-    cut_right = set(right_hot) - cut_left
-
-    left_rows = _mark_copies(left, right, keys, cut_right, "__left_copy", preserved=how != "inner")
-    right_rows = _mark_copies(right, left, keys, cut_left, "__right_copy", preserved=how == "full")
-    joined = _sliced(left_rows, keys, cut_left, "__left_copy", spread_by).join(
-        _sliced(right_rows, keys, cut_right, "__right_copy", spread_by), [*keys, _SLICE], how
-    )
+    if not (left.hot or right.hot) or not _hash_alike(left.rows, right.rows, keys):
+        return left.rows.join(right.rows, list(keys), how)
+    cut_left = {key for key, count in left.hot.items() if count >= right.hot.get(key, 0)} - {NO_KEY}
+    cut_right = right.hot.keys() - cut_left - {NO_KEY}
+
+    left_rows = _mark_copies(left.rows, right.rows, keys, cut_right, _LEFT_COPY, preserved=how != "inner")
+    right_rows = _mark_copies(right.rows, left.rows, keys, cut_left, _RIGHT_COPY, preserved=how == "full")
+    left_rows = _sliced(left_rows, has_hot_key(keys, {NO_KEY, *cut_left}), F.col(_LEFT_COPY), left.spread_by)
+    right_rows = _sliced(right_rows, has_hot_key(keys, {NO_KEY, *cut_right}), F.col(_RIGHT_COPY), right.spread_by)
+
     # A copy that finds its slice empty is not unmatched: its partners are in other slices.
-    idle_copy = "(__left_copy AND __right_copy IS NULL) OR (__right_copy AND __left_copy IS NULL)"
-    return joined.where(f"({idle_copy}) IS NOT TRUE").drop(_SLICE, "__left_copy", "__right_copy")
+    matched = has_key([_LEFT_COPY, _RIGHT_COPY])
+    joined = left_rows.join(right_rows, [*keys, _SLICE], how).where(matched | ~F.coalesce(_LEFT_COPY, _RIGHT_COPY))
+    return joined.drop(_SLICE, _LEFT_COPY, _RIGHT_COPY)
 
 
 def lookup(
@@ -90,63 +105,71 @@ def lookup(
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Pass ``hot`` if the hot keys of
     ``rows`` are known already, or are cheaper to find from the table that ``rows`` derives from.
     """
-    hot = find_hot_keys(rows, keys) if hot is None else hot
-    if not hot:
+    if hot is None:
+        hot = {} if is_small(table) else find_hot_keys(rows, keys)
+    if not hot or not _hash_alike(rows, table, keys):
         return rows.join(table, list(keys), how)
-    copies = _sliced(table, keys, (), has_hot_key(keys, hot))
-    return _sliced(rows, keys, hot).join(copies, [*keys, _SLICE], how).drop(_SLICE)
+    is_hot = has_hot_key(keys, hot)
+    copies = _sliced(table.where(has_key(keys)), cut=F.lit(False), copied=is_hot)
+    return _sliced(rows, cut=is_hot).join(copies, [*keys, _SLICE], how).drop(_SLICE)
 
 
-def distinct_within(rows: DataFrame, group: Sequence[str], identity: Sequence[str]) -> DataFrame:
-    """Keep one of the copies that agree in ``group`` and ``identity``, ahead of a window over ``group``.
+def drop_copies(rows: DataFrame, group: Sequence[str], order: Sequence[str], flooded: bool) -> DataFrame:
+    """Keep one of the rows that agree in ``group`` and ``order``, ahead of windows with that very layout.
 
-    Normally one shuffle serves both steps. If some row has a flood of copies, they are instead merged
-    before they are shuffled.
+    Normally this shares the shuffle and the sort of those windows. If the table may be ``flooded`` with
+    copies, it takes a shuffle of its own, before which each task merges the copies that it holds.
     """
-    columns = [*group, *identity]
-    if not find_hot_keys(rows, columns):
-        rows = rows.repartition(*quoted(group))
-    return rows.dropDuplicates(columns)
+    if flooded:
+        return rows.dropDuplicates([*group, *order])
+    window = Window.partitionBy(quoted(group)).orderBy(quoted(order))
+    marked = rows.withColumn("__is_copy", F.lag(packed(order)).over(window).eqNullSafe(packed(order)))
+    return marked.where("NOT __is_copy").drop("__is_copy")
 
 
 def balanced_repartition(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Bring each key's rows into one partition, or into several if the key is hot."""
-    sliced = _sliced(rows, keys, find_hot_keys(rows, keys))
+    sliced = _sliced(rows, cut=has_hot_key(keys, find_hot_keys(rows, keys)))
     return sliced.repartition(shuffle_partitions(rows.sparkSession), *quoted(keys), _SLICE).drop(_SLICE)
 
 
-def balanced_sort(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort by ``order``, ascending with nulls first, letting a long run of ties span several partitions."""
-    return rows.withColumn(_SLICE, F.spark_partition_id()).orderBy(*quoted(order), _SLICE).drop(_SLICE)
+def balanced_sort(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort like ``orderBy``, but let a long run of ties span several partitions."""
+    return rows.withColumn(_SLICE, F.spark_partition_id()).orderBy(*order, _SLICE).drop(_SLICE)
+
+
+def _hash_alike(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> bool:
+    """True if keys that match also have equal hashes, which salting relies on."""
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    return all(left_types[key] == right_types[key] and "collate" not in left_types[key] for key in keys)
 
 
 def _mark_copies(
-    rows: DataFrame, other: DataFrame, keys: list[str], cut_in_other: Collection[int], mark: str, preserved: bool
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], cut_in_other: Collection[int], mark: str, preserved: bool
 ) -> DataFrame:
     """Add a column that says which rows must reach every slice.
 
     On a side whose unmatched rows are kept, a hash is not proof enough: only rows whose very key the
-    other side has are marked. What is broadcast for that is one row per hot key.
+    other side has are marked. What is broadcast for that is one row for each of at most ``MAX_HOT_KEYS``.
     """
-    is_hot = f"{has_hot_key(keys, cut_in_other)} AND {not_null(keys)}"
+    is_hot = has_hot_key(keys, cut_in_other)
     if not (preserved and cut_in_other):
-        return rows.selectExpr("*", f"{is_hot} AS {mark}")
-    present = other.where(is_hot).selectExpr(*quoted(keys), f"true AS {mark}").distinct()
-    return rows.join(F.broadcast(present), keys, "left").withColumn(mark, F.expr(f"{mark} IS NOT NULL"))
+        return rows.withColumn(mark, is_hot)
+    present = other.where(is_hot).select(*quoted(keys), F.lit(True).alias(mark)).distinct()
+    return rows.join(F.broadcast(present), list(keys), "left").withColumn(mark, F.isnotnull(mark))
 
 
 def _sliced(
-    rows: DataFrame, keys: Sequence[str], cut: Collection[int], copied: str | None = None, spread_by: Sequence[str] = ()
+    rows: DataFrame, cut: Column, copied: Column | None = None, spread_by: Sequence[Column | str] = ()
 ) -> DataFrame:
-    """Give rows of the ``cut`` keys one of the slices, ``copied`` rows all of them, and the rest slice 0.
+    """Give ``cut`` rows one of the slices, ``copied`` rows all of them, and the rest slice 0.
 
     A slice depends on a row's content and input partition but not on the order of rows, so a task that
     is run again after an executor is lost sends every row to the same place.
     """
     slices = slice_count(rows)
-    spread = ", ".join(["spark_partition_id()", *quoted(name for name in spread_by if name in rows.columns)])
-    own = f"IF({has_hot_key(keys, cut)}, pmod(hash({spread}), {slices}), 0)"
+    own = F.when(cut, F.pmod(F.hash(F.spark_partition_id(), *spread_by), slices)).otherwise(0)
     if copied is None:
-        return rows.selectExpr("*", f"{own} AS {_SLICE}")
-    wanted = rows.selectExpr("*", f"IF({copied}, sequence(0, {slices - 1}), array({own})) AS {_SLICE}")
-    return wanted.withColumn(_SLICE, F.explode_outer(_SLICE))
+        return rows.withColumn(_SLICE, own)
+    wanted = F.when(copied, F.sequence(F.lit(0), F.lit(slices - 1))).otherwise(F.array(own))
+    return rows.withColumn(_SLICE, wanted).withColumn(_SLICE, F.explode_outer(_SLICE))

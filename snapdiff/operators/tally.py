@@ -9,67 +9,71 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from snapdiff.functions.digest import DIGEST, fingerprint_column, sole_fingerprint
-from snapdiff.functions.sql import aggregate, firsts, not_null, quote, quoted
-from snapdiff.labels import FLAG, change_flag
+from snapdiff.functions.columns import has_key, packed, quoted, values_of
+from snapdiff.functions.digest import DIGEST, fingerprint, sole_fingerprint
+from snapdiff.labels import change_flag
 from snapdiff.operators.alignment import align, conform
 
 
 def key_tally(prev: DataFrame, curr: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key value of either table, null included.
+    """One row per key value of either table, null included, with these columns.
 
-    ``prev_rows`` and ``curr_rows`` count its rows, ``prev_variants`` and ``curr_variants`` its distinct
-    rows, and ``equal_pairs`` the pairs of a previous and a current row that are equal. ``sets_differ``
-    ignores how often a row repeats, ``bags_differ`` does not. ``curr_fingerprint`` is that of its
-    current rows if they are all alike.
+    - ``prev_rows``, ``curr_rows``: its rows in each table.
+    - ``prev_variants``, ``curr_variants``: its distinct rows in each table.
+    - ``equal_pairs``: the pairs of a previous and a current row that match and are equal.
+    - ``sets_differ``, ``bags_differ``: whether its rows differ, with repeats ignored or counted.
+    - ``curr_fingerprint``: that of its current rows, if they are all alike.
     """
     old, new = align(prev, curr, keys)
-    rows = old.fingerprinted("true AS __is_prev").unionByName(new.fingerprinted("false AS __is_prev"))
-    variants = aggregate(rows, [*keys, DIGEST], "count_if(__is_prev) AS __old", "count_if(NOT __is_prev) AS __new")
-    return aggregate(
-        variants,
-        keys,
-        "sum(__old) AS prev_rows",
-        "sum(__new) AS curr_rows",
-        "count_if(__old > 0) AS prev_variants",
-        "count_if(__new > 0) AS curr_variants",
-        f"sum(IF({not_null(keys)}, __old * __new, 0)) AS equal_pairs",
-        "bool_or(__old = 0 OR __new = 0) AS sets_differ",
-        "bool_or(__old != __new) AS bags_differ",
-        f"{sole_fingerprint(f'IF(__new > 0, {DIGEST}, NULL)')} AS curr_fingerprint",
+    rows = old.fingerprinted(F.lit(True).alias("__is_prev")).union(new.fingerprinted(F.lit(False)))
+    variants = rows.groupBy(*quoted(keys), DIGEST).agg(
+        F.count_if("__is_prev").alias("__old"), F.count_if(~F.col("__is_prev")).alias("__new")
+    )
+    old_copies, new_copies = F.col("__old"), F.col("__new")
+    return variants.groupBy(quoted(keys)).agg(
+        F.sum(old_copies).alias("prev_rows"),
+        F.sum(new_copies).alias("curr_rows"),
+        F.count_if(old_copies > 0).alias("prev_variants"),
+        F.count_if(new_copies > 0).alias("curr_variants"),
+        F.sum(F.when(has_key(keys), old_copies * new_copies).otherwise(0)).alias("equal_pairs"),
+        F.bool_or(F.least(old_copies, new_copies) == 0).alias("sets_differ"),
+        F.bool_or(old_copies != new_copies).alias("bags_differ"),
+        sole_fingerprint(F.when(new_copies > 0, F.col(DIGEST))).alias("curr_fingerprint"),
     )
 
 
 def key_flags(prev: DataFrame, curr: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One flag per non-null key of either table; a key is unchanged if its set of distinct rows is."""
-    flag = change_flag("prev_rows > 0", "curr_rows > 0", "NOT sets_differ")
-    return key_tally(prev, curr, keys).where(not_null(keys)).selectExpr(*quoted(keys), f"{flag} AS {FLAG}")
+    flag = change_flag(F.col("prev_rows") > 0, F.col("curr_rows") > 0, ~F.col("sets_differ"))
+    return key_tally(prev, curr, keys).where(has_key(keys)).select(*quoted(keys), flag)
 
 
 def change_counts(prev: DataFrame, curr: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row with the rows read on each side and the rows of each kind that an audit would hold."""
-    matched = f"({not_null(keys)} AND prev_rows > 0 AND curr_rows > 0)"
-    totals = {
-        "prev_rows": "prev_rows",
-        "curr_rows": "curr_rows",
-        "inserted": f"IF({matched}, 0, curr_rows)",
-        "updated": f"IF({matched}, prev_rows * curr_rows - equal_pairs, 0)",
-        "unchanged": "equal_pairs",
-        "prev_only": f"IF({matched}, 0, prev_rows)",
+    prev_rows, curr_rows, equal_pairs = F.col("prev_rows"), F.col("curr_rows"), F.col("equal_pairs")
+    matched = has_key(keys) & (prev_rows > 0) & (curr_rows > 0)
+    per_key = {
+        "prev_rows": prev_rows,
+        "curr_rows": curr_rows,
+        "inserted": F.when(~matched, curr_rows),
+        "updated": F.when(matched, prev_rows * curr_rows - equal_pairs),
+        "unchanged": equal_pairs,
+        "prev_only": F.when(~matched, prev_rows),
     }
-    return key_tally(prev, curr, keys).selectExpr(*(f"coalesce(sum({sql}), 0) AS {n}" for n, sql in totals.items()))
+    totals = [F.coalesce(F.sum(count), F.lit(0)).alias(name) for name, count in per_key.items()]
+    return key_tally(prev, curr, keys).agg(*totals)
 
 
 def key_quality(prev: DataFrame, curr: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The null and the repeated keys, with the number of audit rows that each would cause."""
+    """The null and the repeated keys, with the number of ``audit_rows`` that each would cause."""
+    matches = F.when(has_key(keys), F.greatest("prev_rows", F.lit(1))).otherwise(1)
     return (
         key_tally(prev, curr, keys)
-        .where(f"prev_rows > 1 OR curr_rows > 1 OR NOT {not_null(keys)}")
-        .selectExpr(
-            *quoted([*keys, "prev_rows", "curr_rows", "prev_variants", "curr_variants"]),
-            f"IF({not_null(keys)}, greatest(prev_rows, 1), 1) * curr_rows AS audit_rows",
-        )
+        .where((F.greatest("prev_rows", "curr_rows") > 1) | ~has_key(keys))
+        .select(*quoted(keys), "prev_rows", "curr_rows", "prev_variants", "curr_variants")
+        .withColumn("audit_rows", matches * F.col("curr_rows"))
     )
 
 
@@ -78,12 +82,12 @@ def reconcile(copies: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame
 
     ``verdict`` is ``only_<name>`` or ``different``, and ``<name>_rows`` counts the key's rows in each.
     """
-    (first, first_rows), (second, second_rows) = copies.items()
-    verdict = f"CASE 0 WHEN curr_rows THEN 'only_{first}' WHEN prev_rows THEN 'only_{second}' ELSE 'different' END"
-    return (
-        key_tally(first_rows, second_rows, keys)
-        .where(f"{not_null(keys)} AND bags_differ")
-        .selectExpr(*quoted(keys), f"{verdict} AS verdict", f"prev_rows AS {first}_rows", f"curr_rows AS {second}_rows")
+    first, second = copies
+    first_rows, second_rows = F.col("prev_rows"), F.col("curr_rows")
+    verdict = F.when(second_rows == 0, f"only_{first}").when(first_rows == 0, f"only_{second}").otherwise("different")
+    differing = key_tally(copies[first], copies[second], keys).where(has_key(keys) & F.col("bags_differ"))
+    return differing.select(
+        *quoted(keys), verdict.alias("verdict"), first_rows.alias(f"{first}_rows"), second_rows.alias(f"{second}_rows")
     )
 
 
@@ -94,21 +98,25 @@ def changed_entities(tables: Mapping[str, tuple[DataFrame, DataFrame]], keys: Se
     """
     changes = [
         key_tally(prev, curr, keys)
-        .where(f"{not_null(keys)} AND sets_differ")
-        .selectExpr(*quoted(keys), f"{number} AS __table")
+        .where(has_key(keys) & F.col("sets_differ"))
+        .select(*quoted(keys), F.lit(number).alias("__table"))
         for number, (prev, curr) in enumerate(tables.values())
     ]
-    marks = [f"bool_or(__table = {number}) AS {quote(name)}" for number, name in enumerate(tables)]
-    return aggregate(reduce(DataFrame.unionByName, changes), keys, *marks)
+    marks = [F.bool_or(F.col("__table") == number).alias(name) for number, name in enumerate(tables)]
+    return reduce(DataFrame.union, changes).groupBy(quoted(keys)).agg(*marks)
 
 
 def row_diff(prev: DataFrame, curr: DataFrame) -> DataFrame:
     """Compare tables without a key: the distinct rows whose ``prev_count`` and ``curr_count`` differ.
 
-    Rows are grouped by fingerprint, because Spark cannot group by maps and would merge 0.0 with -0.0.
+    Rows are grouped by fingerprint, because grouping by the columns themselves would merge 0.0 with -0.0.
     """
-    digest = fingerprint_column(curr, curr.columns)
-    old = conform(prev, curr.schema).selectExpr("*", digest, "true AS __is_prev")
-    rows = old.unionByName(curr.selectExpr("*", digest, "false AS __is_prev"))
-    counts = ["count_if(__is_prev) AS prev_count", "count_if(NOT __is_prev) AS curr_count"]
-    return aggregate(rows, [DIGEST], *firsts(curr.columns), *counts).where("prev_count != curr_count").drop(DIGEST)
+    row, digest = packed(curr.columns).alias("row"), fingerprint(values_of(curr, curr.columns)).alias("digest")
+    old = conform(prev, curr.schema).select(row, digest, F.lit(True).alias("is_prev"))
+    rows = old.union(curr.select(row, digest, F.lit(False))).select("row", "digest.*", "is_prev")
+    counted = rows.groupBy("high", "low").agg(
+        F.first("row").alias("row"),
+        F.count_if("is_prev").alias("prev_count"),
+        F.count_if(~F.col("is_prev")).alias("curr_count"),
+    )
+    return counted.where("prev_count != curr_count").select("row.*", "prev_count", "curr_count")

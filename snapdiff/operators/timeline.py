@@ -2,110 +2,146 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from snapdiff.functions.sql import aggregate, count_up_to, listed, quoted, text_literal, values_of
-from snapdiff.operators.skew import HotKeys, distinct_within, find_hot_keys, has_hot_key, slice_count
+from snapdiff.functions.columns import array_literal, column, count_up_to, has_key, packed, quoted
+from snapdiff.operators.sizing import is_small
+from snapdiff.operators.skew import drop_copies, find_hot_keys, has_hot_key, key_hash, slice_count
 
 MAX_CUTS = 10_000
 
 _SEGMENT = "__segment"
 
 
-class WindowColumn(NamedTuple):
-    """A column to add; see :func:`previous`, :func:`following` and :func:`running_count`."""
+class WindowColumn(ABC):
+    """A column computed from ``value`` in the other rows of the same key, in a way that can be done piecewise."""
 
-    name: str
-    function: str
-    sql: str
+    def __init__(self, value: Column):
+        self.value = value
 
+    @abstractmethod
+    def over(self, value: Column, group: Sequence[str], order: Sequence[str]) -> Column:
+        """The window function, for the rows of a segment as well as for the summaries of a key's segments."""
 
-def previous(sql: str, name: str) -> WindowColumn:
-    """The value in the key's preceding row, or null in its first. ``sql`` itself must never be null."""
-    return WindowColumn(name, "lag", sql)
+    @abstractmethod
+    def summary(self, position: Column) -> Column:
+        """An aggregate that can stand in for all the rows of a segment."""
 
+    def merged(self, own_segment: Column, other_segments: Column) -> Column:
+        """The result, given what the row's own segment and the others contribute."""
+        return F.coalesce(own_segment, other_segments)
 
-def following(sql: str, name: str) -> WindowColumn:
-    """The value in the key's next row, or null in its last. ``sql`` itself must never be null."""
-    return WindowColumn(name, "lead", sql)
 
+class Preceding(WindowColumn):
+    """The last non-null value in the key's earlier rows."""
 
-def running_count(condition: str, name: str) -> WindowColumn:
-    """How many of the key's rows up to this one meet the condition."""
-    return WindowColumn(name, "sum", f"IF({condition}, 1, 0)")
+    def over(self, value: Column, group: Sequence[str], order: Sequence[str]) -> Column:
+        return F.last(value, ignorenulls=True).over(earlier_rows(group, order))
+
+    def summary(self, position: Column) -> Column:
+        return F.max_by(self.value, F.when(self.value.isNotNull(), position))
+
+
+class Following(WindowColumn):
+    """The value in the key's next row, or null in its last. The value itself must never be null."""
+
+    def over(self, value: Column, group: Sequence[str], order: Sequence[str]) -> Column:
+        return F.lead(value).over(Window.partitionBy(*group).orderBy(*order))
+
+    def summary(self, position: Column) -> Column:
+        return F.min_by(self.value, position)
+
+
+class SumBefore(WindowColumn):
+    """The sum of the values in the key's earlier rows, or null in its first."""
+
+    def over(self, value: Column, group: Sequence[str], order: Sequence[str]) -> Column:
+        return F.sum(value).over(earlier_rows(group, order))
+
+    def summary(self, position: Column) -> Column:
+        return F.sum(self.value)
+
+    def merged(self, own_segment: Column, other_segments: Column) -> Column:
+        return F.coalesce(own_segment + other_segments, own_segment, other_segments)
+
+
+class LeastAfter(WindowColumn):
+    """The least value in the key's later rows, or null in its last."""
+
+    def over(self, value: Column, group: Sequence[str], order: Sequence[str]) -> Column:
+        # Spark would aggregate a frame that ends at the last row afresh for every row, so go backwards.
+        return F.min(value).over(earlier_rows(group, [F.desc(name) for name in order]))
+
+    def summary(self, position: Column) -> Column:
+        return F.min(self.value)
+
+    def merged(self, own_segment: Column, other_segments: Column) -> Column:
+        return F.least(own_segment, other_segments)
+
+
+def earlier_rows(group: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
+    """The window of a group's rows before the current one."""
+    return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
 class Timeline:
-    """Rows arranged by key and order. Rows that agree in both are copies, of which ``rows`` keeps one.
+    """The rows that have a key, arranged by key and order. Of rows that agree in both, ``rows`` keeps one.
 
     An ordinary key is one window. Hot keys are cut into segments at sampled positions, each segment is
     a window of its own, and what must cross the cuts is worked out from one summary row per segment.
-    There are at most ``MAX_CUTS`` plus one such rows per hot key, so they are broadcast.
+    There are at most ``MAX_CUTS`` such rows plus one per hot key, so they are broadcast.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+        rows = rows.where(has_key(keys))
         self._keys, self._order = list(keys), list(order)
         self._hot = find_hot_keys(rows, keys)
         if self._hot:
             self._group = [*keys, _SEGMENT]
-            segmented = rows.selectExpr("*", f"{_segment(rows, keys, order, self._hot)} AS {_SEGMENT}")
-            self.rows = distinct_within(segmented, self._group, order)
+            rows, flooded = self._segmented(rows)
         else:
             self._group = self._keys
-            self.rows = rows.repartition(*quoted(keys)).dropDuplicates([*keys, *order])
+            flooded = is_small(rows)
+        self.rows = drop_copies(rows, self._group, order, flooded)
 
-    def with_columns(self, rows: DataFrame, *columns: WindowColumn) -> DataFrame:
-        """Add window columns to ``self.rows``, or to a selection of them that kept all their columns."""
-        inside = f"PARTITION BY {listed(self._group)} ORDER BY {listed(self._order)}"
-        result = rows.selectExpr("*", *(f"{c.function}({c.sql}) OVER ({inside}) AS {c.name}" for c in columns))
+    def with_columns(self, rows: DataFrame, **columns: WindowColumn) -> DataFrame:
+        """Add window columns to ``self.rows``, or to rows derived from them that kept all their columns."""
+        group, order = quoted(self._group), quoted(self._order)
+        result = rows.withColumns({name: wanted.over(wanted.value, group, order) for name, wanted in columns.items()})
         if not self._hot:
             return result
-        carried = {column.name: f"__carried_{column.name}" for column in columns}
-        completed = {
-            name: f"{name} + coalesce({carried[name]}, 0)" if function == "sum" else f"coalesce({name}, {carried[name]})"
-            for name, function, _ in columns
-        }
-        return (
-            result.join(F.broadcast(self._across_cuts(rows, columns).withColumnsRenamed(carried)), self._group, "left")
-            .withColumns({name: F.expr(sql) for name, sql in completed.items()})
-            .drop(*carried.values())
-        )
-
-    def _across_cuts(self, rows: DataFrame, columns: Sequence[WindowColumn]) -> DataFrame:
+        merged = {name: wanted.merged(F.col(name), column("__others", name)) for name, wanted in columns.items()}
+        completed = result.join(F.broadcast(self._across_cuts(rows, columns)), self._group, "left")
+        return completed.withColumns(merged).drop("__others")
+
+    def _across_cuts(self, rows: DataFrame, columns: dict[str, WindowColumn]) -> DataFrame:
         """Per segment of a hot key, what the other segments contribute to each column."""
-        position = f"struct({listed(self._order)})"
-        across = f"OVER (PARTITION BY {listed(self._keys)} ORDER BY {_SEGMENT})"
-        summaries, contributions = [], []
-        for name, function, sql in columns:
-            summary = {"lag": f"max_by({sql}, {position})", "lead": f"min_by({sql}, {position})", "sum": f"sum({sql})"}
-            summaries.append(f"{summary[function]} AS {name}")
-            own_share = f" - {name}" if function == "sum" else ""
-            contributions.append(f"{function}({name}) {across}{own_share} AS {name}")
-        segments = aggregate(rows.where(has_hot_key(self._keys, self._hot)), self._group, *summaries)
-        return segments.selectExpr(*quoted(self._group), *contributions)
-
-
-def _segment(rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys) -> str:
-    """SQL for a row's segment, which never falls along a key's order.
-
-    The cuts are a random sample of the hot rows, so a key gets segments in proportion to its size,
-    wherever its rows crowd together in time.
-    """
-    is_hot = has_hot_key(keys, hot)
-    parts = [(f"xxhash64({listed(keys)})", "bigint"), *((v.sql, v.type.simpleString()) for v in values_of(rows, order))]
-    share = min(1.0, min(2 * slice_count(rows), MAX_CUTS / 2) / sum(hot.values()))
-    sample = rows.where(is_hot).selectExpr(f"array({', '.join(f'string({sql})' for sql, _ in parts)})")
-    cuts = [cut for (cut,) in sample.sample(share, seed=0).orderBy(F.rand(0)).limit(MAX_CUTS).collect()]
-    if not cuts:
-        return "0"
-
-    def position(values: Sequence[str]) -> str:
-        fields = (f"CAST({value} AS {kind}) AS part{n}" for n, (value, (_, kind)) in enumerate(zip(values, parts)))
-        return f"struct({', '.join(fields)})"
-
-    sorted_cuts = f"sort_array(array({', '.join(position([text_literal(text) for text in cut]) for cut in cuts)}))"
-    return f"IF({is_hot}, {count_up_to(sorted_cuts, len(cuts), position([sql for sql, _ in parts]))}, 0)"
+        summaries = [wanted.summary(packed(self._order)).alias(name) for name, wanted in columns.items()]
+        segments = rows.where(has_hot_key(self._keys, self._hot)).groupBy(quoted(self._group)).agg(*summaries)
+        keys = quoted(self._keys)
+        others = [wanted.over(F.col(name), keys, [_SEGMENT]).alias(name) for name, wanted in columns.items()]
+        return segments.select(*quoted(self._group), F.struct(others).alias("__others"))
+
+    def _segmented(self, rows: DataFrame) -> tuple[DataFrame, bool]:
+        """Add each row's segment, which never falls along a key's order, and tell if some row has a flood of copies.
+
+        The cuts are a random sample of the hot rows, so a key gets segments in proportion to its size,
+        wherever its rows crowd together in time. A row that is drawn twice has enough copies to fill one.
+        """
+        is_hot = has_hot_key(self._keys, self._hot)
+        positions = rows.where(is_hot).select(key_hash(self._keys).alias("__key"), *quoted(self._order))
+        share = min(1.0, min(2 * slice_count(rows), MAX_CUTS / 2) / sum(self._hot.values()))
+        as_text = [F.col(name).cast("string") for name in quoted(positions.columns)]
+        cuts = positions.sample(share, seed=0).select(as_text).orderBy(F.rand(0)).limit(MAX_CUTS).collect()
+
+        text_layout = "struct<" + ", ".join(f"{name}: string" for name in quoted(positions.columns)) + ">"
+        cut_texts = array_literal((dict(zip(positions.columns, cut)) for cut in cuts), text_layout)
+        sorted_cuts = F.sort_array(cut_texts.cast(ArrayType(positions.schema.toNullable())))
+        position = F.struct(key_hash(self._keys).alias("__key"), *quoted(self._order))
+        segment = F.when(is_hot, count_up_to(sorted_cuts, len(cuts), position)).otherwise(0)
+        return rows.withColumn(_SEGMENT, segment), len(set(cuts)) < len(cuts)

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapdiff.functions.sql import other_columns
+from snapdiff.functions.columns import other_columns
 from snapdiff.labels import FLAG, LOAD_TIME
 from snapdiff.sources.inline import inline_table
 
@@ -56,9 +56,9 @@ def check_comparison(
         require_columns(prev.columns, compared, "column_not_in_prev", "prev lacks columns that curr has")
 
 
-def check_free_names(rows: DataFrame) -> None:
-    """Refuse a table that already has a column which an audit adds."""
-    taken = [name for name in rows.columns if name.lower() in (FLAG, LOAD_TIME)]
+def check_free_names(rows: DataFrame, *added: str) -> None:
+    """Refuse a table that already has a column which every audit adds, or one of ``added``."""
+    taken = [name for name in rows.columns if name.lower() in (FLAG, LOAD_TIME, *added)]
     if taken:
         raise InvalidComparison("reserved_column", "drop or rename the columns that the audit adds itself", taken)
 

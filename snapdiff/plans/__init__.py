@@ -1,6 +1,6 @@
 """Ready-made queries over a folder of staff extracts.
 
 Each takes ``(spark, data_dir)`` and returns a DataFrame. Those that store something do so in a fresh
-folder under ``spark.checkpoint.dir``. Where plain SQL can state a result, a constant beside the query
-does, in DuckDB's dialect, and the tests hold the query to it.
+folder under ``spark.checkpoint.dir``. Where plain SQL can state a result, a file in ``sql/`` with the
+query's name does, in DuckDB's dialect, and the tests hold the query to it.
 """

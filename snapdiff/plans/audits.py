@@ -3,38 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from snapdiff.functions.columns import other_columns
 from snapdiff.functions.digest import with_row_digest
-from snapdiff.functions.sql import date_literal, other_columns
 from snapdiff.jobs.audit import run_audit, run_quarantined_audit
 from snapdiff.jobs.tables import Snapshot, TableSpec, run_tables
-from snapdiff.labels import FLAG, ROW_HASH
+from snapdiff.labels import FLAG, LOAD_TIME, ROW_HASH
 from snapdiff.operators import explain
 from snapdiff.operators.comparison import Comparison
-from snapdiff.operators.feed import latest_batch_date, payload
+from snapdiff.operators.feed import is_save, latest_batch_date, payload
 from snapdiff.plans import staff
-from snapdiff.plans.sql_parts import (
-    CLEAN,
-    CURR,
-    PAIR_FLAG,
-    PREV,
-    SAME,
-    VALUE_NAMES,
-    VALUES,
-    counts,
-    double_text,
-    each,
-    exact_list,
-    flag,
-    java_double_text,
-)
 from snapdiff.plans.staff import ASSIGNMENT_KEY, EMPLOYEE_KEY, GRANT_KEY, SIDES
 from snapdiff.sources.audit import write_ordered_audit
 from snapdiff.sources.scratch import scratch_folder
 
-_AUDIT = f"SELECT c.* EXCLUDE (v), {PAIR_FLAG} AS cdc_flag FROM c LEFT JOIN p ON p.emp_id = c.emp_id"
-_SAVES = f"SELECT emp_id, {VALUES}, {exact_list()} AS v FROM employee_feed WHERE NOT is_deleted"
-
 
 def snapshot_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: label the current employees, store the audit by kind of change, and read it back."""
@@ -42,31 +25,24 @@ def snapshot_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_audit(spark, prev, curr, EMPLOYEE_KEY, scratch_folder(spark, "audit"))
 
 
-EMPLOYEE_AUDIT_SQL = f"WITH {PREV}, {CURR} {_AUDIT}"
-
-
 def inserted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current employee rows whose id is new or null."""
     return Comparison(*staff.snapshots(spark, data_dir), EMPLOYEE_KEY).inserts()
 
 
-INSERTED_ROWS_SQL = f"{EMPLOYEE_AUDIT_SQL} WHERE cdc_flag = 'I'"
-
-
 def updated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changed employee rows, with their current values."""
     return Comparison(*staff.snapshots(spark, data_dir), EMPLOYEE_KEY).updates()
 
 
-UPDATED_ROWS_SQL = f"{EMPLOYEE_AUDIT_SQL} WHERE cdc_flag = 'U'"
-
-
 def unchanged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employee rows that came again as they were."""
     return Comparison(*staff.snapshots(spark, data_dir), EMPLOYEE_KEY).unchanged()
 
 
-UNCHANGED_ROWS_SQL = f"{EMPLOYEE_AUDIT_SQL} WHERE cdc_flag = 'NC'"
+def deleted_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id of each previous employee row that the current snapshot lacks. Only the id columns are read."""
+    return Comparison(*staff.snapshots(spark, data_dir), EMPLOYEE_KEY).deletes().select("emp_id", FLAG, LOAD_TIME)
 
 
 def audit_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,12 +50,6 @@ def audit_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     return Comparison(*staff.snapshots(spark, data_dir), EMPLOYEE_KEY).audit(full_snapshot=True)
 
 
-AUDIT_WITH_DELETES_SQL = f"""
-    WITH {PREV}, {CURR}
-    SELECT coalesce(c.emp_id, p.emp_id) AS emp_id, {each("c.{}")}, {PAIR_FLAG} AS cdc_flag
-    FROM c FULL JOIN p ON p.emp_id = c.emp_id"""
-
-
 def ordered_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the employee audit in key order, and list each row's number, id and flag."""
     audit = Comparison(*staff.snapshots(spark, data_dir), EMPLOYEE_KEY).audit()
@@ -87,34 +57,15 @@ def ordered_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return exported.select("row_no", "emp_id", FLAG)
 
 
-ORDERED_AUDIT_SQL = f"""
-    SELECT row_number() OVER (ORDER BY emp_id NULLS FIRST, cdc_flag) AS row_no, emp_id, cdc_flag
-    FROM ({EMPLOYEE_AUDIT_SQL})"""
-
-
 def composite_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label assignments on dept and employee, across a change of column order and types."""
     return Comparison(*staff.snapshots(spark, data_dir, "assignments"), ASSIGNMENT_KEY).audit()
 
 
-_ASSIGNMENT_VALUES = "[name, weekly_hours::VARCHAR, pay_band::VARCHAR, start_date::VARCHAR] AS v"
-_ASSIGNMENTS = f"""
-    p AS (SELECT *, {_ASSIGNMENT_VALUES} FROM assignments_prev),
-    c AS (SELECT dept_id, emp_id, name, weekly_hours, pay_band, start_date, {_ASSIGNMENT_VALUES} FROM assignments_curr)"""
-COMPOSITE_KEY_AUDIT_SQL = f"WITH {_ASSIGNMENTS} {_AUDIT} AND p.dept_id = c.dept_id"
-
-
 def null_safe_key_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One label per current assignment, where a null dept or employee is a key value like any other."""
-    return Comparison(*staff.snapshots(spark, data_dir, "assignments"), ASSIGNMENT_KEY, null_safe_keys=True).label_once()
-
-
-NULL_SAFE_KEY_CHANGES_SQL = f"""
-    WITH {_ASSIGNMENTS}
-    SELECT c.* EXCLUDE (v), {flag("match_count > 0", "true", "equal_count > 0")} AS cdc_flag, match_count
-    FROM c, LATERAL (
-        SELECT count(*) AS match_count, count(*) FILTER ({SAME}) AS equal_count
-        FROM p WHERE p.dept_id IS NOT DISTINCT FROM c.dept_id AND p.emp_id IS NOT DISTINCT FROM c.emp_id)"""
+    prev, curr = staff.snapshots(spark, data_dir, "assignments")
+    return Comparison(prev, curr, ASSIGNMENT_KEY, null_safe_keys=True).label_once()
 
 
 def keys_only_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,43 +73,23 @@ def keys_only_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return Comparison(*staff.grants(spark, data_dir), GRANT_KEY).audit()
 
 
-KEYS_ONLY_CHANGES_SQL = f"""
-    WITH p AS (SELECT emp_id, entitlement, 0 AS v FROM access_grants WHERE side = 'prev'),
-        c AS (SELECT emp_id, entitlement, 0 AS v FROM access_grants WHERE side = 'curr')
-    {_AUDIT} AND p.entitlement = c.entitlement"""
-
-
 def small_previous_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label all employees against the small pilot snapshot, whose ids are text, without a shuffle."""
     pilot, employees = (staff.table(spark, data_dir, name) for name in ("pilot_staff", "employees_curr"))
     return Comparison(pilot, employees, EMPLOYEE_KEY, small_side="prev").audit()
 
 
-SMALL_PREVIOUS_CHANGES_SQL = f"""
-    WITH {CURR}, p AS (
-        SELECT try_cast(trim(emp_id) AS BIGINT) AS emp_id, {exact_list()} AS v
-        FROM pilot_staff WHERE regexp_full_match(pilot_staff.emp_id, ' *[+-]?[0-9]+ *'))
-    {_AUDIT}"""
-
-
 def small_current_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label the saves of the latest increment against the whole previous snapshot."""
     base, feed = staff.base_and_feed(spark, data_dir)
-    saves = feed.where(f"batch_date = {date_literal(latest_batch_date(feed))} AND NOT is_deleted")
+    saves = feed.where((F.col("batch_date") == latest_batch_date(feed)) & is_save())
     return Comparison(base, payload(saves), EMPLOYEE_KEY, small_side="curr").audit()
 
 
-SMALL_CURRENT_CHANGES_SQL = f"""
-    WITH {PREV}, c AS ({_SAVES} AND batch_date = (SELECT max(batch_date) FROM employee_feed)) {_AUDIT}"""
-
-
 def skewed_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every save in the feed, a tenth of which belong to one pooled account."""
     base, feed = staff.base_and_feed(spark, data_dir)
-    return Comparison(base, payload(feed.where("NOT is_deleted")), EMPLOYEE_KEY).audit()
-
-
-SKEWED_KEY_AUDIT_SQL = f"WITH {PREV}, c AS ({_SAVES}) {_AUDIT}"
+    return Comparison(base, payload(feed.where(is_save())), EMPLOYEE_KEY).audit()
 
 
 def tracked_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,75 +97,38 @@ def tracked_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return Comparison(*staff.snapshots(spark, data_dir), EMPLOYEE_KEY, ignore=["age", "years_exp"]).audit()
 
 
-_TRACKED = exact_list([name for name in VALUE_NAMES if name not in ("age", "years_exp")])
-TRACKED_COLUMN_CHANGES_SQL = f"""
-    WITH p AS (SELECT *, {_TRACKED} AS v FROM employees_prev), c AS (SELECT *, {_TRACKED} AS v FROM employees_curr)
-    {_AUDIT}"""
-
-
 def tolerant_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label employees while overlooking case, white space, Unicode form and float noise."""
     return explain.tolerant_audit(Comparison(*staff.snapshots(spark, data_dir), EMPLOYEE_KEY))
 
 
-_FOLDED = r"nullif(trim(regexp_replace(lower(nfc_normalize({0}.{{0}}::VARCHAR)), '[ \t-\r]+', ' ', 'g'), ' '), '')"
-_CLOSE = (
-    each(f"{_FOLDED.format('p')} IS NOT DISTINCT FROM {_FOLDED.format('c')}", sorted({*VALUE_NAMES} - {"rating"}), " AND ")
-    + " AND (p.rating IS NOT DISTINCT FROM c.rating OR abs(p.rating - c.rating) <= 0.001)"
-)
-TOLERANT_CHANGES_SQL = f"""
-    WITH {PREV}, {CURR}
-    SELECT c.* EXCLUDE (v), {flag("p.v IS NOT NULL", "true", _CLOSE)} AS cdc_flag, cdc_flag = 'NC' AND NOT {SAME} AS cosmetic
-    FROM c LEFT JOIN p ON p.emp_id = c.emp_id"""
-
-
 def typed_value_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label profiles, with their dates, decimals, bytes and nested values, and name the columns that changed."""
     comparison = Comparison(*staff.snapshots(spark, data_dir, "profiles"), EMPLOYEE_KEY, ignore=["desk_code"])
     return explain.audit_with_changed_columns(comparison).select("emp_id", FLAG, "changed_columns")
 
 
-_PROFILE_NAMES = "hired_on last_login is_remote hourly_rate leave_days skills address prefs badge notes".split()
-_PROFILE = f"* REPLACE ({double_text('leave_days')} AS leave_days, list_sort(map_entries(prefs)) AS prefs)"
-_PROFILE_PAIRS = f"""
-    SELECT c.emp_id, c.desk_code, p.emp_id IS NOT NULL AS matched,
-        concat_ws(',', {each("if(p.{0} IS DISTINCT FROM c.{0}, '{0}', NULL)", _PROFILE_NAMES)}) AS changed
-    FROM (SELECT {_PROFILE} FROM profiles_curr) c LEFT JOIN (SELECT {_PROFILE} FROM profiles_prev) p ON p.emp_id = c.emp_id"""
-TYPED_VALUE_CHANGES_SQL = f"""
-    SELECT emp_id, {flag("matched", "true", "changed = ''")} AS cdc_flag, if(cdc_flag = 'U', changed, NULL) AS changed_columns
-    FROM ({_PROFILE_PAIRS})"""
-
-
 def added_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label profiles after they gained a desk code, marking the updates that only the new column causes."""
     comparison = Comparison(*staff.snapshots(spark, data_dir, "profiles"), EMPLOYEE_KEY, allow_added_columns=True)
     return explain.audit_with_added_columns(comparison).select("emp_id", *comparison.drift.added, FLAG, "only_added")
 
 
-ADDED_COLUMN_CHANGES_SQL = f"""
-    SELECT emp_id, desk_code, {flag("matched", "true", "changed = '' AND desk_code IS NULL")} AS cdc_flag,
-        cdc_flag = 'U' AND changed = '' AS only_added
-    FROM ({_PROFILE_PAIRS})"""
-
-
 def quarantined_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store an employee audit with one row per id, and quarantine the rows with null or ambiguous ids."""
     folder = scratch_folder(spark, "quarantined-audit")
     return run_quarantined_audit(*staff.snapshots(spark, data_dir), EMPLOYEE_KEY, folder).audit
 
 
-QUARANTINED_AUDIT_SQL = f"WITH {CLEAN} {_AUDIT}"
-
-
 def row_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current employee row's delimited SHA-256 digest, as stored by earlier systems."""
     employees = staff.table(spark, data_dir, "employees_curr")
     return with_row_digest(employees, other_columns(employees, EMPLOYEE_KEY)).select("emp_id", ROW_HASH)
 
 
-ROW_HASHES_SQL = f"""
-    SELECT emp_id, sha256(concat_ws('|', {each("coalesce({}::VARCHAR, '__NULL__')")})) AS row_hash
-    FROM (SELECT * REPLACE ({java_double_text("rating")} AS rating) FROM employees_curr)"""
+def delimited_digest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The employee audit as the delimited digest sees it, for running side by side with a system that uses it."""
+    return Comparison(*staff.snapshots(spark, data_dir), EMPLOYEE_KEY, digest="delimited").audit()
 
 
 def multi_table_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,19 +139,3 @@ def multi_table_run(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     grants = (Snapshot(staff.table_path(data_dir, "access_grants"), f"side = '{side}'", ["side"]) for side in SIDES)
     return run_tables(spark, [*tables, TableSpec("access_grants", *grants, GRANT_KEY)], scratch_folder(spark, "nightly"))
-
-
-def _log_entry(name: str, prev: str, curr: str, audit: str) -> str:
-    return f"""
-    SELECT '{name}' AS table_name, (SELECT count(*) FROM {prev}) AS prev_rows, (SELECT count(*) FROM {curr}) AS curr_rows,
-        {counts(inserted="I", updated="U", unchanged="NC")}
-    FROM ({audit})"""
-
-
-MULTI_TABLE_RUN_SQL = " UNION ALL ".join(
-    [
-        _log_entry("employees", "employees_prev", "employees_curr", EMPLOYEE_AUDIT_SQL),
-        _log_entry("assignments", "assignments_prev", "assignments_curr", COMPOSITE_KEY_AUDIT_SQL),
-        _log_entry("access_grants", *(f"access_grants WHERE side = '{side}'" for side in SIDES), KEYS_ONLY_CHANGES_SQL),
-    ]
-)

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from snapdiff.jobs.csv_audit import run_csv_audit, run_declared_csv_audit
 from snapdiff.operators.alignment import conform
 from snapdiff.operators.tally import reconcile
 from snapdiff.plans import staff
-from snapdiff.plans.sql_parts import PAIR_FLAG, VALUE_NAMES, each, exact_list
 from snapdiff.plans.staff import EMPLOYEE_KEY, EMPLOYEE_SCHEMA, SIDES
-from snapdiff.sources import csv
+from snapdiff.sources.csv_files import write_lines
+from snapdiff.sources.csv_lines import check_lines, split_lines, valid_rows
+from snapdiff.sources.csv_types import as_exported, type_drift
 from snapdiff.sources.scratch import scratch_folder
 
 # Exported bonuses may have cents.
@@ -19,35 +21,6 @@ EXPORT_SCHEMA = EMPLOYEE_SCHEMA.replace("bonus bigint", "bonus double")
 # The same with a type that holds cents and every 64-bit bonus exactly.
 EXACT_EXPORT_SCHEMA = EMPLOYEE_SCHEMA.replace("bonus bigint", "bonus decimal(38, 19)")
 
-_NAMES = ["emp_id", *VALUE_NAMES]
-_INTEGERS = ["emp_id", "salary", "age", "years_exp", "manager_id", "team_size"]
-_FRACTIONS = ["bonus", "rating"]
-_TEXTS = [name for name in _NAMES if name not in _INTEGERS + _FRACTIONS]
-_INTEGER, _DECIMAL = "[+-]?[0-9]+", "[+-]?[0-9]+([.][0-9]+)?"
-
-# fields: the data lines, cut into one text column per name.
-_FIELDS = rf"""
-    cut AS (
-        SELECT *, [
-            nullif(if(f LIKE '"%', regexp_replace(f[2:-2], '\\(["\\])', '\1', 'g'), f), '')
-            FOR f IN regexp_extract_all(line || ',', '("(?:[^"\\]|\\.)*"|[^,]*),', 1)] AS parts
-        FROM csv_exports WHERE line_no > 1 AND trim(line, ' ') <> ''),
-    fields AS (SELECT *, {", ".join(f"parts[{n}] AS {name}" for n, name in enumerate(_NAMES, 1))} FROM cut)"""
-_TYPED = f"{each('try_cast({0} AS BIGINT) AS {0}', _INTEGERS)}, {each('try_cast({0} AS DOUBLE) + 0 AS {0}', _FRACTIONS)}"
-_OFFENCES = " ".join(
-    f"WHEN NOT regexp_full_match({name}, '{_INTEGER if name in _INTEGERS else _DECIMAL}')"
-    f" OR {name} IS NOT NULL AND try_cast(split_part({name}, '.', 1) AS BIGINT) IS NULL THEN '{name}'"
-    for name in _NAMES
-    if name not in _TEXTS
-)
-# checked: every data line with its verdict. valid: the typed rows of the good ones.
-_CHECKED = f"""{_FIELDS},
-    checked AS (
-        SELECT *, CASE WHEN len(parts) <> 15 THEN NULL {_OFFENCES} END AS bad_column,
-            CASE WHEN len(parts) <> 15 THEN 'field_count' WHEN bad_column IS NOT NULL THEN 'bad_number' END AS reason
-        FROM fields),
-    valid AS (SELECT * REPLACE ({_TYPED}) FROM (SELECT side, {each("{}", _NAMES)} FROM checked WHERE reason IS NULL))"""
-
 
 def csv_change_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the exported files under inferred types, and deliver the audit in key order."""
@@ -56,19 +29,6 @@ def csv_change_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_csv_audit(spark, prev, curr, f"{folder}/audit", deliver_as=StructType.fromDDL(EXPORT_SCHEMA)).audit
 
 
-_BY_VALUE = (
-    f"if((SELECT bool_and(regexp_full_match(f.{{0}}, '{_DECIMAL}')) FROM fields f),"
-    " try_cast({0} AS DECIMAL(38, 12))::VARCHAR, {0})"
-)
-CSV_CHANGE_JOB_SQL = f"""
-    WITH {_FIELDS},
-    rows AS (SELECT side, {each("{}", _NAMES)}, {_BY_VALUE.format("emp_id")} AS k, [{each(_BY_VALUE)}] AS v FROM fields),
-    whole AS (SELECT * REPLACE ({each("if(regexp_matches({0}, '[.].*[1-9]'), NULL, {0}) AS {0}", _INTEGERS)}) FROM rows),
-    c AS (SELECT * REPLACE ({_TYPED}) FROM whole WHERE side = 'curr')
-    SELECT c.* EXCLUDE (side, k, v), {PAIR_FLAG} AS cdc_flag
-    FROM c LEFT JOIN (SELECT * FROM rows WHERE side = 'prev') p ON p.k = c.k"""
-
-
 def csv_multi_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the exported files on id and dept under a declared schema, quarantining the lines that break it."""
     folder = scratch_folder(spark, "declared-csv-audit")
@@ -77,70 +37,39 @@ def csv_multi_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_declared_csv_audit(spark, prev, curr, f"{folder}/output", ["emp_id", "dept"], schema).audit
 
 
-CSV_MULTI_KEY_JOB_SQL = f"""
-    WITH {_CHECKED},
-    p AS (SELECT *, {exact_list()} AS v FROM valid WHERE side = 'prev'),
-    c AS (SELECT *, {exact_list()} AS v FROM valid WHERE side = 'curr')
-    SELECT c.emp_id, c.dept, c.* EXCLUDE (emp_id, dept, side, v), {PAIR_FLAG} AS cdc_flag
-    FROM c LEFT JOIN p ON p.emp_id = c.emp_id AND p.dept = c.dept"""
-
-
 def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported lines that break the declared schema, with their place and the reason."""
-    checked = csv.check_lines(_data_lines(spark, data_dir), StructType.fromDDL(EXPORT_SCHEMA))
+    checked = check_lines(_data_lines(spark, data_dir), StructType.fromDDL(EXPORT_SCHEMA))
     return checked.where("reason IS NOT NULL").select("file_id", "line_no", "side", "line", "reason", "bad_column")
 
 
-CSV_REJECTED_LINES_SQL = f"""
-    WITH {_CHECKED} SELECT file_id, line_no, side, line, reason, bad_column FROM checked WHERE reason IS NOT NULL"""
-
-
 def csv_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each exported column's type on either side, and the common type that prevents false updates."""
     lines = _data_lines(spark, data_dir)
-    return csv.type_drift(*(csv.split_lines(lines.where(f"side = '{side}'"), _NAMES) for side in SIDES))
-
-
-CSV_TYPE_DRIFT_SQL = f"""
-    WITH {_FIELDS},
-    kinds AS (
-        SELECT column_name, side, CASE WHEN parts[n] IS NULL THEN 1 WHEN regexp_full_match(parts[n], '{_INTEGER}') THEN 2
-            WHEN regexp_full_match(parts[n], '{_DECIMAL}') THEN 3 ELSE 4 END AS kind
-        FROM (SELECT unnest({_NAMES}) AS column_name, unnest(range(1, 16)) AS n) LEFT JOIN fields ON true)
-    SELECT column_name,
-        {each(f"{list(csv.KINDS)}[max(if(side = '{{0}}', kind, 1))] AS {{0}}_type", SIDES)},
-        {list(csv.KINDS)}[max(kind)] AS common_type, count(*) FILTER (kind = 4) AS text_fields
-    FROM kinds GROUP BY column_name"""
+    return type_drift(*(split_lines(lines.where(F.col("side") == side), _column_names()) for side in SIDES))
 
 
 def csv_table_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids for which the current export does not mirror the current employee table."""
     schema = StructType.fromDDL(EXACT_EXPORT_SCHEMA)
-    exported = csv.valid_rows(csv.check_lines(_data_lines(spark, data_dir).where("side = 'curr'"), schema))
-    table = csv.as_exported(conform(staff.table(spark, data_dir, "employees_curr"), schema))
+    exported = valid_rows(check_lines(_data_lines(spark, data_dir).where("side = 'curr'"), schema))
+    table = as_exported(conform(staff.table(spark, data_dir, "employees_curr"), schema))
     return reconcile({"csv": exported, "table": table}, EMPLOYEE_KEY)
 
 
-CSV_TABLE_RECONCILIATION_SQL = f"""
-    WITH {_CHECKED},
-    rows AS (
-        SELECT 'csv' AS origin, * EXCLUDE (side) FROM valid WHERE side = 'curr'
-        UNION ALL
-        SELECT 'table', * REPLACE ({each("nullif({0}, '') AS {0}", _TEXTS)}, if(isnan(rating), NULL, rating) AS rating)
-        FROM employees_curr),
-    variants AS (
-        SELECT * EXCLUDE (origin), count(*) FILTER (origin = 'csv') AS a, count(*) FILTER (origin = 'table') AS b
-        FROM rows WHERE emp_id IS NOT NULL GROUP BY ALL)
-    SELECT emp_id, CASE WHEN sum(b) = 0 THEN 'only_csv' WHEN sum(a) = 0 THEN 'only_table' ELSE 'different' END AS verdict,
-        sum(a)::BIGINT AS csv_rows, sum(b)::BIGINT AS table_rows
-    FROM variants GROUP BY emp_id HAVING bool_or(a <> b)"""
+def _column_names() -> list[str]:
+    return StructType.fromDDL(EXPORT_SCHEMA).names
 
 
 def _data_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return staff.table(spark, data_dir, "csv_exports").where("line_no > 1")
 
 
-def _files(spark: SparkSession, data_dir: str, folder: str) -> tuple[str, str]:
-    """Unpack the stored lines into CSV files, and return the folders of the two sides."""
-    folders = csv.unpack_lines(staff.table(spark, data_dir, "csv_exports"), f"{folder}/files", SIDES)
-    return folders["prev"], folders["curr"]
+def _files(spark: SparkSession, data_dir: str, folder: str) -> list[str]:
+    """Lay out the stored lines as CSV files, and return the folders of the two sides."""
+    first_lines = staff.table(spark, data_dir, "csv_exports").where("line_no = 1")
+    headers = dict(first_lines.groupBy("side").agg(F.min("line")).collect())
+    for side in SIDES:
+        lines = _data_lines(spark, data_dir).where(F.col("side") == side)
+        write_lines(lines, headers.get(side) or ",".join(_column_names()), f"{folder}/{side}")
+    return [f"{folder}/{side}" for side in SIDES]

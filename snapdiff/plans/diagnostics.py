@@ -6,70 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapdiff.operators import cells, checksums, explain, reports, tally
 from snapdiff.plans import staff
-from snapdiff.plans.sql_parts import CLEAN, CURR, PAIR_FLAG, PREV, SAME, VALUE_NAMES, counts, each, flag, java_double_text
 from snapdiff.plans.staff import EMPLOYEE_KEY
 from snapdiff.sources import events
 from snapdiff.sources.scratch import scratch_folder
 
 IDS_PER_RANGE = 16
 
-# variants: each distinct employee row, with how often either snapshot has it.
-_VARIANTS = f"""{PREV}, {CURR},
-    variants AS (
-        SELECT emp_id, {each("first({0}) AS {0}")},
-            count(*) FILTER (is_prev) AS prev_count, count(*) FILTER (NOT is_prev) AS curr_count
-        FROM (SELECT *, true AS is_prev FROM p UNION ALL SELECT *, false FROM c) GROUP BY emp_id, v)"""
-
 
 def change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row that sums up the employee comparison."""
     return tally.change_counts(*staff.snapshots(spark, data_dir), EMPLOYEE_KEY)
 
 
-CHANGE_COUNTS_SQL = f"""
-    WITH {PREV}, {CURR}
-    SELECT (SELECT count(*) FROM p) AS prev_rows, (SELECT count(*) FROM c) AS curr_rows,
-        {counts(inserted="I", updated="U", unchanged="NC", prev_only="D")}
-    FROM (SELECT {PAIR_FLAG} AS cdc_flag FROM c FULL JOIN p USING (emp_id))"""
-
-
 def key_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and repeated employee ids, and the audit rows that each would cause."""
     return tally.key_quality(*staff.snapshots(spark, data_dir), EMPLOYEE_KEY)
 
 
-KEY_QUALITY_REPORT_SQL = f"""
-    WITH {_VARIANTS}
-    SELECT emp_id, sum(prev_count)::BIGINT AS prev_rows, sum(curr_count)::BIGINT AS curr_rows,
-        count(*) FILTER (prev_count > 0) AS prev_variants, count(*) FILTER (curr_count > 0) AS curr_variants,
-        if(emp_id IS NULL OR prev_rows = 0, curr_rows, prev_rows * curr_rows) AS audit_rows
-    FROM variants GROUP BY emp_id HAVING emp_id IS NULL OR prev_rows > 1 OR curr_rows > 1"""
-
-
 def keyless_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole employee rows that the two snapshots hold a different number of times."""
     return tally.row_diff(*staff.snapshots(spark, data_dir))
 
 
-KEYLESS_ROW_DIFF_SQL = f"WITH {_VARIANTS} SELECT * FROM variants WHERE prev_count <> curr_count"
-
-
 def hash_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employee updates that the delimited digest cannot see."""
-    return explain.delimited_blind_spots(*staff.snapshots(spark, data_dir), EMPLOYEE_KEY).select("emp_id", "changed_columns")
-
-
-_DIGEST_TEXT = "array_to_string([coalesce(field, '__NULL__') FOR field IN {}.v], '|')"
-HASH_BLIND_SPOTS_SQL = f"""
-    WITH {PREV}, {CURR}
-    SELECT emp_id, array_to_string([name FOR name, i IN {VALUE_NAMES} IF p.v[i] IS DISTINCT FROM c.v[i]], ',') AS changed_columns
-    FROM c JOIN p USING (emp_id) WHERE NOT {SAME} AND {each(_DIGEST_TEXT, "pc", " = ")}"""
+    missed = explain.delimited_blind_spots(*staff.snapshots(spark, data_dir), EMPLOYEE_KEY)
+    return missed.select("emp_id", "changed_columns")
 
 
 def range_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checksums of the access grants per range of employee ids, to tell which ranges need comparing."""
-    ranges = checksums.key_range("emp_id", IDS_PER_RANGE)
-    return checksums.compare_checksums(*staff.grants(spark, data_dir), ranges, "range_no")
+    ranges = checksums.key_range("emp_id", IDS_PER_RANGE).alias("range_no")
+    return checksums.compare_checksums(*staff.grants(spark, data_dir), ranges)
 
 
 def cell_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,56 +45,15 @@ def cell_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.cell_changes(*staff.snapshots(spark, data_dir), EMPLOYEE_KEY)
 
 
-_CELLS = f"""{CLEAN},
-    cells AS (
-        SELECT emp_id, unnest({VALUE_NAMES}) AS column_name, unnest(p.v) AS old_text, unnest(c.v) AS new_text,
-            p.rating AS old_rating, c.rating AS new_rating
-        FROM p JOIN c USING (emp_id))"""
-_CELL_VALUE = f"if(column_name = 'rating', {java_double_text('{0}_rating')}, {{0}}_text) AS {{0}}_value"
-CELL_CHANGES_SQL = f"""
-    WITH {_CELLS}
-    SELECT emp_id, column_name, {each(_CELL_VALUE, ["old", "new"])} FROM cells WHERE old_text IS DISTINCT FROM new_text"""
-
-
 def column_change_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each employee column is filled, cleared or altered."""
     return cells.column_change_profile(*staff.snapshots(spark, data_dir), EMPLOYEE_KEY)
 
 
-COLUMN_CHANGE_PROFILE_SQL = f"""
-    WITH {_CELLS},
-    changed AS (
-        SELECT *, count(*) OVER (PARTITION BY emp_id) AS changes FROM cells WHERE old_text IS DISTINCT FROM new_text)
-    SELECT column_name, (SELECT count(DISTINCT emp_id) FROM cells) AS compared,
-        count(emp_id) FILTER (old_text IS NULL) AS filled, count(emp_id) FILTER (new_text IS NULL) AS cleared,
-        count(emp_id) FILTER (old_text <> new_text) AS altered, count(emp_id) FILTER (changes = 1) AS sole_change
-    FROM (SELECT unnest({VALUE_NAMES}) AS column_name) LEFT JOIN changed USING (column_name) GROUP BY column_name"""
-
-
 def nested_element_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The skills, preferences and address fields that changed inside profiles."""
-    return cells.element_changes(*staff.snapshots(spark, data_dir, "profiles"), EMPLOYEE_KEY, ["skills", "prefs", "address"])
-
-
-_ELEMENTS = """(
-        WITH single AS (SELECT * FROM {0} SEMI JOIN usable USING (emp_id))
-        SELECT emp_id, 'prefs' AS column_name, unnest(map_keys(prefs)) AS element, unnest(map_values(prefs)) AS value
-        FROM single
-        UNION SELECT * FROM (
-            SELECT emp_id, 'skills', unnest(skills), unnest(skills) AS value FROM single
-            UNION SELECT emp_id, 'address', unnest(['street', 'town', 'postcode']),
-                unnest([address.street, address.town, address.postcode])
-            FROM single)
-        WHERE value IS NOT NULL)"""
-NESTED_ELEMENT_CHANGES_SQL = f"""
-    WITH usable AS (
-        SELECT emp_id FROM profiles_prev GROUP BY 1 HAVING count(*) = 1
-        INTERSECT SELECT emp_id FROM profiles_curr GROUP BY 1 HAVING count(*) = 1),
-    p AS {_ELEMENTS.format("profiles_prev")}, c AS {_ELEMENTS.format("profiles_curr")}
-    SELECT emp_id, column_name, element,
-        {flag("p.emp_id IS NOT NULL", "c.emp_id IS NOT NULL", "p.value IS NOT DISTINCT FROM c.value")} AS cdc_flag,
-        p.value AS old_value, c.value AS new_value
-    FROM p FULL JOIN c USING (emp_id, column_name, element) WHERE cdc_flag <> 'NC'"""
+    prev, curr = staff.snapshots(spark, data_dir, "profiles")
+    return cells.element_changes(prev, curr, EMPLOYEE_KEY, ["skills", "prefs", "address"])
 
 
 def change_event_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,49 +62,16 @@ def change_event_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.event_images(events.write_events(changes, scratch_folder(spark, "events")))
 
 
-CHANGE_EVENT_EXPORT_SQL = f"""
-    WITH {CLEAN}, events AS (SELECT emp_id, {PAIR_FLAG} AS cdc_flag FROM p FULL JOIN c USING (emp_id) WHERE cdc_flag <> 'NC')
-    SELECT emp_id, 'before' AS image, cdc_flag, {each("{}")} FROM events JOIN p USING (emp_id)
-    UNION ALL SELECT emp_id, 'after', cdc_flag, {each("{}")} FROM events JOIN c USING (emp_id)"""
-
-
 def change_rate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes and change rate per dept and location, per dept, and overall."""
     return reports.change_rate_rollup(*staff.snapshots(spark, data_dir), EMPLOYEE_KEY, ["dept", "location"])
 
 
-CHANGE_RATE_ROLLUP_SQL = f"""
-    WITH {CLEAN},
-    ids AS (
-        SELECT {each("if(c.v IS NULL, p.{0}, c.{0}) AS {0}", ["dept", "location"])}, {PAIR_FLAG} AS cdc_flag
-        FROM p FULL JOIN c USING (emp_id))
-    SELECT (2 - grouping(dept) - grouping(location))::INT AS level, dept, location,
-        {counts(inserted="I", updated="U", deleted="D", unchanged="NC")},
-        (inserted + updated + deleted) / count(*) AS change_rate
-    FROM ids GROUP BY ROLLUP (dept, location) HAVING count(*) > 0"""
-
-
 def control_total_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dept, the movements that lead from the previous salary total to the current one."""
     return reports.control_total_bridge(*staff.snapshots(spark, data_dir), EMPLOYEE_KEY, by="dept", amount="salary")
 
 
-_MOVEMENTS = "opening inserted deleted moved_in moved_out adjusted closing".split()
-CONTROL_TOTAL_BRIDGE_SQL = f"""
-    WITH {CLEAN},
-    bookings AS (
-        SELECT dept, 'opening' AS kind, salary FROM p
-        UNION ALL SELECT dept, 'closing', salary FROM c
-        UNION ALL SELECT dept, 'inserted', salary FROM c ANTI JOIN p USING (emp_id)
-        UNION ALL SELECT dept, 'deleted', salary FROM p ANTI JOIN c USING (emp_id)
-        UNION ALL SELECT unnest([c.dept, p.dept]), unnest(['moved_in', 'moved_out']), unnest([c.salary, p.salary])
-            FROM p JOIN c USING (emp_id) WHERE p.dept IS DISTINCT FROM c.dept
-        UNION ALL SELECT c.dept, 'adjusted', coalesce(c.salary, 0) - coalesce(p.salary, 0)
-            FROM p JOIN c USING (emp_id) WHERE p.dept IS NOT DISTINCT FROM c.dept)
-    SELECT dept, {each("coalesce(sum(salary) FILTER (kind = '{0}'), 0)::BIGINT AS {0}", _MOVEMENTS)}
-    FROM bookings GROUP BY dept"""
-
-
 def orphaned_by_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deleted employees that assignments, profiles, grants or reporting lines still refer to."""
     prev, curr = staff.snapshots(spark, data_dir)
@@ -190,17 +84,6 @@ def orphaned_by_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.orphaned_by_deletes(prev, curr, EMPLOYEE_KEY, referrers)
 
 
-ORPHANED_BY_DELETES_SQL = """
-    SELECT * FROM (
-        SELECT emp_id,
-            (SELECT count(*) FROM assignments_curr a WHERE a.emp_id = gone.emp_id) AS assignment_rows,
-            (SELECT count(*) FROM profiles_curr a WHERE a.emp_id = gone.emp_id) AS profile_rows,
-            (SELECT count(*) FROM access_grants a WHERE a.emp_id = gone.emp_id AND side = 'curr') AS grant_rows,
-            (SELECT count(*) FROM employees_curr a WHERE a.manager_id = gone.emp_id) AS report_rows
-        FROM (SELECT emp_id FROM employees_prev EXCEPT SELECT emp_id FROM employees_curr) gone)
-    WHERE assignment_rows + profile_rows + grant_rows + report_rows > 0"""
-
-
 def changed_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employees to resend because their own row, their assignments or their grants changed."""
     tables = {
@@ -209,19 +92,3 @@ def changed_entities(spark: SparkSession, data_dir: str) -> DataFrame:
         "grants_changed": staff.grants(spark, data_dir),
     }
     return tally.changed_entities(tables, EMPLOYEE_KEY)
-
-
-def _ids_in_one_only(name: str, columns: str, prev: str, curr: str) -> str:
-    old, new = (f"SELECT emp_id, {columns} FROM {source}" for source in (prev, curr))
-    return f"SELECT emp_id, '{name}' AS kind FROM (({old} EXCEPT {new}) UNION ({new} EXCEPT {old}))"
-
-
-_ASSIGNMENT = "dept_id, name, weekly_hours, pay_band::VARCHAR, start_date"
-CHANGED_ENTITIES_SQL = f"""
-    WITH {PREV}, {CURR},
-    changes AS (
-        {_ids_in_one_only("employee", "v", "p", "c")}
-        UNION {_ids_in_one_only("assignments", _ASSIGNMENT, "assignments_prev", "assignments_curr")}
-        UNION {_ids_in_one_only("grants", "entitlement", "access_grants WHERE side = 'prev'", "access_grants WHERE side = 'curr'")})
-    SELECT emp_id, {each("bool_or(kind = '{0}') AS {0}_changed", ["employee", "assignments", "grants"])}
-    FROM changes WHERE emp_id IS NOT NULL GROUP BY emp_id"""

@@ -8,6 +8,7 @@ from snapdiff.models.propensity import ChangePropensity
 from snapdiff.models.rekey import match_reissued_keys
 from snapdiff.models.unusual import UpdateProfile
 from snapdiff.operators import sketches
+from snapdiff.operators.quantiles import delta_quantiles
 from snapdiff.plans import staff
 from snapdiff.plans.staff import EMPLOYEE_KEY
 from snapdiff.sources.inline import empty_table
@@ -27,7 +28,7 @@ def sampled_change_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_delta_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dept, how large the salary changes are, to spot a faulty bulk update."""
     prev, curr = staff.snapshots(spark, data_dir)
-    return sketches.delta_quantiles(prev, curr, EMPLOYEE_KEY, amount="salary", by="dept", percents=[1, 25, 50, 75, 99])
+    return delta_quantiles(prev, curr, EMPLOYEE_KEY, amount="salary", by="dept", percents=[1, 25, 50, 75, 99])
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,8 @@ def change_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     roster = staff.roster(spark, data_dir)
     if len(roster.dates) < 3:
         return empty_table(spark, "emp_id bigint, changed boolean, probability double")
-    model = ChangePropensity(scratch_folder(spark, "propensity"), categories=["terms", "status"], amounts=["salary"])
+    path = f"{scratch_folder(spark, 'propensity')}/model.json"
+    model = ChangePropensity(path, categories=["terms", "status"], amounts=["salary"])
     model.train(roster.only(roster.dates[:-1]))
     return model.score(roster, roster.dates[-2])
 

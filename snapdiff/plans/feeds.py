@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapdiff.jobs.increments import DailyIncrements, roll_back_batch
 from snapdiff.labels import FLAG
-from snapdiff.operators import feed, history
+from snapdiff.operators import arrivals, feed, history
 from snapdiff.plans import staff
-from snapdiff.plans.sql_parts import CURR, PREV, RECORDS, VALUES, counts, flag, last_records
 from snapdiff.plans.staff import EMPLOYEE_KEY
 from snapdiff.sources.scratch import scratch_folder
 from snapdiff.sources.versioned import VersionedTable
@@ -23,72 +22,20 @@ def feed_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.net_changes(*staff.base_and_feed(spark, data_dir), EMPLOYEE_KEY)
 
 
-_IN_BASE = "EXISTS (SELECT 1 FROM p WHERE p.emp_id = r.emp_id)"
-_EQUALS_BASE = "NOT EXISTS (SELECT 1 FROM p WHERE p.emp_id = r.emp_id AND p.v IS DISTINCT FROM r.v)"
-FEED_NET_CHANGES_SQL = f"""
-    WITH {PREV}, {RECORDS}
-    SELECT * FROM (
-        SELECT r.emp_id, saved.* EXCLUDE (record_id), {flag(_IN_BASE, "NOT is_deleted", _EQUALS_BASE)} AS cdc_flag,
-            r.record_id, (SELECT count(*) FROM records o WHERE o.emp_id = r.emp_id) AS record_count
-        FROM {last_records()} r LEFT JOIN (SELECT record_id, {VALUES} FROM records WHERE NOT is_deleted) saved USING (record_id))
-    WHERE cdc_flag <> 'NC'"""
-
-
 def feed_replay_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids for which the previous employees plus the feed do not give the current employees."""
     prev, curr = staff.snapshots(spark, data_dir)
     return feed.replay_drift(prev, staff.feed(spark, data_dir), curr, EMPLOYEE_KEY)
 
 
-def _row_sets(rows: str) -> str:
-    """Each non-null id with the sorted list of its distinct rows."""
-    return f"""(
-        SELECT emp_id, list(v ORDER BY v) AS rows
-        FROM (SELECT DISTINCT emp_id, v FROM {rows} WHERE emp_id IS NOT NULL) GROUP BY emp_id)"""
-
-
-def _replayed(last: str) -> str:
-    return _row_sets(
-        f"(SELECT emp_id, v FROM {last} WHERE NOT is_deleted UNION ALL SELECT emp_id, v FROM p ANTI JOIN {last} USING (emp_id))"
-    )
-
-
-FEED_REPLAY_DRIFT_SQL = f"""
-    WITH {PREV}, {CURR}, {RECORDS}, final AS {last_records()}
-    SELECT emp_id,
-        CASE WHEN b.rows IS NULL THEN 'only_replayed' WHEN a.rows IS NULL THEN 'only_extracted' ELSE 'different' END AS verdict,
-        record_id
-    FROM {_replayed("final")} a FULL JOIN {_row_sets("c")} b USING (emp_id) LEFT JOIN final USING (emp_id)
-    WHERE a.rows IS DISTINCT FROM b.rows"""
-
-
 def state_as_of(spark: SparkSession, data_dir: str, moment: datetime = DEFAULT_MOMENT) -> DataFrame:
     """The employee table as it stood at a past moment, marking rows that were delivered only later."""
     return feed.state_as_of(*staff.base_and_feed(spark, data_dir), EMPLOYEE_KEY, moment)
 
 
-STATE_AS_OF_SQL = f"""
-    WITH {RECORDS}, final AS {last_records(f"changed_at < TIMESTAMP '{DEFAULT_MOMENT}'")}
-    SELECT emp_id, {VALUES}, record_id, batch_date >= DATE '{DEFAULT_MOMENT.date()}' AS known_later FROM final WHERE NOT is_deleted
-    UNION ALL SELECT *, NULL, false FROM employees_prev ANTI JOIN final USING (emp_id)"""
-
-
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per increment, its redelivered, keyless, late and overtaken records."""
-    return feed.arrival_report(staff.feed(spark, data_dir), EMPLOYEE_KEY)
-
-
-LATE_ARRIVAL_REPORT_SQL = f"""
-    WITH {RECORDS},
-    overtaken AS (
-        SELECT record_id FROM records r SEMI JOIN (SELECT emp_id, batch_date, max(n) AS n FROM records GROUP BY ALL) e
-        ON e.emp_id = r.emp_id AND e.batch_date < r.batch_date AND e.n > r.n)
-    SELECT batch_date, count(*) AS delivered, count(DISTINCT record_id) AS record_count,
-        count(DISTINCT record_id) FILTER (emp_id IS NULL) AS null_ids,
-        count(DISTINCT record_id) FILTER (batch_date > changed_at::DATE) AS late,
-        count(DISTINCT record_id) FILTER (record_id IN (FROM overtaken)) AS overtaken,
-        greatest(max(batch_date - changed_at::DATE), 0)::INT AS max_days_late
-    FROM employee_feed GROUP BY batch_date"""
+    return arrivals.arrival_report(staff.feed(spark, data_dir), EMPLOYEE_KEY)
 
 
 def history_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,17 +45,6 @@ def history_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-HISTORY_FROM_FEED_SQL = f"""
-    WITH {RECORDS},
-    events AS (
-        SELECT * FROM records WINDOW w AS (PARTITION BY emp_id ORDER BY n)
-        QUALIFY is_deleted OR lag(is_deleted, 1, true) OVER w OR lag(v) OVER w IS DISTINCT FROM v),
-    dated AS (SELECT *, lead(changed_at) OVER (PARTITION BY emp_id ORDER BY n) AS valid_to FROM events)
-    SELECT emp_id, (row_number() OVER (PARTITION BY emp_id ORDER BY n))::INT AS version_no, {VALUES},
-        changed_at AS valid_from, valid_to
-    FROM dated WHERE NOT is_deleted"""
-
-
 def daily_increment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the increments day by day to a state that starts as the previous employees; returns the job's log."""
     base, records = staff.base_and_feed(spark, data_dir)
@@ -117,25 +53,6 @@ def daily_increment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.run(records)
 
 
-DAILY_INCREMENT_JOB_SQL = f"""
-    WITH {PREV}, {RECORDS},
-    daily AS (SELECT * FROM records QUALIFY n = max(n) OVER (PARTITION BY emp_id, batch_date)),
-    marked AS (SELECT *, n < max(n) OVER (PARTITION BY emp_id ORDER BY batch_date) AS is_stale FROM daily),
-    applied AS (
-        SELECT *, lag(v) OVER w AS prior_v,
-            coalesce(1 - lag(is_deleted::INT) OVER w, (SELECT count(*) FROM p WHERE p.emp_id = r.emp_id)) AS rows_before
-        FROM marked r WHERE NOT is_stale WINDOW w AS (PARTITION BY emp_id ORDER BY batch_date)),
-    labelled AS (
-        SELECT batch_date, 1 - is_deleted::INT - rows_before AS growth,
-            {flag("rows_before > 0", "NOT is_deleted", f"if(prior_v IS NULL, {_EQUALS_BASE}, prior_v IS NOT DISTINCT FROM v)")}
-            AS cdc_flag
-        FROM applied r
-        UNION ALL SELECT batch_date, 0, 'STALE' FROM marked WHERE is_stale)
-    SELECT batch_date, {counts(inserted="I", updated="U", deleted="D", unchanged="NC", stale="STALE")},
-        ((SELECT count(*) FROM p) + sum(sum(growth)) OVER (ORDER BY batch_date))::BIGINT AS rows_after
-    FROM labelled GROUP BY batch_date"""
-
-
 def batch_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the employees with the whole feed applied, back the latest increment out, and list the corrected ids."""
     base, records = staff.base_and_feed(spark, data_dir)
@@ -144,13 +61,3 @@ def batch_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     table.overwrite(feed.payload(feed.replay(base, records, EMPLOYEE_KEY)))
     applied = roll_back_batch(table, corrections, base, records, EMPLOYEE_KEY, feed.latest_batch_date(records))
     return applied.select("emp_id", FLAG, "undone_record_id", "restored_record_id").distinct()
-
-
-BATCH_ROLLBACK_SQL = f"""
-    WITH {PREV}, {RECORDS}, final AS {last_records()},
-    earlier AS {last_records("batch_date < (SELECT max(batch_date) FROM employee_feed)")}
-    SELECT emp_id, {flag("a.rows IS NOT NULL", "b.rows IS NOT NULL", "false")} AS cdc_flag,
-        final.record_id AS undone_record_id, earlier.record_id AS restored_record_id
-    FROM {_replayed("final")} a FULL JOIN {_replayed("earlier")} b USING (emp_id)
-    LEFT JOIN final USING (emp_id) LEFT JOIN earlier USING (emp_id)
-    WHERE a.rows IS DISTINCT FROM b.rows"""

@@ -6,80 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapdiff.operators import hierarchy, identity
 from snapdiff.plans import staff
-from snapdiff.plans.sql_parts import CURR, PREV
 
 # An email held by more ids than this is a shared mailbox.
 MAX_MAILBOX_HOLDERS = 10
 
-_HOLDINGS = "SELECT emp_id, lower(trim(email, ' ')) AS email FROM {} WHERE emp_id IS NOT NULL AND trim(email, ' ') <> ''"
-# Each id of a table with its whole chain of managers.
-_CHAINS = """(
-        WITH RECURSIVE links AS (SELECT emp_id, min(manager_id) AS manager FROM {} WHERE emp_id IS NOT NULL GROUP BY emp_id),
-        walks AS (
-            SELECT emp_id, manager, []::BIGINT[] AS chain FROM links
-            UNION ALL
-            SELECT w.emp_id, l.manager, list_append(w.chain, l.emp_id) FROM walks w JOIN links l ON l.emp_id = w.manager
-            WHERE l.emp_id <> w.emp_id AND NOT list_contains(w.chain, l.emp_id))
-        SELECT emp_id, arg_max(chain, len(chain)) AS chain FROM walks GROUP BY emp_id)"""
-
 
 def reporting_chain_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employees whose chain of managers changed, at whatever distance."""
     return hierarchy.chain_changes(*staff.snapshots(spark, data_dir), "emp_id", "manager_id")
 
 
-REPORTING_CHAIN_CHANGES_SQL = f"""
-    SELECT emp_id, len(p.chain)::INT AS prev_depth, len(c.chain)::INT AS curr_depth,
-        p.chain[-1] AS prev_top, c.chain[-1] AS curr_top,
-        list_position([step[1] IS DISTINCT FROM step[2] FOR step IN list_zip(p.chain, c.chain)], true)::INT AS first_difference
-    FROM {_CHAINS.format("employees_prev")} p JOIN {_CHAINS.format("employees_curr")} c USING (emp_id)
-    WHERE p.chain <> c.chain"""
-
-
 def changes_under_manager(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per manager, the people under them at any distance, and how many of those are new or updated."""
     return hierarchy.changes_below(*staff.snapshots(spark, data_dir), "emp_id", "manager_id")
 
 
-CHANGES_UNDER_MANAGER_SQL = f"""
-    WITH {PREV}, {CURR},
-    differing AS (
-        SELECT emp_id FROM (SELECT DISTINCT emp_id, v FROM p UNION ALL SELECT DISTINCT emp_id, v FROM c)
-        WHERE emp_id IS NOT NULL GROUP BY emp_id, v HAVING count(*) = 1),
-    reports AS (
-        SELECT unnest(chain) AS manager_id, emp_id IN (FROM differing) AS differs,
-            EXISTS (SELECT 1 FROM p WHERE p.emp_id = chains.emp_id) AS known
-        FROM {_CHAINS.format("employees_curr")} chains)
-    SELECT manager_id, count(*) AS people, count(*) FILTER (NOT known) AS inserted, count(*) FILTER (known AND differs) AS updated
-    FROM reports GROUP BY manager_id"""
-
-
 def rekeyed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vanished and new ids that an email shows to be one person."""
     return identity.reissued_keys(*staff.snapshots(spark, data_dir), "emp_id", "email")
 
 
-REKEYED_ROWS_SQL = f"""
-    WITH holders AS (
-        SELECT *, EXISTS (SELECT 1 FROM employees_prev e WHERE e.emp_id = h.emp_id) AS in_prev,
-            EXISTS (SELECT 1 FROM employees_curr e WHERE e.emp_id = h.emp_id) AS in_curr
-        FROM ({_HOLDINGS.format("employees_prev")} UNION {_HOLDINGS.format("employees_curr")}) h)
-    SELECT email, min(emp_id) FILTER (in_prev) AS old_emp_id, min(emp_id) FILTER (in_curr) AS new_emp_id
-    FROM holders GROUP BY email HAVING count(*) = 2 AND count(*) FILTER (NOT in_prev) = 1 AND count(*) FILTER (NOT in_curr) = 1"""
-
-
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of ids that emails connect across both snapshots and the feed."""
     tables = [*staff.snapshots(spark, data_dir), staff.feed(spark, data_dir).where("NOT is_deleted")]
     return identity.identity_clusters(tables, "emp_id", "email", MAX_MAILBOX_HOLDERS)
-
-
-IDENTITY_CLUSTERS_SQL = f"""
-    WITH RECURSIVE holdings AS (
-        SELECT * FROM (
-            {_HOLDINGS.format("employees_prev")} UNION {_HOLDINGS.format("employees_curr")}
-            UNION {_HOLDINGS.format("employee_feed")} AND NOT is_deleted)
-        QUALIFY count(*) OVER (PARTITION BY email) BETWEEN 2 AND {MAX_MAILBOX_HOLDERS}),
-    links AS (SELECT DISTINCT a.emp_id, b.emp_id AS other FROM holdings a JOIN holdings b USING (email)),
-    reached AS (SELECT * FROM links UNION SELECT r.emp_id, l.other FROM reached r JOIN links l ON l.emp_id = r.other)
-    SELECT emp_id, min(other) AS cluster_id, count(*) AS cluster_size FROM reached GROUP BY emp_id"""

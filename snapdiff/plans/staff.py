@@ -23,7 +23,19 @@ EMPLOYEE_SCHEMA = (
     " rating double, status string, email string"
 )
 FEED_SCHEMA = f"record_id bigint, batch_date date, changed_at timestamp_ntz, is_deleted boolean, {EMPLOYEE_SCHEMA}"
-ROSTER_SCHEMA = "emp_id bigint, snapshot_date date, dept_id bigint, pay_band int, salary bigint, terms string, status string"
+ROSTER_SCHEMA = (
+    "emp_id bigint, snapshot_date date, dept_id bigint, pay_band int, salary bigint, terms string, status string"
+)
+
+# Tables whose layout is agreed with their source. That of the others drifts, and is read from the files.
+_DECLARED = {
+    "employees_prev": EMPLOYEE_SCHEMA,
+    "employees_curr": EMPLOYEE_SCHEMA,
+    "employee_feed": FEED_SCHEMA,
+    "roster_snapshots": ROSTER_SCHEMA,
+    "access_grants": "emp_id bigint, entitlement string, side string",
+    "csv_exports": "file_id bigint, line_no int, side string, line string",
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -33,7 +45,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table by name."""
-    return spark.read.parquet(table_path(data_dir, name))
+    reader = spark.read.schema(_DECLARED[name]) if name in _DECLARED else spark.read
+    return reader.parquet(table_path(data_dir, name))
 
 
 def snapshots(spark: SparkSession, data_dir: str, name: str = "employees") -> tuple[DataFrame, DataFrame]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapdiff.jobs.digest_store import DigestStore
 from snapdiff.jobs.folders import store_in_folders, sync_folders
@@ -13,13 +14,12 @@ from snapdiff.jobs.summary import StoredSummary
 from snapdiff.jobs.upsert import UpsertTarget
 from snapdiff.labels import FLAG
 from snapdiff.operators.alignment import conform
-from snapdiff.operators.pairing import ambiguous_keys
+from snapdiff.operators.pairing import ambiguous_in_either
 from snapdiff.operators.skew import lookup
 from snapdiff.operators.tally import row_diff
 from snapdiff.plans import staff
-from snapdiff.plans.sql_parts import CLEAN, CURR, PREV, SAME, each, flag
 from snapdiff.plans.staff import CURR_DATE, EMPLOYEE_KEY, PREV_DATE
-from snapdiff.sources.scratch import scratch_folder
+from snapdiff.sources.scratch import materialize, scratch_folder
 from snapdiff.sources.versioned import VersionedTable
 
 
@@ -31,49 +31,24 @@ def upsert_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.merge(curr, run_id=str(CURR_DATE))
 
 
-UPSERT_SNAPSHOT_SQL = f"""
-    WITH {PREV}, {CURR},
-    accepted AS (
-        SELECT * FROM (SELECT DISTINCT ON (emp_id, v) * FROM c WHERE emp_id IS NOT NULL)
-        QUALIFY count(*) OVER (PARTITION BY emp_id) = 1)
-    SELECT emp_id, {each("if(c.v IS NULL, p.{0}, c.{0}) AS {0}")},
-        CASE WHEN p.v IS NULL THEN 'I' WHEN c.v IS NOT NULL AND NOT {SAME} THEN 'U' END AS cdc_flag
-    FROM p FULL JOIN accepted c USING (emp_id)"""
-
-
 def hash_store_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three runs against one digest store: the previous employees, the current ones, and those again."""
     prev, curr = staff.snapshots(spark, data_dir)
     store = DigestStore(spark, scratch_folder(spark, "digests"), EMPLOYEE_KEY)
     runs = [
-        store.run(rows, run_id=str(number)).selectExpr(f"{number} AS run_no", "emp_id", FLAG)
+        store.run(rows, run_id=str(number)).select(F.lit(number).alias("run_no"), "emp_id", FLAG)
         for number, rows in enumerate([prev, curr, curr], start=1)
     ]
     return reduce(DataFrame.unionByName, runs)
 
 
-_REMEMBERED = "EXISTS (SELECT 1 FROM p WHERE p.emp_id = c.emp_id AND {})"
-HASH_STORE_CYCLE_SQL = f"""
-    WITH {PREV}, {CURR}
-    SELECT 1 AS run_no, emp_id, 'I' AS cdc_flag FROM p
-    UNION ALL SELECT 2, emp_id, {flag(_REMEMBERED.format("true"), "true", _REMEMBERED.format(SAME))} FROM c
-    UNION ALL SELECT 3, emp_id, if(emp_id IS NULL, 'I', 'NC') FROM c"""
-
-
 def history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a history from the previous employees and merge the current ones, leaving out ids ambiguous in either."""
     prev, curr = staff.snapshots(spark, data_dir)
     history = RunningHistory(spark, scratch_folder(spark, "history"), EMPLOYEE_KEY)
-    history.merge(lookup(prev, ambiguous_keys(curr, EMPLOYEE_KEY), EMPLOYEE_KEY, "left_anti"), PREV_DATE)
-    return history.merge(lookup(curr, ambiguous_keys(prev, EMPLOYEE_KEY), EMPLOYEE_KEY, "left_anti"), CURR_DATE)
-
-
-HISTORY_MERGE_SQL = f"""
-    WITH {CLEAN}, steady AS (SELECT emp_id FROM p JOIN c USING (emp_id) WHERE {SAME})
-    SELECT * EXCLUDE (v), DATE '{PREV_DATE}' AS valid_from,
-        if(emp_id IN (FROM steady), NULL, DATE '{CURR_DATE}') AS valid_to, emp_id IN (FROM steady) AS is_current
-    FROM p
-    UNION ALL SELECT * EXCLUDE (v), DATE '{CURR_DATE}', NULL, true FROM c ANTI JOIN steady USING (emp_id)"""
+    ambiguous = materialize(ambiguous_in_either(prev, curr, EMPLOYEE_KEY))
+    history.merge(lookup(prev, ambiguous, EMPLOYEE_KEY, "left_anti"), PREV_DATE)
+    return history.merge(lookup(curr, ambiguous, EMPLOYEE_KEY, "left_anti"), CURR_DATE)
 
 
 def aggregate_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,14 +60,6 @@ def aggregate_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.toDF("dept", "status", "headcount", "salary_sum", "salary_max", FLAG)
 
 
-_SUMMARY = "SELECT dept, status, [count(*), sum(salary)::BIGINT, max(salary)] AS v FROM {} GROUP BY dept, status"
-AGGREGATE_REFRESH_SQL = f"""
-    WITH p AS ({_SUMMARY.format("employees_prev")}), c AS ({_SUMMARY.format("employees_curr")})
-    SELECT coalesce(c.dept, p.dept) AS dept, coalesce(c.status, p.status) AS status, coalesce(c.v[1], 0) AS headcount,
-        c.v[2] AS salary_sum, c.v[3] AS salary_max, {flag("p.v IS NOT NULL", "c.v IS NOT NULL", SAME)} AS cdc_flag
-    FROM p FULL JOIN c ON p.dept IS NOT DISTINCT FROM c.dept AND p.status IS NOT DISTINCT FROM c.status"""
-
-
 def changed_folder_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the previous assignments by start month, then rewrite only the months that the current ones change."""
     prev, curr = staff.snapshots(spark, data_dir, "assignments")
@@ -100,16 +67,3 @@ def changed_folder_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
     target = VersionedTable(spark, scratch_folder(spark, "assignments"), ["start_month"])
     store_in_folders(target, conform(prev, curr.schema).selectExpr("*", start_month))
     return sync_folders(target, curr.selectExpr("*", start_month))
-
-
-_MONTHLY = "date_trunc('month', start_date)::DATE AS start_month, emp_id, name, dept_id, weekly_hours, start_date"
-CHANGED_FOLDER_REWRITE_SQL = f"""
-    WITH rows AS (
-        SELECT true AS is_prev, {_MONTHLY}, pay_band::VARCHAR AS pay_band FROM assignments_prev
-        UNION ALL SELECT false, {_MONTHLY}, pay_band FROM assignments_curr),
-    variants AS (SELECT * EXCLUDE (is_prev), count(*) FILTER (is_prev) AS a, count(*) FILTER (NOT is_prev) AS b FROM rows GROUP BY ALL)
-    SELECT start_month,
-        CASE WHEN sum(a) = 0 THEN 'created' WHEN sum(b) = 0 THEN 'dropped' WHEN bool_and(a = b) THEN 'kept'
-            ELSE 'rewritten' END AS action,
-        sum(a)::BIGINT AS prev_rows, sum(b)::BIGINT AS curr_rows
-    FROM variants GROUP BY start_month"""

@@ -9,22 +9,21 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapdiff.labels import FLAG
+from snapdiff.operators.feed import batch_dates
 from snapdiff.plans import staff
-from snapdiff.plans.sql_parts import PREV, RECORDS, ROSTER_AUDIT, SAME, VALUES, counts, exact_list, flag, last_records
 from snapdiff.plans.staff import EMPLOYEE_KEY, FEED_SCHEMA, ROSTER_SCHEMA
 from snapdiff.sources.scratch import scratch_folder
 from snapdiff.streaming.activity import EditBursts, HourlyVolume
-from snapdiff.streaming.base import StreamJob, land_increments, read_increments
+from snapdiff.streaming.base import StreamJob, read_increments
 from snapdiff.streaming.labelling import ReplicaUpdater, RunningLabeller, SnapshotLabeller
 from snapdiff.streaming.snapshots import SnapshotLanding, SnapshotWatcher
 
 MAX_DAYS_LATE = 2
 BURST_GAP = timedelta(minutes=15)
 
-_DELAY = "batch_date - changed_at::DATE"
-
 
 def stream_against_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each arriving record against the previous employee snapshot."""
@@ -33,68 +32,29 @@ def stream_against_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay_feed(spark, data_dir, job).select("record_id", "emp_id", FLAG)
 
 
-_MATCH = "EXISTS (SELECT 1 FROM p WHERE p.emp_id = c.emp_id AND {})"
-STREAM_AGAINST_SNAPSHOT_SQL = f"""
-    WITH {PREV}, c AS (SELECT DISTINCT record_id, emp_id, is_deleted, {exact_list()} AS v FROM employee_feed)
-    SELECT record_id, emp_id, {flag(_MATCH.format("true"), "NOT is_deleted", _MATCH.format(SAME))} AS cdc_flag FROM c"""
-
-
 def stream_running_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each arriving record against the latest known version of its employee."""
     job = RunningLabeller(spark, scratch_folder(spark, "running-labels"), EMPLOYEE_KEY)
     return _replay_feed(spark, data_dir, job).select("record_id", "emp_id", FLAG, "prior_record_id")
 
 
-STREAM_RUNNING_CHANGES_SQL = f"""
-    WITH {RECORDS},
-    marked AS (SELECT *, min(batch_date) OVER (PARTITION BY emp_id ORDER BY n DESC) < batch_date AS is_stale FROM records)
-    SELECT record_id, emp_id,
-        {flag("NOT lag(is_deleted) OVER w", "NOT is_deleted", "lag(v) OVER w IS NOT DISTINCT FROM v")} AS cdc_flag,
-        lag(record_id) OVER w AS prior_record_id
-    FROM marked WHERE NOT is_stale WINDOW w AS (PARTITION BY emp_id ORDER BY n)
-    UNION ALL SELECT record_id, emp_id, 'STALE', NULL FROM marked WHERE is_stale"""
-
-
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a replica of the employee table current from the arriving records."""
     snapshot = staff.table(spark, data_dir, "employees_prev")
     return _replay_feed(spark, data_dir, ReplicaUpdater(spark, scratch_folder(spark, "replica"), EMPLOYEE_KEY, snapshot))
 
 
-STREAM_UPSERT_SQL = f"""
-    WITH {RECORDS}
-    SELECT emp_id, {VALUES}, record_id FROM {last_records()} WHERE NOT is_deleted
-    UNION ALL SELECT *, NULL FROM employees_prev ANTI JOIN records USING (emp_id)"""
-
-
 def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the arriving records per hour and dept, setting aside those more than two days late."""
     return _replay_feed(spark, data_dir, HourlyVolume(spark, scratch_folder(spark, "volume"), ["dept"], MAX_DAYS_LATE))
 
 
-STREAM_HOURLY_VOLUME_SQL = f"""
-    SELECT date_trunc('hour', changed_at) AS hour_start, dept, count(*) AS record_count,
-        count(*) FILTER (is_deleted) AS deletions, count(*) FILTER ({_DELAY} > 0) AS late
-    FROM (SELECT DISTINCT ON (record_id) * FROM employee_feed) WHERE {_DELAY} <= {MAX_DAYS_LATE} GROUP BY ALL"""
-
-
 def stream_edit_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse each employee's saves that follow one another within 15 minutes into one change."""
     job = EditBursts(spark, scratch_folder(spark, "bursts"), EMPLOYEE_KEY, BURST_GAP, MAX_DAYS_LATE)
     return _replay_feed(spark, data_dir, job)
 
 
-STREAM_EDIT_BURSTS_SQL = f"""
-    WITH {RECORDS},
-    marked AS (
-        SELECT *, changed_at > lag(changed_at) OVER (PARTITION BY emp_id ORDER BY n) + INTERVAL {BURST_GAP.seconds} SECOND AS starts
-        FROM records WHERE {_DELAY} <= {MAX_DAYS_LATE})
-    SELECT emp_id, min(changed_at) AS first_at, max(changed_at) AS last_at, count(*) AS record_count,
-        arg_max(record_id, n) AS last_record_id, arg_max(is_deleted, n) AS is_deleted
-    FROM (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY emp_id ORDER BY n) AS burst FROM marked)
-    GROUP BY emp_id, burst"""
-
-
 def stream_snapshot_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch a folder for roster snapshots, and count each one's changes once it is complete."""
     roster = staff.roster(spark, data_dir)
@@ -106,15 +66,10 @@ def stream_snapshot_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.result()
 
 
-STREAM_SNAPSHOT_ARRIVALS_SQL = f"""
-    WITH {ROSTER_AUDIT}
-    SELECT snapshot_date, {counts(inserted="I", updated="U", deleted="D", unchanged="NC")} FROM roster_audit GROUP BY 1"""
-
-
 def _replay_feed(spark: SparkSession, data_dir: str, job: StreamJob) -> DataFrame:
     feed, landing = staff.feed(spark, data_dir), scratch_folder(spark, "landing")
-    for days in _deliveries(sorted(day for (day,) in feed.select("batch_date").distinct().collect())):
-        land_increments(feed.where(feed.batch_date.isin(days)), landing)
+    for number, days in enumerate(_deliveries(batch_dates(feed)), start=1):
+        feed.where(F.col("batch_date").isin(days)).write.parquet(f"{landing}/delivery-{number}")
         job.catch_up(read_increments(spark, landing, FEED_SCHEMA))
     return job.result()
 

@@ -6,8 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from snapdiff.functions.sql import quoted
-from snapdiff.labels import FLAG, INSERT, UNCHANGED, UPDATE
+from snapdiff.functions.columns import quoted
+from snapdiff.labels import FLAG, INSERT, UNCHANGED, UPDATE, has_flag
 from snapdiff.operators.comparison import ChangeSet
 from snapdiff.operators.skew import balanced_sort
 from snapdiff.sources.files import Location
@@ -25,14 +25,20 @@ def write_audit(audit: DataFrame, path: object, replace: bool = False) -> DataFr
 
 def split_audit(audit: DataFrame) -> ChangeSet:
     """An audit's inserts, updates and unchanged rows. Of a stored audit, each reads only its own folder."""
-    return ChangeSet(*(audit.where(f"{FLAG} = '{flag}'") for flag in (INSERT, UPDATE, UNCHANGED)))
+    return ChangeSet(*(audit.where(has_flag(flag)) for flag in (INSERT, UPDATE, UNCHANGED)))
 
 
 def in_key_order(audit: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An audit sorted by key, nulls first, and then by flag."""
-    return balanced_sort(audit, [*keys, FLAG])
+    return balanced_sort(audit, [*quoted(keys), FLAG])
 
 
 def write_ordered_audit(audit: DataFrame, keys: Sequence[str], path: object, replace: bool = False) -> DataFrame:
     """Store an audit as files that follow one another in key order, and return it with a ``row_no`` from 1."""
-    return write_in_order(audit, [*keys, FLAG], path, replace)
+    return write_in_order(audit, [*quoted(keys), FLAG], path, replace)
+
+
+def write_quarantine(rows: DataFrame, path: object, replace: bool = False) -> DataFrame:
+    """Store the rows that were kept out of an audit, and return them as read back."""
+    Location(rows.sparkSession, path).fill(rows.write.parquet, replace)
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(path))

@@ -8,8 +8,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from snapdiff.functions.sql import listed
-from snapdiff.labels import FLAG, UNCHANGED, load_time_column
+from snapdiff.functions.columns import packed
+from snapdiff.labels import FLAG, UNCHANGED, has_flag, load_time_column
 from snapdiff.operators.pairing import pair_images
 from snapdiff.sources.files import Location
 
@@ -22,19 +22,12 @@ _JSON_OPTIONS = {
 }
 
 
-def change_events(prev: DataFrame, curr: DataFrame, keys: Sequence[str], load_time: datetime | None = None) -> DataFrame:
+def change_events(
+    prev: DataFrame, curr: DataFrame, keys: Sequence[str], load_time: datetime | None = None
+) -> DataFrame:
     """One event per inserted, updated or deleted key. The image of a side that lacks the key is null."""
-    return (
-        pair_images(prev, curr, keys)
-        .where(f"{FLAG} != '{UNCHANGED}'")
-        .selectExpr(
-            f"struct({listed(keys)}) AS key",
-            FLAG,
-            "IF(prev_rows > 0, before, NULL) AS before",
-            "IF(curr_rows > 0, after, NULL) AS after",
-            load_time_column(load_time),
-        )
-    )
+    changes = pair_images(prev, curr, keys).where(~has_flag(UNCHANGED))
+    return changes.select(packed(keys).alias("key"), FLAG, "before", "after", load_time_column(load_time))
 
 
 def write_events(events: DataFrame, path: object, replace: bool = False) -> DataFrame:

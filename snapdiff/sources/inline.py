@@ -6,17 +6,18 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def inline_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def inline_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A table that lives in the query plan, so that Spark knows its size and needs no Python worker."""
-    layout = StructType.fromDDL(schema)
-    table = pa.Table.from_pylist([dict(zip(layout.names, row)) for row in rows], to_arrow_schema(layout))
-    return spark.createDataFrame(table, layout)
+    layout = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    columns = dict(zip(layout.names, zip(*rows)))
+    return spark.createDataFrame(pa.table(columns), layout) if columns else empty_table(spark, layout)
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows, such as the previous snapshot of a first run. The optimizer sees that it is empty."""
-    return spark.read.schema(schema).parquet().limit(0)
+    layout = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select(F.lit(None).cast(layout).alias("row")).select("row.*").limit(0)

@@ -6,9 +6,9 @@ import re
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from snapdiff.functions.sql import quoted
+from snapdiff.functions.columns import quoted
 from snapdiff.operators.skew import balanced_sort
 from snapdiff.sources.files import Location
 from snapdiff.sources.inline import inline_table
@@ -17,7 +17,7 @@ from snapdiff.sources.inline import inline_table
 _FILE_NAME = re.compile(r"part-(\d+)-.*[-.]c(\d+)\.")
 
 
-def write_in_order(rows: DataFrame, order: Sequence[str], path: object, replace: bool = False) -> DataFrame:
+def write_in_order(rows: DataFrame, order: Sequence[Column | str], path: object, replace: bool = False) -> DataFrame:
     """Store rows sorted across files, and return them as read back, with a ``row_no`` from 1.
 
     A row's number is its place in its file plus the rows in the files before it, so numbering takes

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from snapdiff.functions.digest import DIGEST
 from snapdiff.operators.alignment import conform
-from snapdiff.operators.feed import ENVELOPE, last_records, payload, replay, with_fingerprint
+from snapdiff.operators.feed import ENVELOPE, fingerprinted, last_records, payload, replay
 from snapdiff.operators.validation import check_comparison
 from snapdiff.sources.versioned import VersionedTable
 
@@ -34,7 +34,7 @@ class LastRecords:
 
     def merge(self, records: DataFrame, **notes) -> None:
         """Take in records, in any order. Records seen before change nothing."""
-        if len(self.table.version().folders) < self._compact_after:
+        if len(self.table.latest().folders) < self._compact_after:
             self.table.append(last_records(records, self.keys), **notes)
         else:
             self.table.overwrite(last_records(self.table.read().unionByName(records), self.keys), **notes)
@@ -51,14 +51,14 @@ class Replica:
     def seed(self, snapshot: DataFrame) -> None:
         """Start from a snapshot, unless the replica has been started already."""
         if not self.base.exists():
-            self.base.overwrite(with_fingerprint(snapshot, self.keys))
+            self.base.overwrite(fingerprinted(snapshot, self.keys))
 
-    def fingerprinted(self, feed: DataFrame) -> DataFrame:
+    def conformed(self, feed: DataFrame) -> DataFrame:
         """Records in the base's layout, with fingerprints that compare with the stored ones."""
         base = self.base.read().drop(DIGEST)
         check_comparison(base, payload(feed), self.keys)
         layout = StructType([*(feed.schema[name] for name in ENVELOPE), *base.schema])
-        return with_fingerprint(conform(feed, layout), self.keys)
+        return fingerprinted(conform(feed, layout), self.keys)
 
     def read(self) -> DataFrame:
         """The current rows, each with the ``record_id`` that it comes from, or null if from the base."""

@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -28,14 +28,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_count(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """Materialize rows, and count in the same pass those that meet a SQL condition."""
+def materialize_and_count(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """Materialize rows, and count in the same pass those that meet a condition, or all."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, F.expr(f"count_if({condition}) AS matching")))
-    return stored, observation.get["matching"]
+    count = F.count("*") if condition is None else F.count_if(condition)
+    stored = materialize(rows.observe(observation, count.alias("rows")))
+    return stored, observation.get["rows"]
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """Only a local session that names no folder gets a temporary one."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if root:

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from snapdiff.functions.sql import quoted
+from snapdiff.functions.columns import quoted
 from snapdiff.sources.files import Location
 from snapdiff.sources.inline import empty_table
 
@@ -34,61 +34,73 @@ class VersionedTable:
     Spark writes each change to a new folder; one small file in ``_versions`` then publishes it. That
     file also holds the writer's ``notes``, such as the last finished batch, so data and progress
     cannot disagree. A DataFrame from :meth:`read` keeps seeing its version. A table has one writer.
+
+    A *partition* is a value of the first column in ``partition_by``: text, a date, an integer or a boolean.
     """
 
     def __init__(self, spark: SparkSession, path: object, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.location = Location(spark, path)
         self.partition_by = list(partition_by)
-        self._versions = self.location / "_versions"
+        self._last_seen = Version()
 
-    def version(self, number: int | None = None) -> Version:
-        """The version with that number, by default the latest."""
-        if number is None:
-            published = [name for name in self._versions.names() if not name.startswith(".")]
-            number = int(published[-1].removesuffix(".json")) if published else 0
-        return Version(number, **self._version_file(number).read_json()) if number else Version()
+    def latest(self) -> Version:
+        """The newest published version."""
+        if self._version_file(self._last_seen.number + 1).exists():
+            published = [name for name in (self.location / "_versions").names() if not name.startswith(".")]
+            self._last_seen = self._version(int(published[-1].removesuffix(".json")))
+        return self._last_seen
 
     def exists(self) -> bool:
         """True once something was published."""
-        return self.version().number > 0
+        return self.latest().number > 0
 
     @property
     def notes(self) -> dict:
         """The notes of all writes so far; later ones win."""
-        return self.version().notes
+        return asdict(self.latest())["notes"]
+
+    def partitions(self) -> set[str]:
+        """The partitions that hold rows, as text."""
+        return {_partition_of(folder) for folder in self.latest().folders}
 
-    def read(self, number: int | None = None, if_missing: StructType | None = None) -> DataFrame:
-        """The rows of a version. With ``if_missing``, a table not yet written is empty and has that schema."""
-        version = self.version(number)
+    def read(
+        self, number: int | None = None, partitions: Collection | None = None, if_missing: StructType | None = None
+    ) -> DataFrame:
+        """The rows of the latest version, or of the one with that ``number``.
+
+        With ``partitions``, no other folder is even listed. With ``if_missing``, a table that was not
+        written yet is empty and has that schema.
+        """
+        version = self.latest() if number is None else self._version(number)
         schema = StructType.fromJson(version.schema) if version.number else if_missing
         if schema is None:
             raise FileNotFoundError(f"no table has been published in {self.location}")
-        if not version.folders:
+        folders = version.folders if partitions is None else _folders_of(version, partitions)
+        if not folders:
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.location.path)
-        return reader.parquet(*(f"{self.location}/{name}" for name in version.folders)).selectExpr(quoted(schema.names))
+        return reader.parquet(*(f"{self.location}/{name}" for name in folders)).selectExpr(quoted(schema.names))
 
     def overwrite(self, rows: DataFrame, **notes) -> None:
-        """Make ``rows`` the table's whole content."""
-        self._publish(self.version(), [], rows, notes)
+        """Make ``rows`` the table's whole content. ``table.overwrite(table.read())`` compacts it."""
+        self._publish(self.latest(), [], rows, notes)
 
     def append(self, rows: DataFrame, **notes) -> None:
         """Add ``rows``."""
         self.replace_partitions(rows, (), **notes)
 
     def replace_partitions(self, rows: DataFrame, retired: Collection, **notes) -> None:
-        """Add ``rows``, and take out the folders whose first partition column has a ``retired`` value."""
-        latest = self.version()
-        retired_names = {f"{self.partition_by[0]}={_folder_text(value)}" for value in retired}
-        kept = [name for name in latest.folders if unquote(name.partition("/")[2]) not in retired_names]
-        if kept and sorted(rows.dtypes) != sorted(_column_types(latest.schema)):
+        """Take out the ``retired`` partitions and add ``rows``."""
+        latest = self.latest()
+        kept = sorted({*latest.folders} - {*_folders_of(latest, retired)})
+        if kept and dict(rows.dtypes) != {c.name: c.dataType.simpleString() for c in StructType.fromJson(latest.schema)}:
             raise ValueError(f"the rows do not have the columns and types of the table in {self.location}")
         self._publish(latest, kept, rows, notes)
 
     def unused_folders(self) -> list[str]:
         """Folders that the latest version does not need. They may be expired once no reader uses them."""
-        used = {name.partition("/")[0] for name in self.version().folders}
+        used = {name.partition("/")[0] for name in self.latest().folders}
         written = [name for name in self.location.names() if name.startswith("__write=")]
         return [f"{self.location}/{name}" for name in written if name not in used]
 
@@ -100,18 +112,26 @@ class VersionedTable:
         added = [folder]
         if self.partition_by:
             added = [f"{folder}/{name}" for name in (self.location / folder).names() if "=" in name]
-        content = {"schema": rows.schema.jsonValue(), "folders": kept + added, "notes": latest.notes | notes}
-        self._version_file(number).create_json(content)
+        version = Version(number, rows.schema.jsonValue(), kept + added, latest.notes | notes)
+        self._version_file(number).create_json(asdict(version))
+
+    def _version(self, number: int) -> Version:
+        return Version(**self._version_file(number).read_json()) if number else Version()
 
     def _version_file(self, number: int) -> Location:
-        return self._versions / f"{number:010d}.json"
+        return self.location / "_versions" / f"{number:010d}.json"
 
 
-def _folder_text(value: object) -> str:
-    if value is None:
-        return NULL_PARTITION
-    return str(value).lower() if isinstance(value, bool) else str(value)
+def _folders_of(version: Version, partitions: Collection) -> list[str]:
+    wanted = {_as_text(value) for value in partitions}
+    return [folder for folder in version.folders if _partition_of(folder) in wanted]
+
 
+def _partition_of(folder: str) -> str:
+    return unquote(folder.rpartition("=")[2])
 
-def _column_types(schema: dict) -> list[tuple[str, str]]:
-    return [(column.name, column.dataType.simpleString()) for column in StructType.fromJson(schema)]
+
+def _as_text(partition: object) -> str:
+    if partition is None or partition == "":
+        return NULL_PARTITION
+    return str(partition).lower() if isinstance(partition, bool) else str(partition)

@@ -1,116 +1,90 @@
-"""Streams that sum up activity in event time. Records that come too late go to ``folder/set_aside``."""
+"""Streams that sum up activity in event time, with a limit on lateness."""
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from snapdiff.functions.sql import aggregate, listed, not_null, quoted
-from snapdiff.operators.feed import days_late, latest_batch_date
+from snapdiff.functions.columns import quoted
+from snapdiff.operators.bursts import as_bursts, merge_bursts
+from snapdiff.operators.feed import days_late
 from snapdiff.sources.versioned import VersionedTable
-from snapdiff.streaming.base import TRAILING_DAYS, StreamJob, is_new, set_aside_late
+from snapdiff.streaming.base import RecordStream, cached, is_new
 
 # Built from calendar fields, because truncating goes through the session time zone and its clock changes.
 _HOUR_START = "make_timestamp_ntz(year(changed_at), month(changed_at), day(changed_at), hour(changed_at), 0, 0)"
 
-_BURST_FIGURES = (
-    "min(first_at) AS first_at",
-    "max(last_at) AS last_at",
-    "sum(record_count) AS record_count",
-    "max(struct(last_at, last_record_id, is_deleted)).last_record_id AS last_record_id",
-    "max(struct(last_at, last_record_id, is_deleted)).is_deleted AS is_deleted",
-)
 
+class TimelyRecordStream(RecordStream):
+    """A stream that writes records delivered more than ``max_days_late`` after their save to ``folder/set_aside``."""
 
-class HourlyVolume(StreamJob):
+    def __init__(self, spark: SparkSession, folder: str, max_days_late: int):
+        super().__init__(spark, folder)
+        self.set_aside = VersionedTable(spark, f"{folder}/set_aside")
+        self._max_days_late = max_days_late
+
+    @abstractmethod
+    def take_timely(self, records: DataFrame, batch_id: int) -> None:
+        """Process the new records that are not too late."""
+
+    def take(self, records: DataFrame, batch_id: int) -> None:
+        too_late = days_late() > self._max_days_late
+        if is_new(self.set_aside, batch_id):
+            self.set_aside.append(records.where(too_late), batch_id=batch_id)
+        self.take_timely(records.where(~too_late), batch_id)
+
+
+class HourlyVolume(TimelyRecordStream):
     """Count records, ``deletions`` and ``late`` records per clock hour and group.
 
     Counts add up, so each micro-batch appends its own and the newest hours are visible at once.
     """
 
     def __init__(self, spark: SparkSession, folder: str, by: Sequence[str], max_days_late: int):
-        super().__init__(folder)
-        self.set_aside = VersionedTable(spark, f"{folder}/set_aside")
+        super().__init__(spark, folder, max_days_late)
         self._counts = VersionedTable(spark, f"{folder}/counts")
-        self._group = ["hour_start", *by]
-        self._max_days_late = max_days_late
+        self._by = quoted(by)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        records = set_aside_late(batch, batch_id, self.set_aside, self._max_days_late)
+    def take_timely(self, records: DataFrame, batch_id: int) -> None:
         if is_new(self._counts, batch_id):
-            counts = aggregate(
-                records.selectExpr("*", f"{_HOUR_START} AS hour_start"),
-                self._group,
-                "count(*) AS record_count",
-                "count_if(is_deleted) AS deletions",
-                f"count_if({days_late()} > 0) AS late",
+            counts = records.groupBy(F.expr(_HOUR_START).alias("hour_start"), *self._by).agg(
+                F.count("*").alias("record_count"),
+                F.count_if("is_deleted").alias("deletions"),
+                F.count_if(days_late() > 0).alias("late"),
             )
             self._counts.append(counts, batch_id=batch_id)
 
     def result(self) -> DataFrame:
-        totals = [f"sum({name}) AS {name}" for name in ("record_count", "deletions", "late")]
-        return aggregate(self._counts.read(), self._group, *totals)
+        totals = [F.sum(name).alias(name) for name in ("record_count", "deletions", "late")]
+        return self._counts.read().groupBy("hour_start", *self._by).agg(*totals)
 
 
-class EditBursts(StreamJob):
+class EditBursts(TimelyRecordStream):
     """Collapse each run of a key's records that are at most ``gap`` apart into one burst.
 
-    A burst stays open, and is merged with newcomers, for as long as a record that is not too late could
-    still reach it. After that it moves to the settled part of the table, which is never read again.
+    Bursts are stored by the day on which they end. A micro-batch reads and rewrites only the days that
+    its records can reach, which the limit on lateness keeps to the last few.
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], gap: timedelta, max_days_late: int):
-        super().__init__(folder)
-        self.set_aside = VersionedTable(spark, f"{folder}/set_aside")
-        self.bursts = VersionedTable(spark, f"{folder}/bursts", ["settled"])
+        super().__init__(spark, folder, max_days_late)
+        self.bursts = VersionedTable(spark, f"{folder}/bursts", ["last_day"])
         self._keys = keys
         self._gap = gap
-        self._max_days_late = max_days_late
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        records = set_aside_late(batch, batch_id, self.set_aside, self._max_days_late)
+    def take_timely(self, records: DataFrame, batch_id: int) -> None:
         if not is_new(self.bursts, batch_id):
             return
-        singles = records.where(not_null(self._keys)).selectExpr(
-            *quoted(self._keys),
-            "changed_at AS first_at",
-            "changed_at AS last_at",
-            "1L AS record_count",
-            "record_id AS last_record_id",
-            "is_deleted",
-            "false AS settled",
-        )
-        still_open = self.bursts.read(if_missing=singles.schema).where("NOT settled")
-        merged = merge_bursts(singles.unionByName(still_open), self._keys, self._gap)
-        self.bursts.replace_partitions(merged.selectExpr("*", self._settled(batch)), [False], batch_id=batch_id)
+        with cached(as_bursts(records, self._keys)) as newcomers:
+            reach = newcomers.agg(F.to_date(F.min("first_at") - F.lit(self._gap))).first()[0]
+            days = [day for day in self.bursts.partitions() if reach and day >= str(reach)]
+            reopened = self.bursts.read(partitions=days, if_missing=newcomers.schema).drop("last_day")
+            merged = merge_bursts(newcomers.unionByName(reopened), self._keys, self._gap)
+            self.bursts.replace_partitions(merged.withColumn("last_day", F.to_date("last_at")), days, batch_id=batch_id)
 
     def result(self) -> DataFrame:
-        return self.bursts.read().drop("settled")
-
-    def _settled(self, batch: DataFrame) -> str:
-        newest = latest_batch_date(batch)
-        if newest is None:
-            return "false AS settled"
-        earliest_to_come = newest - timedelta(days=TRAILING_DAYS + self._max_days_late)
-        return f"last_at + {_interval(self._gap)} < TIMESTAMP_NTZ '{earliest_to_come}' AS settled"
-
-
-def merge_bursts(pieces: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
-    """Join the pieces of bursts that overlap or are at most ``gap`` apart.
-
-    Pieces that start within the same stretch of length ``gap`` always belong together. Aggregating them
-    first leaves the window one row per key and stretch, however many records a hot key has.
-    """
-    stretch = f"(first_at - TIMESTAMP_NTZ '0001-01-01') DIV {_interval(gap)} AS __stretch"
-    stretches = aggregate(pieces.selectExpr("*", stretch), [*keys, "__stretch"], *_BURST_FIGURES)
-    by_key = f"PARTITION BY {listed(keys)} ORDER BY __stretch"
-    reach = f"max(last_at) OVER ({by_key} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) + {_interval(gap)}"
-    marked = stretches.selectExpr("*", f"first_at > {reach} AS __starts")
-    numbered = marked.selectExpr("*", f"count_if(__starts) OVER ({by_key}) AS __burst")
-    return aggregate(numbered, [*keys, "__burst"], *_BURST_FIGURES).drop("__burst")
-
-
-def _interval(length: timedelta) -> str:
-    return f"INTERVAL {length // timedelta(microseconds=1)} MICROSECONDS"
+        return self.bursts.read().drop("last_day")

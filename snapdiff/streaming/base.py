@@ -3,50 +3,37 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from snapdiff.operators.feed import days_late
+from snapdiff.operators.feed import batch_dates
 from snapdiff.sources.versioned import VersionedTable
 
-# Increments arrive in the order of their batch dates, but files of this many earlier days may trail in.
-TRAILING_DAYS = 1
 
-
-def read_increments(spark: SparkSession, landing: str, schema: StructType | str, max_files: int | None = None) -> DataFrame:
+def read_increments(
+    spark: SparkSession, landing: str, schema: StructType | str, max_files: int | None = None
+) -> DataFrame:
     """The Parquet files that appear anywhere under a folder, as a stream with a declared schema."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(landing)
 
 
-def land_increments(feed: DataFrame, landing: str) -> None:
-    """Add records to a landing folder, in one sub-folder per batch date."""
-    feed.selectExpr("*", "batch_date AS delivery").write.mode("append").partitionBy("delivery").parquet(landing)
-
-
-def first_deliveries(increments: DataFrame) -> DataFrame:
-    """A stream of records without their redeliveries.
-
-    Copies of a record share its batch date. The watermark therefore follows that date rather than
-    ``changed_at``: state stays small, and yet a record is never lost for being late.
-    """
-    dated = increments.selectExpr("*", "timestamp_seconds(unix_date(batch_date) * 86400L) AS __delivered")
-    once = dated.withWatermark("__delivered", f"{TRAILING_DAYS + 1} days").dropDuplicates(["record_id", "__delivered"])
-    return once.drop("__delivered")
-
-
 def is_new(table: VersionedTable, batch_id: int) -> bool:
     """True unless the table has this micro-batch already, which it notes together with the rows."""
     return table.notes.get("batch_id", -1) < batch_id
 
 
-def set_aside_late(records: DataFrame, batch_id: int, side_table: VersionedTable, max_days: int) -> DataFrame:
-    """Store the records delivered more than ``max_days`` after they were saved, and return the others."""
-    if is_new(side_table, batch_id):
-        side_table.append(records.where(f"{days_late()} > {max_days}"), batch_id=batch_id)
-    return records.where(f"{days_late()} <= {max_days}")
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that a micro-batch reads several times, and release them afterwards."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
 class StreamJob(ABC):
@@ -56,8 +43,8 @@ class StreamJob(ABC):
         self._checkpoint = f"{folder}/checkpoint"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming steps ahead of :meth:`apply`."""
-        return first_deliveries(stream)
+        """Set up what the job needs before its first micro-batch, and return the stream to process."""
+        return stream
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -65,26 +52,44 @@ class StreamJob(ABC):
 
     @abstractmethod
     def result(self) -> DataFrame:
-        """The outcome of everything processed so far."""
+        """The outcome of the micro-batches so far, of which there must have been one."""
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Look for input at every ``interval``, or without one, process what has arrived and stop."""
-        writer = self.prepare(stream).writeStream.foreachBatch(self._process).option("checkpointLocation", self._checkpoint)
-        return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        writer = self.prepare(stream).writeStream.foreachBatch(self.apply)
+        return writer.option("checkpointLocation", self._checkpoint).trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process what has arrived, and wait until that is done."""
-        query = self.start(stream)
-        query.awaitTermination()
-        dropped = sum(step.numRowsDroppedByWatermark for batch in query.recentProgress for step in batch.stateOperators)
-        if dropped:
-            raise RuntimeError(f"{dropped} records were not processed: their files arrived out of batch date order")
-
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
-        # Counting reads every partition once, which commits the stream's state whatever apply() skips.
-        batch.persist()
-        try:
-            if batch.count() or batch_id == 0:
-                self.apply(batch, batch_id)
-        finally:
-            batch.unpersist()
+        self.start(stream).awaitTermination()
+
+
+class RecordStream(StreamJob):
+    """A stream of feed records in which each record counts once, however often and whenever it is delivered.
+
+    The ids seen so far are kept in ``folder/seen`` by batch date. Copies of a record share that date,
+    so a micro-batch reads only the folders of its own dates, which normally do not exist yet.
+
+    The streaming form of ``dropDuplicates`` would not do: its watermark discards the records of a file
+    that comes late, and it sends all copies of a record to one task without merging them first.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(folder)
+        self._seen = VersionedTable(spark, f"{folder}/seen", ["batch_date"])
+
+    @abstractmethod
+    def take(self, records: DataFrame, batch_id: int) -> None:
+        """Process the records that a micro-batch delivers for the first time."""
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if not is_new(self._seen, batch_id):
+            return
+        # The dates follow from the id. Naming them lets filters on them run ahead of the shuffle.
+        records = batch.dropDuplicates(["record_id", "batch_date", "changed_at"])
+        if self._seen.exists():
+            seen = self._seen.read(partitions=batch_dates(batch)).select("record_id").distinct()
+            records = records.join(seen, "record_id", "left_anti")
+        self.take(records, batch_id)
+        self._seen.append(batch.select("record_id", "batch_date"), batch_id=batch_id)

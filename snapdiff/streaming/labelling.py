@@ -6,20 +6,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snapdiff.functions.columns import has_key, quoted
 from snapdiff.functions.digest import DIGEST
-from snapdiff.functions.sql import not_null, quoted
 from snapdiff.labels import FLAG, load_time_column
 from snapdiff.operators.alignment import conform
+from snapdiff.operators.arrivals import label_records
 from snapdiff.operators.comparison import label_against_digests
-from snapdiff.operators.feed import ENVELOPE, label_records, payload, with_fingerprint
+from snapdiff.operators.feed import ENVELOPE, fingerprinted, is_save, payload
 from snapdiff.operators.sizing import narrowed_to
 from snapdiff.operators.validation import check_comparison
 from snapdiff.sources.replica import LastRecords, Replica
 from snapdiff.sources.versioned import VersionedTable
-from snapdiff.streaming.base import StreamJob, is_new
+from snapdiff.streaming.base import RecordStream, StreamJob, cached, is_new
 
 
-class SnapshotLabeller(StreamJob):
+class SnapshotLabeller(RecordStream):
     """Label each record against a fixed snapshot, appending to ``folder/audit`` by kind of change.
 
     A save is unchanged if it equals any of its key's rows; a deletion is, if the snapshot lacks the key.
@@ -27,8 +28,8 @@ class SnapshotLabeller(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], snapshot: DataFrame):
-        super().__init__(folder)
-        self._audit = VersionedTable(spark, f"{folder}/audit", [FLAG])
+        super().__init__(spark, folder)
+        self.audit = VersionedTable(spark, f"{folder}/audit", [FLAG])
         self._digests = VersionedTable(spark, f"{folder}/digests")
         self._keys = keys
         self._snapshot = snapshot
@@ -36,21 +37,23 @@ class SnapshotLabeller(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         check_comparison(self._snapshot, payload(stream), self._keys)
         if not self._digests.exists():
-            rows = with_fingerprint(conform(self._snapshot, payload(stream).schema), self._keys)
-            self._digests.overwrite(rows.where(not_null(self._keys)).select(*quoted(self._keys), DIGEST))
-        return super().prepare(stream)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if is_new(self._audit, batch_id):
-            digests = narrowed_to(self._digests.read(), batch, self._keys)
-            labelled = label_against_digests(with_fingerprint(batch, self._keys), digests, self._keys, "NOT is_deleted")
-            self._audit.append(labelled.selectExpr(*quoted(batch.columns), FLAG, load_time_column()), batch_id=batch_id)
+            rows = fingerprinted(conform(self._snapshot, payload(stream).schema), self._keys)
+            self._digests.overwrite(rows.where(has_key(self._keys)).select(*quoted(self._keys), DIGEST))
+        return stream
+
+    def take(self, records: DataFrame, batch_id: int) -> None:
+        if not is_new(self.audit, batch_id):
+            return
+        with cached(records):
+            digests = narrowed_to(self._digests.read(), records, self._keys)
+            labelled = label_against_digests(fingerprinted(records, self._keys), digests, self._keys, exists=is_save())
+            self.audit.append(labelled.select(*quoted(records.columns), FLAG, load_time_column()), batch_id=batch_id)
 
     def result(self) -> DataFrame:
-        return self._audit.read()
+        return self.audit.read()
 
 
-class RunningLabeller(StreamJob):
+class RunningLabeller(RecordStream):
     """Label each record against the latest known version of its key, appending to ``folder/audit``.
 
     What is known of each key lives in a table rather than in per-key streaming state, where all records
@@ -59,22 +62,23 @@ class RunningLabeller(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]):
-        super().__init__(folder)
-        self._audit = VersionedTable(spark, f"{folder}/audit")
+        super().__init__(spark, folder)
+        self.audit = VersionedTable(spark, f"{folder}/audit")
         self._known = LastRecords(spark, f"{folder}/known", keys)
         self._keys = keys
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        records = with_fingerprint(batch.where(not_null(self._keys)), self._keys)
-        versions = records.selectExpr(*quoted(self._keys), *ENVELOPE, DIGEST)
-        if is_new(self._audit, batch_id):
-            known = narrowed_to(self._known.candidates(versions), records, self._keys)
-            self._audit.append(label_records(records, known, self._keys).drop(DIGEST), batch_id=batch_id)
-        if is_new(self._known.table, batch_id):
-            self._known.merge(versions, batch_id=batch_id)
+    def take(self, records: DataFrame, batch_id: int) -> None:
+        with cached(records.where(has_key(self._keys))) as keyed:
+            new = fingerprinted(keyed, self._keys)
+            versions = new.select(*quoted(self._keys), *ENVELOPE, DIGEST)
+            if is_new(self.audit, batch_id):
+                known = narrowed_to(self._known.candidates(versions), new, self._keys)
+                self.audit.append(label_records(new, known, self._keys).drop(DIGEST), batch_id=batch_id)
+            if is_new(self._known.table, batch_id):
+                self._known.merge(versions, batch_id=batch_id)
 
     def result(self) -> DataFrame:
-        return self._audit.read()
+        return self.audit.read()
 
 
 class ReplicaUpdater(StreamJob):
@@ -82,15 +86,15 @@ class ReplicaUpdater(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], snapshot: DataFrame):
         super().__init__(folder)
-        self._replica = Replica(spark, f"{folder}/replica", keys)
+        self.replica = Replica(spark, f"{folder}/replica", keys)
         self._snapshot = snapshot
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        self._replica.seed(self._snapshot)
-        return self._replica.fingerprinted(stream)
+        self.replica.seed(self._snapshot)
+        return self.replica.conformed(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._replica.records.merge(batch)
+        self.replica.records.merge(batch)
 
     def result(self) -> DataFrame:
-        return self._replica.read()
+        return self.replica.read()

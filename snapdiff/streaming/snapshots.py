@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from snapdiff.labels import FLAG, UNCHANGED
+from snapdiff.labels import UNCHANGED, has_flag
 from snapdiff.operators.archive import SNAPSHOT_DATE, Archive, count_changes, on_dates
 from snapdiff.sources.files import Location
 from snapdiff.sources.inline import inline_table
@@ -69,30 +69,32 @@ class SnapshotWatcher(StreamJob):
         self._keys = keys
         self._landing = landing
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        notes = self._counts.notes
-        done = [date.fromisoformat(day) for day in notes.get("dates", [])]
+        done = [date.fromisoformat(day) for day in self._counts.notes.get("dates", [])]
         dates = sorted({day for (day,) in batch.collect()}.difference(done))
         if not dates:
             return
         if done and dates[0] < done[-1]:
             raise ValueError(f"the snapshot of {dates[0]} was announced after that of {done[-1]}")
         needed = [*done[-1:], *dates]
-        changes = Archive(self._landing.read(needed), self._keys, needed).audit(dates).where(f"{FLAG} != '{UNCHANGED}'")
-        self.audit.replace_partitions(changes, dates)
-
-        # The unchanged keys are those of the snapshot before, less the updated and the deleted.
-        changed = {day: counts for day, *counts, _ in count_changes(self.audit.read().where(on_dates(dates))).collect()}
-        key_count, figures = notes.get("key_count", 0), []
-        for day in dates:
-            inserted, updated, deleted = changed.get(day, (0, 0, 0))
-            figures.append((day, inserted, updated, deleted, key_count - updated - deleted))
-            key_count += inserted - deleted
+        audit = Archive(self._landing.read(needed), self._keys, needed).audit(dates)
+        self.audit.replace_partitions(audit.where(~has_flag(UNCHANGED)), dates)
+        figures, key_count = self._figures(dates)
         rows = inline_table(self._spark, figures, _COUNTS).coalesce(1)
         self._counts.append(rows, dates=[str(day) for day in done + dates], key_count=key_count)
 
     def result(self) -> DataFrame:
         return self._counts.read(if_missing=StructType.fromDDL(_COUNTS))
+
+    def _figures(self, dates: Sequence[date]) -> tuple[list[tuple], int]:
+        """The counts of new snapshots, from their stored changes alone, and the number of keys in the last.
+
+        The unchanged keys are those of the snapshot before, less the updated and the deleted.
+        """
+        changed = {day: counts for day, *counts, _ in count_changes(self.audit.read(partitions=dates)).collect()}
+        figures, key_count = [], self._counts.notes.get("key_count", 0)
+        for day in dates:
+            inserted, updated, deleted = changed.get(day, (0, 0, 0))
+            figures.append((day, inserted, updated, deleted, key_count - updated - deleted))
+            key_count += inserted - deleted
+        return figures, key_count
