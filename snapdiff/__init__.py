@@ -10,6 +10,7 @@ from snapdiff.operators.tally import change_counts
 from snapdiff.operators.validation import InvalidComparison, check_comparison
 from snapdiff.session import build_session, session_conf
 from snapdiff.sources.audit import split_audit, write_audit
+from snapdiff.sources.versioned import VersionedTable
 
 __all__ = [
     "DELETE",
@@ -22,6 +23,7 @@ __all__ = [
     "Comparison",
     "InvalidComparison",
     "Tolerance",
+    "VersionedTable",
     "build_session",
     "change_counts",
     "check_comparison",

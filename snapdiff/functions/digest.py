@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapdiff.functions.columns import Value, values_of
-from snapdiff.functions.equality import exact_parts, framed_text, plain_text
+from snapdiff.functions.equality import framed_text, marked_parts, plain_text
 from snapdiff.labels import ROW_HASH
 
 # The working column that holds a row's digest.
@@ -22,11 +22,10 @@ NULL_TEXT = "__NULL__"
 def fingerprint(values: Iterable[Value]) -> Column:
     """A 128-bit digest: a struct of two differently seeded xxHash64 values, ``high`` and ``low``.
 
-    Spark's hashes skip nulls, so each value is preceded by a mark that says whether it is null. No text
-    is built for simple types, which makes this far cheaper than SHA-256. It guards against chance, not
-    against someone who crafts collisions.
+    No text is built, which makes it far cheaper than SHA-256. It guards against chance, not against
+    someone who crafts collisions.
     """
-    parts = [part for value in values for part in (F.isnull(value.column), *exact_parts(value))]
+    parts = marked_parts(values)
     return F.struct(F.xxhash64(F.lit(1), *parts).alias("high"), F.xxhash64(F.lit(2), *parts).alias("low"))
 
 
@@ -45,14 +44,17 @@ def sha256_digest(values: Iterable[Value]) -> Column:
     return F.unhex(F.sha2(framed_text(values), 256))
 
 
+def delimited_text(values: Iterable[Value]) -> Column:
+    """The values joined by the separator, with nothing escaped."""
+    return F.array_join(F.array(*map(plain_text, values)).cast("array<string>"), SEPARATOR, NULL_TEXT)
+
+
 def delimited_digest(values: Iterable[Value]) -> Column:
-    """SHA-256, in 64 hex digits, of the values joined by the separator with nothing escaped.
+    """SHA-256 of the delimited text in 64 hex digits, for agreeing with digests stored in that format.
 
-    It exists to agree with digests stored in that format. It misses text that moves across a separator,
-    and confuses null with the text that is written for it.
+    It misses text that moves across a separator, and confuses null with the text that is written for it.
     """
-    fields = F.array(*map(plain_text, values)).cast("array<string>")
-    return F.sha2(F.array_join(fields, SEPARATOR, NULL_TEXT), 256)
+    return F.sha2(delimited_text(values), 256)
 
 
 DIGESTS: dict[str, Callable[[Iterable[Value]], Column]] = {

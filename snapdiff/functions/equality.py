@@ -27,13 +27,10 @@ def exact_text(value: Value) -> Column:
         case T.ArrayType():
             return _joined(F.transform(column, lambda item: _in_quotes(Value(item, kind.elementType))))
         case T.MapType():
-            entries = F.transform(
-                F.map_entries(column),
-                lambda entry: framed_text([Value(entry["key"], kind.keyType), Value(entry["value"], kind.valueType)]),
-            )
+            entries = F.transform(F.map_entries(column), lambda entry: framed_text(_entry(entry, kind)))
             return _joined(F.sort_array(entries))
         case T.StructType():
-            return F.when(column.isNotNull(), framed_text(Value(column[field.name], field.dataType) for field in kind))
+            return F.when(column.isNotNull(), framed_text(_fields(column, kind)))
         case T.VariantType():
             return F.to_json(column)
         case T.BinaryType():
@@ -50,12 +47,28 @@ def framed_text(values: Iterable[Value]) -> Column:
 
 
 def exact_parts(value: Value) -> list[Column]:
-    """Simple expressions that Spark's own equality and hashes treat as exact equality treats the value."""
+    """Expressions that Spark's own equality and hashes treat as exact equality treats the value."""
     column, kind = value
-    if isinstance(kind, FLOAT_TYPES):
-        return [column, (column == 0) & (column.cast("string") == "-0.0")]
-    collated = isinstance(kind, T.StringType) and kind != T.StringType()
-    return [exact_text(value)] if collated or isinstance(kind, NESTED_TYPES) else [column]
+    match kind:
+        case T.FloatType() | T.DoubleType():
+            return [column, (column == 0) & (column.cast("string") == "-0.0")]
+        case T.ArrayType():
+            items = F.transform(column, lambda item: F.struct(marked_parts([Value(item, kind.elementType)])))
+            return [F.array_size(column), items]
+        case T.MapType():
+            entries = F.transform(F.map_entries(column), lambda entry: F.struct(marked_parts(_entry(entry, kind))))
+            return [F.size(column), F.sort_array(entries)]
+        case T.StructType():
+            return [F.isnull(column), *marked_parts(_fields(column, kind))]
+        case T.VariantType() | T.StringType() if kind != T.StringType():
+            return [exact_text(value)]
+        case _:
+            return [column]
+
+
+def marked_parts(values: Iterable[Value]) -> list[Column]:
+    """The exact parts of several values. Spark's hashes skip nulls, so a mark before each says if it is null."""
+    return [part for value in values for part in (F.isnull(value.column), *exact_parts(value))]
 
 
 def same_value(left: Value, right: Value) -> Column:
@@ -110,6 +123,14 @@ class Tolerance:
         return same
 
 
+def _entry(entry: Column, kind: T.MapType) -> list[Value]:
+    return [Value(entry["key"], kind.keyType), Value(entry["value"], kind.valueType)]
+
+
+def _fields(struct: Column, kind: T.StructType) -> list[Value]:
+    return [Value(struct[field.name], field.dataType) for field in kind]
+
+
 def _in_quotes(value: Value) -> Column:
     quote = F.lit('"')
     return F.concat(quote, F.replace(exact_text(value), quote, F.lit('""')), quote)

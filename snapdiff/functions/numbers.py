@@ -11,6 +11,8 @@ from pyspark.sql import types as T
 from snapdiff.functions.columns import Value
 
 FLOAT_TYPES = (T.FloatType, T.DoubleType)
+# Holds every 64-bit integer, with as many fraction digits as are left.
+_WIDE_DECIMAL = T.DecimalType(38, 19)
 
 # Whole texts of optionally signed ASCII digits, and the same with an optional point and more digits.
 INTEGER = r"\A[+-]?[0-9]+\z"
@@ -27,7 +29,7 @@ def parse_number(text: Column, target: T.NumericType) -> Column:
 
 def unsigned_zero(number: Column) -> Column:
     """The same floating-point value, with -0.0 turned into 0.0."""
-    return F.when(number == 0, F.abs(number)).otherwise(number)
+    return number + F.lit(0).cast("float")
 
 
 def canonical_decimal(text: Column) -> Column:
@@ -42,8 +44,10 @@ def convert(value: Value, target: T.DataType) -> Column:
     if value.type.simpleString() == target.simpleString():
         return value.column
     if isinstance(target, T.IntegralType) and isinstance(value.type, T.StringType):
-        return F.regexp_replace(value.column, r"\.0+\z", "").try_cast(target)
+        return convert(Value(value.column.try_cast(_WIDE_DECIMAL), _WIDE_DECIMAL), target)
     converted = value.column.try_cast(target)
+    if isinstance(target, FLOAT_TYPES) and isinstance(value.type, T.StringType):
+        return unsigned_zero(converted)
     if isinstance(target, T.IntegralType) and isinstance(value.type, T.NumericType):
         return F.when(converted == value.column, converted)
     return converted

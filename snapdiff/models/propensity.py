@@ -58,7 +58,7 @@ class ChangePropensity:
         regression = GeneralizedLinearRegression(
             family="binomial", weightCol="rows", regParam=RIDGE_PENALTY / total, tol=1e-3
         )
-        model = regression.fit(cells.select(array_to_vector(indicators).alias("features"), share.alias("label"), "rows"))
+        model = regression.fit(cells.withColumns({"features": array_to_vector(indicators), "label": share}))
         weights = dict(zip(terms, model.coefficients.toArray().tolist()))
         Location(cells.sparkSession, self.path).create_json({"intercept": model.intercept, "weights": weights})
 

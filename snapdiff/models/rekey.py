@@ -55,8 +55,8 @@ class RekeyModel:
         pairs = own.union(_strangers(kept, key).select(F.lit(False), "before", "after"))
         patterns = materialize(pairs.groupBy("is_same", levels).count())
 
-        cells = patterns.select("is_same", F.posexplode("levels"), "count").groupBy("is_same", "pos", "col").sum("count")
-        counts = Counter({tuple(cell): count for *cell, count in cells.collect()})
+        cells = patterns.select("is_same", F.posexplode("levels"), "count").groupBy("is_same", "pos", "col")
+        counts = Counter({tuple(cell): count for *cell, count in cells.sum("count").collect()})
         evidence = {}
         for position, name in enumerate(names):
             same, strange = (_shares([counts[kind, position, level] for level in LEVELS]) for kind in (True, False))
@@ -66,7 +66,7 @@ class RekeyModel:
         return cls(evidence, [*map(list, identifiers), *_surviving_sets(patterns.where("is_same"), names, naming)])
 
     def match(self, changes: DataFrame, key: str, prior: float, min_probability: float) -> DataFrame:
-        """The deleted and inserted keys that are each other's best candidate; ``prior`` is the chance of any one pair."""
+        """The deleted and inserted keys that are each other's best candidate, given the ``prior`` of any pair."""
         gone = changes.where(has_flag(DELETE)).select(column(key).alias("old_key"), "before")
         new = changes.where(has_flag(INSERT)).select(column(key).alias("new_key"), "after")
         weights = array_literal(self.evidence.values(), "array<double>")
@@ -89,7 +89,7 @@ class RekeyModel:
 
     def _candidates(self, changes: DataFrame, key: str) -> DataFrame:
         """Found by one aggregation over hashed signatures; no group of rows is ever paired up."""
-        values = _comparable(changes)
+        values = paired_values(changes)
         hashes = [F.xxhash64(*exact_parts(Value(F.coalesce(a.column, b.column), a.type))) for a, b in values.values()]
         positions = [[list(values).index(name) for name in signature] for signature in self.signatures]
         signed = (
@@ -122,26 +122,22 @@ def match_reissued_keys(
 
     Each key is in at most one pair. ``reissued_share`` is the assumed share of deletes that came back.
     """
-    changes, inserted = materialize_and_count(pair_images(prev, curr, [key]), has_flag(INSERT))
+    pairs = pair_images(_tidied(prev, key), _tidied(curr, key), [key])
+    changes, inserted = materialize_and_count(pairs, has_flag(INSERT))
     model = RekeyModel.learn(changes.where(has_flag(UPDATE, UNCHANGED)), key, identifiers)
     return model.match(changes, key, reissued_share / max(inserted, 1), min_probability)
 
 
-def _comparable(pairs: DataFrame) -> dict[str, tuple[Value, Value]]:
-    """Each column's old and new value, with text lower-cased and trimmed, and blank text as null."""
-
-    def tidy(value: Value) -> Value:
-        if not isinstance(value.type, StringType):
-            return value
-        return Value(F.nullif(F.lower(F.trim(value.column)), F.lit("")), value.type)
-
-    return {name: (tidy(old), tidy(new)) for name, (old, new) in paired_values(pairs).items()}
+def _tidied(rows: DataFrame, key: str) -> DataFrame:
+    """The rows with text lower-cased and trimmed, and blank text as null."""
+    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType) and field.name != key]
+    return rows.withColumns({name: F.lower(F.nullif(F.trim(column(name)), F.lit(""))) for name in texts})
 
 
 def _levels(pairs: DataFrame) -> Column:
     """An array that says for each column how its two values relate."""
     levels = []
-    for old, new in _comparable(pairs).values():
+    for old, new in paired_values(pairs).values():
         level = F.when(F.isnull(old.column) | F.isnull(new.column), MISSING).when(same_value(old, new), EQUAL)
         if isinstance(old.type, StringType):
             level = level.when(F.levenshtein(old.column, new.column, CLOSE_EDITS) >= 0, CLOSE)

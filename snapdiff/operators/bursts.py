@@ -36,7 +36,8 @@ def merge_bursts(pieces: DataFrame, keys: Sequence[str], gap: timedelta) -> Data
     reach = F.max("last_at").over(earlier_rows(quoted(keys), ["__stretch"])) + interval
     marked = stretches.withColumn("__starts", F.col("first_at") > reach)
     number = F.count_if("__starts").over(Window.partitionBy(quoted(keys)).orderBy("__stretch"))
-    return marked.withColumn("__burst", number).groupBy(*quoted(keys), "__burst").agg(*_joined_figures()).drop("__burst")
+    bursts = marked.withColumn("__burst", number).groupBy(*quoted(keys), "__burst")
+    return bursts.agg(*_joined_figures()).drop("__burst")
 
 
 def _joined_figures() -> list[Column]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snapdiff.functions.columns import Value, all_of, any_of, column, is_true, quoted
-from snapdiff.functions.digest import NULL_TEXT, SEPARATOR, delimited_digest, fingerprint
+from snapdiff.functions.digest import NULL_TEXT, SEPARATOR, delimited_text, fingerprint
 from snapdiff.functions.equality import NESTED_TYPES, Tolerance, same_value
 from snapdiff.labels import FLAG, UNCHANGED, UPDATE, change_flag, has_flag
 from snapdiff.operators.alignment import align
@@ -61,14 +61,13 @@ def delimited_blind_spots(prev: DataFrame, curr: DataFrame, keys: Sequence[str])
     """The updates that the delimited digest reports as unchanged, with their ``changed_columns``.
 
     Both rows of such a pair have a value that the digest's text leaves unclear, so all other rows are
-    dropped at the scan. The digest then joins the key, and only pairs that it confuses are formed.
+    dropped at the scan. That text then joins the key, and only pairs that it confuses are formed.
     """
-    suspects = [
-        side.rows.where(any_of(map(_unclear_as_text, side.values.values()))).withColumn(
-            "__delimited", delimited_digest(side.values.values())
-        )
-        for side in align(prev, curr, keys)
-    ]
+    suspects = []
+    for side in align(prev, curr, keys):
+        values = side.values.values()
+        unclear = side.rows.where(any_of(map(_unclear_as_text, values)))
+        suspects.append(unclear.withColumn("__delimited", delimited_text(values)))
     comparison = Comparison(*suspects, [*keys, "__delimited"])
     pairs = comparison.differing_matches(carry=_witnesses(comparison.prev.values))
     changed = _differing_names(comparison.curr.values).alias("changed_columns")

@@ -63,6 +63,11 @@ def fingerprinted(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return with_fingerprint(rows, other_columns(rows, [*keys, *ENVELOPE]))
 
 
+def distinct_records(feed: DataFrame) -> DataFrame:
+    """The records without their redeliveries."""
+    return feed.dropDuplicates(["record_id"])
+
+
 def last_records(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The last record of each key. Each task forwards one candidate per key, however hot the key is."""
     last = F.max_by(packed(other_columns(feed, keys)), packed(ORDER)).alias("__last")

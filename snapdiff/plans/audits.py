@@ -138,4 +138,5 @@ def multi_table_run(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, keys in (("employees", EMPLOYEE_KEY), ("assignments", ASSIGNMENT_KEY))
     ]
     grants = (Snapshot(staff.table_path(data_dir, "access_grants"), f"side = '{side}'", ["side"]) for side in SIDES)
-    return run_tables(spark, [*tables, TableSpec("access_grants", *grants, GRANT_KEY)], scratch_folder(spark, "nightly"))
+    tables.append(TableSpec("access_grants", *grants, GRANT_KEY))
+    return run_tables(spark, tables, scratch_folder(spark, "nightly"))

@@ -2,7 +2,9 @@
 WITH counted AS (
     SELECT date_trunc('month', start_date)::DATE AS start_month, dept_id, emp_id, v,
         count(*) FILTER (is_prev) AS in_prev, count(*) FILTER (NOT is_prev) AS in_curr
-    FROM (SELECT true AS is_prev, * FROM prev_assignments UNION ALL BY NAME SELECT false AS is_prev, * FROM curr_assignments)
+    FROM (
+        SELECT true AS is_prev, * FROM prev_assignments
+        UNION ALL BY NAME SELECT false AS is_prev, * FROM curr_assignments)
     GROUP BY ALL
 )
 SELECT start_month,

@@ -8,7 +8,8 @@ WITH both_copies AS (
     FROM employees_curr
 ),
 counted AS (
-    SELECT * EXCLUDE (origin), count(*) FILTER (origin = 'csv') AS in_csv, count(*) FILTER (origin = 'table') AS in_table
+    SELECT * EXCLUDE (origin),
+        count(*) FILTER (origin = 'csv') AS in_csv, count(*) FILTER (origin = 'table') AS in_table
     FROM both_copies WHERE emp_id IS NOT NULL GROUP BY ALL
 )
 SELECT emp_id,

@@ -2,7 +2,9 @@
 WITH RECURSIVE holdings AS (
     SELECT * FROM (
         SELECT DISTINCT emp_id, lower(trim(email, ' ')) AS email
-        FROM (FROM employees_prev UNION ALL FROM employees_curr UNION ALL BY NAME FROM employee_feed WHERE NOT is_deleted))
+        FROM (
+            FROM employees_prev UNION ALL FROM employees_curr
+            UNION ALL BY NAME FROM employee_feed WHERE NOT is_deleted))
     WHERE emp_id IS NOT NULL AND email <> ''
     QUALIFY count(*) OVER (PARTITION BY email) BETWEEN 2 AND 10
 ),

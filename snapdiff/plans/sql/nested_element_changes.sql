@@ -1,12 +1,14 @@
 -- The elements that differ, among the ids with exactly one profile on each side.
 WITH single AS (
-    SELECT * FROM (SELECT true AS is_prev, * FROM profiles_prev UNION ALL BY NAME SELECT false AS is_prev, * FROM profiles_curr)
+    SELECT * FROM (
+        SELECT true AS is_prev, * FROM profiles_prev UNION ALL BY NAME SELECT false AS is_prev, * FROM profiles_curr)
     WHERE emp_id IS NOT NULL
     WINDOW by_id AS (PARTITION BY emp_id)
     QUALIFY count(*) OVER by_id = 2 AND count(*) FILTER (is_prev) OVER by_id = 1
 ),
 elements AS (
-    SELECT is_prev, emp_id, 'prefs' AS column_name, unnest(map_keys(prefs)) AS element, unnest(map_values(prefs)) AS value
+    SELECT is_prev, emp_id, 'prefs' AS column_name,
+        unnest(map_keys(prefs)) AS element, unnest(map_values(prefs)) AS value
     FROM single
     UNION
     SELECT * FROM (

@@ -31,7 +31,9 @@ rating_texts AS (
         ELSE if(rating < 0, '-', '') || digits[1] || '.' || coalesce(nullif(digits[2:], ''), '0')
             || 'E' || split_part(printf('%.*e', length(digits)::INT - 1, rating), 'e', 2)::INT
     END AS printed
-    FROM (SELECT *, trim(regexp_replace(v[12], 'e.*|[-.]', '', 'g'), '0') AS digits FROM (FROM prev UNION ALL FROM curr))
+    FROM (
+        SELECT *, trim(regexp_replace(v[12], 'e.*|[-.]', '', 'g'), '0') AS digits
+        FROM (FROM prev UNION ALL FROM curr))
 ),
 -- Every matching pair and every unmatched row.
 full_audit AS (
@@ -94,7 +96,8 @@ curr_assignments AS (
     FROM assignments_curr
 ),
 assignment_audit AS (
-    SELECT c.* EXCLUDE (v), CASE WHEN p.v IS NULL THEN 'I' WHEN p.v IS DISTINCT FROM c.v THEN 'U' ELSE 'NC' END AS cdc_flag
+    SELECT c.* EXCLUDE (v),
+        CASE WHEN p.v IS NULL THEN 'I' WHEN p.v IS DISTINCT FROM c.v THEN 'U' ELSE 'NC' END AS cdc_flag
     FROM curr_assignments c LEFT JOIN prev_assignments p USING (dept_id, emp_id)
 ),
 prev_grants AS (SELECT emp_id, entitlement FROM access_grants WHERE side = 'prev'),
@@ -172,7 +175,9 @@ roster_versions AS (
 
 -- CSV exports -------------------------------------------------------------------------------------------------------
 
-csv_columns AS (SELECT 1 AS position, 'emp_id' AS column_name UNION ALL SELECT position + 1, column_name FROM value_columns),
+csv_columns AS (
+    SELECT 1 AS position, 'emp_id' AS column_name UNION ALL SELECT position + 1, column_name FROM value_columns
+),
 -- The data lines, each cut into the list f of its fields.
 csv_lines AS (
     SELECT *, [
@@ -193,7 +198,8 @@ csv_bad_numbers AS (
     SELECT file_id, line_no, arg_min(column_name, position) AS bad_column
     FROM csv_fields
     WHERE column_name IN ('emp_id', 'salary', 'bonus', 'age', 'years_exp', 'manager_id', 'team_size', 'rating')
-        AND (kind > if(column_name IN ('bonus', 'rating'), 3, 2) OR try_cast(split_part(field, '.', 1) AS BIGINT) IS NULL)
+        AND (kind > if(column_name IN ('bonus', 'rating'), 3, 2)
+            OR try_cast(split_part(field, '.', 1) AS BIGINT) IS NULL)
     GROUP BY file_id, line_no
 ),
 csv_valid AS (

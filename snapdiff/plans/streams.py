@@ -41,7 +41,8 @@ def stream_running_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a replica of the employee table current from the arriving records."""
     snapshot = staff.table(spark, data_dir, "employees_prev")
-    return _replay_feed(spark, data_dir, ReplicaUpdater(spark, scratch_folder(spark, "replica"), EMPLOYEE_KEY, snapshot))
+    job = ReplicaUpdater(spark, scratch_folder(spark, "replica"), EMPLOYEE_KEY, snapshot)
+    return _replay_feed(spark, data_dir, job)
 
 
 def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,9 @@ def session_conf(adaptive: bool = True, auto_broadcast_bytes: int = AUTO_BROADCA
         "spark.sql.adaptive.skewJoin.enabled": switch,
         "spark.sql.autoBroadcastJoinThreshold": str(auto_broadcast_bytes),
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # The JVM does not compile longer methods, which wide tables would otherwise produce.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
+        # Recording the Python line of every column expression slows down the planning of wide tables.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
 

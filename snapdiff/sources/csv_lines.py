@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snapdiff.functions.columns import column, evaluated_once, quoted
-from snapdiff.functions.numbers import parse_number
+from snapdiff.functions.numbers import DECIMAL, FLOAT_TYPES, INTEGER, unsigned_zero
 
 _MALFORMED = "__malformed"
 
@@ -30,10 +30,9 @@ def check_lines(lines: DataFrame, schema: T.StructType, header: Sequence[str] |
     texts = {name: column("fields", name) for name in schema.names}
     if header:
         split = split.where(~F.array(*texts.values()).eqNullSafe(F.lit(schema.names)))
-    row = F.struct([_declared(texts[field.name], field.dataType).alias(field.name) for field in schema])
-
     converted = [field for field in schema if not isinstance(field.dataType, T.StringType)]
-    failures = [F.when(texts[f.name].isNotNull() & column("row", f.name).isNull(), f.name) for f in converted]
+    failures = [F.when(~_fits(texts[field.name], field.dataType), field.name) for field in converted]
+    first_failure = F.coalesce(*failures, F.lit(None).cast("string"))
     numbers = [field.name for field in converted if isinstance(field.dataType, T.NumericType)]
     miscounted, bad_column = column("fields", _MALFORMED).isNotNull(), F.col("bad_column")
     reason = (
@@ -41,11 +40,9 @@ def check_lines(lines: DataFrame, schema: T.StructType, header: Sequence[str] |
         .when(bad_column.isin(numbers), "bad_number")
         .when(bad_column.isNotNull(), "bad_value")
     )
-    return (
-        split.withColumn("row", evaluated_once(row))
-        .withColumn("bad_column", F.when(~miscounted, F.coalesce(*failures, F.lit(None).cast("string"))))
-        .select(*quoted(lines.columns), "row", reason.alias("reason"), bad_column)
-    )
+    row = F.struct([_typed(texts[field.name], field.dataType).alias(field.name) for field in schema])
+    judged = split.withColumn("bad_column", evaluated_once(F.when(~miscounted, first_failure)))
+    return judged.select(*quoted(lines.columns), row.alias("row"), reason.alias("reason"), bad_column)
 
 
 def valid_rows(checked: DataFrame) -> DataFrame:
@@ -60,14 +57,22 @@ def _with_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     return lines.where("trim(line) != ''").withColumn("fields", evaluated_once(fields))
 
 
-def _declared(text: Column, kind: T.DataType) -> Column:
-    """A field in its declared type, or null if it does not fit."""
+def _fits(text: Column, kind: T.DataType) -> Column:
+    """Whether a field is a valid value of its declared type; null for a null field."""
+
+    def converts(field: Column, target: T.DataType) -> Column:
+        return F.when(field.isNotNull(), field.try_cast(target).isNotNull())
+
     match kind:
-        case T.StringType():
-            return text
         case T.IntegralType():
-            return parse_number(text, kind)
-        case T.FractionalType():
-            return F.when(F.substring_index(text, ".", 1).try_cast("bigint").isNotNull(), parse_number(text, kind))
+            return text.rlike(INTEGER) & converts(text, kind)
+        case T.FloatType() | T.DoubleType():
+            return text.rlike(DECIMAL) & converts(F.substring_index(text, ".", 1), T.LongType())
+        case T.DecimalType():
+            return _fits(text, T.DoubleType()) & converts(text, kind)
         case _:
-            return text.try_cast(kind)
+            return converts(text, kind)
+
+
+def _typed(text: Column, kind: T.DataType) -> Column:
+    return unsigned_zero(text.try_cast(kind)) if isinstance(kind, FLOAT_TYPES) else text.try_cast(kind)

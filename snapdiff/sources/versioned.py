@@ -94,7 +94,7 @@ class VersionedTable:
         """Take out the ``retired`` partitions and add ``rows``."""
         latest = self.latest()
         kept = sorted({*latest.folders} - {*_folders_of(latest, retired)})
-        if kept and dict(rows.dtypes) != {c.name: c.dataType.simpleString() for c in StructType.fromJson(latest.schema)}:
+        if kept and dict(rows.dtypes) != _column_types(latest):
             raise ValueError(f"the rows do not have the columns and types of the table in {self.location}")
         self._publish(latest, kept, rows, notes)
 
@@ -122,6 +122,10 @@ class VersionedTable:
         return self.location / "_versions" / f"{number:010d}.json"
 
 
+def _column_types(version: Version) -> dict[str, str]:
+    return {column.name: column.dataType.simpleString() for column in StructType.fromJson(version.schema)}
+
+
 def _folders_of(version: Version, partitions: Collection) -> list[str]:
     wanted = {_as_text(value) for value in partitions}
     return [folder for folder in version.folders if _partition_of(folder) in wanted]

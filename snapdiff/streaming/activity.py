@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from snapdiff.functions.columns import quoted
 from snapdiff.operators.bursts import as_bursts, merge_bursts
-from snapdiff.operators.feed import days_late
+from snapdiff.operators.feed import days_late, distinct_records
 from snapdiff.sources.versioned import VersionedTable
-from snapdiff.streaming.base import RecordStream, cached, is_new
+from snapdiff.streaming.base import RecordStream, is_new
 
 # Built from calendar fields, because truncating goes through the session time zone and its clock changes.
 _HOUR_START = "make_timestamp_ntz(year(changed_at), month(changed_at), day(changed_at), hour(changed_at), 0, 0)"
@@ -29,12 +29,12 @@ class TimelyRecordStream(RecordStream):
 
     @abstractmethod
     def take_timely(self, records: DataFrame, batch_id: int) -> None:
-        """Process the new records that are not too late."""
+        """Like :meth:`take`, for the records that are not too late."""
 
     def take(self, records: DataFrame, batch_id: int) -> None:
         too_late = days_late() > self._max_days_late
         if is_new(self.set_aside, batch_id):
-            self.set_aside.append(records.where(too_late), batch_id=batch_id)
+            self.set_aside.append(distinct_records(records.where(too_late)), batch_id=batch_id)
         self.take_timely(records.where(~too_late), batch_id)
 
 
@@ -51,7 +51,8 @@ class HourlyVolume(TimelyRecordStream):
 
     def take_timely(self, records: DataFrame, batch_id: int) -> None:
         if is_new(self._counts, batch_id):
-            counts = records.groupBy(F.expr(_HOUR_START).alias("hour_start"), *self._by).agg(
+            by_hour = distinct_records(records).groupBy(F.expr(_HOUR_START).alias("hour_start"), *self._by)
+            counts = by_hour.agg(
                 F.count("*").alias("record_count"),
                 F.count_if("is_deleted").alias("deletions"),
                 F.count_if(days_late() > 0).alias("late"),
@@ -79,12 +80,12 @@ class EditBursts(TimelyRecordStream):
     def take_timely(self, records: DataFrame, batch_id: int) -> None:
         if not is_new(self.bursts, batch_id):
             return
-        with cached(as_bursts(records, self._keys)) as newcomers:
-            reach = newcomers.agg(F.to_date(F.min("first_at") - F.lit(self._gap))).first()[0]
-            days = [day for day in self.bursts.partitions() if reach and day >= str(reach)]
-            reopened = self.bursts.read(partitions=days, if_missing=newcomers.schema).drop("last_day")
-            merged = merge_bursts(newcomers.unionByName(reopened), self._keys, self._gap)
-            self.bursts.replace_partitions(merged.withColumn("last_day", F.to_date("last_at")), days, batch_id=batch_id)
+        reach = records.agg(F.to_date(F.min("changed_at") - F.lit(self._gap))).first()[0]
+        days = [day for day in self.bursts.partitions() if reach and day >= str(reach)]
+        newcomers = as_bursts(distinct_records(records), self._keys)
+        reopened = self.bursts.read(partitions=days, if_missing=newcomers.schema).drop("last_day")
+        merged = merge_bursts(newcomers.unionByName(reopened), self._keys, self._gap)
+        self.bursts.replace_partitions(merged.withColumn("last_day", F.to_date("last_at")), days, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.bursts.read().drop("last_day")

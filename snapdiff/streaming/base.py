@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from snapdiff.operators.feed import batch_dates
+from snapdiff.operators.skew import lookup
 from snapdiff.sources.versioned import VersionedTable
 
 
@@ -27,15 +26,6 @@ def is_new(table: VersionedTable, batch_id: int) -> bool:
     return table.notes.get("batch_id", -1) < batch_id
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that a micro-batch reads several times, and release them afterwards."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 class StreamJob(ABC):
     """A stream whose checkpoint and output tables live in one folder."""
 
@@ -81,15 +71,14 @@ class RecordStream(StreamJob):
 
     @abstractmethod
     def take(self, records: DataFrame, batch_id: int) -> None:
-        """Process the records that a micro-batch delivers for the first time."""
+        """Process the records that no earlier micro-batch held. They may still repeat within this one."""
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if not is_new(self._seen, batch_id):
             return
-        # The dates follow from the id. Naming them lets filters on them run ahead of the shuffle.
-        records = batch.dropDuplicates(["record_id", "batch_date", "changed_at"])
+        records = batch
         if self._seen.exists():
             seen = self._seen.read(partitions=batch_dates(batch)).select("record_id").distinct()
-            records = records.join(seen, "record_id", "left_anti")
+            records = lookup(batch, seen, ["record_id"], "left_anti")
         self.take(records, batch_id)
         self._seen.append(batch.select("record_id", "batch_date"), batch_id=batch_id)

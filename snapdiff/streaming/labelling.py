@@ -12,12 +12,12 @@ from snapdiff.labels import FLAG, load_time_column
 from snapdiff.operators.alignment import conform
 from snapdiff.operators.arrivals import label_records
 from snapdiff.operators.comparison import label_against_digests
-from snapdiff.operators.feed import ENVELOPE, fingerprinted, is_save, payload
+from snapdiff.operators.feed import ENVELOPE, distinct_records, fingerprinted, is_save, payload
 from snapdiff.operators.sizing import narrowed_to
 from snapdiff.operators.validation import check_comparison
 from snapdiff.sources.replica import LastRecords, Replica
 from snapdiff.sources.versioned import VersionedTable
-from snapdiff.streaming.base import RecordStream, StreamJob, cached, is_new
+from snapdiff.streaming.base import RecordStream, StreamJob, is_new
 
 
 class SnapshotLabeller(RecordStream):
@@ -44,10 +44,16 @@ class SnapshotLabeller(RecordStream):
     def take(self, records: DataFrame, batch_id: int) -> None:
         if not is_new(self.audit, batch_id):
             return
-        with cached(records):
-            digests = narrowed_to(self._digests.read(), records, self._keys)
-            labelled = label_against_digests(fingerprinted(records, self._keys), digests, self._keys, exists=is_save())
-            self.audit.append(labelled.select(*quoted(records.columns), FLAG, load_time_column()), batch_id=batch_id)
+        # Labels are worked out on keys and fingerprints, so that whole records are shuffled only once.
+        probes = fingerprinted(records, self._keys).select(*quoted(self._keys), "record_id", "is_deleted", DIGEST)
+        try:
+            digests = narrowed_to(self._digests.read(), probes.persist(), self._keys)
+            labels = label_against_digests(probes, digests, self._keys, exists=is_save())
+            flags = labels.select("record_id", FLAG)
+            labelled = distinct_records(records).join(distinct_records(flags), "record_id")
+            self.audit.append(labelled.select("*", load_time_column()), batch_id=batch_id)
+        finally:
+            probes.unpersist()
 
     def result(self) -> DataFrame:
         return self.audit.read()
@@ -68,14 +74,13 @@ class RunningLabeller(RecordStream):
         self._keys = keys
 
     def take(self, records: DataFrame, batch_id: int) -> None:
-        with cached(records.where(has_key(self._keys))) as keyed:
-            new = fingerprinted(keyed, self._keys)
-            versions = new.select(*quoted(self._keys), *ENVELOPE, DIGEST)
-            if is_new(self.audit, batch_id):
-                known = narrowed_to(self._known.candidates(versions), new, self._keys)
-                self.audit.append(label_records(new, known, self._keys).drop(DIGEST), batch_id=batch_id)
-            if is_new(self._known.table, batch_id):
-                self._known.merge(versions, batch_id=batch_id)
+        new = fingerprinted(records, self._keys)
+        versions = new.select(*quoted(self._keys), *ENVELOPE, DIGEST)
+        if is_new(self.audit, batch_id):
+            known = narrowed_to(self._known.candidates(versions), new, self._keys)
+            self.audit.append(label_records(new, known, self._keys).drop(DIGEST), batch_id=batch_id)
+        if is_new(self._known.table, batch_id):
+            self._known.merge(versions, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.audit.read()
