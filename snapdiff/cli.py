@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -91,7 +92,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     session = spark or build_session(f"snapdiff {args.command}")
     try:
         _COMMANDS[args.command].run(session, args)
-    except (ValueError, FileExistsError) as refusal:
+    except (ValueError, FileExistsError, AnalysisException) as refusal:
         print(f"snapdiff {args.command}: {refusal}", file=sys.stderr)
         return REFUSED
     finally:

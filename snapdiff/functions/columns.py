@@ -61,6 +61,11 @@ def is_true(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def is_ascii(text: Column) -> Column:
+    """True for text in which every character takes one byte."""
+    return F.octet_length(text) == F.length(text)
+
+
 def has_key(keys: Iterable[str]) -> Column:
     """True where none of the key columns is null."""
     return all_of(F.isnotnull(name) for name in quoted(keys))

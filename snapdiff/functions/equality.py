@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snapdiff.functions.columns import Value, all_of, is_true
+from snapdiff.functions.columns import Value, all_of, is_ascii, is_true
 from snapdiff.functions.numbers import FLOAT_TYPES, shortest_text
 
 NESTED_TYPES = (T.ArrayType, T.MapType, T.StructType, T.VariantType)
@@ -97,7 +97,7 @@ def folded_text(text: Column) -> Column:
     ships with it. That keeps the rows inside the JVM.
     """
     composed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False))
-    normal = F.when(F.octet_length(text) > F.length(text), composed).otherwise(F.coalesce(text, F.lit("")))
+    normal = F.when(~is_ascii(text), composed).otherwise(F.coalesce(text, F.lit("")))
     return F.trim(F.regexp_replace(F.lower(normal), r"[ \t-\r]+", " "))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snapdiff.functions.columns import Value
+from snapdiff.functions.columns import Value, is_ascii
 
 FLOAT_TYPES = (T.FloatType, T.DoubleType)
 # Holds every 64-bit integer, with as many fraction digits as are left.
@@ -44,7 +44,9 @@ def convert(value: Value, target: T.DataType) -> Column:
     if value.type.simpleString() == target.simpleString():
         return value.column
     if isinstance(target, T.IntegralType) and isinstance(value.type, T.StringType):
-        return convert(Value(value.column.try_cast(_WIDE_DECIMAL), _WIDE_DECIMAL), target)
+        # Unlike its other casts, Spark's cast to decimal would also take the digits of other scripts.
+        decimal = F.when(is_ascii(value.column), value.column.try_cast(_WIDE_DECIMAL))
+        return convert(Value(decimal, _WIDE_DECIMAL), target)
     converted = value.column.try_cast(target)
     if isinstance(target, FLOAT_TYPES) and isinstance(value.type, T.StringType):
         return unsigned_zero(converted)

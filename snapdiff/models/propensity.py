@@ -24,6 +24,8 @@ MAX_TERMS = 500
 # The precision of the normal prior on each weight, and the rows of each label that are assumed beforehand.
 RIDGE_PENALTY = 5.0
 PRIOR_ROWS = 0.5
+# Later digits of a weight depend on the order in which tasks finish.
+STORED_DIGITS = 6
 
 
 @dataclass(frozen=True)
@@ -59,8 +61,9 @@ class ChangePropensity:
             family="binomial", weightCol="rows", regParam=RIDGE_PENALTY / total, tol=1e-3
         )
         model = regression.fit(cells.withColumns({"features": array_to_vector(indicators), "label": share}))
-        weights = dict(zip(terms, model.coefficients.toArray().tolist()))
-        Location(cells.sparkSession, self.path).create_json({"intercept": model.intercept, "weights": weights})
+        intercept, *weights = (round(float(value), STORED_DIGITS) for value in (model.intercept, *model.coefficients))
+        stored = {"intercept": intercept, "weights": dict(zip(terms, weights))}
+        Location(cells.sparkSession, self.path).create_json(stored)
 
     def score(self, archive: Archive, day: date) -> DataFrame:
         """Per key of one snapshot, the stored model's ``probability`` that it changes or vanishes next.

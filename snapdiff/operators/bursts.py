@@ -9,12 +9,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapdiff.functions.columns import has_key, quoted
+from snapdiff.operators.feed import ORDER
 from snapdiff.operators.timeline import earlier_rows
 
 
 def as_bursts(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each distinct record that has a key as a burst of its own."""
-    return records.where(has_key(keys)).selectExpr(
+    keyed = records.where(has_key(keys)).select(*quoted(keys), *ORDER, "is_deleted")
+    return keyed.distinct().selectExpr(
         *quoted(keys),
         "changed_at AS first_at",
         "changed_at AS last_at",

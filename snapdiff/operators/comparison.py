@@ -19,7 +19,6 @@ from snapdiff.operators.alignment import Side, align, schema_drift
 from snapdiff.operators.sizing import fits_broadcast, is_small, narrowed_to
 from snapdiff.operators.skew import NO_KEY, HotKeys, JoinSide, balanced_join, find_hot_keys, lookup, may_be_flooded
 from snapdiff.operators.validation import check_free_names
-from snapdiff.session import hot_key_rows
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +27,9 @@ IN_PREV = "__in_prev"
 IN_CURR = "__in_curr"
 CARRIED = "__carried"
 
+# How many copies of a previous row one task expands at a time.
+LOT_ROWS = 10_000
+
 _PREV_DIGEST = "__prev_digest"
 _LOT = "__lot"
 _COPIES = "__copies"
@@ -123,8 +125,8 @@ class Comparison:
 
     def deletes(self) -> DataFrame:
         """The key of each previous row that the current table lacks. Meaningful for full snapshots only."""
-        rows, remaining = self._keyed(self.prev, "*"), self._keyed(self.curr).distinct()
-        gone = lookup(rows, remaining, self._join_keys, "left_anti").select(self._prev_keys_as_current())
+        rows, remaining = self._keyed(self.prev, *self._prev_keys_as_current()), self._keyed(self.curr).distinct()
+        gone = lookup(rows, remaining, self._join_keys, "left_anti", self._prev_hot)
         return self._delivered(gone.unionByName(self.curr.rows.limit(0), allowMissingColumns=True), F.lit(DELETE))
 
     def split(self) -> ChangeSet:
@@ -234,7 +236,7 @@ def label_against_digests(
 
 def _in_lots(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
     """Replace copies by numbered lots with a count, each lot small enough for one task to expand."""
-    size = F.lit(hot_key_rows(rows.sparkSession))
+    size = F.lit(LOT_ROWS)
     kept = [F.first(name).alias(name) for name in other_columns(rows, identity)]
     counted = rows.groupBy(*identity).agg(F.count("*").alias(_COPIES), *kept)
     lots = counted.withColumn(_LOT, F.explode(F.sequence(F.lit(0), F.col(_COPIES) - 1, size)))

@@ -22,7 +22,7 @@ from snapdiff.functions.columns import column, has_key, is_true, other_columns,
 from snapdiff.functions.digest import DIGEST, sole_fingerprint, with_fingerprint
 from snapdiff.labels import DELETE, INSERT, UNCHANGED, change_flag, has_flag
 from snapdiff.operators.alignment import conform
-from snapdiff.operators.skew import lookup
+from snapdiff.operators.skew import lookup, merge_copies
 from snapdiff.operators.tally import key_tally
 
 ENVELOPE = ["record_id", "batch_date", "changed_at", "is_deleted"]
@@ -65,7 +65,7 @@ def fingerprinted(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def distinct_records(feed: DataFrame) -> DataFrame:
     """The records without their redeliveries."""
-    return feed.dropDuplicates(["record_id"])
+    return merge_copies(feed, ["record_id"])
 
 
 def last_records(feed: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -18,6 +18,7 @@ from snapdiff.labels import DELETE, INSERT, UNCHANGED, UPDATE, change_flag, has_
 from snapdiff.operators.archive import PLACE, SNAPSHOT_DATE, Archive
 from snapdiff.operators.feed import ENVELOPE, ORDER, is_save
 from snapdiff.operators.pairing import pair_images
+from snapdiff.operators.skew import merge_copies
 from snapdiff.operators.timeline import Following, Preceding, SumBefore, Timeline
 
 
@@ -87,7 +88,7 @@ def splice_snapshot(
     part_before = F.when(valid_from < start, period(valid_from, F.least(valid_to, start)))
     part_after = F.when(F.coalesce(valid_to > end, end.isNotNull()), period(F.greatest(valid_from, end), valid_to))
     remainders = history.select(*quoted([*keys, *values]), F.inline(F.array(part_before, part_after)))
-    filling = snapshot.dropDuplicates(list(keys)).withColumns({"valid_from": start, "valid_to": end})
+    filling = merge_copies(snapshot, keys).withColumns({"valid_from": start, "valid_to": end})
     periods = remainders.where(valid_from.isNotNull()).unionByName(filling)
     return _merge_adjacent(with_fingerprint(periods, values), keys, values)
 

@@ -50,17 +50,19 @@ def identity_clusters(tables: Iterable[DataFrame], key: str, identifier: str, sh
 def connected_components(links: DataFrame) -> DataFrame:
     """The ``component``, named by one of its nodes, of each ``node`` that is linked to another ``neighbour``.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the neighbour with
-    the lowest hash, which changes from pass to pass. The graph shrinks geometrically, so even one long
-    path takes logarithmically many passes.
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): each node takes the name of the node with
+    the lowest hash around it, and the hashes change from pass to pass. The graph shrinks geometrically,
+    so even one long path takes logarithmically many passes. In every other pass a node may not choose
+    itself, which gives all the leaves of a star one name at once.
     """
     both_ways = "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)"
     graph, remaining = materialize_and_count(links.where("node != neighbour").selectExpr(both_ways))
     merges = []
     while remaining:
         seed = F.lit(len(merges))
-        ends = [F.struct(F.xxhash64(seed, end).alias("rank"), F.col(end).alias("id")) for end in ("node", "neighbour")]
-        merge = materialize(graph.groupBy("node").agg(F.min(F.least(*ends))["id"].alias("component")))
+        own, other = (F.struct(F.xxhash64(seed, end), F.col(end).alias("id")) for end in ("node", "neighbour"))
+        choice = other if len(merges) % 2 else F.least(own, other)
+        merge = materialize(graph.groupBy("node").agg(F.min(choice)["id"].alias("component")))
         merges.append(merge)
         contracted = _renamed_and_reversed(_renamed_and_reversed(graph, merge), merge)
         graph, remaining = materialize_and_count(contracted.where("node != neighbour").distinct())

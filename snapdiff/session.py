@@ -9,6 +9,9 @@ AUTO_BROADCAST_BYTES = 10 * 1024 * 1024
 HOT_KEY_ROWS = "spark.snapdiff.hotKeyRows"
 BROADCAST_BYTES = "spark.snapdiff.broadcastBytes"
 
+# Unlike the other recommended settings, this one cannot be changed once a session runs.
+_CALL_SITES = "spark.python.sql.dataFrameDebugging.enabled"
+
 
 def session_conf(adaptive: bool = True, auto_broadcast_bytes: int = AUTO_BROADCAST_BYTES) -> dict[str, str]:
     """Recommended settings. Results depend on none of them, nor on ANSI mode or the session time zone."""
@@ -22,13 +25,19 @@ def session_conf(adaptive: bool = True, auto_broadcast_bytes: int = AUTO_BROADCA
         # The JVM does not compile longer methods, which wide tables would otherwise produce.
         "spark.sql.codegen.hugeMethodLimit": "8000",
         # Recording the Python line of every column expression slows down the planning of wide tables.
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        _CALL_SITES: "false",
     }
 
 
 def build_session(app_name: str = "snapdiff", adaptive: bool = True) -> SparkSession:
-    """A session with the recommended settings. Master and resources come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config(map=session_conf(adaptive)).getOrCreate()
+    """A session with the recommended settings, except for those that ``spark-submit`` was given."""
+    recommended = session_conf(adaptive)
+    spark = SparkSession.builder.appName(app_name).config(_CALL_SITES, recommended.pop(_CALL_SITES)).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for name, value in recommended.items():
+        if not given.contains(name):
+            spark.conf.set(name, value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -37,7 +46,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def hot_key_rows(spark: SparkSession) -> int:
-    """From how many rows on a key is spread over several tasks.
+    """From how many rows on a key is spread over several tasks; 0 turns that off.
 
     The default grows with the number of partitions, so that copying a hot key's partners to every
     slice stays cheap next to the key's own rows.

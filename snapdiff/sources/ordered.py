@@ -7,14 +7,18 @@ from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from snapdiff.functions.columns import quoted
 from snapdiff.operators.skew import balanced_sort
+from snapdiff.session import broadcast_bytes
 from snapdiff.sources.files import Location
 from snapdiff.sources.inline import inline_table
 
 # Spark names a file after its partition and its position within that partition.
 _FILE_NAME = re.compile(r"part-(\d+)-.*[-.]c(\d+)\.")
+# What a file's name and first row number take up in a broadcast, at most.
+_OFFSET_BYTES = 160
 
 
 def write_in_order(rows: DataFrame, order: Sequence[Column | str], path: object, replace: bool = False) -> DataFrame:
@@ -31,4 +35,6 @@ def write_in_order(rows: DataFrame, order: Sequence[Column | str], path: object,
     files = sorted(sizes, key=lambda name: [int(number) for number in _FILE_NAME.match(name).groups()])
     first_rows = zip(files, accumulate((sizes[name] for name in files), initial=1))
     offsets = inline_table(spark, first_rows, "__file string, __first_row bigint")
+    if len(files) * _OFFSET_BYTES <= broadcast_bytes(spark):
+        offsets = F.broadcast(offsets)
     return placed.join(offsets, "__file").selectExpr("__first_row + __index AS row_no", *quoted(rows.columns))

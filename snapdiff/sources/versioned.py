@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Collection, Sequence
+from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 
@@ -46,9 +47,14 @@ class VersionedTable:
 
     def latest(self) -> Version:
         """The newest published version."""
-        if self._version_file(self._last_seen.number + 1).exists():
-            published = [name for name in (self.location / "_versions").names() if not name.startswith(".")]
-            self._last_seen = self._version(int(published[-1].removesuffix(".json")))
+        number = self._last_seen.number
+        if not number:
+            names = (self.location / "_versions").names()
+            number = max((int(name.removesuffix(".json")) for name in names if not name.startswith(".")), default=0)
+        while self._version_file(number + 1).exists():
+            number += 1
+        if number != self._last_seen.number:
+            self._last_seen = self._version(number)
         return self._last_seen
 
     def exists(self) -> bool:
@@ -58,7 +64,7 @@ class VersionedTable:
     @property
     def notes(self) -> dict:
         """The notes of all writes so far; later ones win."""
-        return asdict(self.latest())["notes"]
+        return deepcopy(self.latest().notes)
 
     def partitions(self) -> set[str]:
         """The partitions that hold rows, as text."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from snapdiff.functions.columns import quoted
 from snapdiff.operators.bursts import as_bursts, merge_bursts
-from snapdiff.operators.feed import days_late, distinct_records
+from snapdiff.operators.feed import ENVELOPE, days_late, distinct_records
 from snapdiff.sources.versioned import VersionedTable
 from snapdiff.streaming.base import RecordStream, is_new
 
@@ -51,8 +51,8 @@ class HourlyVolume(TimelyRecordStream):
 
     def take_timely(self, records: DataFrame, batch_id: int) -> None:
         if is_new(self._counts, batch_id):
-            by_hour = distinct_records(records).groupBy(F.expr(_HOUR_START).alias("hour_start"), *self._by)
-            counts = by_hour.agg(
+            once = records.select(*ENVELOPE, *self._by).distinct()
+            counts = once.groupBy(F.expr(_HOUR_START).alias("hour_start"), *self._by).agg(
                 F.count("*").alias("record_count"),
                 F.count_if("is_deleted").alias("deletions"),
                 F.count_if(days_late() > 0).alias("late"),
@@ -82,7 +82,7 @@ class EditBursts(TimelyRecordStream):
             return
         reach = records.agg(F.to_date(F.min("changed_at") - F.lit(self._gap))).first()[0]
         days = [day for day in self.bursts.partitions() if reach and day >= str(reach)]
-        newcomers = as_bursts(distinct_records(records), self._keys)
+        newcomers = as_bursts(records, self._keys)
         reopened = self.bursts.read(partitions=days, if_missing=newcomers.schema).drop("last_day")
         merged = merge_bursts(newcomers.unionByName(reopened), self._keys, self._gap)
         self.bursts.replace_partitions(merged.withColumn("last_day", F.to_date("last_at")), days, batch_id=batch_id)

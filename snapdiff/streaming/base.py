@@ -23,7 +23,10 @@ def read_increments(
 
 def is_new(table: VersionedTable, batch_id: int) -> bool:
     """True unless the table has this micro-batch already, which it notes together with the rows."""
-    return table.notes.get("batch_id", -1) < batch_id
+    stored = table.notes.get("batch_id", -1)
+    if stored > batch_id:
+        raise RuntimeError(f"{table.location} is at micro-batch {stored}, but the stream's checkpoint at {batch_id}")
+    return stored < batch_id
 
 
 class StreamJob(ABC):

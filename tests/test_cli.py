@@ -91,6 +91,8 @@ def test_a_command_ends_with_a_summary(run, capsys, command, figures):
 def test_bad_requests_are_refused_with_a_message(run, capsys):
     assert run("audit --prev PREV --curr CURR --output OUT --keys id") == REFUSED
     assert "missing key columns" in capsys.readouterr().err
+    assert run("counts --prev PREV --curr OUT") == REFUSED
+    assert "does not exist" in capsys.readouterr().err
     statuses = [run(f"audit --prev PREV --curr CURR --output OUT {extra}") for extra in ("", "", "--replace")]
     assert statuses == [0, REFUSED, 0]
 
@@ -99,6 +101,6 @@ def test_the_csv_job_runs_as_a_program_and_shows_its_results(inputs):
     paths = ["--prev", inputs["PREV_CSV"](), "--curr", inputs["CURR_CSV"]()]
     command = [sys.executable, "-m", "snapdiff", "csv", *paths, "--show", "5"]
     root = Path(snapdiff.__file__).parents[1]
-    lines = subprocess.run(command, cwd=root, capture_output=True, text=True, check=True, timeout=300).stdout.splitlines()
+    lines = subprocess.check_output(command, cwd=root, text=True, timeout=300).splitlines()
     assert [line for line in lines if line.isalpha()] == ["inserts", "updates", "unchanged", "audit"]
     assert ONE_OF_EACH.items() <= json.loads(lines[-1]).items()

@@ -46,7 +46,12 @@ def test_rows_are_labelled_with_their_current_values(table):
 
 @pytest.mark.parametrize(
     "options",
-    [{}, {"null_safe_keys": True}, {"small_side": "prev", "digest": "sha256"}, {"small_side": "curr", "digest": "exact"}],
+    [
+        {},
+        {"null_safe_keys": True},
+        {"small_side": "prev", "digest": "sha256"},
+        {"small_side": "curr", "digest": "exact"},
+    ],
     ids=str,
 )
 def test_every_result_agrees_with_brute_force(table, at_either_size, options):

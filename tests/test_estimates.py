@@ -82,7 +82,8 @@ def test_delta_quantiles_are_within_a_percent_of_their_rank(spark, data_dir, at_
 def test_quantiles_honour_very_uneven_weights(spark):
     rows = spark.range(50_000).selectExpr("'g' AS group", "id AS value", "IF(id = 40000, 50001L, 1L) AS weight")
     found = {row.pct: (row.total, row.value) for row in weighted_quantiles(rows, [10, 50, 95]).collect()}
-    assert found == {pct: (100_000, pytest.approx(at, abs=600)) for pct, at in [(10, 10_000), (50, 40_000), (95, 45_000)]}
+    truth = {10: 10_000, 50: 40_000, 95: 45_000}
+    assert found == {pct: (100_000, pytest.approx(value, abs=600)) for pct, value in truth.items()}
 
 
 def test_the_insert_screen_never_calls_a_known_key_new(spark, data_dir):

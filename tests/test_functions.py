@@ -97,7 +97,7 @@ def test_only_plain_digits_that_fit_are_parsed(table, either_ansi_mode):
 
 
 def test_conversion_never_cuts_off_a_fraction(table, either_ansi_mode):
-    rows = table("text string, number double", ("7.00", 7.0), ("7.5", 7.5), ("n/a", math.nan), ("1e30", 1e30))
+    rows = table("text string, number double", ("7.00", 7.0), ("7.5", 7.5), ("٧", math.nan), ("1e30", 1e30))
     for value in values_of(rows, rows.columns):
         assert evaluate(rows, convert(value, T.LongType())) == [7, None, None, None]
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections import Counter
 from itertools import zip_longest
 from random import Random
+from unittest import mock
 
 import pytest
 
+from snapdiff.operators import identity
 from snapdiff.operators.hierarchy import chain_changes, changes_below
-from snapdiff.operators.identity import identity_clusters
 from tests.helpers import bag
 
 LINKS = "id bigint, boss bigint"
@@ -67,6 +68,15 @@ def test_clusters_follow_a_long_path_but_no_shared_mailbox(table):
     path = Random(0).sample(range(1000), 200)
     rows = [(node, f" Step{step + end}@example.org") for step, node in enumerate(path) for end in (0, 1)]
     rows += [(node, "desk@example.org") for node in (path[0], 1001, 1002, 1003)]
-    rows += [(1001, "pair@example.org"), (1002, "PAIR@example.org "), (1003, ""), (1004, " "), (None, "pair@example.org")]
-    clusters = identity_clusters([table("id bigint, email string", *rows)], "id", "email", shared_above=3)
+    rows += [(1001, "pair@example.org"), (1002, "PAIR@example.org "), (None, "pair@example.org")]
+    rows += [(1003, ""), (1004, " ")]
+    clusters = identity.identity_clusters([table("id bigint, email string", *rows)], "id", "email", shared_above=3)
     assert bag(clusters) == bag([*((node, min(path), 200) for node in path), (1001, 1001, 2), (1002, 1001, 2)])
+
+
+def test_a_large_star_collapses_in_a_few_passes(spark):
+    star = spark.range(1, 5000).selectExpr("id AS node", "0L AS neighbour")
+    with mock.patch.object(identity, "materialize", wraps=identity.materialize) as one_per_pass:
+        components = identity.connected_components(star)
+    assert one_per_pass.call_count <= 3
+    assert [row["count"] for row in components.groupBy("component").count().collect()] == [5000]

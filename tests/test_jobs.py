@@ -196,8 +196,9 @@ def test_a_rollback_gives_the_table_as_if_the_batch_had_never_come(spark, odd_di
 
 
 def test_a_summary_follows_changes_even_when_it_loses_its_maximum(spark, table, tmp_path):
-    prev = table("g string, x int", (None, 9), (None, 1), ("gone", 1), ("tie", 5), ("tie", 5), ("blank", 3), ("same", 1))
-    curr = table("g string, x int", (None, 1), ("new", None), ("tie", 5), ("blank", None), ("same", 1))
+    schema = "g string, x int"
+    prev = table(schema, (None, 9), (None, 1), ("gone", 1), ("tie", 5), ("tie", 5), ("blank", 3), ("same", 1))
+    curr = table(schema, (None, 1), ("new", None), ("tie", 5), ("blank", None), ("same", 1))
     summary = StoredSummary(spark, str(tmp_path), ["g"], "x")
     summary.build(prev)
     expected = [(None, 1, 1, 1, "U"), ("tie", 1, 5, 5, "U"), ("blank", 1, None, None, "U"), ("same", 1, 1, 1, "NC")]

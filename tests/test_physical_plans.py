@@ -8,7 +8,7 @@ import pytest
 
 from snapdiff import Comparison
 from snapdiff.plans import audits, diagnostics, feeds, rosters, staff
-from snapdiff.session import BROADCAST_BYTES
+from snapdiff.session import BROADCAST_BYTES, HOT_KEY_ROWS
 from tests.helpers import bag, plan, settings
 
 
@@ -53,6 +53,13 @@ def test_a_side_that_is_wrongly_called_small_is_not_broadcast(spark, data_dir, s
     assert bag(audit) == bag(Comparison(*snapshots, ["emp_id"]).audit())
 
 
+def test_snapshots_bucketed_by_their_key_are_compared_without_a_shuffle(spark, data_dir, tmp_path):
+    for name, rows in zip(("bucketed_prev", "bucketed_curr"), staff.snapshots(spark, data_dir)):
+        rows.write.bucketBy(4, "emp_id").option("path", str(tmp_path / name)).saveAsTable(name)
+    with settings(spark, {HOT_KEY_ROWS: "0"}):
+        assert shuffles(Comparison(spark.table("bucketed_prev"), spark.table("bucketed_curr"), ["emp_id"]).audit()) == 0
+
+
 def test_one_kind_of_a_stored_audit_reads_only_its_folder(spark, data_dir):
     updates = audits.snapshot_audit_job(spark, data_dir).where("cdc_flag = 'U'")
     assert re.search(r"PartitionFilters: \[[^\]]*cdc_flag#\d+ = U", plan(updates))

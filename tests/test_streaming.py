@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from snapdiff.operators.feed import batch_dates, days_late
 from snapdiff.plans import staff
 from snapdiff.sources.replica import Replica
+from snapdiff.sources.versioned import VersionedTable
 from snapdiff.streaming.activity import EditBursts, HourlyVolume
-from snapdiff.streaming.base import read_increments
+from snapdiff.streaming.base import is_new, read_increments
 from snapdiff.streaming.labelling import ReplicaUpdater, RunningLabeller, SnapshotLabeller
 from snapdiff.streaming.snapshots import SnapshotLanding, SnapshotWatcher
 from tests.helpers import bag, stated_rows, stopped_before_publishing
@@ -88,6 +89,14 @@ def test_overlapping_files_in_no_order_of_dates_give_the_same_result(spark, odd_
         assert too_late and bag(replay.job().set_aside.read()) == too_late
 
 
+def test_a_checkpoint_that_is_behind_its_output_is_an_error(spark, table, tmp_path):
+    output = VersionedTable(spark, tmp_path)
+    output.append(table("k int", (1,)), batch_id=5)
+    assert (is_new(output, 5), is_new(output, 6)) == (False, True)
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        is_new(output, 0)
+
+
 def test_a_replica_folds_its_pieces_without_reviving_deleted_keys(spark, odd_dir, tmp_path):
     base, feed = staff.base_and_feed(spark, odd_dir)
     replica = Replica(spark, tmp_path, KEY, compact_after=2)
