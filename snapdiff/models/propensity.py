@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from statistics import median
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -49,21 +51,15 @@ class ChangePropensity:
         examples = self._examples(archive).where("changed IS NOT NULL").groupBy("traits")
         counted = examples.agg(F.count("*").alias("rows"), F.count_if("changed").alias("changes"))
         cells = materialize(counted.select(self._terms().alias("terms"), "rows", "changes"))
+        intercept, weights = _fit(cells)
 
-        frequencies = cells.select(F.explode("terms").alias("term"), "rows").groupBy("term").agg(F.sum("rows"))
-        commonest = frequencies.toDF("term", "rows").orderBy(F.desc("rows"), "term").limit(MAX_TERMS).collect()
-        terms = [found.term for found in commonest]
-        total = cells.agg(F.sum("rows")).first()[0]
-
-        indicators = F.transform(array_literal(terms, "string"), lambda t: F.array_contains("terms", t).cast("double"))
-        share = (F.col("changes") / F.col("rows") * total + PRIOR_ROWS) / (total + 2 * PRIOR_ROWS)
-        regression = GeneralizedLinearRegression(
-            family="binomial", weightCol="rows", regParam=RIDGE_PENALTY / total, tol=1e-3
-        )
-        model = regression.fit(cells.withColumns({"features": array_to_vector(indicators), "label": share}))
-        intercept, *weights = (round(float(value), STORED_DIGITS) for value in (model.intercept, *model.coefficients))
-        stored = {"intercept": intercept, "weights": dict(zip(terms, weights))}
-        Location(cells.sparkSession, self.path).create_json(stored)
+        # A future snapshot is taken to be like the median one of the past.
+        date_weights = [weights.pop(term) for term in list(weights) if SNAPSHOT_DATE in json.loads(term)]
+        model = {
+            "intercept": round(intercept + median(date_weights or [0.0]), STORED_DIGITS),
+            "weights": {term: round(weight, STORED_DIGITS) for term, weight in weights.items()},
+        }
+        Location(cells.sparkSession, self.path).create_json(model)
 
     def score(self, archive: Archive, day: date) -> DataFrame:
         """Per key of one snapshot, the stored model's ``probability`` that it changes or vanishes next.
@@ -95,8 +91,21 @@ class ChangePropensity:
         return archive.trace().select(*quoted(archive.keys), SNAPSHOT_DATE, changed, traits.alias("traits"))
 
     def _terms(self) -> Column:
-        """One text for each trait, for each category alone, and so also for their combination."""
+        """One JSON text for each trait, the combination of categories being one, and for each category alone."""
         traits = [("traits", name) for name in ("categories", "last_change", "has_nulls", "jumped", SNAPSHOT_DATE)]
         paths = traits + [("traits", "categories", name) for name in self.categories]
         keep_nulls = {"ignoreNullFields": "false"}
         return F.array([F.to_json(F.struct(column(*path).alias(path[-1])), keep_nulls) for path in paths])
+
+
+def _fit(cells: DataFrame) -> tuple[float, dict[str, float]]:
+    """The intercept and each term's weight, from groups of ``rows`` with their ``terms`` and number of ``changes``."""
+    by_term = cells.select(F.explode("terms").alias("term"), "rows").groupBy("term").agg(F.sum("rows").alias("rows"))
+    terms = [found.term for found in by_term.orderBy(F.desc("rows"), "term").limit(MAX_TERMS).collect()]
+    total = cells.agg(F.sum("rows")).first()[0]
+    indicators = F.transform(array_literal(terms, "string"), lambda term: F.array_contains("terms", term))
+    features = array_to_vector(indicators.cast("array<double>"))
+    share = (F.col("changes") / F.col("rows") * total + PRIOR_ROWS) / (total + 2 * PRIOR_ROWS)
+    solver = GeneralizedLinearRegression(family="binomial", weightCol="rows", regParam=RIDGE_PENALTY / total, tol=1e-3)
+    model = solver.fit(cells.withColumns({"features": features, "label": share}))
+    return model.intercept, dict(zip(terms, model.coefficients.toArray().tolist()))

@@ -2,6 +2,7 @@
 
 An update is described by *traits*: the set of columns that it touches, and for each of these the kind
 of change and, for amounts, its size. An update's score is the total surprise of its traits, in nats.
+Text that is only spelled differently is harmless however rare that is, and makes no trait.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapdiff.functions.columns import evaluated_once, other_columns, packed, quoted
+from snapdiff.functions.columns import array_literal, evaluated_once, other_columns, packed, quoted
 from snapdiff.labels import UPDATE, has_flag
 from snapdiff.operators.cells import changed_cells
 from snapdiff.operators.feed import ORDER, is_save
@@ -25,6 +26,8 @@ from snapdiff.sources.scratch import materialize, scratch_folder
 
 # Sizes are log ratios; a spread below 1% would make every small deviation look alarming.
 MIN_SPREAD = 0.01
+# Sizes are taken to follow a Student t distribution with these degrees of freedom.
+DEGREES_OF_FREEDOM = 6
 
 _TRAIT = ["subject", "kind"]
 # The subject of the trait whose kind is the list of changed columns.
@@ -60,31 +63,27 @@ class UpdateProfile:
         """
         updates = pair_images(prev, curr, self.keys, "inner").where(has_flag(UPDATE))
         traits = lookup(_traits(updates, self.keys, self.amounts), self.traits, _TRAIT).withColumn("cost", self._cost())
-        is_combination = F.col("subject") == _COMBINATION
-        factor = F.when(F.isnotnull("size"), F.format_string("by a factor of %.3g", F.exp("size")))
-        worst = F.max(F.struct("cost", "subject", "kind", "size"))
-        totals = traits.groupBy("key").agg(
+        totals = traits.groupBy("key", "changed_columns").agg(
             F.sum(F.col("cost").cast("decimal(8, 4)")).cast("double").alias("score"),
-            F.max(F.when(is_combination, F.col("kind"))).alias("changed_columns"),
-            worst.alias("worst"),
+            F.max(F.struct("cost", "subject", "kind", "size")).alias("worst"),
         )
-        reason = F.when(is_combination, "combination of columns").otherwise(F.concat_ws(" ", "subject", "kind", factor))
-        scored = totals.select("*", "worst.*").select("key.*", "score", "changed_columns", reason.alias("reason"))
+        scored = totals.select("key.*", "score", "changed_columns", _described(F.col("worst")).alias("reason"))
         order = [F.desc("score"), *quoted(self.keys)]
         ranked = write_in_order(materialize(scored), order, scratch_folder(curr.sparkSession, "ranking"))
         return ranked.withColumnRenamed("row_no", "rank")
 
     def _cost(self) -> Column:
-        """A trait's surprise: that of its kind, plus that of its size under a Student t with three degrees of freedom.
+        """The surprise of a trait's kind among those of its subject, plus that of its size.
 
-        A kind that was never seen counts as half a vote among the votes of the busiest subject.
+        A kind that was never seen counts as half a vote.
         """
-        totals = F.create_map(*(F.lit(item) for entry in {"": 0, **self.subject_votes}.items() for item in entry))
-        unseen = math.log(2 * (max(self.subject_votes.values(), default=0) + 1))
-        of_kind = F.coalesce(F.log((totals[F.col("subject")] + 1) / F.col("votes")), F.lit(unseen))
+        subjects, totals = self.subject_votes.keys(), self.subject_votes.values()
+        total = F.map_from_arrays(array_literal(subjects, "string"), array_literal(totals, "bigint"))[F.col("subject")]
+        of_kind = F.log((F.zeroifnull(total) + 1) / F.coalesce("votes", F.lit(0.5)))
         low, centre, high = (F.col("sizes")[position] for position in range(3))
         deviation = (F.col("size") - centre) / F.greatest((high - low) / 2, F.lit(MIN_SPREAD))
-        return of_kind + F.zeroifnull(2 * F.log1p(deviation**2 / 3))
+        of_size = (DEGREES_OF_FREEDOM + 1) / 2 * F.log1p(deviation**2 / DEGREES_OF_FREEDOM)
+        return F.when(F.col("kind") == "", 0.0).otherwise(of_kind + F.zeroifnull(of_size))
 
 
 def _past_updates(base: DataFrame, feed: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -98,27 +97,46 @@ def _past_updates(base: DataFrame, feed: DataFrame, keys: Sequence[str]) -> Data
 
 
 def _traits(pairs: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
-    """(``key``, ``subject``, ``kind``, ``size``) for each changed column of each pair, and for its set of columns."""
+    """One row per trait of each pair that differs: ``key``, ``changed_columns``, ``subject``, ``kind``, ``size``."""
     changes = pairs.select(packed(keys).alias("key"), evaluated_once(changed_cells(pairs)).alias("cells"))
+    changes = changes.where("size(cells) > 0").select(
+        "key",
+        F.array_join("cells.column_name", ",").alias("changed_columns"),
+        F.filter("cells", _is_more_than_spelling).alias("cells"),
+    )
     combination = F.struct(
         F.lit(_COMBINATION).alias("column_name"),
         F.lit("").alias("old_value"),
         F.array_join("cells.column_name", ",").alias("new_value"),
     )
-    cells = changes.where("size(cells) > 0").select("key", F.inline(F.array_append("cells", combination)))
-
     subject, old, new = F.col("column_name"), F.col("old_value"), F.col("new_value")
     kind = (
         F.when(subject == _COMBINATION, new)
         .when(old.isNull(), "filled")
         .when(new.isNull(), "cleared")
         .when(F.trim(new) == "", "blanked")
-        .when(F.lower(F.trim(old)) == F.lower(F.trim(new)), "respelled")
         .otherwise("altered")
     )
     size = F.when(subject.isin(list(amounts)), _magnitude(new) - _magnitude(old))
-    return cells.select("key", subject.alias("subject"), kind.alias("kind"), size.alias("size")).withColumn(
-        "size", F.when(F.abs("size") < math.inf, F.col("size"))
+    return (
+        changes.select("key", "changed_columns", F.inline(F.array_append("cells", combination)))
+        .select("key", "changed_columns", subject.alias("subject"), kind.alias("kind"), size.alias("size"))
+        .withColumn("size", F.when(F.abs("size") < math.inf, F.col("size")))
+    )
+
+
+def _is_more_than_spelling(cell: Column) -> Column:
+    """False for a cell that changed only in case, Unicode form or surrounding spaces."""
+    old, new = (F.collate(F.trim(cell[name]), "UNICODE_CI") for name in ("old_value", "new_value"))
+    return ~old.eqNullSafe(new)
+
+
+def _described(trait: Column) -> Column:
+    factor = F.when(trait["size"].isNotNull(), F.format_string("by a factor of %.3g", F.exp(trait["size"])))
+    return (
+        F.when(trait["kind"] == "", "only spelling")
+        .when(trait["subject"] == _COMBINATION, "combination of columns")
+        .otherwise(F.concat_ws(" ", trait["subject"], trait["kind"], factor))
     )
 
 

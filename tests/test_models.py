@@ -60,18 +60,22 @@ def test_planted_faults_rank_among_the_most_unusual_updates(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     prev, curr = staff.snapshots(spark, data_dir)
     steady = pair_images(prev, curr, ["emp_id"]).where("cdc_flag = 'NC' AND after.salary > 0 AND after.age > 20")
-    planted = [row.emp_id for row in steady.orderBy(F.xxhash64("emp_id")).take(4)]
-    # These faults are made up for the test: slipped digits, a lost salary, and a jump in age.
-    salary = F.when(curr.emp_id == planted[0], curr.salary * 100).when(curr.emp_id == planted[1], -curr.salary)
-    age = F.when(curr.emp_id == planted[2], curr.age * 3).when(curr.emp_id == planted[3], 1)
-    faulty = curr.withColumns({"salary": salary.otherwise(curr.salary), "age": age.otherwise(curr.age)})
+    planted = [row.emp_id for row in steady.orderBy(F.xxhash64("emp_id")).take(5)]
+    # These updates are made up for the test: four real faults, and one name that is only spelled differently.
+    edits = {
+        "salary": F.when(curr.emp_id == planted[0], curr.salary * 100).when(curr.emp_id == planted[1], -curr.salary),
+        "age": F.when(curr.emp_id == planted[2], curr.age * 3).when(curr.emp_id == planted[3], 1),
+        "first_name": F.when(curr.emp_id == planted[4], F.upper("first_name")),
+    }
+    faulty = curr.withColumns({name: edit.otherwise(curr[name]) for name, edit in edits.items()})
 
     profile = UpdateProfile.learn(prev, staff.feed(spark, data_dir), ["emp_id"], estimates.AMOUNTS)
     ranking = sorted(profile.rank(prev, faulty).collect())
     assert [row.rank for row in ranking] == list(range(1, len(ranking) + 1))
     assert [row.score for row in ranking] == sorted((row.score for row in ranking), reverse=True)
-    top = {row.emp_id: row.reason for row in ranking[: len(ranking) // 20]}
-    assert [top[key].split()[0] for key in planted] == ["salary", "salary", "age", "age"]
+    top = {row.emp_id: row.reason for row in ranking[:10]}
+    assert [top[key].split()[0] for key in planted[:4]] == ["salary", "salary", "age", "age"]
+    assert [row[2:] for row in ranking if row.emp_id == planted[4]] == [(0.0, "first_name", "only spelling")]
 
 
 def test_people_are_recognised_under_a_new_id_name_and_email(spark, data_root):
