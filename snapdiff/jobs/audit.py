@@ -57,7 +57,8 @@ def run_quarantined_audit(
     """Store an audit with exactly one row per key in ``output/audit``.
 
     Rows whose key is null, or ambiguous in either table, go to ``output/quarantine`` with their ``side``
-    and ``reason``. With ``strict``, such a key raises ``ValueError`` before anything is written.
+    and ``reason``. With ``strict``, such a key raises ``ValueError`` before anything is written. The
+    previous rows are converted to the current layout, so that both sides fit into one quarantine table.
     """
     check_comparison(prev, curr, keys)
     check_free_names(curr, "side", "reason")

@@ -6,11 +6,16 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from snapdiff.operators.alignment import conform
 from snapdiff.operators.archive import Archive
 from snapdiff.operators.history import history_from_archive, merge_snapshot, period_changes, splice_snapshot
+from snapdiff.operators.validation import check_comparison, check_free_names, check_keys
 from snapdiff.sources.versioned import VersionedTable
 
+_PERIOD_COLUMNS = ("valid_from", "valid_to", "is_current")
+
 
 class RunningHistory:
     """A history that takes in one full snapshot per run.
@@ -27,13 +32,19 @@ class RunningHistory:
 
         A day that was merged already changes nothing. Any other day before the latest is refused.
         """
+        check_keys(self._keys, snapshot=snapshot)
+        check_free_names(snapshot, *_PERIOD_COLUMNS)
         merged = self.table.notes.get("dates", [])
-        if str(day) not in merged:
-            if merged and str(day) < merged[-1]:
-                raise ValueError(f"the history has moved on to {merged[-1]} and cannot take a snapshot of {day}")
-            layout = snapshot.selectExpr("*", "date(NULL) AS valid_from", "true AS is_current").schema
-            versions = merge_snapshot(self.table.read(if_missing=layout).where("is_current"), snapshot, self._keys, day)
-            self.table.replace_partitions(versions, [True], dates=[*merged, str(day)])
+        if str(day) in merged:
+            return self.table.read()
+        if merged and str(day) < merged[-1]:
+            raise ValueError(f"the history has moved on to {merged[-1]} and cannot take a snapshot of {day}")
+        first_layout = snapshot.selectExpr("*", "date(NULL) AS valid_from").schema
+        open_versions = self.table.read(partitions=[True], if_missing=first_layout)
+        stored_values = open_versions.drop(*_PERIOD_COLUMNS)
+        check_comparison(stored_values, snapshot, self._keys)
+        versions = merge_snapshot(open_versions, conform(snapshot, stored_values.schema), self._keys, day)
+        self.table.replace_partitions(versions, [True], dates=[*merged, str(day)])
         return self.table.read()
 
 
@@ -50,10 +61,12 @@ class ArchiveHistory:
         return self.table.read()
 
     def add_snapshot(self, snapshot: DataFrame, day: date) -> DataFrame:
-        """Take in a late, corrected or new snapshot, and return the versions whose periods that changed."""
+        """Take in a late, corrected or new snapshot, and return the versions whose periods it changed."""
         dates = [date.fromisoformat(text) for text in self.table.notes["dates"]]
         next_day = min((known for known in dates if known > day), default=None)
         old = self.table.read()
         repaired = splice_snapshot(old, snapshot, self._keys, day, next_day)
         self.table.overwrite(repaired, dates=[str(known) for known in sorted({*dates, day})])
-        return period_changes(old, self.table.read(), self._keys)
+        # Only versions that touch the snapshot's period can have changed.
+        nearby = (F.col("valid_from") <= (next_day or day)) & (F.isnull("valid_to") | (F.col("valid_to") >= day))
+        return period_changes(old.where(nearby), self.table.read().where(nearby), self._keys)

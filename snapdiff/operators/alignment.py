@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snapdiff.functions.columns import Value, column, other_columns
+from snapdiff.functions.columns import Value, column, other_columns, values_of
 from snapdiff.functions.digest import DIGEST, fingerprint
 from snapdiff.functions.equality import NESTED_TYPES, exact_text
 from snapdiff.functions.numbers import convert, parse_number
@@ -82,11 +82,15 @@ def align(
 
 
 def conform(rows: DataFrame, layout: T.StructType) -> DataFrame:
-    """The rows in another layout: its columns, in its order and cast to its types."""
+    """The rows in another layout: its columns, in its order and types.
+
+    A value that its new type cannot hold fails the job, with ANSI mode on or off.
+    """
     require_columns(rows.columns, layout.names, "missing_column", "the rows lack columns of the target layout")
     if rows.dtypes == [(field.name, field.dataType.simpleString()) for field in layout]:
         return rows
-    return rows.select([column(field.name).cast(field.dataType).alias(field.name) for field in layout.toNullable()])
+    values = values_of(rows, layout.names)
+    return rows.select([_converted_or_error(value, field) for value, field in zip(values, layout.toNullable())])
 
 
 def shared_value(old: Value, new: Value) -> tuple[Value, Value]:
@@ -101,6 +105,14 @@ def shared_value(old: Value, new: Value) -> tuple[Value, Value]:
     return widened(old), widened(new)
 
 
+def _converted_or_error(value: Value, target: T.StructField) -> Column:
+    converted = convert(value, target.dataType)
+    if converted is value.column:
+        return converted
+    error = F.raise_error(f"{target.name} has a value that does not fit {target.dataType.simpleString()}")
+    return F.when(value.column.isNotNull(), F.coalesce(converted, error)).alias(target.name)
+
+
 def _shared_key(old: Value, new: Value) -> tuple[Column, Column]:
     """Keys of different types match by value: '0042' is 42. What cannot be converted matches nothing."""
     if _same_type(old, new):

@@ -24,7 +24,7 @@ from snapdiff.operators.history import valid_on
 from snapdiff.operators.tally import row_diff
 from snapdiff.plans import staff
 from snapdiff.sources.versioned import VersionedTable
-from tests.helpers import bag, stated_rows, stopped_before_publishing
+from tests.helpers import bag, settings, stated_rows, stopped_before_publishing
 
 KEY = ["emp_id"]
 PAIRS = "k int, v string"
@@ -114,6 +114,24 @@ def test_a_running_history_keeps_its_closed_versions_untouched(spark, table, tmp
         history.merge(april, MAR)
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_a_history_keeps_its_layout_and_refuses_what_does_not_fit_it(spark, table, tmp_path, ansi):
+    history = RunningHistory(spark, str(tmp_path), ["k"])
+    history.merge(table("k int, v int", (1, 4)), JAN)
+    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        assert bag(history.merge(table("v string, k bigint", ("4", 1)), FEB)) == bag([(1, 4, JAN, None, True)])
+        with pytest.raises(Exception, match="does not fit int"):
+            history.merge(table(PAIRS, (1, "4b")), MAR)
+    with pytest.raises(ValueError, match="lacks columns"):
+        history.merge(table("k int, v int, w int", (1, 4, 0)), MAR)
+
+
+def test_an_archive_needs_a_date_for_every_row(table):
+    for rows in (table("k int, snapshot_date date", (1, None)), table("k int, snapshot_date string", (1, "June"))):
+        with pytest.raises(ValueError, match="snapshot_date"):
+            Archive(rows, ["k"])
+
+
 def test_a_history_takes_snapshots_in_any_order_and_reproduces_each(spark, odd_dir, tmp_path):
     roster = staff.roster(spark, odd_dir)
     late = [roster.dates[position] for position in (3, -1, 0)]
