@@ -17,7 +17,16 @@ from snapdiff.functions.numbers import convert
 from snapdiff.labels import DELETE, FLAG, INSERT, UNCHANGED, UPDATE, change_flag, load_time_column, run_time
 from snapdiff.operators.alignment import Side, align, schema_drift
 from snapdiff.operators.sizing import fits_broadcast, is_small, narrowed_to
-from snapdiff.operators.skew import NO_KEY, HotKeys, JoinSide, balanced_join, find_hot_keys, lookup, may_be_flooded
+from snapdiff.operators.skew import (
+    HotKeys,
+    JoinSide,
+    balanced_join,
+    find_hot_keys,
+    lookup,
+    may_be_flooded,
+    repeat_rows,
+    still_hot,
+)
 from snapdiff.operators.validation import check_free_names
 
 log = logging.getLogger(__name__)
@@ -27,13 +36,6 @@ IN_PREV = "__in_prev"
 IN_CURR = "__in_curr"
 CARRIED = "__carried"
 
-# How many copies of a previous row one task expands at a time.
-LOT_ROWS = 10_000
-
-_PREV_DIGEST = "__prev_digest"
-_LOT = "__lot"
-_COPIES = "__copies"
-
 
 class ChangeSet(NamedTuple):
     """The three kinds of current rows, all with the same columns and load timestamp."""
@@ -101,7 +103,7 @@ class Comparison:
             rows = self.matches("full", carry=F.struct(self._prev_keys_as_current())).withColumns(keys)
         else:
             rows = self.matches("left")
-        same = F.col(_PREV_DIGEST) == self._curr_digest
+        same = F.col(DIGEST) == self._curr_digest
         return self._delivered(rows, change_flag(F.col(IN_PREV), F.col(IN_CURR), same))
 
     def inserts(self) -> DataFrame:
@@ -120,8 +122,7 @@ class Comparison:
     def unchanged(self) -> DataFrame:
         """The current row of each matching pair that is equal. Rows are joined by digest, so no other pair forms."""
         curr = self._keyed(self.curr, "*", self._curr_digest.alias(DIGEST))
-        rows = self._join(curr, self._prev_rows(), "inner").where(F.col(_PREV_DIGEST) == F.col(DIGEST))
-        return self._delivered(rows, F.lit(UNCHANGED))
+        return self._delivered(self._join(curr, self._prev_rows(), "inner", by_digest=True), F.lit(UNCHANGED))
 
     def deletes(self) -> DataFrame:
         """The key of each previous row that the current table lacks. Meaningful for full snapshots only."""
@@ -139,7 +140,7 @@ class Comparison:
     def label_once(self) -> DataFrame:
         """Exactly one row per current row: unchanged if any of its ``match_count`` matches equals it."""
         rows = self._keyed(self.curr, "*", self._curr_digest.alias(DIGEST))
-        stored = self._narrowed(self._keyed(self.prev, self._prev_digest.alias(DIGEST)))
+        stored = self._narrowed(self._prev_rows())
         return label_against_digests(rows, stored, self._join_keys).select(*quoted(self.columns), FLAG, "match_count")
 
     def matches(self, how: Literal["inner", "left", "full"], carry: Column | None = None) -> DataFrame:
@@ -156,25 +157,28 @@ class Comparison:
         Where a key may repeat very often, equal previous rows are counted instead of paired, so that the
         work follows the size of the result and not the number of equal pairs.
         """
-        differs = F.col(_PREV_DIGEST) != self._curr_digest
+        differs = F.col(DIGEST) != self._curr_digest
         if not may_be_flooded(self.prev.rows, self._prev_hot):
             return self.matches("inner", carry).where(differs)
-        lots = _in_lots(self._prev_rows(carry), [*self._join_keys, _PREV_DIGEST])
-        pairs = self._join(self._keyed(self.curr, "*"), lots, "inner").where(differs)
-        return pairs.withColumn(_COPIES, F.explode(F.sequence(F.lit(1), _COPIES)))
+        kept = [] if carry is None else [F.first(CARRIED).alias(CARRIED)]
+        variants = self._prev_rows(carry).groupBy(*self._join_keys, DIGEST).agg(F.count("*").alias("__copies"), *kept)
+        pairs = self._join(self._keyed(self.curr, "*"), variants, "inner").where(differs)
+        return repeat_rows(pairs, "__copies", spread=bool(self._prev_hot))
 
-    def _join(self, curr: DataFrame, prev: DataFrame, how: str) -> DataFrame:
+    def _join(self, curr: DataFrame, prev: DataFrame, how: str, by_digest: bool = False) -> DataFrame:
         """Broadcast the previous side if it is small, and otherwise shuffle both with their hot keys salted."""
+        keys = [*self._join_keys, DIGEST] if by_digest else self._join_keys
         curr, prev = curr.withColumn(IN_CURR, F.lit(True)), prev.withColumn(IN_PREV, F.lit(True))
         if how != "full":
             if is_small(prev):
-                return curr.join(prev, self._join_keys, how)
+                return curr.join(prev, keys, how)
             if self._small_side == "prev" and fits_broadcast(prev):
-                return curr.join(F.broadcast(prev), self._join_keys, how)
+                return curr.join(F.broadcast(prev), keys, how)
             prev = self._narrowed(prev)
-        left = JoinSide(curr, self._curr_hot, spread_by=[self._curr_digest])
-        right = JoinSide(prev, self._prev_hot, [name for name in (_PREV_DIGEST, _LOT) if name in prev.columns])
-        return balanced_join(left, right, self._join_keys, how)
+        curr_hot = still_hot(curr, keys, self._curr_hot) if by_digest else self._curr_hot
+        left = JoinSide(curr, curr_hot, spread_by=[self._curr_digest])
+        right = JoinSide(prev, still_hot(prev, keys, self._prev_hot), spread_by=[DIGEST])
+        return balanced_join(left, right, keys, how)
 
     def _keyed(self, side: Side, *columns: Column | str) -> DataFrame:
         """The join keys of a side, and further ``columns``."""
@@ -187,7 +191,7 @@ class Comparison:
 
     def _prev_rows(self, carry: Column | None = None) -> DataFrame:
         carried = [] if carry is None else [carry.alias(CARRIED)]
-        return self._keyed(self.prev, self._prev_digest.alias(_PREV_DIGEST), *carried)
+        return self._keyed(self.prev, self._prev_digest.alias(DIGEST), *carried)
 
     def _narrowed(self, prev: DataFrame) -> DataFrame:
         return narrowed_to(prev, self._keyed(self.curr), self._join_keys) if self._small_side == "curr" else prev
@@ -226,18 +230,9 @@ def label_against_digests(
     """
     variant = [*keys, DIGEST]
     hot_keys = find_hot_keys(rows, keys)
-    hot_variants = find_hot_keys(rows, variant) if hot_keys.keys() - {NO_KEY} else hot_keys
+    hot_variants = still_hot(rows, variant, hot_keys)
     counts = stored.groupBy(quoted(keys)).agg(F.count("*").alias("match_count"))
     variants = stored.select(quoted(variant)).distinct().withColumn("__equal", F.lit(True))
     found = lookup(lookup(rows, counts, keys, hot=hot_keys), variants, variant, hot=hot_variants)
     flag = change_flag(F.isnotnull("match_count"), F.lit(True) if exists is None else exists, F.col("__equal"))
     return found.withColumns({FLAG: flag, "match_count": F.coalesce("match_count", F.lit(0))}).drop("__equal")
-
-
-def _in_lots(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """Replace copies by numbered lots with a count, each lot small enough for one task to expand."""
-    size = F.lit(LOT_ROWS)
-    kept = [F.first(name).alias(name) for name in other_columns(rows, identity)]
-    counted = rows.groupBy(*identity).agg(F.count("*").alias(_COPIES), *kept)
-    lots = counted.withColumn(_LOT, F.explode(F.sequence(F.lit(0), F.col(_COPIES) - 1, size)))
-    return lots.withColumn(_COPIES, F.least(F.col(_COPIES) - F.col(_LOT), size))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from snapdiff.functions.columns import array_literal, column, quoted
 from snapdiff.operators.alignment import Side, align
-from snapdiff.operators.skew import JoinSide, balanced_join, find_hot_keys, may_be_flooded
+from snapdiff.operators.skew import JoinSide, balanced_join, find_hot_keys, may_be_flooded, still_hot
 
 # A distribution is summed up by this many evenly spaced quantiles.
 QUANTILE_POINTS = 200
@@ -68,4 +68,4 @@ def _weighted(side: Side, name: str, amount: Column, *others: Column) -> JoinSid
         amounts = amounts.groupBy(quoted(amounts.columns)).agg(F.count("*").alias(f"{name}_rows"))
     else:
         amounts = amounts.withColumn(f"{name}_rows", F.lit(1).cast("bigint"))
-    return JoinSide(amounts, hot, spread_by=[name])
+    return JoinSide(amounts, still_hot(amounts, keys, hot), spread_by=[name])

@@ -21,9 +21,11 @@ THETA_SIZE_BITS = 14
 # Four keys share a 64-bit word and set six bits each, which lets about 0.5% of other keys through.
 KEYS_PER_WORD = 4
 BITS_PER_KEY = 6
-# Frequent-item sketches are merged in this many tasks rather than in one.
+# The sketches of all scan tasks are first merged in this many tasks rather than in one.
 SKETCH_SHARDS = 64
 
+_SHARD = "__shard"
+
 
 def sampled_change_counts(prev: DataFrame, curr: DataFrame, keys: Sequence[str], one_in: int) -> DataFrame:
     """Estimate the keys per kind of change from one key in ``one_in``, chosen by the key's hash alone."""
@@ -41,8 +43,7 @@ def heavy_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
     """
     listed = math.ceil(5 / share)
     top = F.call_function("approx_top_k", column(key), F.lit(listed), F.lit(4 * listed))
-    by_shard = rows.where(has_key([key])).withColumn("__shard", F.spark_partition_id() % SKETCH_SHARDS)
-    shards = by_shard.groupBy("__shard").agg(top.alias("top"), F.count("*").alias("rows"))
+    shards = _sharded(rows.where(has_key([key]))).groupBy(_SHARD).agg(top.alias("top"), F.count("*").alias("rows"))
     return (
         shards.selectExpr("flatten(collect_list(top)) AS top", "sum(rows) AS total_rows")
         .selectExpr("inline(top)", "total_rows")
@@ -73,11 +74,11 @@ def screen_keys(rows: DataFrame, keys: Sequence[str], filter_table: DataFrame, w
 def snapshot_sketches(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per snapshot of an archive, one theta sketch of its keys and one of its whole rows."""
     whole_row = fingerprint(values_of(rows, other_columns(rows, [SNAPSHOT_DATE])))["high"]
-    hashed = rows.select(SNAPSHOT_DATE, F.xxhash64(*quoted(keys)).alias("key_hash"), whole_row.alias("row_hash"))
-    return hashed.groupBy(SNAPSHOT_DATE).agg(
-        F.theta_sketch_agg("key_hash", THETA_SIZE_BITS).alias("key_sketch"),
-        F.theta_sketch_agg("row_hash", THETA_SIZE_BITS).alias("row_sketch"),
-    )
+    names = ["key_sketch", "row_sketch"]
+    hashed = rows.select(SNAPSHOT_DATE, F.xxhash64(*quoted(keys)), whole_row).toDF(SNAPSHOT_DATE, *names)
+    shards = _sharded(hashed).groupBy(SNAPSHOT_DATE, _SHARD)
+    partial = shards.agg(*(F.theta_sketch_agg(name, THETA_SIZE_BITS).alias(name) for name in names))
+    return partial.groupBy(SNAPSHOT_DATE).agg(*(F.theta_union_agg(name, THETA_SIZE_BITS).alias(name) for name in names))
 
 
 def snapshot_overlaps(sketches: DataFrame) -> DataFrame:
@@ -93,6 +94,10 @@ def snapshot_overlaps(sketches: DataFrame) -> DataFrame:
     )
 
 
+def _sharded(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_SHARD, F.spark_partition_id() % SKETCH_SHARDS)
+
+
 def _filter_hash(seed: int, keys: Sequence[str]) -> Column:
     """Keys are hashed as text, so that a stored filter stays right when an integer key is widened."""
     return F.xxhash64(F.lit(seed), *(column(key).cast("string") for key in keys))

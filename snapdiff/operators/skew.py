@@ -22,6 +22,8 @@ MAX_HOT_KEYS = 1000
 # How many sampled rows are expected of a key that is just hot.
 SAMPLED_ROWS = 50
 SLICES_PER_PARTITION = 4
+# How many copies of one row a task makes at a time.
+LOT_ROWS = 10_000
 # The hash of every key that contains null. Such rows match nothing, so they need no partners nearby.
 NO_KEY = 0
 
@@ -62,6 +64,11 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     return {hashed: int(count / share) for hashed, count in heaviest.collect()}
 
 
+def still_hot(rows: DataFrame, keys: Sequence[str], hot_before: HotKeys) -> HotKeys:
+    """The hot keys after a table was thinned out or its key made finer. It is sampled only if it had some before."""
+    return find_hot_keys(rows, keys) if hot_before.keys() - {NO_KEY} else hot_before
+
+
 def may_be_flooded(rows: DataFrame, hot: HotKeys) -> bool:
     """True unless the table is known to hold no row with a key very many times.
 
@@ -136,6 +143,16 @@ def drop_copies(rows: DataFrame, group: Sequence[str], order: Sequence[str], flo
     return marked.where("NOT __is_copy").drop("__is_copy")
 
 
+def repeat_rows(rows: DataFrame, times: str, spread: bool) -> DataFrame:
+    """Each row as often as its column ``times`` says. With ``spread``, many tasks share a very frequent row."""
+    lots = rows.withColumn("__lot", F.explode(F.sequence(F.lit(0), F.col(times) - 1, F.lit(LOT_ROWS))))
+    if spread:
+        place = F.hash(F.spark_partition_id(), *_hashable(lots))
+        lots = lots.withColumn(_SLICE, place).repartition(shuffle_partitions(rows.sparkSession), _SLICE)
+    lot_rows = F.least(F.col(times) - F.col("__lot"), F.lit(LOT_ROWS))
+    return lots.withColumn("__lot", F.explode(F.sequence(F.lit(1), lot_rows))).drop("__lot", _SLICE, times)
+
+
 def balanced_repartition(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Bring each key's rows into one partition, or into several if the key is hot."""
     sliced = _sliced(rows, cut=has_hot_key(keys, find_hot_keys(rows, keys)), spread_by=_hashable(rows))

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import math
+import struct
 from datetime import date
 from itertools import combinations
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -80,6 +82,17 @@ def test_the_delimited_digest_is_the_sha256_of_the_documented_text(table):
     assert set(evaluate(with_row_digest(rows, []), "row_hash")) == {hashlib.sha256().hexdigest()}
 
 
+def test_fingerprints_are_chained_xxhash64_so_that_stored_ones_stay_valid(table):
+    def chained(seed: int) -> int:
+        state = 42
+        for part in (struct.pack("<i", seed), struct.pack("<i", 0), b"x", struct.pack("<i", 1)):
+            state = xxhash.xxh64_intdigest(part, state)
+        return struct.unpack("<q", struct.pack("<Q", state))[0]
+
+    rows = with_row_digest(table("a string, b bigint", ("x", None)), ["a", "b"], digest="xxhash")
+    assert evaluate(rows, "row_hash") == [(chained(1), chained(2))]
+
+
 def test_an_unknown_digest_is_refused():
     with pytest.raises(ValueError, match="unknown digest"):
         digest_function("md5")

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from random import Random
+from unittest import mock
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from snapdiff import Comparison
-from snapdiff.operators import skew
+from snapdiff.operators import comparison, skew
 from snapdiff.operators.skew import NO_KEY, JoinSide, balanced_join, find_hot_keys, lookup
 from snapdiff.operators.timeline import Following, LeastAfter, Preceding, SumBefore, Timeline
 from snapdiff.session import HOT_KEY_ROWS
-from tests.helpers import bag, settings
+from tests.helpers import bag, plan, settings
 
 ROWS = 48_000
 
@@ -89,6 +90,22 @@ def test_null_keys_are_spread_even_when_both_sides_are_full_of_them(spark, on_a_
     assert largest_share(Comparison(curr.union(curr), curr, ["k"]).audit(full_snapshot=True)) < 0.15
 
 
+def test_unchanged_rows_of_a_key_that_is_hot_on_both_sides_need_no_copies(spark, on_a_cluster):
+    unchanged = Comparison(skewed(spark), skewed(spark), ["k"]).unchanged()
+    assert "explode" not in plan(unchanged)
+    assert unchanged.count() == ROWS and largest_share(unchanged) < 0.15
+
+
+def test_updates_against_a_flood_of_copies_are_spread_and_copy_no_flood(spark, on_a_cluster):
+    flood = spark.range(10 * ROWS, numPartitions=32).selectExpr("id DIV 1000000000 AS k", "'same' AS v")
+    curr = flood.sample(0.5, seed=1).union(spark.sql("SELECT 0L, 'other'"))
+    with mock.patch.object(comparison, "balanced_join", wraps=balanced_join) as join:
+        updates = Comparison(flood, curr, ["k"]).updates()
+    left, right = join.call_args.args[:2]
+    assert left.hot and not right.hot and right.rows.count() == 1
+    assert updates.count() == 10 * ROWS and largest_share(updates) < 0.2
+
+
 def test_lookups_sorts_and_repartitioning_spread_a_hot_key(spark, on_a_cluster):
     assert largest_share(lookup(skewed(spark), even(spark).drop("v"), ["k"])) < 0.15
     assert largest_share(skew.balanced_sort(skewed(spark), ["k"])) < 0.15
