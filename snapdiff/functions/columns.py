@@ -46,6 +46,11 @@ def other_columns(rows: DataFrame, excluded: Iterable[str]) -> list[str]:
     return [name for name in rows.columns if name not in excluded]
 
 
+def hashable_columns(rows: DataFrame) -> list[str]:
+    """The quoted names of the columns that Spark's hash functions accept."""
+    return quoted(name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """True where all conditions hold, and if there are none."""
     return _combined(operator.and_, list(conditions) or [F.lit(True)])

@@ -16,17 +16,9 @@ from snapdiff.functions.digest import DIGEST, digest_function
 from snapdiff.functions.numbers import convert
 from snapdiff.labels import DELETE, FLAG, INSERT, UNCHANGED, UPDATE, change_flag, load_time_column, run_time
 from snapdiff.operators.alignment import Side, align, schema_drift
+from snapdiff.operators.copies import may_be_flooded, repeat_rows
 from snapdiff.operators.sizing import fits_broadcast, is_small, narrowed_to
-from snapdiff.operators.skew import (
-    HotKeys,
-    JoinSide,
-    balanced_join,
-    find_hot_keys,
-    lookup,
-    may_be_flooded,
-    repeat_rows,
-    still_hot,
-)
+from snapdiff.operators.skew import HotKeys, JoinSide, balanced_join, find_hot_keys, lookup, still_hot
 from snapdiff.operators.validation import check_free_names
 
 log = logging.getLogger(__name__)
@@ -103,8 +95,7 @@ class Comparison:
             rows = self.matches("full", carry=F.struct(self._prev_keys_as_current())).withColumns(keys)
         else:
             rows = self.matches("left")
-        same = F.col(DIGEST) == self._curr_digest
-        return self._delivered(rows, change_flag(F.col(IN_PREV), F.col(IN_CURR), same))
+        return self._delivered(rows, change_flag(F.col(IN_PREV), F.col(IN_CURR), self._equals_match))
 
     def inserts(self) -> DataFrame:
         """Current rows whose key the previous table lacks. Only its key columns are read."""
@@ -157,7 +148,7 @@ class Comparison:
         Where a key may repeat very often, equal previous rows are counted instead of paired, so that the
         work follows the size of the result and not the number of equal pairs.
         """
-        differs = F.col(DIGEST) != self._curr_digest
+        differs = ~self._equals_match
         if not may_be_flooded(self.prev.rows, self._prev_hot):
             return self.matches("inner", carry).where(differs)
         kept = [] if carry is None else [F.first(CARRIED).alias(CARRIED)]
@@ -203,6 +194,11 @@ class Comparison:
     def _delivered(self, rows: DataFrame, flag: Column) -> DataFrame:
         return rows.select(*quoted(self.columns), flag.alias(FLAG), load_time_column(self.load_time))
 
+    @property
+    def _equals_match(self) -> Column:
+        """Only the previous row brings its digest through the shuffle; the current one is hashed afterwards."""
+        return F.col(DIGEST) == self._curr_digest
+
     @cached_property
     def _prev_digest(self) -> Column:
         return self._digest_of(self.prev.values.values()) if self.drift else self._curr_digest

@@ -22,7 +22,8 @@ from snapdiff.functions.columns import column, has_key, is_true, other_columns,
 from snapdiff.functions.digest import DIGEST, sole_fingerprint, with_fingerprint
 from snapdiff.labels import DELETE, INSERT, UNCHANGED, change_flag, has_flag
 from snapdiff.operators.alignment import conform
-from snapdiff.operators.skew import lookup, merge_copies
+from snapdiff.operators.copies import merge_copies
+from snapdiff.operators.skew import lookup
 from snapdiff.operators.tally import key_tally
 
 ENVELOPE = ["record_id", "batch_date", "changed_at", "is_deleted"]

@@ -16,9 +16,9 @@ from snapdiff.functions.columns import column, is_true, other_columns, quoted
 from snapdiff.functions.digest import DIGEST, with_fingerprint
 from snapdiff.labels import DELETE, INSERT, UNCHANGED, UPDATE, change_flag, has_flag
 from snapdiff.operators.archive import PLACE, SNAPSHOT_DATE, Archive
+from snapdiff.operators.copies import merge_copies
 from snapdiff.operators.feed import ENVELOPE, ORDER, is_save
 from snapdiff.operators.pairing import pair_images
-from snapdiff.operators.skew import merge_copies
 from snapdiff.operators.timeline import Following, Preceding, SumBefore, Timeline
 
 

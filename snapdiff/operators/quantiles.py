@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from snapdiff.functions.columns import array_literal, column, quoted
 from snapdiff.operators.alignment import Side, align
-from snapdiff.operators.skew import JoinSide, balanced_join, find_hot_keys, may_be_flooded, still_hot
+from snapdiff.operators.copies import may_be_flooded
+from snapdiff.operators.skew import JoinSide, balanced_join, find_hot_keys, still_hot
 
 # A distribution is summed up by this many evenly spaced quantiles.
 QUANTILE_POINTS = 200

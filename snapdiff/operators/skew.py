@@ -1,4 +1,4 @@
-"""Joins, sorts and de-duplication that stay balanced when one key holds a large share of the rows.
+"""Joins, sorts and repartitioning that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution splits only one side of an outer join, neither side of a full one, and nothing when
 a side comes straight from an aggregation. So hot keys are found up front, from a sample of the key
@@ -10,10 +10,10 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapdiff.functions.columns import has_key, other_columns, packed, quoted
+from snapdiff.functions.columns import has_key, hashable_columns, quoted
 from snapdiff.operators.sizing import is_small
 from snapdiff.session import hot_key_rows, shuffle_partitions
 
@@ -22,8 +22,6 @@ MAX_HOT_KEYS = 1000
 # How many sampled rows are expected of a key that is just hot.
 SAMPLED_ROWS = 50
 SLICES_PER_PARTITION = 4
-# How many copies of one row a task makes at a time.
-LOT_ROWS = 10_000
 # The hash of every key that contains null. Such rows match nothing, so they need no partners nearby.
 NO_KEY = 0
 
@@ -69,14 +67,6 @@ def still_hot(rows: DataFrame, keys: Sequence[str], hot_before: HotKeys) -> HotK
     return find_hot_keys(rows, keys) if hot_before.keys() - {NO_KEY} else hot_before
 
 
-def may_be_flooded(rows: DataFrame, hot: HotKeys) -> bool:
-    """True unless the table is known to hold no row with a key very many times.
-
-    Copies compress to almost nothing, so they can hide in a table that is too small to be sampled.
-    """
-    return bool(hot.keys() - {NO_KEY}) or is_small(rows)
-
-
 def slice_count(rows: DataFrame) -> int:
     """Into how many pieces a hot key is cut."""
     return SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
@@ -118,44 +108,12 @@ def lookup(
         return rows.join(table, list(keys), how)
     is_hot = has_hot_key(keys, hot)
     copies = _sliced(table.where(has_key(keys)), cut=F.lit(False), copied=is_hot)
-    return _sliced(rows, cut=is_hot, spread_by=_hashable(rows)).join(copies, [*keys, _SLICE], how).drop(_SLICE)
-
-
-def merge_copies(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """Keep one of the rows that agree in ``identity``. Each task merges the copies it holds before the shuffle.
-
-    This is ``dropDuplicates(identity)``, but twice as fast on wide rows because it aggregates one struct.
-    """
-    rest = F.first(packed(other_columns(rows, identity))).alias("__rest")
-    return rows.groupBy(quoted(identity)).agg(rest).select("*", "__rest.*").selectExpr(quoted(rows.columns))
-
-
-def drop_copies(rows: DataFrame, group: Sequence[str], order: Sequence[str], flooded: bool) -> DataFrame:
-    """Keep one of the rows that agree in ``group`` and ``order``, ahead of windows with that very layout.
-
-    Normally this shares the shuffle and the sort of those windows. If the table may be ``flooded`` with
-    copies, :func:`merge_copies` takes a shuffle of its own.
-    """
-    if flooded:
-        return merge_copies(rows, [*group, *order])
-    window = Window.partitionBy(quoted(group)).orderBy(quoted(order))
-    marked = rows.withColumn("__is_copy", F.lag(packed(order)).over(window).eqNullSafe(packed(order)))
-    return marked.where("NOT __is_copy").drop("__is_copy")
-
-
-def repeat_rows(rows: DataFrame, times: str, spread: bool) -> DataFrame:
-    """Each row as often as its column ``times`` says. With ``spread``, many tasks share a very frequent row."""
-    lots = rows.withColumn("__lot", F.explode(F.sequence(F.lit(0), F.col(times) - 1, F.lit(LOT_ROWS))))
-    if spread:
-        place = F.hash(F.spark_partition_id(), *_hashable(lots))
-        lots = lots.withColumn(_SLICE, place).repartition(shuffle_partitions(rows.sparkSession), _SLICE)
-    lot_rows = F.least(F.col(times) - F.col("__lot"), F.lit(LOT_ROWS))
-    return lots.withColumn("__lot", F.explode(F.sequence(F.lit(1), lot_rows))).drop("__lot", _SLICE, times)
+    return _sliced(rows, cut=is_hot, spread_by=hashable_columns(rows)).join(copies, [*keys, _SLICE], how).drop(_SLICE)
 
 
 def balanced_repartition(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Bring each key's rows into one partition, or into several if the key is hot."""
-    sliced = _sliced(rows, cut=has_hot_key(keys, find_hot_keys(rows, keys)), spread_by=_hashable(rows))
+    sliced = _sliced(rows, cut=has_hot_key(keys, find_hot_keys(rows, keys)), spread_by=hashable_columns(rows))
     return sliced.repartition(shuffle_partitions(rows.sparkSession), *quoted(keys), _SLICE).drop(_SLICE)
 
 
@@ -164,10 +122,6 @@ def balanced_sort(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return rows.withColumn(_SLICE, F.spark_partition_id()).orderBy(*order, _SLICE).drop(_SLICE)
 
 
-def _hashable(rows: DataFrame) -> list[str]:
-    return quoted(name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
-
-
 def _hash_alike(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> bool:
     """True if keys that match also have equal hashes, which salting relies on."""
     left_types, right_types = dict(left.dtypes), dict(right.dtypes)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from snapdiff.functions.columns import array_literal, column, count_up_to, has_key, packed, quoted
+from snapdiff.operators.copies import drop_copies
 from snapdiff.operators.sizing import is_small
-from snapdiff.operators.skew import drop_copies, find_hot_keys, has_hot_key, key_hash, slice_count
+from snapdiff.operators.skew import find_hot_keys, has_hot_key, key_hash, slice_count
 
 MAX_CUTS = 10_000
 

@@ -187,12 +187,14 @@ csv_lines AS (
 ),
 -- Each non-null field with its kind: 2 for an integer, 3 for a decimal, 4 for text.
 csv_fields AS (
-    SELECT file_id, line_no, side, position, column_name, f[position] AS field, CASE
+    SELECT file_id, line_no, side, position, column_name, field, CASE
         WHEN regexp_full_match(field, '[+-]?[0-9]+') THEN 2
         WHEN regexp_full_match(field, '[+-]?[0-9]+[.][0-9]+') THEN 3
         ELSE 4
     END AS kind
-    FROM csv_lines JOIN csv_columns ON f[position] IS NOT NULL
+    FROM (SELECT file_id, line_no, side, unnest(f) AS field, generate_subscripts(f, 1) AS position FROM csv_lines)
+    JOIN csv_columns USING (position)
+    WHERE field IS NOT NULL
 ),
 csv_bad_numbers AS (
     SELECT file_id, line_no, arg_min(column_name, position) AS bad_column
@@ -203,9 +205,14 @@ csv_bad_numbers AS (
     GROUP BY file_id, line_no
 ),
 csv_valid AS (
-    SELECT side, f[1]::BIGINT AS emp_id, f[2] AS first_name, f[3] AS last_name, f[4] AS dept, f[5] AS role,
-        f[6] AS location, f[7]::BIGINT AS salary, f[8]::DOUBLE + 0 AS bonus, f[9]::BIGINT AS age,
-        f[10]::BIGINT AS years_exp, f[11]::BIGINT AS manager_id, f[12]::BIGINT AS team_size,
-        f[13]::DOUBLE + 0 AS rating, f[14] AS status, f[15] AS email
-    FROM (SELECT * FROM csv_lines ANTI JOIN csv_bad_numbers USING (file_id, line_no) WHERE len(f) = 15 OFFSET 0)
+    SELECT * EXCLUDE (file_id, line_no)
+    FROM (
+        SELECT file_id, line_no, side, try_cast(f[1] AS BIGINT) AS emp_id, f[2] AS first_name, f[3] AS last_name,
+            f[4] AS dept, f[5] AS role, f[6] AS location, try_cast(f[7] AS BIGINT) AS salary,
+            try_cast(f[8] AS DOUBLE) + 0 AS bonus, try_cast(f[9] AS BIGINT) AS age,
+            try_cast(f[10] AS BIGINT) AS years_exp, try_cast(f[11] AS BIGINT) AS manager_id,
+            try_cast(f[12] AS BIGINT) AS team_size, try_cast(f[13] AS DOUBLE) + 0 AS rating, f[14] AS status,
+            f[15] AS email
+        FROM csv_lines WHERE len(f) = 15)
+    ANTI JOIN csv_bad_numbers USING (file_id, line_no)
 )

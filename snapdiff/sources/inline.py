@@ -20,4 +20,4 @@ def inline_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTy
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows, such as the previous snapshot of a first run. The optimizer sees that it is empty."""
     layout = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(0).select(F.lit(None).cast(layout).alias("row")).select("row.*").limit(0)
+    return spark.range(1).select(F.lit(None).cast(layout).alias("row")).select("row.*").limit(0)

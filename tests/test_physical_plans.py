@@ -9,6 +9,7 @@ import pytest
 from snapdiff import Comparison
 from snapdiff.plans import audits, diagnostics, feeds, rosters, staff
 from snapdiff.session import BROADCAST_BYTES, HOT_KEY_ROWS
+from snapdiff.sources.inline import empty_table
 from tests.helpers import bag, plan, settings
 
 
@@ -36,6 +37,12 @@ def test_deletes_read_only_keys(spark, data_dir):
     assert plan(audits.deleted_keys(spark, data_dir)).count("ReadSchema: struct<emp_id:bigint>") == 2
 
 
+@pytest.mark.parametrize("full_snapshot", [False, True])
+def test_a_first_load_needs_no_join(spark, data_dir, full_snapshot):
+    curr = staff.table(spark, data_dir, "employees_curr")
+    assert "Join" not in plan(Comparison(empty_table(spark, curr.schema), curr, ["emp_id"]).audit(full_snapshot))
+
+
 def test_a_small_previous_side_spares_the_shuffle(spark, data_dir):
     assert shuffles(audits.small_previous_changes(spark, data_dir)) == 0
 
