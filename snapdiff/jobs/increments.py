@@ -8,7 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdiff.labels import COUNT_NAMES, DELETE, FLAG, INSERT, STALE, UNCHANGED, UPDATE, flag_counts, has_flag
+from snapdiff.functions.columns import quoted
+from snapdiff.labels import COUNT_NAMES, STALE, flag_counts, has_flag, load_time_column
 from snapdiff.operators.arrivals import label_days
 from snapdiff.operators.feed import batch_dates
 from snapdiff.operators.merging import apply_changes
@@ -18,8 +19,6 @@ from snapdiff.sources.inline import inline_table
 from snapdiff.sources.replica import Replica
 from snapdiff.sources.versioned import VersionedTable
 
-_FLAGS = (INSERT, UPDATE, DELETE, UNCHANGED, STALE)
-
 
 class DailyIncrements:
     """A running state in ``folder/state``, and each day's labelled records in ``folder/audit``.
@@ -47,7 +46,7 @@ class DailyIncrements:
 
     def log(self) -> DataFrame:
         """Per finished day: its keys per outcome, and the number of rows in the state after it."""
-        counts = ", ".join(f"{COUNT_NAMES[flag]} bigint" for flag in _FLAGS)
+        counts = ", ".join(f"{name} bigint" for name in COUNT_NAMES.values())
         days = [(date.fromisoformat(day), *figures) for day, *figures in self._progress.get("log", [])]
         return inline_table(self._spark, days, f"batch_date date, {counts}, rows_after bigint")
 
@@ -59,16 +58,17 @@ class DailyIncrements:
         keys, base = self.state.keys, self.state.base.read()
         records = self.state.conformed(feed.where(F.col("batch_date").between(days[0], days[-1])))
         known = narrowed_to(self.state.records.candidates(records), records, keys)
-        self.audit.replace_partitions(label_days(records, known, narrowed_to(base, records, keys), keys), days)
+        audit = label_days(records, known, narrowed_to(base, records, keys), keys)
+        self.audit.replace_partitions(audit.select("*", load_time_column()), days)
 
         labelled = self.audit.read(partitions=days)
         log = self._progress.get("log", [])
         rows = log[-1][-1] if log else base.count()
-        figures = labelled.groupBy("batch_date").agg(*flag_counts(*_FLAGS), F.sum("row_change"))
+        figures = labelled.groupBy("batch_date").agg(*flag_counts(*COUNT_NAMES), F.sum("row_change"))
         for day, *counts, row_change in sorted(figures.collect()):
             rows += row_change
             log.append([str(day), *counts, rows])
-        applied = labelled.where(~has_flag(STALE)).drop(FLAG, "row_change")
+        applied = labelled.where(~has_flag(STALE)).select(quoted(records.columns))
         self.state.records.merge(applied, last_batch_date=str(days[-1]), log=log)
 
 

@@ -20,7 +20,7 @@ from snapdiff.operators.timeline import LeastAfter, Preceding, Timeline, earlier
 
 def arrival_report(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per increment: rows ``delivered``, distinct records, and those that were keyless, late or overtaken."""
-    keyed = _with_overtaken(Timeline(feed, keys, ORDER)).select("batch_date", *ORDER, "overtaken")
+    keyed = _with_overtaken(Timeline(feed, keys, ORDER, carry=["batch_date"])).select("batch_date", *ORDER, "overtaken")
     keyless = feed.where(~has_key(keys)).select("batch_date", *ORDER).distinct().withColumn("keyless", F.lit(True))
     records = keyed.unionByName(keyless, allowMissingColumns=True).groupBy("batch_date")
     figures = records.agg(

@@ -96,18 +96,19 @@ class Timeline:
     An ordinary key is one window. Hot keys are cut into segments at sampled positions, each segment is
     a window of its own, and what must cross the cuts is worked out from one summary row per segment.
     There are at most ``MAX_CUTS`` such rows plus one per hot key, so they are broadcast.
+
+    ``carry`` names the columns to keep beside key and order; by default all are kept.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str] | None = None):
         rows = rows.where(has_key(keys))
         self._keys, self._order = list(keys), list(order)
-        self._hot = find_hot_keys(rows, keys)
+        self._hot, flooded = find_hot_keys(rows, keys), is_small(rows)
+        self._group = [*keys, _SEGMENT] if self._hot else self._keys
+        if carry is not None:
+            rows = rows.select(quoted([*keys, *order, *carry]))
         if self._hot:
-            self._group = [*keys, _SEGMENT]
             rows, flooded = self._segmented(rows)
-        else:
-            self._group = self._keys
-            flooded = is_small(rows)
         self.rows = drop_copies(rows, self._group, order, flooded)
 
     def with_columns(self, rows: DataFrame, **columns: WindowColumn) -> DataFrame:

@@ -46,7 +46,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def hot_key_rows(spark: SparkSession) -> int:
-    """From how many rows on a key is spread over several tasks; 0 turns that off.
+    """The number of rows at which a key counts as hot and is spread over several tasks; 0 turns that off.
 
     The default grows with the number of partitions, so that copying a hot key's partners to every
     slice stays cheap next to the key's own rows.

@@ -78,7 +78,8 @@ class RunningLabeller(RecordStream):
         versions = new.select(*quoted(self._keys), *ENVELOPE, DIGEST)
         if is_new(self.audit, batch_id):
             known = narrowed_to(self._known.candidates(versions), new, self._keys)
-            self.audit.append(label_records(new, known, self._keys).drop(DIGEST), batch_id=batch_id)
+            labelled = label_records(new, known, self._keys).drop(DIGEST)
+            self.audit.append(labelled.select("*", load_time_column()), batch_id=batch_id)
         if is_new(self._known.table, batch_id):
             self._known.merge(versions, batch_id=batch_id)
 
