@@ -63,6 +63,16 @@ def test_changes_roll_up_to_everyone_in_the_chain(table, shape):
     assert bag(actual) == bag((boss, people[boss], inserted[boss], updated[boss]) for boss in people)
 
 
+def test_a_key_counts_as_reissued_only_if_its_email_points_to_nobody_else(table):
+    # The addresses are made up for the test. Key 9 stays; all other keys vanish or are new.
+    prev = [(1, " Moved@example.org"), (2, "kept@example.org"), (3, "two@example.org"), (4, "two@example.org")]
+    curr = [(11, "moved@example.org"), (12, "kept@example.org"), (13, "two@example.org"), (15, " ")]
+    prev, curr = [*prev, (5, ""), (9, None)], [*curr, (9, "kept@example.org"), (None, "moved@example.org")]
+    schema = "id bigint, email string"
+    reissued = identity.reissued_keys(table(schema, *prev), table(schema, *curr), "id", "email")
+    assert bag(reissued) == bag([("moved@example.org", 1, 11)])
+
+
 def test_clusters_follow_a_long_path_but_no_shared_mailbox(table):
     # The addresses are made up for the test.
     path = Random(0).sample(range(1000), 200)

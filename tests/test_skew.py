@@ -112,6 +112,14 @@ def test_lookups_sorts_and_repartitioning_spread_a_hot_key(spark, on_a_cluster):
     assert largest_share(skew.balanced_repartition(skewed(spark), ["k"])) < 0.15
 
 
+def test_a_task_that_is_run_again_in_another_order_sends_every_row_to_the_same_place(spark, on_a_cluster):
+    def placement(rows):
+        return bag(lookup(rows, even(spark).drop("v"), ["k"]).select("v", F.spark_partition_id()))
+
+    reordered = skewed(spark).sortWithinPartitions(F.desc("v")).withColumn("n", F.monotonically_increasing_id())
+    assert placement(skewed(spark)) == placement(reordered.where("n >= 0").drop("n"))
+
+
 def test_a_timeline_spreads_a_hot_key_whose_rows_all_tie_in_time(spark, on_a_cluster):
     timeline = Timeline(skewed(spark).withColumn("at", F.lit(0)), ["k"], ["at", "v"])
     rows = timeline.with_columns(timeline.rows, before=Preceding(F.col("v")))
