@@ -16,12 +16,12 @@ ROW_OVERHEAD_BYTES = 64
 
 
 def is_small(rows: DataFrame) -> bool:
-    """True if Spark would broadcast the rows of its own accord. No job runs.
+    """True if Spark would broadcast the rows of its own accord, or knows that there are none. No job runs.
 
     This is the estimate that ``explain("cost")`` prints; PySpark has no public accessor for it.
     """
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return threshold >= 0 and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= max(threshold, 0)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

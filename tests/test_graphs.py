@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from itertools import zip_longest
 from random import Random
@@ -9,7 +10,7 @@ from unittest import mock
 
 import pytest
 
-from snapdiff.operators import identity
+from snapdiff.operators import hierarchy, identity
 from snapdiff.operators.hierarchy import chain_changes, changes_below
 from tests.helpers import bag
 
@@ -63,6 +64,15 @@ def test_changes_roll_up_to_everyone_in_the_chain(table, shape):
     assert bag(actual) == bag((boss, people[boss], inserted[boss], updated[boss]) for boss in people)
 
 
+def test_a_very_deep_hierarchy_takes_few_passes(spark):
+    depth = 20_000
+    line = spark.range(depth).selectExpr("id", "id - 1 AS boss")
+    with mock.patch.object(hierarchy, "materialize_and_count", wraps=hierarchy.materialize_and_count) as one_per_pass:
+        managers = changes_below(line, line, "id", "boss")
+    assert one_per_pass.call_count <= 2 + math.log2(depth)
+    assert bag(managers) == bag((boss, depth - 1 - boss, 0, 0) for boss in range(depth - 1))
+
+
 def test_a_key_counts_as_reissued_only_if_its_email_points_to_nobody_else(table):
     # The addresses are made up for the test. Key 9 stays; all other keys vanish or are new.
     prev = [(1, " Moved@example.org"), (2, "kept@example.org"), (3, "two@example.org"), (4, "two@example.org")]

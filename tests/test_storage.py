@@ -14,6 +14,7 @@ from snapdiff.operators.tally import row_diff
 from snapdiff.plans import staff
 from snapdiff.sources.audit import write_ordered_audit
 from snapdiff.sources.events import change_events, write_events
+from snapdiff.sources.files import Location
 from snapdiff.sources.scratch import materialize, scratch_folder
 from snapdiff.sources.versioned import VersionedTable
 from tests.helpers import bag, settings, stopped_before_publishing
@@ -81,6 +82,14 @@ def test_a_versioned_table_changes_in_one_step(spark, table, tmp_path):
         target.append(table("k string", ("4",)))
 
 
+def test_a_published_file_is_never_overwritten(spark, tmp_path):
+    location = Location(spark, tmp_path) / "version.json"
+    location.create_json({"writer": "first"})
+    with pytest.raises(FileExistsError):
+        location.create_json({"writer": "second"})
+    assert location.read_json() == {"writer": "first"}
+
+
 @pytest.mark.parametrize(
     ("kind", "retired", "kept"),
     [("string", "a=b/c %", "d"), ("date", None, date(2025, 6, 1)), ("boolean", True, False), ("int", -1, None)],

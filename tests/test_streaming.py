@@ -45,8 +45,11 @@ class Replay:
     def land(self, condition) -> None:
         self.feed.where(condition).write.mode("append").parquet(self._landing)
 
+    def stream(self):
+        return read_increments(self._spark, self._landing, staff.FEED_SCHEMA, max_files=1)
+
     def catch_up(self) -> None:
-        self.job().catch_up(read_increments(self._spark, self._landing, staff.FEED_SCHEMA, max_files=1))
+        self.job().catch_up(self.stream())
 
     def rows(self):
         return bag(self.job().result().select(self._columns))
@@ -89,6 +92,22 @@ def test_overlapping_files_in_no_order_of_dates_give_the_same_result(spark, odd_
         assert too_late and bag(replay.job().set_aside.read()) == too_late
 
 
+def test_a_running_stream_picks_up_files_as_they_land(spark, odd_dir, tmp_path):
+    replay = Replay(spark, odd_dir, tmp_path, "stream_hourly_volume")
+    replay.land("record_id % 2 = 0")
+    query = replay.job().start(replay.stream(), interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert replay.rows() != stated_rows(odd_dir, "stream_hourly_volume")
+        replay.land("record_id % 2 = 1")
+        # The first call may end with a listing that began just before the file landed.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert replay.rows() == stated_rows(odd_dir, "stream_hourly_volume")
+
+
 def test_a_checkpoint_that_is_behind_its_output_is_an_error(spark, table, tmp_path):
     output = VersionedTable(spark, tmp_path)
     output.append(table("k int", (1,)), batch_id=5)
