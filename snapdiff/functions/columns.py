@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import operator
 from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -76,6 +77,11 @@ def has_key(keys: Iterable[str]) -> Column:
     return all_of(F.isnotnull(name) for name in quoted(keys))
 
 
+def date_literal(day: date | None) -> Column:
+    """A constant date. ``F.lit`` goes through Java's older calendar, and fails on sentinels such as 0001-01-01."""
+    return F.lit(day.isoformat() if day else None).cast("date")
+
+
 def array_literal(values: Iterable, element_type: str) -> Column:
     """A constant array. It reaches the JVM as one text, whereas ``F.lit`` takes several calls per element."""
     return F.from_json(F.lit(json.dumps(list(values), default=str)), f"array<{element_type}>")

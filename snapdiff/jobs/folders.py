@@ -35,7 +35,8 @@ def sync_folders(table: VersionedTable, wanted: DataFrame) -> DataFrame:
     actions = report.collect()
     changed = [row[0] for row in actions if row.action != "kept"]
     if changed:
-        is_changed = folder.isin([value for value in changed if value is not None])
+        kind = report.schema[0].dataType
+        is_changed = folder.isin([F.lit(str(value)).cast(kind) for value in changed if value is not None])
         rows = wanted.where(is_changed | folder.isNull() if None in changed else is_changed)
         table.replace_partitions(balanced_repartition(rows, table.partition_by), changed)
     return inline_table(table.spark, actions, report.schema)

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapdiff.functions.columns import date_literal
 from snapdiff.operators.alignment import conform
 from snapdiff.operators.archive import Archive
 from snapdiff.operators.history import history_from_archive, merge_snapshot, period_changes, splice_snapshot
@@ -68,5 +69,6 @@ class ArchiveHistory:
         repaired = splice_snapshot(old, snapshot, self._keys, day, next_day)
         self.table.overwrite(repaired, dates=[str(known) for known in sorted({*dates, day})])
         # Only versions that touch the snapshot's period can have changed.
-        nearby = (F.col("valid_from") <= (next_day or day)) & (F.isnull("valid_to") | (F.col("valid_to") >= day))
+        start, end = date_literal(day), date_literal(next_day or day)
+        nearby = (F.col("valid_from") <= end) & (F.isnull("valid_to") | (F.col("valid_to") >= start))
         return period_changes(old.where(nearby), self.table.read().where(nearby), self._keys)

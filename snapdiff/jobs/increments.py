@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from snapdiff.functions.columns import quoted
 from snapdiff.labels import COUNT_NAMES, STALE, flag_counts, has_flag, load_time_column
 from snapdiff.operators.arrivals import label_days
-from snapdiff.operators.feed import batch_dates
+from snapdiff.operators.feed import batch_dates, in_batches
 from snapdiff.operators.merging import apply_changes
 from snapdiff.operators.rollback import rollback_corrections
 from snapdiff.operators.sizing import narrowed_to
@@ -56,7 +56,7 @@ class DailyIncrements:
 
     def _apply(self, feed: DataFrame, days: Sequence[date]) -> None:
         keys, base = self.state.keys, self.state.base.read()
-        records = self.state.conformed(feed.where(F.col("batch_date").between(days[0], days[-1])))
+        records = self.state.conformed(feed.where(in_batches(days)))
         known = narrowed_to(self.state.records.candidates(records), records, keys)
         audit = label_days(records, known, narrowed_to(base, records, keys), keys)
         self.audit.replace_partitions(audit.select("*", load_time_column()), days)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from snapdiff.functions.columns import packed, quoted, values_of
+from snapdiff.functions.columns import date_literal, packed, quoted, values_of
 from snapdiff.functions.digest import DIGEST, fingerprint
 from snapdiff.labels import UNCHANGED, has_flag
 from snapdiff.operators.archive import PLACE, SNAPSHOT_DATE, Archive
@@ -34,7 +34,7 @@ def apply_snapshots(mirror: DataFrame, archive: Archive) -> DataFrame:
     Each key has its latest values, ``first_seen``, ``last_changed`` (when it last arrived or was
     updated), ``is_deleted`` and ``deleted_on``.
     """
-    values, first_date = packed(archive.values), F.lit(archive.dates[0])
+    values, first_date = packed(archive.values), date_literal(archive.dates[0])
     # Whether the first of the new snapshots changed a key is decided against the mirror, below.
     changed_later = (F.col(PLACE) > 1) & ~has_flag(UNCHANGED)
     by_key = archive.trace().groupBy(quoted(archive.keys))

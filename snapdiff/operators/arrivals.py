@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapdiff.functions.columns import has_key, is_true, packed, quoted
+from snapdiff.functions.columns import date_literal, has_key, is_true, packed, quoted
 from snapdiff.functions.digest import DIGEST
 from snapdiff.labels import FLAG, STALE, change_flag
 from snapdiff.operators.feed import BASE_DIGEST, BASE_ROWS, ORDER, base_states, days_late, is_save, last_records
@@ -65,7 +65,7 @@ def label_records(records: DataFrame, known: DataFrame, keys: Sequence[str]) ->
     No record is judged against a stale one. ``known`` holds the last records of earlier runs; both
     inputs are fingerprinted.
     """
-    before_all_batches = F.lit(date.min.isoformat()).cast("date")
+    before_all_batches = date_literal(date.min)
     history = last_records(known, keys).withColumns({"batch_date": before_all_batches, "__is_known": F.lit(True)})
     timeline = Timeline(records.unionByName(history, allowMissingColumns=True), keys, ORDER)
     stale, prior = F.col("overtaken"), F.col("__prior")

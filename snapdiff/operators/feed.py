@@ -12,13 +12,13 @@ Records with a null key are ignored. A *base* is the snapshot that the feed star
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapdiff.functions.columns import column, has_key, is_true, other_columns, packed, quoted
+from snapdiff.functions.columns import column, date_literal, has_key, is_true, other_columns, packed, quoted
 from snapdiff.functions.digest import DIGEST, sole_fingerprint, with_fingerprint
 from snapdiff.labels import DELETE, INSERT, UNCHANGED, change_flag, has_flag
 from snapdiff.operators.alignment import conform
@@ -49,6 +49,11 @@ def days_late() -> Column:
     return F.datediff("batch_date", F.to_date("changed_at"))
 
 
+def in_batches(days: Iterable[date | None]) -> Column:
+    """True for the records that the increments of those days delivered."""
+    return F.col("batch_date").isin([date_literal(day) for day in days])
+
+
 def batch_dates(feed: DataFrame) -> list[date]:
     """The dates of the increments, in order."""
     return sorted(day for (day,) in feed.select("batch_date").distinct().collect())
@@ -96,7 +101,7 @@ def state_as_of(base: DataFrame, feed: DataFrame, keys: Sequence[str], moment: d
     """The table just before ``moment``. ``known_later`` marks rows delivered on that day or after it."""
     # As text, the moment is read in the type of changed_at instead of being shifted to this machine's zone.
     earlier = feed.where(F.col("changed_at") < moment.isoformat())
-    known_later = is_true(F.col("batch_date") >= moment.date()).alias("known_later")
+    known_later = is_true(F.col("batch_date") >= date_literal(moment.date())).alias("known_later")
     return replay(base, earlier, keys).select(*quoted(base.columns), "record_id", known_later)
 
 

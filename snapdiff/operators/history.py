@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapdiff.functions.columns import column, is_true, other_columns, quoted
+from snapdiff.functions.columns import column, date_literal, is_true, other_columns, quoted
 from snapdiff.functions.digest import DIGEST, with_fingerprint
 from snapdiff.labels import DELETE, INSERT, UNCHANGED, UPDATE, change_flag, has_flag
 from snapdiff.operators.archive import PLACE, SNAPSHOT_DATE, Archive
@@ -52,7 +52,7 @@ def merge_snapshot(open_versions: DataFrame, snapshot: DataFrame, keys: Sequence
 
     A key that is null or ambiguous in the snapshot changes nothing.
     """
-    values, today = other_columns(snapshot, keys), F.lit(day)
+    values, today = other_columns(snapshot, keys), date_literal(day)
 
     def version(image: str, valid_from: Column, valid_to: Column) -> Column:
         fields = [column(image, name) for name in values]
@@ -79,7 +79,7 @@ def splice_snapshot(
     out of every version and filled from the snapshot, and equal neighbours are joined again.
     """
     values = other_columns(snapshot, keys)
-    start, end = F.lit(day), F.lit(next_day).cast("date")
+    start, end = date_literal(day), date_literal(next_day)
     valid_from, valid_to = F.col("valid_from"), F.col("valid_to")
 
     def period(first: Column, last: Column) -> Column:
@@ -108,7 +108,8 @@ def period_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataF
 
 def valid_on(history: DataFrame, day: date) -> DataFrame:
     """The versions in force on a date."""
-    return history.where((F.col("valid_from") <= day) & (F.isnull("valid_to") | (F.col("valid_to") > day)))
+    then = date_literal(day)
+    return history.where((F.col("valid_from") <= then) & (F.isnull("valid_to") | (F.col("valid_to") > then)))
 
 
 def _merge_adjacent(periods: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapdiff.functions.columns import column, other_columns, packed, quoted
+from snapdiff.functions.columns import column, date_literal, other_columns, packed, quoted
 from snapdiff.functions.digest import DIGEST
 from snapdiff.labels import DELETE, FLAG, UNCHANGED, change_flag, has_flag
 from snapdiff.operators.alignment import conform
@@ -26,7 +26,7 @@ def rollback_corrections(base: DataFrame, feed: DataFrame, keys: Sequence[str],
     its rows there, and a key to delete has one row without values.
     """
     base = conform(base, payload(feed).schema)
-    is_bad = F.col("batch_date").eqNullSafe(bad_batch)
+    is_bad = F.col("batch_date").eqNullSafe(date_literal(bad_batch))
     bad = feed.where(is_bad)
     base, others = narrowed_to(base, bad, keys), narrowed_to(feed.where(~is_bad), bad, keys)
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from snapdiff.functions.columns import other_columns
 from snapdiff.functions.digest import with_row_digest
@@ -12,7 +11,7 @@ from snapdiff.jobs.tables import Snapshot, TableSpec, run_tables
 from snapdiff.labels import FLAG, LOAD_TIME, ROW_HASH
 from snapdiff.operators import explain
 from snapdiff.operators.comparison import Comparison
-from snapdiff.operators.feed import is_save, latest_batch_date, payload
+from snapdiff.operators.feed import in_batches, is_save, latest_batch_date, payload
 from snapdiff.plans import staff
 from snapdiff.plans.staff import ASSIGNMENT_KEY, EMPLOYEE_KEY, GRANT_KEY, SIDES
 from snapdiff.sources.audit import write_ordered_audit
@@ -82,7 +81,7 @@ def small_previous_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def small_current_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label the saves of the latest increment against the whole previous snapshot."""
     base, feed = staff.base_and_feed(spark, data_dir)
-    saves = feed.where((F.col("batch_date") == latest_batch_date(feed)) & is_save())
+    saves = feed.where(in_batches([latest_batch_date(feed)]) & is_save())
     return Comparison(base, payload(saves), EMPLOYEE_KEY, small_side="curr").audit()
 
 

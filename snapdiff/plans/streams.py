@@ -9,10 +9,9 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from snapdiff.labels import FLAG
-from snapdiff.operators.feed import batch_dates
+from snapdiff.operators.feed import batch_dates, in_batches
 from snapdiff.plans import staff
 from snapdiff.plans.staff import EMPLOYEE_KEY, FEED_SCHEMA, ROSTER_SCHEMA
 from snapdiff.sources.scratch import scratch_folder
@@ -70,7 +69,7 @@ def stream_snapshot_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def _replay_feed(spark: SparkSession, data_dir: str, job: StreamJob) -> DataFrame:
     feed, landing = staff.feed(spark, data_dir), scratch_folder(spark, "landing")
     for number, days in enumerate(_deliveries(batch_dates(feed)), start=1):
-        feed.where(F.col("batch_date").isin(days)).write.parquet(f"{landing}/delivery-{number}")
+        feed.where(in_batches(days)).write.parquet(f"{landing}/delivery-{number}")
         job.catch_up(read_increments(spark, landing, FEED_SCHEMA))
     return job.result()
 

@@ -44,7 +44,7 @@ ASSIGNMENT = {
     "name": TEXTS,
     "weekly_hours": [None, 8, 40],
     "pay_band": [None, 4, 5],
-    "start_date": [None, date(1970, 1, 1), date(2024, 1, 31), date(2024, 3, 1), date(2024, 4, 30), date(2031, 2, 3)],
+    "start_date": [None, date.min, date(1970, 1, 1), date(2024, 1, 31), date(2024, 3, 1), date(2024, 4, 30), date.max],
 }
 PROFILE = {
     "hired_on": [None, date(1970, 1, 1), date(2020, 2, 29)],

@@ -126,6 +126,16 @@ def test_a_history_keeps_its_layout_and_refuses_what_does_not_fit_it(spark, tabl
         history.merge(table("k int, v int, w int", (1, 4, 0)), MAR)
 
 
+def test_snapshots_may_have_any_date(spark, table, tmp_path):
+    # The second date lies in the days that the Gregorian reform skipped.
+    dates = [date.min, date(1582, 10, 10), date.max]
+    rows = table("k int, v int, snapshot_date date", *((1, number, day) for number, day in enumerate(dates)))
+    audit = backfill_audit(Archive(rows, ["k"]), str(tmp_path / "audit"))
+    assert bag(audit) == bag([(dates[0], 1, 0, "I"), (dates[1], 1, 1, "U"), (dates[2], 1, 2, "U")])
+    mirror = sync_mirror(VersionedTable(spark, tmp_path / "mirror"), rows, ["k"])
+    assert bag(mirror) == bag([(1, 2, date.min, date.max, False, None)])
+
+
 def test_an_archive_needs_a_date_for_every_row(table):
     for rows in (table("k int, snapshot_date date", (1, None)), table("k int, snapshot_date string", (1, "June"))):
         with pytest.raises(ValueError, match="snapshot_date"):
