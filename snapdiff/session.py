@@ -14,7 +14,7 @@ _CALL_SITES = "spark.python.sql.dataFrameDebugging.enabled"
 
 
 def session_conf(adaptive: bool = True, auto_broadcast_bytes: int = AUTO_BROADCAST_BYTES) -> dict[str, str]:
-    """Recommended settings. Results depend on none of them, nor on ANSI mode or the session time zone."""
+    """Recommended settings. They affect speed and file formats, never which rows come out."""
     switch = "true" if adaptive else "false"
     return {
         "spark.sql.adaptive.enabled": switch,
