@@ -22,6 +22,11 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The path with its scheme and authority, for libraries that do not know Hadoop's default file system."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """True if there is a file or folder here."""
         system, path = self._resolve()
