@@ -35,18 +35,24 @@ STEM_LETTERS = (3, 5, 7)
 PAIR_DISTANCES = (1, 2, 3)
 # A feature must be in so many toxic examples, and differ between the labels by so large a G statistic.
 MIN_SUPPORT = 2
-MIN_EVIDENCE = 12.0
+MIN_EVIDENCE = 10.0
 
 
 class Ftrl(NamedTuple):
-    """The settings of the optimiser. A coordinate's rate is ``alpha / (beta + norm of its past gradients)``."""
+    """The settings of the optimiser. A coordinate's rate is ``alpha / (beta + norm of its past gradients)``.
+
+    Each step hides the share ``dropout`` of the features. Abusive words tend to come together, and without
+    that none of them would learn to count on its own. The penalty ``l1`` is charged once per pass over the
+    examples, so that it does not fade when a small set is passed over many times.
+    """
 
     alpha: float = 0.5
     beta: float = 1.0
-    l1: float = 1.0
+    l1: float = 0.5
     l2: float = 0.1
+    dropout: float = 0.25
     batch_size: int = 16
-    steps: int = 10_000
+    steps: int = 5000
 
 
 class ToxicityModel(NamedTuple):
@@ -112,19 +118,20 @@ def fit_ftrl(rows: pa.ListArray, labels: np.ndarray, scales: np.ndarray, ftrl: F
         return np.zeros(len(scales)), -np.inf
     offsets, listed = rows.offsets.to_numpy(), rows.values.to_numpy()
     bias, scales = len(scales), np.append(scales, 1.0)
-    l1 = np.append(np.full(bias, ftrl.l1), 0.0)
+    members, chance = np.arange(min(ftrl.batch_size, len(rows))), np.random.default_rng(0)
+    l1 = np.append(np.full(bias, ftrl.l1 * ftrl.steps * len(members) / len(rows)), 0.0)
     pull, norm = np.zeros((2, bias + 1))
 
     def weights_of(columns: np.ndarray) -> np.ndarray:
         shrunk = np.sign(pull[columns]) * np.maximum(np.abs(pull[columns]) - l1[columns], 0)
         return -shrunk / ((ftrl.beta + norm[columns]) / ftrl.alpha + ftrl.l2)
 
-    members = np.arange(min(ftrl.batch_size, len(rows)))
     for step in range(ftrl.steps):
         batch = (step * len(members) + members) % len(rows)
         lengths = offsets[batch + 1] - offsets[batch]
-        owners = np.append(np.repeat(members, lengths), members)
-        entries = np.append(listed[ranges(offsets[batch], lengths)], np.full(len(members), bias))
+        shown = chance.random(lengths.sum()) >= ftrl.dropout
+        owners = np.append(np.repeat(members, lengths)[shown], members)
+        entries = np.append(listed[ranges(offsets[batch], lengths)[shown]], np.full(len(members), bias))
         columns, places = np.unique(entries, return_inverse=True)
         weights = weights_of(columns)
         errors = _sigmoid(np.bincount(owners, (weights * scales[columns])[places])) - labels[batch]
