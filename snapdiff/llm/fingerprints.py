@@ -29,8 +29,8 @@ LENGTH_MASK = 0xFFFF
 
 def fingerprint(text: Column | str, normal_bytes: int = 64) -> Column:
     """The fingerprint of a whole text, as a sorted array of numbers; empty for a null or empty text."""
-    if not SPREAD * SPREAD <= normal_bytes <= LENGTH_MASK // SPREAD:
-        raise ValueError(f"normal_bytes must be between {SPREAD * SPREAD} and {LENGTH_MASK // SPREAD}")
+    if not SPREAD * GEAR_BITS <= normal_bytes <= LENGTH_MASK // SPREAD:
+        raise ValueError(f"normal_bytes must be between {SPREAD * GEAR_BITS} and {LENGTH_MASK // SPREAD}")
     return text_function(partial(_fingerprints, normal_bytes), "array<long>")(text)
 
 
