@@ -93,7 +93,7 @@ def _past_updates(base: DataFrame, feed: DataFrame, keys: Sequence[str]) -> Data
     # A row of the base has null in the order columns, which puts it first.
     start = unambiguous_rows(base, keys).select(*quoted(keys), image)
     timeline = Timeline(saves.unionByName(start, allowMissingColumns=True), keys, ORDER)
-    return timeline.with_columns(timeline.rows, before=Preceding(F.col("after"))).where("before IS NOT NULL")
+    return timeline.with_columns(before=Preceding(F.col("after"))).rows.where("before IS NOT NULL")
 
 
 def _traits(pairs: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:

@@ -20,7 +20,7 @@ from snapdiff.operators.timeline import LeastAfter, Preceding, Timeline, earlier
 
 def arrival_report(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per increment: rows ``delivered``, distinct records, and those that were keyless, late or overtaken."""
-    keyed = _with_overtaken(Timeline(feed, keys, ORDER, carry=["batch_date"])).select("batch_date", *ORDER, "overtaken")
+    keyed = _with_overtaken(Timeline(feed, keys, ORDER, carry=["batch_date"])).rows.drop(*keys)
     keyless = feed.where(~has_key(keys)).select("batch_date", *ORDER).distinct().withColumn("keyless", F.lit(True))
     records = keyed.unionByName(keyless, allowMissingColumns=True).groupBy("batch_date")
     figures = records.agg(
@@ -62,15 +62,15 @@ def label_days(records: DataFrame, known: DataFrame, base: DataFrame, keys: Sequ
 def label_records(records: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Label every record against its key's preceding record, which ``prior_record_id`` names.
 
-    No record is judged against a stale one. ``known`` holds the last records of earlier runs; both
-    inputs are fingerprinted.
+    No record is judged against a stale one. ``records`` must hold whole batch dates, and ``known`` each
+    key's last record of all earlier ones. Both are fingerprinted.
     """
     before_all_batches = date_literal(date.min)
-    history = last_records(known, keys).withColumns({"batch_date": before_all_batches, "__is_known": F.lit(True)})
+    history = known.withColumns({"batch_date": before_all_batches, "__is_known": F.lit(True)})
     timeline = Timeline(records.unionByName(history, allowMissingColumns=True), keys, ORDER)
     stale, prior = F.col("overtaken"), F.col("__prior")
     version = F.when(~stale, packed(["record_id", "is_deleted", DIGEST]))
-    rows = timeline.with_columns(_with_overtaken(timeline), __prior=Preceding(version))
+    rows = _with_overtaken(timeline).with_columns(__prior=Preceding(version)).rows
     flag = change_flag(~prior["is_deleted"], is_save(), prior[DIGEST] == F.col(DIGEST))
     return rows.where(F.isnull("__is_known")).select(
         *quoted(records.columns),
@@ -79,6 +79,7 @@ def label_records(records: DataFrame, known: DataFrame, keys: Sequence[str]) ->
     )
 
 
-def _with_overtaken(timeline: Timeline) -> DataFrame:
-    rows = timeline.with_columns(timeline.rows, __soonest=LeastAfter(F.col("batch_date")))
-    return rows.withColumn("overtaken", is_true(F.col("__soonest") < F.col("batch_date")))
+def _with_overtaken(timeline: Timeline) -> Timeline:
+    overtaken = is_true(F.col("__soonest") < F.col("batch_date"))
+    dated = timeline.with_columns(__soonest=LeastAfter(F.col("batch_date")))
+    return dated.transform(lambda rows: rows.withColumn("overtaken", overtaken))

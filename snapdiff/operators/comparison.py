@@ -17,8 +17,17 @@ from snapdiff.functions.numbers import convert
 from snapdiff.labels import DELETE, FLAG, INSERT, UNCHANGED, UPDATE, change_flag, load_time_column, run_time
 from snapdiff.operators.alignment import Side, align, schema_drift
 from snapdiff.operators.copies import may_be_flooded, repeat_rows
-from snapdiff.operators.sizing import fits_broadcast, is_small, narrowed_to
-from snapdiff.operators.skew import HotKeys, JoinSide, balanced_join, find_hot_keys, lookup, still_hot
+from snapdiff.operators.sizing import fits_broadcast, is_known_empty, is_small, measure_join_side, narrowed_to
+from snapdiff.operators.skew import (
+    NO_KEY,
+    PAIRS_PER_ROW,
+    HotPairs,
+    balanced_join,
+    find_hot_keys,
+    find_hot_pairs,
+    lookup,
+    still_hot,
+)
 from snapdiff.operators.validation import check_free_names
 
 log = logging.getLogger(__name__)
@@ -112,13 +121,14 @@ class Comparison:
 
     def unchanged(self) -> DataFrame:
         """The current row of each matching pair that is equal. Rows are joined by digest, so no other pair forms."""
-        curr = self._keyed(self.curr, "*", self._curr_digest.alias(DIGEST))
-        return self._delivered(self._join(curr, self._prev_rows(), "inner", by_digest=True), F.lit(UNCHANGED))
+        curr, prev = self._keyed(self.curr, "*", self._curr_digest.alias(DIGEST)), self._prev_rows()
+        pairs = self._join(curr, prev, "inner", self._suits_broadcast(prev), by_digest=True)
+        return self._delivered(pairs, F.lit(UNCHANGED))
 
     def deletes(self) -> DataFrame:
         """The key of each previous row that the current table lacks. Meaningful for full snapshots only."""
         rows, remaining = self._keyed(self.prev, *self._prev_keys_as_current()), self._keyed(self.curr).distinct()
-        gone = lookup(rows, remaining, self._join_keys, "left_anti", self._prev_hot)
+        gone = lookup(rows, remaining, self._join_keys, "left_anti")
         return self._delivered(gone.unionByName(self.curr.rows.limit(0), allowMissingColumns=True), F.lit(DELETE))
 
     def split(self) -> ChangeSet:
@@ -140,7 +150,8 @@ class Comparison:
         The result has the current table's columns, ``IN_PREV`` and ``IN_CURR``, and in ``CARRIED`` the
         value of ``carry`` for the previous row.
         """
-        return self._join(self._keyed(self.curr, "*"), self._prev_rows(carry), how)
+        prev = self._prev_rows(carry)
+        return self._join(self._keyed(self.curr, "*"), prev, how, how != "full" and self._suits_broadcast(prev))
 
     def differing_matches(self, carry: Column | None = None) -> DataFrame:
         """Like :meth:`matches`, but only the matching pairs that differ.
@@ -148,28 +159,35 @@ class Comparison:
         Where a key may repeat very often, equal previous rows are counted instead of paired, so that the
         work follows the size of the result and not the number of equal pairs.
         """
-        differs = ~self._equals_match
-        if not may_be_flooded(self.prev.rows, self._prev_hot):
-            return self.matches("inner", carry).where(differs)
+        curr, prev, differs = self._keyed(self.curr, "*"), self._prev_rows(carry), ~self._equals_match
+        if self._suits_broadcast(prev):
+            return self._join(curr, prev, "inner", broadcast=True).where(differs)
+        if not self._prev_multiplies:
+            return self._join(curr, prev, "inner", broadcast=False).where(differs)
         kept = [] if carry is None else [F.first(CARRIED).alias(CARRIED)]
-        variants = self._prev_rows(carry).groupBy(*self._join_keys, DIGEST).agg(F.count("*").alias("__copies"), *kept)
-        pairs = self._join(self._keyed(self.curr, "*"), variants, "inner").where(differs)
-        return repeat_rows(pairs, "__copies", spread=bool(self._prev_hot))
-
-    def _join(self, curr: DataFrame, prev: DataFrame, how: str, by_digest: bool = False) -> DataFrame:
-        """Broadcast the previous side if it is small, and otherwise shuffle both with their hot keys salted."""
+        variants = prev.groupBy(*self._join_keys, DIGEST).agg(F.count("*").alias("__copies"), *kept)
+        return repeat_rows(self._join(curr, variants, "inner", broadcast=False).where(differs), "__copies")
+
+    def _suits_broadcast(self, prev: DataFrame) -> bool:
+        """True if the previous side seems or is said to be small, measures so, and multiplies no hot key."""
+        if is_known_empty(prev):
+            return True
+        if not (self._small_side == "prev" or is_small(prev)):
+            return False
+        fits, most_rows = measure_join_side(prev, self._join_keys)
+        return fits and not (most_rows > PAIRS_PER_ROW and self._prev_multiplies)
+
+    def _join(self, curr: DataFrame, prev: DataFrame, how: str, broadcast: bool, by_digest: bool = False) -> DataFrame:
+        """Broadcast the previous side, or shuffle both with their hot keys salted."""
         keys = [*self._join_keys, DIGEST] if by_digest else self._join_keys
         curr, prev = curr.withColumn(IN_CURR, F.lit(True)), prev.withColumn(IN_PREV, F.lit(True))
+        if broadcast:
+            return curr.join(F.broadcast(prev), keys, how)
         if how != "full":
-            if is_small(prev):
-                return curr.join(prev, keys, how)
-            if self._small_side == "prev" and fits_broadcast(prev):
-                return curr.join(F.broadcast(prev), keys, how)
-            prev = self._narrowed(prev)
-        curr_hot = still_hot(curr, keys, self._curr_hot) if by_digest else self._curr_hot
-        left = JoinSide(curr, curr_hot, spread_by=[self._curr_digest])
-        right = JoinSide(prev, still_hot(prev, keys, self._prev_hot), spread_by=[DIGEST])
-        return balanced_join(left, right, keys, how)
+            # Left alone, Spark would broadcast a side that only seems small.
+            prev = prev.hint("merge") if is_small(prev) else self._narrowed(prev)
+        regrouped = by_digest or "__copies" in prev.columns
+        return balanced_join(curr, prev, keys, how, None if regrouped and may_be_flooded(self._hot) else self._hot)
 
     def _keyed(self, side: Side, *columns: Column | str) -> DataFrame:
         """The join keys of a side, and further ``columns``."""
@@ -208,21 +226,20 @@ class Comparison:
         return self._digest_of(self.curr.values.values())
 
     @cached_property
-    def _prev_hot(self) -> HotKeys:
-        return find_hot_keys(self._keyed(self.prev, "*"), self._join_keys)
+    def _hot(self) -> HotPairs:
+        return find_hot_pairs(self._keyed(self.curr), self._keyed(self.prev), self._join_keys)
 
-    @cached_property
-    def _curr_hot(self) -> HotKeys:
-        return find_hot_keys(self._keyed(self.curr, "*"), self._join_keys)
+    @property
+    def _prev_multiplies(self) -> bool:
+        """True if some hot key has so many previous rows that its pairs outweigh its current rows."""
+        return any(prev_rows > PAIRS_PER_ROW for key, (_, prev_rows) in self._hot.items() if key != NO_KEY)
 
 
-def label_against_digests(
-    rows: DataFrame, stored: DataFrame, keys: Sequence[str], exists: Column | None = None
-) -> DataFrame:
+def label_against_digests(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``cdc_flag`` and ``match_count`` to rows with a digest, given stored (key, digest) pairs.
 
     Two lookups take the place of pairing rows up, so the work is linear however often a key repeats
-    on both sides. ``exists`` is false for rows that announce a deletion.
+    on both sides.
     """
     variant = [*keys, DIGEST]
     hot_keys = find_hot_keys(rows, keys)
@@ -230,5 +247,5 @@ def label_against_digests(
     counts = stored.groupBy(quoted(keys)).agg(F.count("*").alias("match_count"))
     variants = stored.select(quoted(variant)).distinct().withColumn("__equal", F.lit(True))
     found = lookup(lookup(rows, counts, keys, hot=hot_keys), variants, variant, hot=hot_variants)
-    flag = change_flag(F.isnotnull("match_count"), F.lit(True) if exists is None else exists, F.col("__equal"))
+    flag = change_flag(F.isnotnull("match_count"), F.lit(True), F.col("__equal"))
     return found.withColumns({FLAG: flag, "match_count": F.coalesce("match_count", F.lit(0))}).drop("__equal")

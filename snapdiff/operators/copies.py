@@ -7,21 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapdiff.functions.columns import hashable_columns, other_columns, packed, quoted
-from snapdiff.operators.sizing import is_small
-from snapdiff.operators.skew import NO_KEY, HotKeys
+from snapdiff.functions.columns import other_columns, packed, quoted
+from snapdiff.operators.skew import NO_KEY, HotKeys, HotPairs
 from snapdiff.session import shuffle_partitions
 
 # How many copies of one row a task makes at a time.
 LOT_ROWS = 10_000
 
 
-def may_be_flooded(rows: DataFrame, hot: HotKeys) -> bool:
-    """True unless the table's ``hot`` keys show that no row with a key has very many copies.
-
-    Copies compress to almost nothing, so they can hide in a table that is too small to be sampled.
-    """
-    return bool(hot.keys() - {NO_KEY}) or is_small(rows)
+def may_be_flooded(hot: HotKeys | HotPairs) -> bool:
+    """True unless the ``hot`` keys show that no row with a key has very many copies."""
+    return bool(hot.keys() - {NO_KEY})
 
 
 def merge_copies(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
@@ -46,11 +42,9 @@ def drop_copies(rows: DataFrame, group: Sequence[str], order: Sequence[str], flo
     return marked.where("NOT __is_copy").drop("__is_copy")
 
 
-def repeat_rows(rows: DataFrame, times: str, spread: bool) -> DataFrame:
-    """Each row as often as its column ``times`` says. With ``spread``, many tasks share a very frequent row."""
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its column ``times`` says. Many tasks share a very frequent row."""
     lots = rows.withColumn("__lot", F.explode(F.sequence(F.lit(0), F.col(times) - 1, F.lit(LOT_ROWS))))
-    if spread:
-        place = F.hash(F.spark_partition_id(), *hashable_columns(lots))
-        lots = lots.withColumn("__place", place).repartition(shuffle_partitions(rows.sparkSession), "__place")
+    lots = lots.repartition(shuffle_partitions(rows.sparkSession))
     lot_rows = F.least(F.col(times) - F.col("__lot"), F.lit(LOT_ROWS))
     return lots.withColumn("__lot", F.explode(F.sequence(F.lit(1), lot_rows))).drop("__lot", "__place", times)

@@ -31,14 +31,15 @@ def history_from_archive(archive: Archive) -> DataFrame:
 def history_from_feed(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One version per record that really changes its key, whenever and however often it was delivered."""
     values = other_columns(feed, [*keys, *ENVELOPE])
-    timeline = Timeline(feed, keys, ORDER)
     state = F.struct("is_deleted", DIGEST)
-    records = timeline.with_columns(with_fingerprint(timeline.rows, values), __prior=Preceding(state))
-    turning_points = records.where(F.col("is_deleted") | ~state.eqNullSafe(F.col("__prior")))
-    dated = timeline.with_columns(
-        turning_points, valid_to=Following(F.col("changed_at")), __earlier=SumBefore(is_save().cast("int"))
+    turning_points = (
+        Timeline(feed, keys, ORDER)
+        .transform(lambda records: with_fingerprint(records, values))
+        .with_columns(__prior=Preceding(state))
+        .transform(lambda records: records.where(F.col("is_deleted") | ~state.eqNullSafe(F.col("__prior"))))
+        .with_columns(valid_to=Following(F.col("changed_at")), __earlier=SumBefore(is_save().cast("int")))
     )
-    return dated.where(is_save()).select(
+    return turning_points.rows.where(is_save()).select(
         *quoted(keys),
         F.expr("int(coalesce(__earlier, 0) + 1) AS version_no"),
         *quoted(values),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from snapdiff.functions.columns import other_columns, packed, quoted, values_of
 from snapdiff.functions.digest import fingerprint
 from snapdiff.labels import DELETE, FLAG, INSERT, UPDATE, has_flag
-from snapdiff.operators.skew import JoinSide, balanced_join, find_hot_keys, lookup
+from snapdiff.operators.skew import balanced_join, find_hot_keys, lookup
 
 
 def apply_changes(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -29,10 +29,10 @@ def upsert(target: DataFrame, increment: DataFrame, keys: Sequence[str]) -> Data
     row, digest = packed(values), fingerprint(values_of(increment, values))
     stored = target.select(*quoted(keys), row.alias("__old"), digest.alias("__old_digest"), FLAG)
     offered = increment.select(*quoted(keys), row.alias("__new"), digest.alias("__new_digest"))
-    left = JoinSide(stored, find_hot_keys(target, keys), spread_by=["__old_digest"])
+    hot = {key: (rows, 1) for key, rows in find_hot_keys(target, keys).items()}
     flag = F.when(F.isnull("__old"), INSERT).when(F.expr("__old_digest != __new_digest"), UPDATE).otherwise(F.col(FLAG))
     return (
-        balanced_join(left, JoinSide(offered, hot={}), keys, "full")
+        balanced_join(stored, offered, keys, "full", hot)
         .select(*quoted(keys), F.coalesce("__new", "__old").alias("__row"), flag.alias(FLAG))
         .select("*", "__row.*")
         .select(quoted(target.columns))

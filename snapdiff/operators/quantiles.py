@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapdiff.functions.columns import array_literal, column, quoted
-from snapdiff.operators.alignment import Side, align
+from snapdiff.operators.alignment import align
 from snapdiff.operators.copies import may_be_flooded
-from snapdiff.operators.skew import JoinSide, balanced_join, find_hot_keys, still_hot
+from snapdiff.operators.skew import balanced_join, find_hot_pairs
 
 # A distribution is summed up by this many evenly spaced quantiles.
 QUANTILE_POINTS = 200
@@ -23,13 +23,15 @@ def delta_quantiles(
 
     ``pair_count`` is exact, and ranks are off by at most about half a percent.
     """
-    old, new = align(prev, curr, keys)
-    left = _weighted(new, "__new", column(amount), column(by).alias("__group"))
-    right = _weighted(old, "__old", column(amount))
+    old, new = (side.rows.withColumns(side.keys) for side in align(prev, curr, keys))
+    hot = find_hot_pairs(new, old, keys)
+    flooded = may_be_flooded(hot)
+    left = _weighted(new.select(*quoted(keys), column(amount).alias("__new"), column(by).alias("__group")), flooded)
+    right = _weighted(old.select(*quoted(keys), column(amount).alias("__old")), flooded)
     deltas = (
-        balanced_join(left, right, keys, "inner")
+        balanced_join(left, right.withColumnRenamed("__rows", "__old_rows"), keys, "inner", None if flooded else hot)
         .where("__new != __old")
-        .selectExpr("__group AS group", "__new - __old AS value", "__old_rows * __new_rows AS weight")
+        .selectExpr("__group AS group", "__new - __old AS value", "__old_rows * __rows AS weight")
     )
     return weighted_quantiles(deltas, percents).toDF(by, "pct", "pair_count", f"{amount}_delta")
 
@@ -59,14 +61,8 @@ def weighted_quantiles(rows: DataFrame, percents: Sequence[int]) -> DataFrame:
     )
 
 
-def _weighted(side: Side, name: str, amount: Column, *others: Column) -> JoinSide:
-    """A side's amounts as ``name``, with a weight ``<name>_rows``. Frequent copies are counted rather than paired."""
-    keys = list(side.keys)
-    rows = side.rows.withColumns(side.keys)
-    hot = find_hot_keys(rows, keys)
-    amounts = rows.select(*quoted(keys), amount.alias(name), *others)
-    if may_be_flooded(rows, hot):
-        amounts = amounts.groupBy(quoted(amounts.columns)).agg(F.count("*").alias(f"{name}_rows"))
-    else:
-        amounts = amounts.withColumn(f"{name}_rows", F.lit(1).cast("bigint"))
-    return JoinSide(amounts, still_hot(amounts, keys, hot), spread_by=[name])
+def _weighted(rows: DataFrame, flooded: bool) -> DataFrame:
+    """Add the weight ``__rows``. Where copies may be frequent, they are counted rather than paired."""
+    if flooded:
+        return rows.groupBy(quoted(rows.columns)).agg(F.count("*").alias("__rows"))
+    return rows.withColumn("__rows", F.lit(1).cast("bigint"))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapdiff.functions.columns import quoted, values_of
+from snapdiff.functions.columns import has_key, quoted, values_of
 from snapdiff.functions.equality import framed_text
 from snapdiff.session import broadcast_bytes
 
@@ -18,16 +18,27 @@ ROW_OVERHEAD_BYTES = 64
 def is_small(rows: DataFrame) -> bool:
     """True if Spark would broadcast the rows of its own accord, or knows that there are none. No job runs.
 
-    This is the estimate that ``explain("cost")`` prints; PySpark has no public accessor for it.
+    The estimate goes by compressed bytes, so a table that is small in this sense can hide a flood of copies.
     """
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= max(threshold, 0)
+    return _estimated_bytes(rows) <= max(threshold, 0)
+
+
+def is_known_empty(rows: DataFrame) -> bool:
+    """True if Spark knows without a job that there are no rows."""
+    return _estimated_bytes(rows) == 0
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure the rows with one job, and tell whether they are within ``spark.snapdiff.broadcastBytes``."""
-    row_bytes = F.octet_length(framed_text(values_of(rows, rows.columns))) + ROW_OVERHEAD_BYTES
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes(rows.sparkSession)
+    return (rows.agg(F.sum(_row_bytes(rows))).first()[0] or 0) <= broadcast_bytes(rows.sparkSession)
+
+
+def measure_join_side(rows: DataFrame, keys: Sequence[str]) -> tuple[bool, int]:
+    """Whether the rows fit a broadcast, and the most rows that a non-null key has."""
+    per_key = rows.groupBy(quoted(keys)).agg(F.sum(_row_bytes(rows)).alias("__bytes"), F.count("*").alias("__rows"))
+    size, most = per_key.agg(F.sum("__bytes"), F.max(F.when(has_key(keys), F.col("__rows")))).first()
+    return (size or 0) <= broadcast_bytes(rows.sparkSession), most or 0
 
 
 def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -40,3 +51,12 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Data
     if is_small(rows) or not fits_broadcast(wanted_keys):
         return rows
     return rows.join(F.broadcast(wanted_keys), list(keys), "left_semi").select(quoted(rows.columns))
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """What ``explain("cost")`` prints; PySpark has no public accessor for it."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _row_bytes(rows: DataFrame) -> Column:
+    return F.octet_length(framed_text(values_of(rows, rows.columns))) + ROW_OVERHEAD_BYTES

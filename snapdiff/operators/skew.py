@@ -1,44 +1,43 @@
-"""Joins, sorts and repartitioning that stay balanced when one key holds a large share of the rows.
+"""Joins, sorts and repartitioning that stay balanced when one key holds a large share of the rows or pairs.
 
 Adaptive execution splits only one side of an outer join, neither side of a full one, and nothing when
-a side comes straight from an aggregation. So hot keys are found up front, from a sample of the key
-columns, and salted explicitly. The sample steers only where rows go; it never changes a result.
+a side comes straight from an aggregation. It also goes by bytes, and copies compress to almost nothing.
+So hot keys are found up front, from a sample of the key columns, and salted explicitly. The sample
+steers only where rows go; it never changes a result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
-from typing import NamedTuple
+import math
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapdiff.functions.columns import has_key, hashable_columns, quoted
-from snapdiff.operators.sizing import is_small
+from snapdiff.functions.columns import has_key, quoted, values_of
+from snapdiff.functions.digest import fingerprint
+from snapdiff.operators.sizing import is_known_empty, is_small
 from snapdiff.session import hot_key_rows, shuffle_partitions
+from snapdiff.sources.inline import inline_table
 
-# Beyond this many, a key has less than 0.1% of the rows and takes the ordinary path.
-MAX_HOT_KEYS = 1000
 # How many sampled rows are expected of a key that is just hot.
 SAMPLED_ROWS = 50
-SLICES_PER_PARTITION = 4
+# Forming so many pairs costs a task about as much as receiving and sorting one row more.
+PAIRS_PER_ROW = 100
+# A key that is just hot is cut into so many slices, and a heavier one into more, up to so many per partition.
+FEWEST_SLICES = 16
+SLICES_PER_PARTITION = 8
 # The hash of every key that contains null. Such rows match nothing, so they need no partners nearby.
 NO_KEY = 0
 
-_SLICE = "__slice"
-_LEFT_COPY = "__left_copy"
-_RIGHT_COPY = "__right_copy"
+_SLICE, _CUT, _COPIED = "__slice", "__cut", "__copied"
+_LEFT_COPY, _RIGHT_COPY = "__left_copy", "__right_copy"
 
 HotKeys = Mapping[int, int]
 """The estimated number of rows of each hot key, by :func:`key_hash`."""
-
-
-class JoinSide(NamedTuple):
-    """One input of :func:`balanced_join`. ``spread_by`` are values that tell apart the rows of one key."""
-
-    rows: DataFrame
-    hot: HotKeys
-    spread_by: Sequence[Column | str] = ()
+HotPairs = Mapping[int, tuple[int, int]]
+"""The estimated number of rows on the left and on the right for each hot key of a join."""
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -46,20 +45,22 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.when(has_key(keys), F.xxhash64(*quoted(keys))).otherwise(NO_KEY)
 
 
-def has_hot_key(keys: Sequence[str], hashes: Collection[int]) -> Column:
-    """True for the rows of the given hot keys; never null."""
-    return key_hash(keys).isin(list(hashes)) if hashes else F.lit(False)
+def with_key_figure(rows: DataFrame, keys: Sequence[str], figures: Mapping[int, int], name: str) -> DataFrame:
+    """Add a column with the figure of each row's hot key, or null. The figures travel as a broadcast table."""
+    if not figures:
+        return rows.withColumn(name, F.lit(None).cast("bigint"))
+    table = F.broadcast(inline_table(rows.sparkSession, figures.items(), f"__hash bigint, {name} bigint"))
+    return rows.withColumn("__hash", key_hash(keys)).join(table, "__hash", "left").drop("__hash")
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Find the keys with too many rows for one task. Runs one job over the key columns, unless the table is small."""
-    threshold = hot_key_rows(rows.sparkSession)
-    if threshold <= 0 or is_small(rows):
-        return {}
-    share = min(1.0, SAMPLED_ROWS / threshold)
-    counts = rows.sample(share, seed=0).groupBy(key_hash(keys)).count()
-    heaviest = counts.where(F.col("count") >= threshold * share).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return {hashed: int(count / share) for hashed, count in heaviest.collect()}
+    """Find the keys with too many rows for one task, with one job over the key columns."""
+    return {key: count for key, (count, _) in _sample_heat([rows], keys).items()}
+
+
+def find_hot_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> HotPairs:
+    """Find the keys of a join with too many rows on a side or too many pairs, with one job over the key columns."""
+    return _sample_heat([left, right], keys)
 
 
 def still_hot(rows: DataFrame, keys: Sequence[str], hot_before: HotKeys) -> HotKeys:
@@ -68,30 +69,37 @@ def still_hot(rows: DataFrame, keys: Sequence[str], hot_before: HotKeys) -> HotK
 
 
 def slice_count(rows: DataFrame) -> int:
-    """Into how many pieces a hot key is cut."""
+    """Into how many pieces a hot key is cut at most."""
     return SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
 
 
-def balanced_join(left: JoinSide, right: JoinSide, keys: Sequence[str], how: str) -> DataFrame:
+def balanced_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, hot: HotPairs | None = None
+) -> DataFrame:
     """The rows of an ordinary ``inner``, ``left`` or ``full`` join on ``keys``.
 
     The side with more rows for a hot key is cut into slices, and the other side's rows for that key
-    are copied to every slice.
+    are copied to every slice. Pass ``hot`` if the hot keys are known already.
     """
-    if not (left.hot or right.hot) or not _hash_alike(left.rows, right.rows, keys):
-        return left.rows.join(right.rows, list(keys), how)
-    cut_left = {key for key, count in left.hot.items() if count >= right.hot.get(key, 0)} - {NO_KEY}
-    cut_right = right.hot.keys() - cut_left - {NO_KEY}
-
-    left_rows = _mark_copies(left.rows, right.rows, keys, cut_right, _LEFT_COPY, preserved=how != "inner")
-    right_rows = _mark_copies(right.rows, left.rows, keys, cut_left, _RIGHT_COPY, preserved=how == "full")
-    left_rows = _sliced(left_rows, has_hot_key(keys, {NO_KEY, *cut_left}), F.col(_LEFT_COPY), left.spread_by)
-    right_rows = _sliced(right_rows, has_hot_key(keys, {NO_KEY, *cut_right}), F.col(_RIGHT_COPY), right.spread_by)
-
+    hot = find_hot_pairs(left, right, keys) if hot is None else hot
+    if not hot or not _hash_alike(left, right, keys):
+        return left.join(right, list(keys), how)
+    slices = _slices(left, {key: max(m, n, m * n // PAIRS_PER_ROW) for key, (m, n) in hot.items()})
+    keyless = {NO_KEY: slices.pop(NO_KEY)} if NO_KEY in slices else {}
+    cut_left = {key: count for key, count in slices.items() if hot[key][0] >= hot[key][1]}
+    cut_right = {key: count for key, count in slices.items() if key not in cut_left}
+
+    def side(rows: DataFrame, cut: Mapping, copied: Mapping, partners: DataFrame | None, mark: str) -> DataFrame:
+        sliced = _copied(_cut(rows, keys, cut | keyless), keys, copied, partners).withColumnRenamed(_COPIED, mark)
+        # A fixed number of partitions keeps Spark from merging slices whose few bytes stand for many pairs.
+        return sliced.repartition(shuffle_partitions(rows.sparkSession), *quoted(keys), _SLICE)
+
+    left_rows = side(left, cut_left, cut_right, None if how == "inner" else right, _LEFT_COPY)
+    right_rows = side(right, cut_right, cut_left, left if how == "full" else None, _RIGHT_COPY)
+    joined = left_rows.join(right_rows.hint("merge"), [*keys, _SLICE], how)
     # A copy that finds its slice empty is not unmatched: its partners are in other slices.
-    matched = has_key([_LEFT_COPY, _RIGHT_COPY])
-    joined = left_rows.join(right_rows, [*keys, _SLICE], how).where(matched | ~F.coalesce(_LEFT_COPY, _RIGHT_COPY))
-    return joined.drop(_SLICE, _LEFT_COPY, _RIGHT_COPY)
+    is_real = has_key([_LEFT_COPY, _RIGHT_COPY]) | ~F.coalesce(_LEFT_COPY, _RIGHT_COPY)
+    return joined.where(is_real).drop(_SLICE, _LEFT_COPY, _RIGHT_COPY)
 
 
 def lookup(
@@ -106,14 +114,14 @@ def lookup(
         hot = {} if is_small(table) else find_hot_keys(rows, keys)
     if not hot or not _hash_alike(rows, table, keys):
         return rows.join(table, list(keys), how)
-    is_hot = has_hot_key(keys, hot)
-    copies = _sliced(table.where(has_key(keys)), cut=F.lit(False), copied=is_hot)
-    return _sliced(rows, cut=is_hot, spread_by=hashable_columns(rows)).join(copies, [*keys, _SLICE], how).drop(_SLICE)
+    slices = _slices(rows, hot)
+    copies = _copied(_cut(table.where(has_key(keys)), keys, {}), keys, slices).drop(_COPIED)
+    return _cut(rows, keys, slices).join(copies, [*keys, _SLICE], how).drop(_SLICE)
 
 
 def balanced_repartition(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Bring each key's rows into one partition, or into several if the key is hot."""
-    sliced = _sliced(rows, cut=has_hot_key(keys, find_hot_keys(rows, keys)), spread_by=hashable_columns(rows))
+    sliced = _cut(rows, keys, _slices(rows, find_hot_keys(rows, keys)))
     return sliced.repartition(shuffle_partitions(rows.sparkSession), *quoted(keys), _SLICE).drop(_SLICE)
 
 
@@ -122,38 +130,67 @@ def balanced_sort(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return rows.withColumn(_SLICE, F.spark_partition_id()).orderBy(*order, _SLICE).drop(_SLICE)
 
 
+def _sample_heat(sides: Sequence[DataFrame], keys: Sequence[str]) -> HotPairs:
+    """The keys whose work is above the threshold, and may be more than an eighth of an average partition's.
+
+    No more than ``slice_count`` keys can have such a share, so only that many need to be fetched.
+    """
+    threshold = hot_key_rows(sides[0].sparkSession)
+    if threshold <= 0 or any(map(is_known_empty, sides)):
+        return {}
+    # The second share expects ten rows from each side of a key that is just hot by its pairs.
+    share = min(1.0, max(SAMPLED_ROWS / threshold, 10 / math.sqrt(PAIRS_PER_ROW * threshold)))
+    samples = (
+        rows.sample(share, seed=number).select(key_hash(keys).alias("key"), F.lit(number).alias("side"))
+        for number, rows in enumerate(sides)
+    )
+    estimates = [(F.count_if(F.col("side") == side) / share).alias(name) for side, name in enumerate("mn")]
+    counts = reduce(DataFrame.union, samples).groupBy("key").agg(*estimates)
+    work = F.expr(f"greatest(m, n, IF(key = {NO_KEY}, 0, m * n / {PAIRS_PER_ROW}))")
+    heaviest = counts.where(work >= threshold).orderBy(work.desc()).limit(slice_count(sides[0]))
+    return {key: (round(m), round(n)) for key, m, n in heaviest.collect()}
+
+
+def _slices(rows: DataFrame, work: Mapping[int, int]) -> dict[int, int]:
+    """How many slices each key gets for its work, which is counted in rows."""
+    threshold, most = max(1, hot_key_rows(rows.sparkSession)), slice_count(rows)
+    return {key: min(most, FEWEST_SLICES * amount // threshold + 1) for key, amount in work.items()}
+
+
 def _hash_alike(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> bool:
     """True if keys that match also have equal hashes, which salting relies on."""
     left_types, right_types = dict(left.dtypes), dict(right.dtypes)
     return all(left_types[key] == right_types[key] and "collate" not in left_types[key] for key in keys)
 
 
-def _mark_copies(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], cut_in_other: Collection[int], mark: str, preserved: bool
-) -> DataFrame:
-    """Add a column that says which rows must reach every slice.
+def _cut(rows: DataFrame, keys: Sequence[str], slices: Mapping[int, int]) -> DataFrame:
+    """Deal the rows of the given keys to their slices in turn, so that even equal rows part. The rest get slice 0.
 
-    On a side whose unmatched rows are kept, a hash is not proof enough: only rows whose very key the
-    other side has are marked. What is broadcast for that is one row for each of at most ``MAX_HOT_KEYS``.
+    Each task first sorts these rows by their content. If it is run again after an executor is lost, it
+    therefore sends the same rows to the same places, in whatever order they reach it.
     """
-    is_hot = has_hot_key(keys, cut_in_other)
-    if not (preserved and cut_in_other):
-        return rows.withColumn(mark, is_hot)
-    present = other.where(is_hot).select(*quoted(keys), F.lit(True).alias(mark)).distinct()
-    return rows.join(F.broadcast(present), list(keys), "left").withColumn(mark, F.isnotnull(mark))
+    if not slices:
+        return rows.withColumn(_SLICE, F.lit(0).cast("bigint"))
+    content = F.when(F.isnotnull(_CUT), fingerprint(values_of(rows, rows.columns))["high"])
+    ordered = with_key_figure(rows, keys, slices, _CUT).withColumn(_SLICE, content).sortWithinPartitions(_SLICE)
+    numbered = ordered.withColumn(_SLICE, F.monotonically_increasing_id() + F.spark_partition_id())
+    return numbered.withColumn(_SLICE, F.zeroifnull(F.col(_SLICE) % F.col(_CUT))).drop(_CUT)
 
 
-def _sliced(
-    rows: DataFrame, cut: Column, copied: Column | None = None, spread_by: Sequence[Column | str] = ()
+def _copied(
+    rows: DataFrame, keys: Sequence[str], slices: Mapping[int, int], partners: DataFrame | None = None
 ) -> DataFrame:
-    """Give ``cut`` rows one of the slices, ``copied`` rows all of them, and the rest slice 0.
+    """Repeat the rows of the given keys for each of their slices, and add a column that says which were.
 
-    A slice depends on a row's content and input partition but not on the order of rows, so a task that
-    is run again after an executor is lost sends every row to the same place.
+    On a side whose unmatched rows are kept, a hash is not proof enough: only rows whose very key is among
+    the ``partners`` are copied. What is broadcast for that is one row per hot key.
     """
-    slices = slice_count(rows)
-    own = F.when(cut, F.pmod(F.hash(F.spark_partition_id(), *spread_by), slices)).otherwise(0)
-    if copied is None:
-        return rows.withColumn(_SLICE, own)
-    wanted = F.when(copied, F.sequence(F.lit(0), F.lit(slices - 1))).otherwise(F.array(own))
-    return rows.withColumn(_SLICE, wanted).withColumn(_SLICE, F.explode_outer(_SLICE))
+    if not slices:
+        return rows.withColumn(_COPIED, F.lit(False))
+    if partners is None:
+        marked = with_key_figure(rows, keys, slices, _COPIED)
+    else:
+        present = with_key_figure(partners.select(quoted(keys)), keys, slices, _COPIED).where(F.isnotnull(_COPIED))
+        marked = rows.join(F.broadcast(present.distinct()), list(keys), "left")
+    wanted = F.coalesce(F.sequence(F.lit(0), F.col(_COPIED) - 1), F.array(_SLICE))
+    return marked.withColumn(_SLICE, F.explode(wanted)).withColumn(_COPIED, F.isnotnull(_COPIED))

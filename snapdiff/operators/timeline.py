@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from copy import copy
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -11,8 +12,8 @@ from pyspark.sql.types import ArrayType
 
 from snapdiff.functions.columns import array_literal, column, count_up_to, has_key, packed, quoted
 from snapdiff.operators.copies import drop_copies
-from snapdiff.operators.sizing import is_small
-from snapdiff.operators.skew import find_hot_keys, has_hot_key, key_hash, slice_count
+from snapdiff.operators.skew import find_hot_keys, key_hash, slice_count, with_key_figure
+from snapdiff.sources.scratch import materialize
 
 MAX_CUTS = 10_000
 
@@ -91,53 +92,71 @@ def earlier_rows(group: Sequence[str], order: Sequence[Column | str]) -> WindowS
 
 
 class Timeline:
-    """The rows that have a key, arranged by key and order. Of rows that agree in both, ``rows`` keeps one.
+    """The rows that have a key, arranged by key and order. Of rows that agree in both, one is kept.
 
     An ordinary key is one window. Hot keys are cut into segments at sampled positions, each segment is
     a window of its own, and what must cross the cuts is worked out from one summary row per segment.
-    There are at most ``MAX_CUTS`` such rows plus one per hot key, so they are broadcast.
+    There are at most ``MAX_CUTS`` such rows plus one per hot key, so they are broadcast. The hot rows are
+    kept apart and stored, so that the summaries never go back to the source.
 
     ``carry`` names the columns to keep beside key and order; by default all are kept.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str] | None = None):
         rows = rows.where(has_key(keys))
-        self._keys, self._order = list(keys), list(order)
-        self._hot, flooded = find_hot_keys(rows, keys), is_small(rows)
-        self._group = [*keys, _SEGMENT] if self._hot else self._keys
         if carry is not None:
             rows = rows.select(quoted([*keys, *order, *carry]))
-        if self._hot:
-            rows, flooded = self._segmented(rows)
-        self.rows = drop_copies(rows, self._group, order, flooded)
-
-    def with_columns(self, rows: DataFrame, **columns: WindowColumn) -> DataFrame:
-        """Add window columns to ``self.rows``, or to rows derived from them that kept all their columns."""
-        group, order = quoted(self._group), quoted(self._order)
-        result = rows.withColumns({name: wanted.over(wanted.value, group, order) for name, wanted in columns.items()})
-        if not self._hot:
-            return result
-        merged = {name: wanted.merged(F.col(name), column("__others", name)) for name, wanted in columns.items()}
-        completed = result.join(F.broadcast(self._across_cuts(rows, columns)), self._group, "left")
-        return completed.withColumns(merged).drop("__others")
+        self._keys, self._order, self._group = list(keys), list(order), [*keys, _SEGMENT]
+        hot_keys = find_hot_keys(rows, keys)
+        marked = with_key_figure(rows, keys, hot_keys, _SEGMENT)
+        self._ordinary = drop_copies(marked.where(F.isnull(_SEGMENT)).drop(_SEGMENT), keys, order, flooded=False)
+        self._hot = self._segmented(marked.where(F.isnotnull(_SEGMENT)), sum(hot_keys.values())) if hot_keys else None
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows, with all the columns that were added."""
+        return self._ordinary if self._hot is None else self._ordinary.unionByName(self._hot.drop(_SEGMENT))
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Timeline:
+        """The timeline after a step that filters rows or adds columns, one row at a time."""
+        return self._with_parts(step, step)
+
+    def with_columns(self, **columns: WindowColumn) -> Timeline:
+        """The timeline with further window columns."""
+
+        def windowed(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+            layout = quoted(group), quoted(self._order)
+            return rows.withColumns({name: wanted.over(wanted.value, *layout) for name, wanted in columns.items()})
+
+        def in_segments(rows: DataFrame) -> DataFrame:
+            stored = materialize(rows)
+            others = F.broadcast(self._across_cuts(stored, columns))
+            merged = {name: wanted.merged(F.col(name), column("__others", name)) for name, wanted in columns.items()}
+            return windowed(stored, self._group).join(others, self._group, "left").withColumns(merged).drop("__others")
+
+        return self._with_parts(lambda rows: windowed(rows, self._keys), in_segments)
+
+    def _with_parts(self, for_ordinary: Callable, for_hot: Callable) -> Timeline:
+        changed = copy(self)
+        changed._ordinary = for_ordinary(self._ordinary)
+        changed._hot = None if self._hot is None else for_hot(self._hot)
+        return changed
 
     def _across_cuts(self, rows: DataFrame, columns: dict[str, WindowColumn]) -> DataFrame:
         """Per segment of a hot key, what the other segments contribute to each column."""
         summaries = [wanted.summary(packed(self._order)).alias(name) for name, wanted in columns.items()]
-        segments = rows.where(has_hot_key(self._keys, self._hot)).groupBy(quoted(self._group)).agg(*summaries)
-        keys = quoted(self._keys)
+        segments, keys = rows.groupBy(quoted(self._group)).agg(*summaries), quoted(self._keys)
         others = [wanted.over(F.col(name), keys, [_SEGMENT]).alias(name) for name, wanted in columns.items()]
         return segments.select(*quoted(self._group), F.struct(others).alias("__others"))
 
-    def _segmented(self, rows: DataFrame) -> tuple[DataFrame, bool]:
-        """Add each row's segment, which never falls along a key's order, and tell if some row has a flood of copies.
+    def _segmented(self, rows: DataFrame, count: int) -> DataFrame:
+        """About ``count`` hot rows without their copies, each with a segment that never falls along its key's order.
 
-        The cuts are a random sample of the hot rows, so a key gets segments in proportion to its size,
+        The cuts are a random sample of the rows, so a key gets segments in proportion to its size,
         wherever its rows crowd together in time. A row that is drawn twice has enough copies to fill one.
         """
-        is_hot = has_hot_key(self._keys, self._hot)
-        positions = rows.where(is_hot).select(key_hash(self._keys).alias("__key"), *quoted(self._order))
-        share = min(1.0, min(2 * slice_count(rows), MAX_CUTS / 2) / sum(self._hot.values()))
+        positions = rows.select(key_hash(self._keys).alias("__key"), *quoted(self._order))
+        share = min(1.0, min(slice_count(rows), MAX_CUTS / 2) / count)
         as_text = [F.col(name).cast("string") for name in quoted(positions.columns)]
         cuts = positions.sample(share, seed=0).select(as_text).orderBy(F.rand(0)).limit(MAX_CUTS).collect()
 
@@ -145,5 +164,5 @@ class Timeline:
         cut_texts = array_literal((dict(zip(positions.columns, cut)) for cut in cuts), text_layout)
         sorted_cuts = F.sort_array(cut_texts.cast(ArrayType(positions.schema.toNullable())))
         position = F.struct(key_hash(self._keys).alias("__key"), *quoted(self._order))
-        segment = F.when(is_hot, count_up_to(sorted_cuts, len(cuts), position)).otherwise(0)
-        return rows.withColumn(_SEGMENT, segment), len(set(cuts)) < len(cuts)
+        segmented = rows.withColumn(_SEGMENT, count_up_to(sorted_cuts, len(cuts), position))
+        return drop_copies(segmented, self._group, self._order, flooded=len(set(cuts)) < len(cuts))

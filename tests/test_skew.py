@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from snapdiff import Comparison
 from snapdiff.operators import comparison, skew
-from snapdiff.operators.skew import NO_KEY, JoinSide, balanced_join, find_hot_keys, lookup
+from snapdiff.operators.sizing import is_small
+from snapdiff.operators.skew import NO_KEY, balanced_join, find_hot_keys, find_hot_pairs, lookup
 from snapdiff.operators.timeline import Following, LeastAfter, Preceding, SumBefore, Timeline
 from snapdiff.session import HOT_KEY_ROWS
 from tests.helpers import bag, plan, settings
@@ -41,6 +42,10 @@ def even(spark):
     return spark.range(-1, ROWS).selectExpr("id AS k", "id AS v")
 
 
+def task_sizes(rows) -> list[int]:
+    return [size for _, size in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+
+
 def largest_share(rows) -> float:
     """The share of the rows that the fullest task holds."""
     sizes = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].value_counts().field("counts").to_pylist()
@@ -60,14 +65,14 @@ def test_a_balanced_join_gives_the_rows_of_an_ordinary_one(table, as_if_large, h
     left_keys, right_keys = [1] * 9 + [2] + [3] * 5 + [4] * 5 + [6], [1] + [2] * 9 + [3] * 7 + [5] * 5 + [6, 7]
     left = table("k int, a int", *((key, n) for n, key in enumerate(left_keys + [None] * 4)))
     right = table("k int, b int", *((key, n) for n, key in enumerate(right_keys + [None] * 6)))
-    sides = JoinSide(left, find_hot_keys(left, ["k"]), ["a"]), JoinSide(right, find_hot_keys(right, ["k"]), ["b"])
-    assert bag(balanced_join(*sides, ["k"], how)) == bag(left.join(right, "k", how))
+    assert len(find_hot_pairs(left, right, ["k"])) == 6
+    assert bag(balanced_join(left, right, ["k"], how)) == bag(left.join(right, "k", how))
 
 
 def test_a_wrong_idea_of_the_hot_keys_changes_no_result(table, as_if_large):
     left, right = table("k int, a int", *[(1, 1)] * 3, (3, 3)), table("k int, b int", *[(2, 2)] * 3, (3, 3))
-    swapped = JoinSide(left, find_hot_keys(right, ["k"])), JoinSide(right, find_hot_keys(left, ["k"]))
-    assert bag(balanced_join(*swapped, ["k"], "full")) == bag(left.join(right, "k", "full"))
+    swapped = find_hot_pairs(right, left, ["k"])
+    assert bag(balanced_join(left, right, ["k"], "full", swapped)) == bag(left.join(right, "k", "full"))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -85,6 +90,31 @@ def test_no_task_of_an_audit_gets_a_hot_key_whole(spark, on_a_cluster, hot_key):
     assert largest_share(Comparison(skewed(spark, hot_key), even(spark), ["k"]).audit(full_snapshot=True)) < 0.15
 
 
+@pytest.mark.parametrize("broadcasts", ["-1", "10m"])
+@pytest.mark.parametrize("value", ["id", "0L"])
+def test_a_key_with_few_rows_but_many_pairs_is_spread(spark, broadcasts, value):
+    rows = spark.range(20_000, numPartitions=1).selectExpr("IF(id < 3000, -1, id) AS k", f"{value} AS v")
+    with settings(spark, {"spark.sql.shuffle.partitions": "16", "spark.sql.autoBroadcastJoinThreshold": broadcasts}):
+        sizes = task_sizes(Comparison(rows, rows, ["k"]).audit())
+    assert sum(sizes) == 3000 * 3000 + 17_000 and max(sizes) < 0.15 * sum(sizes)
+
+
+@pytest.mark.parametrize(("full_snapshot", "small_side"), [(True, None), (False, None), (False, "prev")])
+def test_a_flood_in_one_tiny_file_is_neither_broadcast_nor_left_to_one_task(spark, stored, full_snapshot, small_side):
+    flood = spark.read.parquet(stored(spark.range(6_000_000, numPartitions=1).selectExpr("7L AS k", "0L AS v")))
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        assert is_small(flood)
+        audit = Comparison(flood, even(spark), ["k"], small_side=small_side).audit(full_snapshot)
+        sizes = task_sizes(audit)
+    assert "SortMergeJoin" in plan(audit) and sum(sizes) == 6_000_000 + ROWS and max(sizes) < 0.15 * sum(sizes)
+
+
+def test_every_key_that_matters_to_a_partition_is_found_however_many_there_are(spark, on_a_cluster):
+    rows = spark.range(1500 * 40).selectExpr("id % 1500 AS k")
+    with settings(spark, {"spark.sql.shuffle.partitions": "2000", HOT_KEY_ROWS: "30"}):
+        assert len(find_hot_keys(rows, ["k"])) == 1500
+
+
 def test_null_keys_are_spread_even_when_both_sides_are_full_of_them(spark, on_a_cluster):
     curr = skewed(spark, "NULL")
     assert largest_share(Comparison(curr.union(curr), curr, ["k"]).audit(full_snapshot=True)) < 0.15
@@ -102,7 +132,7 @@ def test_updates_against_a_flood_of_copies_are_spread_and_copy_no_flood(spark, o
     with mock.patch.object(comparison, "balanced_join", wraps=balanced_join) as join:
         updates = Comparison(flood, curr, ["k"]).updates()
     left, right = join.call_args.args[:2]
-    assert left.hot and not right.hot and right.rows.count() == 1
+    assert find_hot_keys(left, ["k"]) and right.count() == 1
     assert updates.count() == 10 * ROWS and largest_share(updates) < 0.2
 
 
@@ -122,7 +152,7 @@ def test_a_task_that_is_run_again_in_another_order_sends_every_row_to_the_same_p
 
 def test_a_timeline_spreads_a_hot_key_whose_rows_all_tie_in_time(spark, on_a_cluster):
     timeline = Timeline(skewed(spark).withColumn("at", F.lit(0)), ["k"], ["at", "v"])
-    rows = timeline.with_columns(timeline.rows, before=Preceding(F.col("v")))
+    rows = timeline.with_columns(before=Preceding(F.col("v"))).rows
     assert largest_share(rows) < 0.15
     assert rows.where("k = -1 AND NOT before <=> nullif(v - 3, -3)").isEmpty()
 
@@ -135,8 +165,8 @@ def test_a_timeline_gives_the_results_of_ordinary_windows(table, at_either_size,
     rows, value = table("k string, at int, id int, v int", *distinct * copies), F.col("v")
     timeline = Timeline(rows, ["k"], ["at", "id"])
     actual = timeline.with_columns(
-        timeline.rows, last=Preceding(value), next=Following(F.col("id")), sum=SumBefore(value), least=LeastAfter(value)
-    )
+        last=Preceding(value), next=Following(F.col("id")), sum=SumBefore(value), least=LeastAfter(value)
+    ).rows
     window = Window.partitionBy("k").orderBy("at", "id")
     earlier, later = window.rowsBetween(Window.unboundedPreceding, -1), window.rowsBetween(1, Window.unboundedFollowing)
     ordinary = [F.last(value, True).over(earlier), F.lead("id").over(window), F.sum(value).over(earlier)]
