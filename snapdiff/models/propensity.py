@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -10,19 +10,20 @@ from statistics import median
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdiff.functions.columns import any_of, array_literal, column, has_key, is_true, packed, quoted
-from snapdiff.labels import FLAG, UNCHANGED
+from snapdiff.functions.columns import any_of, array_literal, column, has_key, is_true, quoted
+from snapdiff.labels import INSERT, UNCHANGED, UPDATE, has_flag
 from snapdiff.operators.archive import NEXT_FLAG, SNAPSHOT_DATE, Archive, on_dates
+from snapdiff.operators.skew import lookup
 from snapdiff.sources.files import Location
 from snapdiff.sources.scratch import materialize
 
 # An amount that moves by more than this factor is probably a slip that will be corrected.
 JUMP_FACTOR = 1.5
-# The model has a weight for this many of the commonest terms; rarer ones count as average.
-MAX_TERMS = 500
+# A group's rate of change is drawn towards the overall rate as if it had so many average rows more.
+SMOOTHING_ROWS = 2.0
 # The precision of the normal prior on each weight, and the rows of each label that are assumed beforehand.
 RIDGE_PENALTY = 5.0
 PRIOR_ROWS = 0.5
@@ -34,8 +35,12 @@ STORED_DIGITS = 6
 class ChangePropensity:
     """A logistic regression on a row's ``categories``, its last change, its nulls, and jumps in its ``amounts``.
 
-    A row's terms come from its own snapshot and the one before, never from a later one. The model is
-    stored at ``path`` as readable JSON: an intercept and one weight per term.
+    A row is in one *group* for each category and in one for their combination. Every group, however rare,
+    has a *lift*: the log-odds of its smoothed rate of change, less those of the overall rate. The lifts are
+    the regression's features, so it has a handful of weights however many groups there are.
+
+    A row's features come from its own snapshot and the one before, never from a later one. The folder
+    ``path`` holds the lifts as a Parquet table and the weights as JSON.
     """
 
     path: str
@@ -45,67 +50,73 @@ class ChangePropensity:
     def train(self, archive: Archive) -> None:
         """Learn from every snapshot that has a successor, and store the model.
 
-        Rows with equal traits are first counted, so the solver iterates over a small weighted table
-        however large the archive is.
+        Rows with equal traits are first counted, so the solver iterates over a weighted table of them.
         """
-        examples = self._examples(archive).where("changed IS NOT NULL").groupBy("traits")
-        counted = examples.agg(F.count("*").alias("rows"), F.count_if("changed").alias("changes"))
-        cells = materialize(counted.select(self._terms().alias("terms"), "rows", "changes"))
-        intercept, weights = _fit(cells)
+        spark, examples = archive.rows.sparkSession, self._examples(archive).where("changed IS NOT NULL")
+        counts = F.count("*").alias("rows"), F.count_if("changed").alias("changes")
+        cells = materialize(examples.groupBy("groups", "signs", SNAPSHOT_DATE).agg(*counts))
+        total, changes = cells.agg(F.sum("rows"), F.sum("changes")).first()
+        _lifts(cells, (changes + PRIOR_ROWS) / (total + 2 * PRIOR_ROWS)).write.parquet(f"{self.path}/lifts")
+
+        # One weight per date soaks up events that hit a whole snapshot, such as a general raise.
+        days = archive.dates[:-1]
+        is_day = F.transform(array_literal(days, "date"), lambda day: (day == F.col(SNAPSHOT_DATE)).cast("double"))
+        share = (F.col("changes") / F.col("rows") * total + PRIOR_ROWS) / (total + 2 * PRIOR_ROWS)
+        columns = {"features": array_to_vector(F.concat("features", is_day)), "label": share}
+        solver = GeneralizedLinearRegression(
+            family="binomial", weightCol="rows", regParam=RIDGE_PENALTY / total, tol=1e-3
+        )
+        fitted = solver.fit(materialize(self._with_features(spark, cells)).withColumns(columns))
 
         # A future snapshot is taken to be like the median one of the past.
-        date_weights = [weights.pop(term) for term in list(weights) if SNAPSHOT_DATE in json.loads(term)]
+        weights = fitted.coefficients.toArray().tolist()
         model = {
-            "intercept": round(intercept + median(date_weights or [0.0]), STORED_DIGITS),
-            "weights": {term: round(weight, STORED_DIGITS) for term, weight in weights.items()},
+            "intercept": round(fitted.intercept + median(weights[-len(days) :]), STORED_DIGITS),
+            "weights": [round(weight, STORED_DIGITS) for weight in weights[: -len(days)]],
         }
-        Location(cells.sparkSession, self.path).create_json(model)
+        Location(spark, f"{self.path}/weights.json").create_json(model)
 
     def score(self, archive: Archive, day: date) -> DataFrame:
         """Per key of one snapshot, the stored model's ``probability`` that it changes or vanishes next.
 
         ``changed`` is what really happened, or null while the archive has no later snapshot.
         """
-        model = Location(archive.rows.sparkSession, self.path).read_json()
-        terms, weights = array_literal(model["weights"], "string"), array_literal(model["weights"].values(), "double")
-        weight_of = F.map_from_arrays(terms, weights)
-        logit = F.aggregate(
-            self._terms(), F.lit(model["intercept"]), lambda total, term: total + F.zeroifnull(weight_of[term])
-        )
-        place = archive.dates.index(day)
+        spark, place = archive.rows.sparkSession, archive.dates.index(day)
+        model = Location(spark, f"{self.path}/weights.json").read_json()
+        terms = F.zip_with("features", array_literal(model["weights"], "double"), lambda value, weight: value * weight)
+        logit = F.aggregate(terms, F.lit(model["intercept"]), lambda total, term: total + term)
         examples = self._examples(archive.only(archive.dates[max(place - 1, 0) : place + 2])).where(on_dates([day]))
-        return examples.select(*quoted(archive.keys), "changed", (1 / (1 + F.exp(-logit))).alias("probability"))
+        probability = (1 / (1 + F.exp(-logit))).alias("probability")
+        return self._with_features(spark, examples).select(*quoted(archive.keys), "changed", probability)
 
     def _examples(self, archive: Archive) -> DataFrame:
-        """The keys, the date, the label ``changed``, and the struct ``traits``."""
+        """The keys, the date, the label ``changed``, the row's ``groups`` as JSON, and its ``signs`` as 0 or 1."""
         ratios = [F.try_divide(column(name), F.lag(column(name)).over(archive.by_key)) for name in self.amounts]
-        traits = F.struct(
-            packed(self.categories).alias("categories"),
-            F.col(FLAG).alias("last_change"),
-            (~has_key(archive.values)).alias("has_nulls"),
-            is_true(any_of(~ratio.between(1 / JUMP_FACTOR, JUMP_FACTOR) for ratio in ratios)).alias("jumped"),
-            # Soaks up events that hit a whole snapshot, such as a general raise, so that they bias nothing else.
-            F.col(SNAPSHOT_DATE),
+        jumped = is_true(any_of(~ratio.between(1 / JUMP_FACTOR, JUMP_FACTOR) for ratio in ratios))
+        signs = F.array(has_flag(INSERT), has_flag(UPDATE), has_flag(UNCHANGED), ~has_key(archive.values), jumped)
+        groups = [F.to_json(F.struct(quoted(names)), {"ignoreNullFields": "false"}) for names in self._groupings()]
+        return archive.trace().select(
+            *quoted(archive.keys),
+            SNAPSHOT_DATE,
+            (F.col(NEXT_FLAG) != UNCHANGED).alias("changed"),
+            F.array(groups).alias("groups"),
+            signs.cast("array<double>").alias("signs"),
         )
-        changed = (F.col(NEXT_FLAG) != UNCHANGED).alias("changed")
-        return archive.trace().select(*quoted(archive.keys), SNAPSHOT_DATE, changed, traits.alias("traits"))
-
-    def _terms(self) -> Column:
-        """One JSON text for each trait, the combination of categories being one, and for each category alone."""
-        traits = [("traits", name) for name in ("categories", "last_change", "has_nulls", "jumped", SNAPSHOT_DATE)]
-        paths = traits + [("traits", "categories", name) for name in self.categories]
-        keep_nulls = {"ignoreNullFields": "false"}
-        return F.array([F.to_json(F.struct(column(*path).alias(path[-1])), keep_nulls) for path in paths])
-
-
-def _fit(cells: DataFrame) -> tuple[float, dict[str, float]]:
-    """The intercept and each term's weight, from groups of ``rows`` with their ``terms`` and number of ``changes``."""
-    by_term = cells.select(F.explode("terms").alias("term"), "rows").groupBy("term").agg(F.sum("rows").alias("rows"))
-    terms = [found.term for found in by_term.orderBy(F.desc("rows"), "term").limit(MAX_TERMS).collect()]
-    total = cells.agg(F.sum("rows")).first()[0]
-    indicators = F.transform(array_literal(terms, "string"), lambda term: F.array_contains("terms", term))
-    features = array_to_vector(indicators.cast("array<double>"))
-    share = (F.col("changes") / F.col("rows") * total + PRIOR_ROWS) / (total + 2 * PRIOR_ROWS)
-    solver = GeneralizedLinearRegression(family="binomial", weightCol="rows", regParam=RIDGE_PENALTY / total, tol=1e-3)
-    model = solver.fit(cells.withColumns({"features": features, "label": share}))
-    return model.intercept, dict(zip(terms, model.coefficients.toArray().tolist()))
+
+    def _groupings(self) -> list[tuple[str, ...]]:
+        return list(dict.fromkeys([tuple(self.categories), *((name,) for name in self.categories)]))
+
+    def _with_features(self, spark: SparkSession, rows: DataFrame) -> DataFrame:
+        """Add ``features``: the signs, and the stored lift of each group, which is 0 for a new one."""
+        lifts = spark.read.schema("__group string, __lift double").parquet(f"{self.path}/lifts")
+        rows = rows.withColumn("features", F.col("signs"))
+        for position in range(len(self._groupings())):
+            found = lookup(rows.withColumn("__group", F.col("groups")[position]), lifts, ["__group"])
+            rows = found.withColumn("features", F.array_append("features", F.zeroifnull("__lift"))).drop("__lift")
+        return rows.drop("__group")
+
+
+def _lifts(cells: DataFrame, overall: float) -> DataFrame:
+    changes = F.sum("changes") + SMOOTHING_ROWS * overall
+    lift = F.log(changes / (F.sum("rows") + SMOOTHING_ROWS - changes)) - math.log(overall / (1 - overall))
+    return cells.withColumn("__group", F.explode("groups")).groupBy("__group").agg(lift.alias("__lift"))

@@ -19,40 +19,40 @@ from snapdiff.functions.columns import Value, array_literal, column
 from snapdiff.functions.equality import exact_parts, same_value
 from snapdiff.labels import DELETE, INSERT, UNCHANGED, UPDATE, has_flag
 from snapdiff.operators.pairing import pair_images, paired_values
+from snapdiff.operators.skew import lookup
 from snapdiff.sources.scratch import materialize, materialize_and_count
 
 # How two values can relate. Text is close within two edits, numbers within 15%.
 LEVELS = EQUAL, CLOSE, DIFFERENT, MISSING = range(4)
 CLOSE_EDITS = 2
 CLOSE_SHARE = 0.15
-# How many of the commonest change patterns are turned into signatures.
-PATTERNS = 24
-# How many pairs of strangers are formed to estimate agreement by chance.
-STRANGER_PAIRS = 50_000
+# A block with more pairs than this is split by further columns before its pairs are formed.
+BLOCK_PAIRS = 16
 
 
 @dataclass(frozen=True)
 class RekeyModel:
     """Per column, the evidence (log likelihood ratio) of each of ``LEVELS``; and the signatures to search by.
 
-    A *signature* is a set of columns that tend to survive a change together. It proposes a pair when
-    exactly one deleted and one inserted row share its values, so that it singles both out.
+    A *signature* is a set of columns that some change left untouched. The deleted and the inserted
+    rows that share its values are a *block*, and only the pairs within blocks are scored.
     """
 
     evidence: dict[str, list[float]]
     signatures: list[list[str]]
 
     @classmethod
-    def learn(cls, kept: DataFrame, key: str, identifiers: Sequence[Sequence[str]]) -> RekeyModel:
+    def learn(cls, kept: DataFrame, key: str, identifiers: Sequence[Sequence[str]], strangers: int) -> RekeyModel:
         """Learn from the before and after images of keys that stayed.
 
         ``identifiers`` are groups of columns that name a record, such as the parts of a name. They
         change with a key far more often than without, so little is held against a pair that differs there.
+        Agreement by chance is estimated from at most ``strangers`` mismatched pairs.
         """
         names, levels = kept.schema["after"].dataType.names, _levels(kept).alias("levels")
         naming = {name for group in identifiers for name in group}
         own = kept.select(F.lit(True).alias("is_same"), "before", "after")
-        pairs = own.union(_strangers(kept, key).select(F.lit(False), "before", "after"))
+        pairs = own.union(_strangers(kept, key, strangers).select(F.lit(False), "before", "after"))
         patterns = materialize(pairs.groupBy("is_same", levels).count())
 
         cells = patterns.select("is_same", F.posexplode("levels"), "count").groupBy("is_same", "pos", "col")
@@ -74,13 +74,15 @@ class RekeyModel:
         evidence = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
         pairs = self._candidates(changes, key).join(gone, "old_key").join(new, "new_key")
 
-        # A key has at most one candidate per signature, which bounds these windows.
+        # A key has a bounded number of candidates per signature, which bounds these windows.
         def is_best_for(own: str, other: str) -> Column:
             return F.row_number().over(Window.partitionBy(own).orderBy(F.desc("evidence"), other)) == 1
 
+        odds = F.exp(F.least("evidence", F.lit(500.0))) * (prior / (1 - prior))
+        with_rivals = F.greatest(*(F.sum(odds).over(Window.partitionBy(own)) for own in ("old_key", "new_key")))
         return (
             pairs.select("old_key", "new_key", evidence.alias("evidence"))
-            .withColumn("probability", 1 / (1 + F.exp(-F.col("evidence")) * ((1 - prior) / prior)))
+            .withColumn("probability", odds / (1 + with_rivals))
             .withColumn("is_mutual", is_best_for("new_key", "old_key") & is_best_for("old_key", "new_key"))
             .where(F.col("is_mutual") & (F.col("probability") >= min_probability))
             .select("old_key", "new_key", "probability", "evidence")
@@ -88,26 +90,31 @@ class RekeyModel:
         )
 
     def _candidates(self, changes: DataFrame, key: str) -> DataFrame:
-        """Found by one aggregation over hashed signatures; no group of rows is ever paired up."""
+        """The pairs within small blocks. A large one takes on further columns, steadiest first, until it is small.
+
+        Rows that are still many when they agree in every column are equally good rivals, and none is likely.
+        """
         values = paired_values(changes)
         hashes = [F.xxhash64(*exact_parts(Value(F.coalesce(a.column, b.column), a.type))) for a, b in values.values()]
-        positions = [[list(values).index(name) for name in signature] for signature in self.signatures]
-        signed = (
-            changes.where(has_flag(DELETE, INSERT))
-            .select(column(key).alias("key"), has_flag(DELETE).alias("gone"), F.array(hashes).alias("hashes"))
-            .withColumn("signature", F.explode(array_literal(positions, "array<int>")))
-            .selectExpr(
-                "xxhash64(signature, transform(signature, position -> hashes[position])) AS shared",
-                "IF(gone, key, NULL) AS old_key",
-                "IF(gone, NULL, key) AS new_key",
-            )
+        rows = changes.where(has_flag(DELETE, INSERT)).select(
+            column(key).alias("key"), has_flag(DELETE).alias("gone"), F.array(hashes).alias("hashes")
         )
-        holders = signed.groupBy("shared").agg(
-            F.min("old_key").alias("old_key"),
-            F.min("new_key").alias("new_key"),
-            F.expr("count(old_key) = 1 AND count(new_key) = 1 AS singles_out"),
+        names = list(values)
+        signatures = array_literal(([names.index(name) for name in own] for own in self.signatures), "array<int>")
+        signed = _in_blocks(materialize(rows).withColumn("signature", F.explode(signatures)))
+
+        steadiest = sorted(range(len(names)), key=lambda position: self.evidence[names[position]][DIFFERENT])
+        others = F.array_except(array_literal(steadiest, "int"), "signature")
+        longer = F.transform(others, lambda _, at: F.sort_array(F.concat("signature", F.slice(others, 1, at + 1))))
+        crowded = signed.where("is_large").select("key", "gone", "hashes", F.explode(longer).alias("signature"))
+        refined = _in_blocks(crowded.distinct())
+
+        members = signed.unionByName(refined).where("NOT is_large").groupBy("block")
+        blocks = members.agg(
+            F.expr("collect_set(IF(gone, key, NULL)) AS old"), F.expr("collect_set(IF(gone, NULL, key)) AS new")
         )
-        return holders.where("singles_out").select("old_key", "new_key").distinct()
+        pairs = blocks.selectExpr("explode(old) AS old_key", "new").selectExpr("old_key", "explode(new) AS new_key")
+        return pairs.distinct()
 
 
 def match_reissued_keys(
@@ -117,6 +124,7 @@ def match_reissued_keys(
     identifiers: Sequence[Sequence[str]],
     reissued_share: float = 0.1,
     min_probability: float = 0.5,
+    strangers: int = 50_000,
 ) -> DataFrame:
     """Learn a :class:`RekeyModel` from two snapshots and apply it to their deletes and inserts.
 
@@ -124,10 +132,18 @@ def match_reissued_keys(
     """
     pairs = pair_images(_tidied(prev, key), _tidied(curr, key), [key])
     changes, inserted = materialize_and_count(pairs, has_flag(INSERT))
-    model = RekeyModel.learn(changes.where(has_flag(UPDATE, UNCHANGED)), key, identifiers)
+    model = RekeyModel.learn(changes.where(has_flag(UPDATE, UNCHANGED)), key, identifiers, strangers)
     return model.match(changes, key, reissued_share / max(inserted, 1), min_probability)
 
 
+def _in_blocks(signed: DataFrame) -> DataFrame:
+    """The rows whose ``signature`` puts them in a ``block`` with rows of the other side, and whether it ``is_large``."""
+    signed = signed.withColumn("block", F.expr("xxhash64(signature, transform(signature, at -> hashes[at]))"))
+    sizes = signed.groupBy("block").agg(F.expr("double(count_if(gone)) * count_if(NOT gone) AS pairs"))
+    blocks = sizes.where("pairs > 0").select("block", (F.col("pairs") > BLOCK_PAIRS).alias("is_large"))
+    return materialize(lookup(signed, materialize(blocks), ["block"], "inner"))
+
+
 def _tidied(rows: DataFrame, key: str) -> DataFrame:
     """The rows with text lower-cased and trimmed, and blank text as null."""
     texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType) and field.name != key]
@@ -152,9 +168,9 @@ def _shares(counts: Sequence[int]) -> list[float]:
     return [(count + 0.5) / (sum(counts) + 0.5 * len(counts)) for count in counts]
 
 
-def _strangers(kept: DataFrame, key: str) -> DataFrame:
+def _strangers(kept: DataFrame, key: str, most: int) -> DataFrame:
     """Random pairs of one key's before image with another key's after image."""
-    draws = max(1, min(STRANGER_PAIRS, kept.count() // 2))
+    draws = max(1, min(most, kept.count() // 2))
     draw, luck = F.pmod(F.xxhash64(F.lit(1), column(key)), draws), F.xxhash64(F.lit(2), column(key))
     pairs = kept.groupBy(draw).agg(
         F.min_by("before", luck).alias("before"), F.max_by("after", luck).alias("after"), F.count("*").alias("members")
@@ -163,9 +179,7 @@ def _strangers(kept: DataFrame, key: str) -> DataFrame:
 
 
 def _surviving_sets(patterns: DataFrame, names: Sequence[str], naming: set[str]) -> list[list[str]]:
-    """The sets of columns, identifiers aside, that most often stay the same together and are at least half of them."""
+    """Every set of columns, identifiers aside, that stayed the same for some key, however rarely."""
     eligible = array_literal((None if name in naming else name for name in names), "string")
     survivors = F.array_compact(F.zip_with(eligible, "levels", lambda name, level: F.when(level == EQUAL, name)))
-    counted = patterns.groupBy(survivors.alias("survivors")).agg(F.sum("count").alias("keys"))
-    large = counted.where(2 * F.size("survivors") >= max(1, len(names) - len(naming)))
-    return [row.survivors for row in large.orderBy(F.desc("keys"), "survivors").limit(PATTERNS).collect()]
+    return sorted(row[0] for row in patterns.select(survivors).distinct().collect() if row[0])

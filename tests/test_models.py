@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from datetime import date
+from itertools import combinations
+from random import Random
 
 import pandas as pd
 import pytest
@@ -16,14 +18,15 @@ from snapdiff.operators.archive import Archive
 from snapdiff.operators.pairing import pair_images
 from snapdiff.plans import estimates, staff
 from tests.helpers import duckdb_result
+from tests.odd_staff import write_tables
 
-# The share of changed rows with the same terms and status, in the snapshots before the second-latest.
+# What became of each row of the second-latest snapshot, and the share of changed rows with the same terms
+# and status in the snapshots before it.
 BASELINE_SQL = """
     WITH roster AS (SELECT DISTINCT *, dense_rank() OVER (ORDER BY snapshot_date DESC) AS age FROM roster_snapshots)
-    SELECT a.emp_id, avg(if(a.age > 2, (
-        (a.emp_id, a.dept_id, a.pay_band, a.salary, a.terms, a.status)
-        IS DISTINCT FROM (b.emp_id, b.dept_id, b.pay_band, b.salary, b.terms, b.status))::INT, NULL))
-        OVER (PARTITION BY a.terms, a.status) AS baseline
+    SELECT a.emp_id, (a.emp_id, a.dept_id, a.pay_band, a.salary, a.terms, a.status)
+        IS DISTINCT FROM (b.emp_id, b.dept_id, b.pay_band, b.salary, b.terms, b.status) AS label,
+        avg(if(a.age > 2, label::INT, NULL)) OVER (PARTITION BY a.terms, a.status) AS baseline
     FROM roster a LEFT JOIN roster b ON b.emp_id = a.emp_id AND b.age = a.age - 1
     QUALIFY a.age = 2
 """
@@ -34,13 +37,27 @@ def area_under_curve(labels: pd.Series, scores: pd.Series) -> float:
     return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
+def assert_as_good_as_group_rates(spark, data_dir):
+    scores = estimates.change_propensity(spark, str(data_dir)).toArrow().to_pandas()
+    baseline = duckdb_result(data_dir, BASELINE_SQL).to_pandas().fillna(0.2)
+    both = scores.merge(baseline, on="emp_id", how="outer", validate="one_to_one")
+    assert both.probability.between(0, 1).all() and (both.changed == both.label).all()
+    assert area_under_curve(both.label, both.probability) > area_under_curve(both.label, both.baseline) - 0.02
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_propensity_predicts_the_next_snapshot_as_well_as_group_rates_do(spark, data_root, scale):
-    scores = estimates.change_propensity(spark, str(data_root / scale)).toArrow().to_pandas()
-    baseline = duckdb_result(data_root / scale, BASELINE_SQL).to_pandas().fillna(0.2)
-    both = scores.merge(baseline, on="emp_id", how="outer", validate="one_to_one")
-    assert both.probability.between(0, 1).all()
-    assert area_under_curve(both.changed, both.probability) > area_under_curve(both.changed, both.baseline) - 0.02
+    assert_as_good_as_group_rates(spark, data_root / scale)
+
+
+def test_propensity_learns_each_of_a_thousand_statuses(spark, data_root, tmp_path):
+    chance, rows = Random(0), []
+    for emp_id in range(20_000):
+        status, salary = emp_id % 1000, 1000
+        for month in range(1, 6):
+            salary += chance.random() < status / 1000
+            rows.append(dict(emp_id=emp_id, snapshot_date=date(2025, month, 1), salary=salary, status=str(status)))
+    assert_as_good_as_group_rates(spark, write_tables(tmp_path, data_root / "sf0.001", {"roster_snapshots": rows}))
 
 
 @pytest.mark.parametrize("value", ["0", "month", "IF(id < 20, month, 0)"])
@@ -48,7 +65,7 @@ def test_propensity_copes_with_certain_outcomes_and_never_looks_ahead(spark, tmp
     months = spark.range(40).selectExpr("id", "explode(sequence(1, 4)) AS month")
     rows = months.selectExpr("id", "id < 20 AS kind", f"{value} AS v", "make_date(2025, month, 1) AS snapshot_date")
     archive, march = Archive(rows, ["id"]), date(2025, 3, 1)
-    model = ChangePropensity(str(tmp_path / "model.json"), categories=["kind"])
+    model = ChangePropensity(str(tmp_path / "model"), categories=["kind"])
     model.train(archive.only(archive.dates[:3]))
     backtest = sorted(model.score(archive, march).collect())
     forecast = sorted(model.score(archive.only(archive.dates[:3]), march).collect())
@@ -93,6 +110,30 @@ def test_people_are_recognised_under_a_new_id_name_and_email(spark, data_root):
     assert sum(verdicts) >= 0.99 * len(verdicts) and sum(verdicts) >= 0.9 * kept.where(hidden).count()
 
 
+def test_a_rare_change_pattern_and_crowded_blocks_hide_no_pair(table):
+    # The records are made up: a name and eight fields, of which a change replaces some.
+    def record(key, person, changed=(), name=None):
+        fields = [f"{Random(f'{person} {field} {field in changed}').random()}" for field in range(8)]
+        return key, name or f"{Random(key).random()}", *fields
+
+    common = [*combinations(range(8), 1), *combinations(range(8), 2)] * 10
+    patterns = [*common, (0, 1, 2), *[()] * 100]
+    prev = [record(key, key) for key in range(len(patterns))]
+    curr = [record(key, key, changed) for key, changed in enumerate(patterns)]
+    # 1001 changes as only one key ever did. Each block that 1002 shares with its new self has a rival, and
+    # each of 1003 has twenty; those of 1003 arise from its name alone.
+    prev += [record(1001, "rare"), record(1002, "rivalled"), record(1003, "crowded", name="anonymous")]
+    curr += [record(2001, "rare", (0, 1, 2)), record(2002, "rivalled", (0,), f"{Random(1002).random()}x")]
+    curr += [record(3000, "rivalled", (0,)), record(2003, "crowded", (0, 1, 2, 3), "anonymous")]
+    curr += [record(key, key, name="anonymous") for key in range(3001, 3021)]
+    prev += [record(key, key) for key in range(4000, 4040)]
+    curr += [record(key, key, (3,)) for key in range(4000, 4040)]
+
+    schema = ", ".join(["id bigint, name string", *(f"field{field} string" for field in range(8))])
+    pairs = match_reissued_keys(table(schema, *prev), table(schema, *curr), "id", [["name"]])
+    assert {row[:2] for row in pairs.collect()} == {(1001, 2001), (1002, 2002), (1003, 2003)}
+
+
 @pytest.mark.parametrize(
     ("query", "figure"),
     [
