@@ -68,7 +68,7 @@ class VersionedTable:
 
     def partitions(self) -> set[str]:
         """The partitions that hold rows, as text."""
-        return {_partition_of(folder) for folder in self.latest().folders}
+        return {partition_of(folder) for folder in self.latest().folders}
 
     def read(
         self, number: int | None = None, partitions: Collection | None = None, if_missing: StructType | None = None
@@ -128,17 +128,18 @@ class VersionedTable:
         return self.location / "_versions" / f"{number:010d}.json"
 
 
+def partition_of(folder: str) -> str:
+    """The partition, as text, that one of a version's folders belongs to."""
+    return unquote(folder.rpartition("=")[2])
+
+
 def _column_types(version: Version) -> dict[str, str]:
     return {column.name: column.dataType.simpleString() for column in StructType.fromJson(version.schema)}
 
 
 def _folders_of(version: Version, partitions: Collection) -> list[str]:
     wanted = {_as_text(value) for value in partitions}
-    return [folder for folder in version.folders if _partition_of(folder) in wanted]
-
-
-def _partition_of(folder: str) -> str:
-    return unquote(folder.rpartition("=")[2])
+    return [folder for folder in version.folders if partition_of(folder) in wanted]
 
 
 def _as_text(partition: object) -> str:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from snapdiff.functions.columns import quoted
 from snapdiff.operators.bursts import as_bursts, merge_bursts
-from snapdiff.operators.feed import ENVELOPE, days_late, distinct_records
+from snapdiff.operators.feed import days_late
 from snapdiff.sources.versioned import VersionedTable
-from snapdiff.streaming.base import RecordStream, is_new
+from snapdiff.streaming.base import RecordStream, append_compacting, is_new
 
 # Built from calendar fields, because truncating goes through the session time zone and its clock changes.
 _HOUR_START = "make_timestamp_ntz(year(changed_at), month(changed_at), day(changed_at), hour(changed_at), 0, 0)"
@@ -34,34 +34,38 @@ class TimelyRecordStream(RecordStream):
     def take(self, records: DataFrame, batch_id: int) -> None:
         too_late = days_late() > self._max_days_late
         if is_new(self.set_aside, batch_id):
-            self.set_aside.append(distinct_records(records.where(too_late)), batch_id=batch_id)
+            self.set_aside.append(records.where(too_late), batch_id=batch_id)
         self.take_timely(records.where(~too_late), batch_id)
 
 
 class HourlyVolume(TimelyRecordStream):
     """Count records, ``deletions`` and ``late`` records per clock hour and group.
 
-    Counts add up, so each micro-batch appends its own and the newest hours are visible at once.
+    Counts add up, so each micro-batch appends its own and the newest hours are visible at once. A day
+    whose counts are in many pieces is summed up again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, by: Sequence[str], max_days_late: int):
         super().__init__(spark, folder, max_days_late)
-        self._counts = VersionedTable(spark, f"{folder}/counts")
+        self._counts = VersionedTable(spark, f"{folder}/counts", ["save_date"])
         self._by = quoted(by)
 
     def take_timely(self, records: DataFrame, batch_id: int) -> None:
         if is_new(self._counts, batch_id):
-            once = records.select(*ENVELOPE, *self._by).distinct()
-            counts = once.groupBy(F.expr(_HOUR_START).alias("hour_start"), *self._by).agg(
+            hour = F.to_date("changed_at").alias("save_date"), F.expr(_HOUR_START).alias("hour_start")
+            counts = records.groupBy(*hour, *self._by).agg(
                 F.count("*").alias("record_count"),
                 F.count_if("is_deleted").alias("deletions"),
                 F.count_if(days_late() > 0).alias("late"),
             )
-            self._counts.append(counts, batch_id=batch_id)
+            append_compacting(self._counts, counts, self._summed, batch_id=batch_id)
 
     def result(self) -> DataFrame:
+        return self._summed(self._counts.read()).drop("save_date")
+
+    def _summed(self, counts: DataFrame) -> DataFrame:
         totals = [F.sum(name).alias(name) for name in ("record_count", "deletions", "late")]
-        return self._counts.read().groupBy("hour_start", *self._by).agg(*totals)
+        return counts.groupBy("save_date", "hour_start", *self._by).agg(*totals)
 
 
 class EditBursts(TimelyRecordStream):

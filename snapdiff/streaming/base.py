@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections import Counter
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from snapdiff.operators.feed import batch_dates
-from snapdiff.operators.skew import lookup
-from snapdiff.sources.versioned import VersionedTable
+from snapdiff.operators.feed import batch_dates, distinct_records
+from snapdiff.sources.replica import COMPACT_AFTER
+from snapdiff.sources.versioned import VersionedTable, partition_of
 
 
 def read_increments(
@@ -29,6 +32,24 @@ def is_new(table: VersionedTable, batch_id: int) -> bool:
     return stored < batch_id
 
 
+def append_compacting(table: VersionedTable, rows: DataFrame, fold: Callable[[DataFrame], DataFrame], **notes) -> None:
+    """Append rows. Partitions that are in many pieces by now are rewritten along with them, reduced by ``fold``."""
+    pieces = Counter(map(partition_of, table.latest().folders))
+    crowded = [partition for partition, count in pieces.items() if count >= COMPACT_AFTER]
+    if crowded:
+        rows = fold(rows.unionByName(table.read(partitions=crowded)))
+    table.replace_partitions(rows, crowded, **notes)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for a while. What a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 class StreamJob(ABC):
     """A stream whose checkpoint and output tables live in one folder."""
 
@@ -74,14 +95,21 @@ class RecordStream(StreamJob):
 
     @abstractmethod
     def take(self, records: DataFrame, batch_id: int) -> None:
-        """Process the records that no earlier micro-batch held. They may still repeat within this one."""
+        """Process the records that no earlier micro-batch held. They are distinct, and cheap to read again."""
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if not is_new(self._seen, batch_id):
             return
-        records = batch
-        if self._seen.exists():
-            seen = self._seen.read(partitions=batch_dates(batch)).select("record_id").distinct()
-            records = lookup(batch, seen, ["record_id"], "left_anti")
+        with cached(distinct_records(batch)) as delivered:
+            begun = self._seen.partitions()
+            days = [day for day in batch_dates(delivered) if str(day) in begun] if begun else []
+            if not days:
+                self._take_once(delivered, batch_id)
+                return
+            seen = self._seen.read(partitions=days).select("record_id")
+            with cached(delivered.join(seen, "record_id", "left_anti")) as records:
+                self._take_once(records, batch_id)
+
+    def _take_once(self, records: DataFrame, batch_id: int) -> None:
         self.take(records, batch_id)
-        self._seen.append(batch.select("record_id", "batch_date"), batch_id=batch_id)
+        append_compacting(self._seen, records.select("record_id", "batch_date"), DataFrame.distinct, batch_id=batch_id)

@@ -3,89 +3,116 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapdiff.functions.columns import has_key, quoted
-from snapdiff.functions.digest import DIGEST
-from snapdiff.labels import FLAG, load_time_column
+from snapdiff.functions.digest import DIGEST, sole_fingerprint
+from snapdiff.labels import FLAG, change_flag, load_time_column
 from snapdiff.operators.alignment import conform
 from snapdiff.operators.arrivals import label_records
-from snapdiff.operators.comparison import label_against_digests
-from snapdiff.operators.feed import ENVELOPE, distinct_records, fingerprinted, is_save, payload
+from snapdiff.operators.feed import ENVELOPE, fingerprinted, is_save, last_records, payload
 from snapdiff.operators.sizing import narrowed_to
+from snapdiff.operators.skew import find_hot_keys, lookup
 from snapdiff.operators.validation import check_comparison
 from snapdiff.sources.replica import LastRecords, Replica
 from snapdiff.sources.versioned import VersionedTable
-from snapdiff.streaming.base import RecordStream, StreamJob, is_new
+from snapdiff.streaming.base import RecordStream, StreamJob, cached, is_new
 
 
 class SnapshotLabeller(RecordStream):
     """Label each record against a fixed snapshot, appending to ``folder/audit`` by kind of change.
 
     A save is unchanged if it equals any of its key's rows; a deletion is, if the snapshot lacks the key.
-    The snapshot is reduced once to stored keys and fingerprints, which is all that a micro-batch reads.
+    The snapshot is reduced once to one stored fingerprint per key. Only the few keys whose rows differ
+    have their variants in a second table.
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], snapshot: DataFrame):
         super().__init__(spark, folder)
         self.audit = VersionedTable(spark, f"{folder}/audit", [FLAG])
         self._digests = VersionedTable(spark, f"{folder}/digests")
-        self._keys = keys
+        self._variants = VersionedTable(spark, f"{folder}/variants")
+        self._keys = list(keys)
         self._snapshot = snapshot
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         check_comparison(self._snapshot, payload(stream), self._keys)
         if not self._digests.exists():
             rows = fingerprinted(conform(self._snapshot, payload(stream).schema), self._keys)
-            self._digests.overwrite(rows.where(has_key(self._keys)).select(*quoted(self._keys), DIGEST))
+            rows = rows.where(has_key(self._keys)).select(*quoted(self._keys), DIGEST)
+            sole = sole_fingerprint(F.col(DIGEST)).alias("__sole")
+            with cached(rows.groupBy(quoted(self._keys)).agg(sole)) as digests:
+                ambiguous = digests.where("__sole IS NULL")
+                self._variants.overwrite(lookup(rows, ambiguous, self._keys, "left_semi").distinct())
+                self._digests.overwrite(digests)
         return stream
 
     def take(self, records: DataFrame, batch_id: int) -> None:
         if not is_new(self.audit, batch_id):
             return
-        # Labels are worked out on keys and fingerprints, so that whole records are shuffled only once.
-        probes = fingerprinted(records, self._keys).select(*quoted(self._keys), "record_id", "is_deleted", DIGEST)
-        try:
-            digests = narrowed_to(self._digests.read(), probes.persist(), self._keys)
-            labels = label_against_digests(probes, digests, self._keys, exists=is_save())
-            flags = labels.select("record_id", FLAG)
-            labelled = distinct_records(records).join(distinct_records(flags), "record_id")
-            self.audit.append(labelled.select("*", load_time_column()), batch_id=batch_id)
-        finally:
-            probes.unpersist()
+        probes, variant = fingerprinted(records, self._keys), [*self._keys, DIGEST]
+        digests = narrowed_to(self._digests.read(), records, self._keys).withColumn("__known", F.lit(True))
+        variants = self._variants.read().withColumn("__equal", F.lit(True))
+        found = lookup(lookup(probes, digests, self._keys), variants, variant, hot=find_hot_keys(probes, variant))
+        is_equal = F.coalesce(F.col("__sole") == F.col(DIGEST), "__equal")
+        flag = change_flag(F.isnotnull("__known"), is_save(), is_equal)
+        self.audit.append(found.select(*quoted(records.columns), flag, load_time_column()), batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.audit.read()
 
 
 class RunningLabeller(RecordStream):
-    """Label each record against the latest known version of its key, appending to ``folder/audit``.
+    """Label each record against the latest known version of its key, appending to ``folder/audit`` by batch date.
+
+    A record's label depends on all records of its own and of earlier dates. So when a date that the audit
+    already has gets more records, that date and any later ones are labelled again, and the result does not
+    depend on how the stream is cut or ordered.
 
-    What is known of each key lives in a table rather than in per-key streaming state, where all records
-    of a hot key would pass through one task. The files of one batch date should land together: a part
-    that comes in a later micro-batch is judged as a later delivery.
+    ``folder/known`` sums up the dates before the newest with each key's last record. It is a table rather
+    than per-key streaming state, where all records of a hot key would pass through one task.
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]):
         super().__init__(spark, folder)
-        self.audit = VersionedTable(spark, f"{folder}/audit")
+        self.audit = VersionedTable(spark, f"{folder}/audit", ["batch_date"])
         self._known = LastRecords(spark, f"{folder}/known", keys)
         self._keys = keys
 
     def take(self, records: DataFrame, batch_id: int) -> None:
-        new = fingerprinted(records, self._keys)
-        versions = new.select(*quoted(self._keys), *ENVELOPE, DIGEST)
+        first = str(records.agg(F.min("batch_date")).first()[0] or date.max)
+        summed_up = self._known.table.notes.get("through", "")
         if is_new(self.audit, batch_id):
-            known = narrowed_to(self._known.candidates(versions), new, self._keys)
-            labelled = label_records(new, known, self._keys).drop(DIGEST)
-            self.audit.append(labelled.select("*", load_time_column()), batch_id=batch_id)
-        if is_new(self._known.table, batch_id):
-            self._known.merge(versions, batch_id=batch_id)
+            days = self.audit.partitions()
+            reopened = [day for day in days if day >= first]
+            new = fingerprinted(self._stored(reopened, like=records).unionByName(records), self._keys)
+            # The summary is of no use if it reaches into the dates that are labelled again.
+            usable = summed_up if summed_up < first else ""
+            earlier = self._versions(self._stored([day for day in days if usable < day < first], like=records))
+            if usable:
+                earlier = earlier.unionByName(self._known.candidates(earlier))
+            with cached(last_records(narrowed_to(earlier, new, self._keys), self._keys)) as known:
+                labelled = label_records(new, known, self._keys).drop(DIGEST).select("*", load_time_column())
+                self.audit.replace_partitions(labelled, reopened, batch_id=batch_id)
+
+        closed = sorted(self.audit.partitions())[:-1]
+        changed = [day for day in closed if day > summed_up or day >= first]
+        if changed:
+            self._known.merge(self._versions(self._stored(changed, like=records)), through=closed[-1])
 
     def result(self) -> DataFrame:
         return self.audit.read()
 
+    def _stored(self, days: Sequence[str], like: DataFrame) -> DataFrame:
+        """The audit's records of some dates, without their labels."""
+        return self.audit.read(partitions=days, if_missing=like.schema).select(quoted(like.columns))
+
+    def _versions(self, records: DataFrame) -> DataFrame:
+        return fingerprinted(records, self._keys).select(*quoted(self._keys), *ENVELOPE, DIGEST)
+
 
 class ReplicaUpdater(StreamJob):
     """Keep the replica in ``folder/replica`` current. The latest record wins, however the stream is cut or ordered."""

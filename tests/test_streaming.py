@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,7 +79,8 @@ def test_a_stream_stopped_between_two_writes_loses_and_repeats_nothing(spark, od
 
 
 @pytest.mark.parametrize(
-    "query", ["stream_against_snapshot", "stream_upsert", "stream_hourly_volume", "stream_edit_bursts"]
+    "query",
+    ["stream_against_snapshot", "stream_running_changes", "stream_upsert", "stream_hourly_volume", "stream_edit_bursts"],
 )
 def test_overlapping_files_in_no_order_of_dates_give_the_same_result(spark, odd_dir, tmp_path, query):
     replay = Replay(spark, odd_dir, tmp_path, query)
@@ -92,6 +93,46 @@ def test_overlapping_files_in_no_order_of_dates_give_the_same_result(spark, odd_
         assert too_late and bag(replay.job().set_aside.read()) == too_late
 
 
+def test_a_date_that_lands_in_several_files_with_stops_between_them_is_labelled_as_a_whole(spark, table, tmp_path):
+    schema = "record_id bigint, batch_date date, changed_at timestamp_ntz, is_deleted boolean, emp_id int, v string"
+    landing = str(tmp_path / "landing")
+    # The earlier save of February lands second. A record of January then comes after one of March.
+    steps = [
+        ((2, FEB, 11, "b"), [(2, "I", None)]),
+        ((1, FEB, 10, "a"), [(1, "I", None), (2, "U", 1)]),
+        ((3, MAR, 13, "c"), [(1, "I", None), (2, "U", 1), (3, "U", 2)]),
+        ((4, JAN, 12, "c"), [(1, "STALE", None), (2, "STALE", None), (3, "NC", 4), (4, "I", None)]),
+        ((5, MAR, 12, "c"), [(1, "STALE", None), (2, "STALE", None), (3, "NC", 5), (4, "I", None), (5, "NC", 4)]),
+    ]
+    for (record_id, day, hour, value), labels in steps:
+        record = table(schema, (record_id, day, datetime(2025, 1, 1, hour), False, 7, value))
+        record.write.mode("append").parquet(landing)
+        job = RunningLabeller(spark, str(tmp_path / "output"), KEY)
+        job.catch_up(read_increments(spark, landing, schema))
+        assert bag(job.result().select("record_id", "cdc_flag", "prior_record_id")) == bag(labels)
+
+
+@pytest.mark.parametrize("query", ["stream_against_snapshot", "stream_running_changes"])
+def test_landed_files_are_read_once(spark, odd_dir, tmp_path, as_if_large, query):
+    replay = Replay(spark, odd_dir, tmp_path, query)
+    replay.land("true")
+    running = replay.job().start(replay.stream())
+    running.awaitTermination()
+    assert sum(batch.numInputRows for batch in running.recentProgress) == replay.feed.count()
+
+
+def test_the_tables_that_grow_with_every_batch_are_compacted(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("snapdiff.streaming.base.COMPACT_AFTER", 2)
+    replay = Replay(spark, odd_dir, tmp_path, "stream_hourly_volume")
+    for part in range(5):
+        replay.land(f"record_id % 5 IN (0, {part})")
+    replay.catch_up()
+    assert replay.rows() == stated_rows(odd_dir, "stream_hourly_volume")
+    for name in ("seen", "counts"):
+        stored = VersionedTable(spark, tmp_path / "output" / name)
+        assert len(stored.latest().folders) <= 2 * len(stored.partitions())
+
+
 def test_a_running_stream_picks_up_files_as_they_land(spark, odd_dir, tmp_path):
     replay = Replay(spark, odd_dir, tmp_path, "stream_hourly_volume")
     replay.land("record_id % 2 = 0")
