@@ -49,6 +49,7 @@ _OPTIONS = {
     "output": {"required": True, "help": "the folder that the job writes to"},
     "replace": {"action": "store_true", "help": "replace existing output, which is kept under a hidden name"},
     "show": {"type": int, "default": 0, "metavar": "N", "help": "print N rows of each kind and of the whole audit"},
+    "ordered": {"action": "store_true", "help": "store the audit as files in key order, not by kind of change"},
     "full-snapshot": {"action": "store_true", "help": "report previous rows that the current table lacks as deletes"},
     "ignore": {"nargs": "+", "default": [], "help": "columns whose changes cause no update"},
     "allow-added-columns": {"action": "store_true", "help": "count columns that the previous side lacks as null there"},
@@ -141,11 +142,11 @@ def _audit(spark: SparkSession, args: Namespace) -> None:
     _report_audit(audit, args)
 
 
-@_command("csv", "prev curr keys replace show", output={"help": "the audit's folder (default: a scratch folder)"})
+@_command("csv", "prev curr keys ordered replace show", output={"help": "the audit's folder (default: scratch space)"})
 def _csv(spark: SparkSession, args: Namespace) -> None:
     """Compare two CSV snapshots under types inferred from both."""
     output = args.output or scratch_folder(spark, "csv-audit")
-    result = run_csv_audit(spark, args.prev, args.curr, output, args.keys, replace=args.replace)
+    result = run_csv_audit(spark, args.prev, args.curr, output, args.keys, ordered=args.ordered, replace=args.replace)
     _report_audit(result.audit, args, output=output, prev_rows=result.prev_rows, curr_rows=result.curr_rows)
 
 

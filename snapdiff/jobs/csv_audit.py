@@ -9,10 +9,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from snapdiff.functions.columns import quoted
 from snapdiff.jobs.audit import QuarantinedAudit
 from snapdiff.operators.comparison import ChangeSet, Comparison
 from snapdiff.operators.validation import check_comparison
-from snapdiff.sources.audit import in_key_order, split_audit, write_audit, write_quarantine
+from snapdiff.sources.audit import in_key_order, split_audit, write_audit, write_ordered_audit, write_quarantine
 from snapdiff.sources.csv_files import read_checked_lines, read_csv_snapshots
 from snapdiff.sources.csv_lines import valid_rows
 from snapdiff.sources.csv_types import with_types
@@ -41,18 +42,25 @@ def run_csv_audit(
     keys: Sequence[str] = DEFAULT_KEYS,
     *,
     deliver_as: StructType | None = None,
+    ordered: bool = False,
     replace: bool = False,
 ) -> CsvAudit:
     """Compare CSV snapshots under types inferred from both, and store the audit by kind of change.
 
-    ``deliver_as`` converts columns after the comparison, for consumers that need fixed types.
+    ``deliver_as`` converts columns after the comparison, for consumers that need fixed types. With
+    ``ordered``, the audit is stored as files in key order instead.
     """
     if not replace:
         Location(spark, output).require_free()
     snapshots = read_csv_snapshots(spark, prev_path, curr_path, keys)
     log.info("Read %d rows from %s and %d from %s", snapshots.prev_rows, prev_path, snapshots.curr_rows, curr_path)
     audit = Comparison(snapshots.prev, snapshots.curr, keys).audit()
-    stored = write_audit(with_types(audit, deliver_as) if deliver_as else audit, output, replace)
+    if deliver_as:
+        audit = with_types(audit, deliver_as)
+    if ordered:
+        stored = write_ordered_audit(audit, keys, output, replace).select(quoted(audit.columns))
+    else:
+        stored = write_audit(audit, output, replace)
     return CsvAudit(split_audit(stored), in_key_order(stored, keys), snapshots.prev_rows, snapshots.curr_rows)
 
 
@@ -69,6 +77,7 @@ def run_declared_csv_audit(
     """Compare the lines of two CSV snapshots that fit one declared schema, storing ``output/audit``.
 
     The other lines go to ``output/quarantine`` with their side, file and reason. Each line is parsed once.
+    Numbers are compared with all their digits, and only then rounded to a floating-point type.
     """
     prev, curr = (read_checked_lines(spark, path, schema) for path in (prev_path, curr_path))
     check_comparison(valid_rows(prev), valid_rows(curr), keys)
@@ -78,4 +87,5 @@ def run_declared_csv_audit(
     lines = materialize(both.selectExpr("* EXCEPT (line)", "IF(reason IS NULL, NULL, line) AS line"))
     quarantine = write_quarantine(lines.where("reason IS NOT NULL").drop("row"), f"{output}/quarantine", replace)
     comparison = Comparison(valid_rows(lines.where("side = 'prev'")), valid_rows(lines.where("side = 'curr'")), keys)
-    return QuarantinedAudit(write_audit(comparison.audit(), f"{output}/audit", replace), quarantine)
+    audit = write_audit(with_types(comparison.audit(), schema), f"{output}/audit", replace)
+    return QuarantinedAudit(audit, quarantine)

@@ -13,14 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from snapdiff.functions.columns import quoted
 from snapdiff.operators.validation import check_comparison, require_columns
 from snapdiff.sources.csv_lines import check_lines
 from snapdiff.sources.csv_types import inferred_column, profile_columns
 from snapdiff.sources.files import Location
 from snapdiff.sources.inline import empty_table
+from snapdiff.sources.scratch import materialize
 
 # monotonically_increasing_id() numbers the rows of a partition in this many low bits.
 _ROW_NUMBER_BITS = 33
+# Unicode reserves these two code points as non-characters, so no line is split by them.
+_NO_SEPARATOR = "\ufdd0\ufdd1"
 
 
 class CsvSnapshots(NamedTuple):
@@ -33,7 +37,7 @@ class CsvSnapshots(NamedTuple):
 
 
 def read_csv_snapshots(spark: SparkSession, prev_path: str, curr_path: str, keys: Sequence[str]) -> CsvSnapshots:
-    """Read two snapshots with one set of types, inferred from both together in a single pass.
+    """Read two snapshots with one set of types, inferred from both together. Each file is parsed once.
 
     Inferring each side alone would make ``100`` differ from ``100.0`` once one file has a fraction.
     Missing fields are null and surplus ones are dropped. A bad request is refused from the headers.
@@ -42,6 +46,9 @@ def read_csv_snapshots(spark: SparkSession, prev_path: str, curr_path: str, keys
     prev = prev if prev.columns else empty_table(spark, curr.schema)
     curr = curr if curr.columns else empty_table(spark, prev.schema)
     check_comparison(prev, curr, keys)
+    sides = (rows.select(F.lit(rows is curr).alias("__is_curr"), *quoted(curr.columns)) for rows in (prev, curr))
+    parsed = materialize(DataFrame.union(*sides))
+    prev, curr = (parsed.where(F.col("__is_curr") == wanted).drop("__is_curr") for wanted in (False, True))
     profile = sorted(profile_columns(prev, curr).collect(), key=lambda found: found.position)
     typed = [inferred_column(found) for found in profile]
     return CsvSnapshots(prev.select(typed), curr.select(typed), profile[0].prev_rows, profile[0].curr_rows)
@@ -56,15 +63,16 @@ def read_fields(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_checked_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The data lines of CSV files, each with its ``file``, as :func:`check_lines` judges them.
+    """The data lines of CSV files, each with its ``file``, as :func:`check_lines` judges them with ``exact``.
 
-    The header must name the declared columns, in any order.
+    The header must name the declared columns, in any order. A later line that repeats it is data.
     """
     header = read_fields(spark, path).columns or schema.names
     require_columns(header, schema.names, "column_not_in_header", f"the header in {path} lacks declared columns")
     require_columns(schema.names, header, "column_not_declared", f"the header in {path} has undeclared columns")
-    lines = spark.read.text(path, recursiveFileLookup=True).selectExpr("_metadata.file_path AS file", "value AS line")
-    return check_lines(lines, schema, header)
+    # Unlike the text reader, the CSV reader can skip exactly one line per file.
+    lines = spark.read.csv(path, "line string", sep=_NO_SEPARATOR, quote="", header=True, recursiveFileLookup=True)
+    return check_lines(lines.selectExpr("_metadata.file_path AS file", "line"), schema, header, exact=True)
 
 
 def write_lines(lines: DataFrame, header: str, path: str) -> None:

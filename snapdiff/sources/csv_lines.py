@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snapdiff.functions.columns import column, evaluated_once, quoted
-from snapdiff.functions.numbers import DECIMAL, FLOAT_TYPES, INTEGER, unsigned_zero
+from snapdiff.functions.numbers import DECIMAL, FLOAT_TYPES, INTEGER, canonical_decimal, unsigned_zero
 
 _MALFORMED = "__malformed"
 
@@ -19,17 +19,18 @@ def split_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     return _with_fields(lines, names).select("fields.*").drop(_MALFORMED)
 
 
-def check_lines(lines: DataFrame, schema: T.StructType, header: Sequence[str] | None = None) -> DataFrame:
+def check_lines(
+    lines: DataFrame, schema: T.StructType, header: Sequence[str] | None = None, exact: bool = False
+) -> DataFrame:
     """Judge the column ``line`` by a schema, adding the typed ``row``, a ``reason`` and the first ``bad_column``.
 
     ``reason`` is null for a valid line, else ``field_count``, ``bad_number`` or ``bad_value``. A number is
     optionally signed digits that fit 64 bits; fractional types may add a point and digits. A ``header``
-    gives the order of the fields, and lines that repeat it are skipped.
+    gives the order of the fields. With ``exact``, floating-point columns keep all their digits, as text
+    with one spelling per value.
     """
     split = _with_fields(lines, header or schema.names)
     texts = {name: column("fields", name) for name in schema.names}
-    if header:
-        split = split.where(~F.array(*texts.values()).eqNullSafe(F.lit(schema.names)))
     converted = [field for field in schema if not isinstance(field.dataType, T.StringType)]
     failures = [F.when(~_fits(texts[field.name], field.dataType), field.name) for field in converted]
     first_failure = F.coalesce(*failures, F.lit(None).cast("string"))
@@ -40,7 +41,7 @@ def check_lines(lines: DataFrame, schema: T.StructType, header: Sequence[str] |
         .when(bad_column.isin(numbers), "bad_number")
         .when(bad_column.isNotNull(), "bad_value")
     )
-    row = F.struct([_typed(texts[field.name], field.dataType).alias(field.name) for field in schema])
+    row = F.struct([_typed(texts[field.name], field.dataType, exact).alias(field.name) for field in schema])
     judged = split.withColumn("bad_column", evaluated_once(F.when(~miscounted, first_failure)))
     return judged.select(*quoted(lines.columns), row.alias("row"), reason.alias("reason"), bad_column)
 
@@ -74,5 +75,7 @@ def _fits(text: Column, kind: T.DataType) -> Column:
             return converts(text, kind)
 
 
-def _typed(text: Column, kind: T.DataType) -> Column:
-    return unsigned_zero(text.try_cast(kind)) if isinstance(kind, FLOAT_TYPES) else text.try_cast(kind)
+def _typed(text: Column, kind: T.DataType, exact: bool) -> Column:
+    if not isinstance(kind, FLOAT_TYPES):
+        return text.try_cast(kind)
+    return canonical_decimal(text) if exact else unsigned_zero(text.try_cast(kind))

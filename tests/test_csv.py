@@ -6,13 +6,14 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
 from snapdiff.jobs.csv_audit import run_csv_audit, run_declared_csv_audit
 from snapdiff.sources.csv_files import read_csv_snapshots, read_fields, write_lines
 from snapdiff.sources.csv_lines import check_lines
-from tests.helpers import bag, settings
+from tests.helpers import bag, plan, settings
 
 
 @pytest.fixture
@@ -87,6 +88,28 @@ def test_lines_that_break_a_declared_schema_are_quarantined(spark, csv_files):
     )
 
 
+def test_declared_doubles_are_compared_with_all_their_digits(spark, csv_files):
+    prev = ["id,bonus", "1,9007199254740992", "2,-0.0", f"3,0.{'1' * 40}"]
+    curr = ["id,bonus", "1,9007199254740993", "2,+00", f"3,0.{'1' * 41}"]
+    result = run_declared_csv_audit(spark, *csv_files(prev, curr), ["id"], StructType.fromDDL("id int, bonus double"))
+    assert bag(result.audit) == bag([(1, 2.0**53, "U"), (2, 0.0, "NC"), (3, 1 / 9, "U")])
+
+
+def test_only_the_first_line_of_a_file_is_its_header(spark, csv_files):
+    prev, curr = ["id,name"], ["id,name", "id,name", '"1","a \\"b\\", c"', "#2,x", "id,name"]
+    result = run_declared_csv_audit(spark, *csv_files(prev, curr), ["id"], StructType.fromDDL("id int, name string"))
+    assert bag(result.audit) == bag([(1, 'a "b", c', "I")])
+    assert bag(result.quarantine.select("line", "reason")) == bag(zip(["id,name", "#2,x", "id,name"], ["bad_number"] * 3))
+
+
+def test_the_files_are_parsed_once_and_the_audit_can_be_stored_in_key_order(spark, csv_files):
+    prev, curr, output = csv_files(["id,v", "10,a", "2,a"], ["id,v", "10,a", "7,a", "2,b"])
+    assert "FileScan csv" not in plan(read_csv_snapshots(spark, prev, curr, ["id"]).curr)
+    run_csv_audit(spark, prev, curr, output, ["id"], ordered=True)
+    stored = [row for file in sorted(Path(output).glob("part-*")) for row in pq.read_table(file).to_pylist()]
+    assert [(row["id"], row["cdc_flag"]) for row in stored] == [(2, "U"), (7, "I"), (10, "NC")]
+
+
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_each_line_gets_its_first_fault(spark, table, ansi):
     faults = {
