@@ -33,17 +33,18 @@ class Verdict(NamedTuple):
 
 
 def publish_guarded(archive: Archive, output: str, max_deleted_percent: float) -> DataFrame:
-    """Judge the snapshots that are newer than any judged before, and return all verdicts so far.
+    """Judge the snapshots that have no verdict yet, and return all verdicts so far.
 
     ``output/changes`` gets the changed rows of accepted snapshots, and then ``output/verdicts`` one row
     per snapshot. A run that stops in between publishes the same dates again, in place of the first copy.
+    A new snapshot that is older than one already judged raises ``ValueError``, and nothing is written.
     """
     spark = archive.rows.sparkSession
     changes = VersionedTable(spark, f"{output}/changes", [SNAPSHOT_DATE])
     record = VersionedTable(spark, f"{output}/verdicts")
     notes = record.notes
-    pending = [day for day in archive.dates if str(day) > notes.get("last_judged", "")]
-    if pending:
+    judged = [date.fromisoformat(day) for day in notes.get("dates", [])]
+    if pending := archive.unseen_dates(judged):
         base = [date.fromisoformat(notes["last_accepted"])] if notes else []
         if not set(base) <= set(archive.dates):
             raise ValueError(f"the archive lacks the last accepted snapshot, that of {base[0]}")
@@ -51,7 +52,7 @@ def publish_guarded(archive: Archive, output: str, max_deleted_percent: float) -
         accepted = [verdict.snapshot_date for verdict in verdicts if verdict.accepted]
         changes.replace_partitions(archive.only(base + accepted).audit(accepted).where(~has_flag(UNCHANGED)), pending)
         rows = inline_table(spark, verdicts, _VERDICTS).coalesce(1)
-        record.append(rows, last_judged=str(pending[-1]), last_accepted=str((base + accepted)[-1]))
+        record.append(rows, dates=[str(day) for day in judged + pending], last_accepted=str((base + accepted)[-1]))
     return record.read(if_missing=StructType.fromDDL(_VERDICTS))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,13 +19,17 @@ _BOOKKEEPING = "first_seen date, last_changed date, is_deleted boolean, deleted_
 
 
 def sync_mirror(mirror: VersionedTable, snapshots: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Apply the snapshots that are newer than any the mirror has seen, and return it as read back."""
-    seen = mirror.notes.get("last_snapshot")
-    archive = Archive(snapshots.where(F.col(SNAPSHOT_DATE) > seen) if seen else snapshots, keys)
+    """Apply the snapshots that the mirror has not seen, and return it as read back.
+
+    One that is older than a snapshot already applied raises ``ValueError``, and nothing is written.
+    """
+    archive = Archive(snapshots, keys)
+    seen = [date.fromisoformat(day) for day in mirror.notes.get("dates", [])]
     mirrored = [snapshots.schema[name] for name in [*keys, *archive.values]]
     layout = StructType([*mirrored, *StructType.fromDDL(_BOOKKEEPING)])
-    if archive.dates:
-        mirror.overwrite(apply_snapshots(mirror.read(if_missing=layout), archive), last_snapshot=str(archive.dates[-1]))
+    if unseen := archive.unseen_dates(seen):
+        synced = apply_snapshots(mirror.read(if_missing=layout), archive.only(unseen))
+        mirror.overwrite(synced, dates=[str(day) for day in seen + unseen])
     return mirror.read(if_missing=layout)
 
 

@@ -156,6 +156,22 @@ def test_a_history_takes_snapshots_in_any_order_and_reproduces_each(spark, odd_d
         assert bag(valid_on(history.table.read(), day).select(snapshot.columns)) == bag(snapshot)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        lambda archive, folder: sync_mirror(VersionedTable(archive.rows.sparkSession, folder), archive.rows, ["k"]),
+        lambda archive, folder: publish_guarded(archive, folder, 100),
+    ],
+    ids=["mirror", "guard"],
+)
+def test_a_snapshot_that_is_offered_too_late_is_refused_and_changes_nothing(table, tmp_path, job):
+    archive = Archive(table(f"{PAIRS}, snapshot_date date", (1, "a", JAN), (2, "a", FEB), (1, "b", MAR)), ["k"])
+    before = bag(job(archive.only([JAN, MAR]), str(tmp_path)))
+    with pytest.raises(ValueError, match="2025-02-01 is offered after that of 2025-03-01"):
+        job(archive, str(tmp_path))
+    assert bag(job(archive.only([MAR]), str(tmp_path))) == before
+
+
 def test_a_mirror_applies_only_the_snapshots_it_has_not_seen(spark, odd_dir, tmp_path):
     roster, mirror = staff.roster(spark, odd_dir), VersionedTable(spark, tmp_path)
     for dates in (roster.dates[:3], roster.dates[3:4], roster.dates[:-1], roster.dates, roster.dates):
