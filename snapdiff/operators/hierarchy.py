@@ -9,15 +9,16 @@ of passes that is logarithmic in the depth, whatever loops there are.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapdiff.functions.columns import column
+from snapdiff.functions.columns import column, other_columns
 from snapdiff.labels import INSERT, UPDATE, has_flag
 from snapdiff.operators.skew import find_hot_keys, lookup
 from snapdiff.operators.tally import key_flags
-from snapdiff.sources.scratch import materialize_and_count
+from snapdiff.sources.scratch import materialize, materialize_and_count
 
 _NODE = ["graph", "node"]
 _PROGRESS = ["jump", "last", "steps", "low", "loop"]
@@ -78,17 +79,20 @@ def climb(links: DataFrame, totals: Sequence[str] = ()) -> DataFrame:
 
     After k passes a row sums up the first 2^k nodes of its walk, the smallest being ``low``, and
     ``jump`` is the node after them. Two such stretches in a row share their smallest node only if the
-    walk has gone all the way through a loop.
+    walk has gone all the way through a loop. A walk that has ended is never written again: what its
+    totals gain later is kept in rows of their own, and added up at the end.
     """
     start = links.selectExpr(
         "*", "parent AS jump", "node AS last", "0L AS steps", "node AS low", "IF(false, node, NULL) AS loop"
     )
     unsettled = F.expr("jump IS NOT NULL AND loop IS NULL")
-    walks, remaining = materialize_and_count(start, unsettled)
+    latest, remaining = materialize_and_count(start, unsettled)
+    settled = []
     while remaining:
-        moving = walks.where("jump IS NOT NULL")
-        onward = walks.select(*_NODE, *_PROGRESS).toDF("graph", "jump", *(f"next_{name}" for name in _PROGRESS))
-        doubled = lookup(moving, onward, ["graph", "jump"], "inner").selectExpr(
+        moving, walks = latest.where("jump IS NOT NULL"), reduce(DataFrame.unionByName, settled, latest)
+        onward = walks.where("last IS NOT NULL").select(*_NODE, *_PROGRESS)
+        onward = onward.toDF("graph", "jump", *(f"next_{name}" for name in _PROGRESS))
+        advanced = lookup(moving, onward, ["graph", "jump"], "inner").selectExpr(
             *links.columns,
             "next_jump AS jump",
             "next_last AS last",
@@ -96,17 +100,23 @@ def climb(links: DataFrame, totals: Sequence[str] = ()) -> DataFrame:
             "least(low, next_low) AS low",
             "coalesce(loop, next_loop, IF(low = next_low, low, NULL)) AS loop",
         )
-        advanced = doubled.unionByName(walks.where("jump IS NULL"))
         if totals:
             advanced = _add_totals(advanced, moving.selectExpr("graph", "jump AS node", *totals), totals)
-        walks, remaining = materialize_and_count(advanced, unsettled)
-    return walks
+        settled.append(latest.where("jump IS NULL"))
+        latest, remaining = materialize_and_count(advanced, unsettled)
+
+    walks = reduce(DataFrame.unionByName, settled, latest)
+    if not totals:
+        return walks
+    figures = [(F.sum if name in totals else F.max)(name).alias(name) for name in other_columns(walks, _NODE)]
+    return materialize(walks.groupBy(_NODE).agg(*figures))
 
 
 def _add_totals(walks: DataFrame, contributions: DataFrame, totals: Sequence[str]) -> DataFrame:
+    """A node that is not among the walks gets a row with nothing but its gains."""
     gains = contributions.groupBy(_NODE).agg(*(F.sum(name).alias(f"gained_{name}") for name in totals))
-    increased = {name: F.col(name) + F.zeroifnull(f"gained_{name}") for name in totals}
-    return walks.join(gains, _NODE, "left").withColumns(increased).select(walks.columns)
+    increased = {name: F.zeroifnull(name) + F.zeroifnull(f"gained_{name}") for name in totals}
+    return walks.join(gains, _NODE, "full").withColumns(increased).select(walks.columns)
 
 
 def _links(rows: DataFrame, key: str, parent: str) -> DataFrame:

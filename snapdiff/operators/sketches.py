@@ -9,12 +9,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapdiff.functions.columns import column, has_key, other_columns, quoted, values_of
+from snapdiff.functions.columns import column, has_key, other_columns, packed, quoted, values_of
 from snapdiff.functions.digest import fingerprint
 from snapdiff.labels import DELETE, FLAG, INSERT, UNCHANGED, UPDATE, flag_counts
 from snapdiff.operators.alignment import align
 from snapdiff.operators.archive import SNAPSHOT_DATE, Archive
+from snapdiff.operators.sizing import ROW_OVERHEAD_BYTES
 from snapdiff.operators.tally import key_flags
+from snapdiff.session import broadcast_bytes, shuffle_partitions
 
 # A theta sketch keeps 2^14 hashes (128 KiB), for a standard error of 0.8%.
 THETA_SIZE_BITS = 14
@@ -23,6 +25,7 @@ KEYS_PER_WORD = 4
 BITS_PER_KEY = 6
 # The sketches of all scan tasks are first merged in this many tasks rather than in one.
 SKETCH_SHARDS = 64
+DATES_PER_BLOCK = 16
 
 _SHARD = "__shard"
 
@@ -65,10 +68,19 @@ def key_filter(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
 
 
 def screen_keys(rows: DataFrame, keys: Sequence[str], filter_table: DataFrame, words: int) -> DataFrame:
-    """The distinct non-null keys, and whether a :func:`key_filter` proves each ``surely_new``."""
-    probes = rows.where(has_key(keys)).select(quoted(keys)).distinct().select("*", _filter_word(keys, words))
+    """The distinct non-null keys, and whether a :func:`key_filter` proves each ``surely_new``.
+
+    The keys are shuffled once. A filter that is too large to broadcast has so many words that each has
+    few keys; gathering them by word then serves both to drop repeats and to meet the filter.
+    """
+    probes = rows.where(has_key(keys)).select(packed(keys).alias("__key"), _filter_word(keys, words))
+    if words * ROW_OVERHEAD_BYTES <= broadcast_bytes(rows.sparkSession):
+        met = probes.select("__key.*", "word").distinct().join(F.broadcast(filter_table), "word", "left")
+    else:
+        by_word = probes.groupBy("word").agg(F.collect_set("__key").alias("__keys"))
+        met = by_word.join(filter_table, "word", "left").select(F.inline("__keys"), "bits")
     unset_bits = _filter_mask(keys).bitwiseAND(F.bitwise_not(F.zeroifnull("bits")))
-    return probes.join(filter_table, "word", "left").select(*quoted(keys), (unset_bits != 0).alias("surely_new"))
+    return met.select(*quoted(keys), (unset_bits != 0).alias("surely_new"))
 
 
 def snapshot_sketches(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -82,10 +94,21 @@ def snapshot_sketches(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def snapshot_overlaps(sketches: DataFrame) -> DataFrame:
-    """For every two snapshots, from their sketches alone: keys in either, in both, and equal in both."""
-    later_dates = F.filter(Archive(sketches, [SNAPSHOT_DATE]).calendar, lambda day: day > F.col("older_date"))
-    older = sketches.toDF("older_date", "older_keys", "older_rows").withColumn("newer_date", F.explode(later_dates))
-    return older.join(sketches.toDF("newer_date", "newer_keys", "newer_rows"), "newer_date").select(
+    """For every two snapshots, from their sketches alone: keys in either, in both, and equal in both.
+
+    The calendar is cut into blocks and a task compares two blocks, so a sketch travels once per block of
+    partners rather than once per partner.
+    """
+    archive = Archive(sketches, [SNAPSHOT_DATE])
+    own = F.floor((F.array_position(archive.calendar, F.col(SNAPSHOT_DATE)) - 1) / DATES_PER_BLOCK)
+    last = F.lit((len(archive.dates) - 1) // DATES_PER_BLOCK)
+    blocks, tasks = ["older_block", "newer_block"], shuffle_partitions(sketches.sparkSession)
+    older = sketches.select(own, F.explode(F.sequence(own, last)), "*")
+    newer = sketches.select(F.explode(F.sequence(F.lit(0), own)), own, "*")
+    older = older.toDF(*blocks, "older_date", "older_keys", "older_rows").repartition(tasks, *blocks)
+    newer = newer.toDF(*blocks, "newer_date", "newer_keys", "newer_rows").repartition(tasks, *blocks)
+    pairs = older.join(newer.hint("merge"), blocks).where("older_date < newer_date")
+    return pairs.select(
         "older_date",
         "newer_date",
         F.theta_sketch_estimate(F.theta_union("older_keys", "newer_keys", THETA_SIZE_BITS)).alias("all_ids"),

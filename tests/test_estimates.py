@@ -12,8 +12,9 @@ import pytest
 from snapdiff.operators import sketches
 from snapdiff.operators.quantiles import weighted_quantiles
 from snapdiff.plans import diagnostics, estimates
+from snapdiff.session import BROADCAST_BYTES
 from snapdiff.sources.scratch import materialize
-from tests.helpers import bag, duckdb_result
+from tests.helpers import bag, duckdb_result, plan, settings
 
 
 @pytest.fixture(params=["extracts", "odd"])
@@ -47,6 +48,38 @@ def test_a_tenth_of_the_keys_estimates_the_change_set(spark):
     assert bag(nothing) == bag((flag, 0, 0) for flag in truth)
 
 
+def test_the_dry_run_estimates_the_changes_of_dirty_ids_and_always_draws_the_same(spark, data_dir):
+    prev, curr = defaultdict(set), defaultdict(set)
+    for by_id, name in ((prev, "employees_prev"), (curr, "employees_curr")):
+        for row in exact(data_dir, f"FROM {name} WHERE emp_id IS NOT NULL"):
+            by_id[row[0]].add(repr(row))
+    flags = {key: "I" if not prev[key] else "D" if not curr[key] else "U" for key in [*prev, *curr]}
+    flags |= {key: "NC" for key in flags if prev[key] == curr[key]}
+    truth, estimated = Counter(flags.values()), estimates.sampled_change_rate(spark, data_dir).collect()
+    assert sorted(row.cdc_flag for row in estimated) == ["D", "I", "NC", "U"]
+    for flag, sampled, estimate in estimated:
+        assert estimate == 10 * sampled and abs(estimate - truth[flag]) <= 30 + 15 * math.sqrt(truth[flag])
+    assert bag(estimates.sampled_change_rate(spark, data_dir)) == bag(estimated)
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "exchanges"), [("1000000", 1), ("1", 2)])
+def test_screening_shuffles_the_current_keys_once(spark, as_if_large, broadcast_bytes, exchanges):
+    bits, words = sketches.key_filter(spark.range(1000), ["id"])
+    with settings(spark, {BROADCAST_BYTES: broadcast_bytes}):
+        screened = sketches.screen_keys(spark.range(6000).selectExpr("id % 2000 AS id"), ["id"], materialize(bits), words)
+    assert plan(screened).count("Exchange hashpartitioning") == exchanges
+    verdicts = [surely_new for _, surely_new in sorted(screened.collect())]
+    assert len(verdicts) == 2000 and not any(verdicts[:1000]) and sum(verdicts) > 970
+
+
+def test_snapshots_in_different_blocks_of_the_calendar_are_compared_too(spark):
+    days = spark.range(40).selectExpr("date_add(DATE '2025-01-01', int(id)) AS snapshot_date", "id AS first")
+    rows = days.selectExpr("snapshot_date", "explode(sequence(first, first + 49)) AS k")
+    overlaps = sketches.snapshot_overlaps(materialize(sketches.snapshot_sketches(rows, ["k"]))).collect()
+    assert len(overlaps) == len({row[:2] for row in overlaps}) == 40 * 39 // 2
+    assert all(row.shared_ids == 50 - (row.newer_date - row.older_date).days for row in overlaps)
+
+
 def test_heavy_keys_are_found_among_far_more_keys_than_a_sketch_holds(spark):
     total, truth = 600_000, {-1: 200_000, -2: 1200, -3: 599}
     key = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 1500 IN (1, 2, 4) THEN -2 WHEN id < 902 THEN -3 ELSE id END AS k"

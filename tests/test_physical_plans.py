@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import re
+from unittest import mock
 
 import pytest
 
 from snapdiff import Comparison
+from snapdiff.operators import hierarchy
+from snapdiff.operators.history import history_from_feed
 from snapdiff.plans import audits, diagnostics, feeds, rosters, staff
 from snapdiff.session import BROADCAST_BYTES, HOT_KEY_ROWS
 from snapdiff.sources.inline import empty_table
@@ -81,6 +84,19 @@ def test_pairing_rows_up_shuffles_each_side_once(spark, data_dir, query):
     assert shuffles(query(spark, data_dir)) == 2
 
 
+def test_a_history_with_a_hot_key_scans_the_feed_once_more_and_its_stored_hot_rows_twice(spark, data_dir):
+    with settings(spark, {HOT_KEY_ROWS: "50"}):
+        history = history_from_feed(staff.feed(spark, data_dir), ["emp_id"])
+    assert (plan(history).count("employee_feed"), plan(history).count("FileScan"), shuffles(history)) == (1, 3, 4)
+
+
+def test_a_walk_that_has_ended_is_not_written_again(spark):
+    nodes = spark.range(1064).selectExpr("'g' AS graph", "id AS node", "IF(id BETWEEN 1 AND 63, id - 1, NULL) AS parent")
+    with mock.patch.object(hierarchy, "materialize_and_count", wraps=hierarchy.materialize_and_count) as write:
+        assert hierarchy.climb(nodes).selectExpr("count(*)", "max(steps)").first() == (1064, 63)
+    assert sum(call.args[0].count() for call in write.call_args_list) < 1064 + 6 * 64
+
+
 def test_the_moment_of_a_past_state_reaches_the_scan(spark, data_dir):
     assert re.search(r"PushedFilters: \[[^\]]*LessThan\(changed_at", plan(feeds.state_as_of(spark, data_dir)))
 
