@@ -13,7 +13,9 @@ windows AS (
 repeats AS (
     SELECT *, is_whole AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS is_repeat FROM windows
 ),
-marked AS (SELECT *, bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS gone FROM repeats)
+marked AS (
+    SELECT *, bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS gone FROM repeats
+)
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
     sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
 FROM texts LEFT JOIN marked USING (doc_id)
@@ -28,13 +30,15 @@ WITH RECURSIVE texts AS (
     FROM documents
 ),
 shingles AS (
-    SELECT DISTINCT doc_id,
-        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN generate_series(1, greatest(len(words) - 4, 1))]) AS shingle
+    SELECT DISTINCT doc_id, unnest([
+        array_to_string(words[i:i + 4], ' ') FOR i IN generate_series(1, greatest(len(words) - 4, 1))
+    ]) AS shingle
     FROM texts WHERE len(words) > 0
 ),
 sizes AS (SELECT doc_id, count(shingle) AS n FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 common AS (
-    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
 ),
 links AS MATERIALIZED (
     SELECT one, other FROM common JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
@@ -53,8 +57,9 @@ WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
 digested AS (SELECT *, sha1(payload) AS hex, min(page_id) OVER (PARTITION BY payload) AS first_id FROM payloads)
 SELECT page_id, strlen(payload) AS payload_bytes,
     array_to_string([
-        'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[1 + ((('0x' || substr(hex, i // 4 * 5 + 1, 5))::INT >> (15 - i % 4 * 5)) & 31)]
-        FOR i IN range(32)
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+            1 + ((('0x' || substr(hex, i // 4 * 5 + 1, 5))::INT >> (15 - i % 4 * 5)) & 31)
+        ] FOR i IN range(32)
     ], '') AS payload_digest,
     if(page_id = first_id, 'response', 'revisit') AS record_type, nullif(first_id, page_id) AS refers_to
 FROM digested

@@ -18,7 +18,8 @@ CLASHING = """
 def prose(seed: object, count: int, vocabulary: int = 10_000) -> list[str]:
     """Random words of small letters, the same for the same seed."""
     chance = Random(str(seed))
-    return ["".join("bdfgklmnpr"[int(digit)] for digit in str(chance.randrange(vocabulary))) + "a" for _ in range(count)]
+    as_letters = str.maketrans("0123456789", "bdfgklmnpr")
+    return [f"{chance.randrange(vocabulary)}a".translate(as_letters) for _ in range(count)]
 
 
 def line(seed: object, count: int, vocabulary: int = 10_000) -> str:

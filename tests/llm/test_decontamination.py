@@ -55,7 +55,8 @@ def test_a_template_of_little_but_slots_matches_only_with_its_own_values(docs, i
 
 
 def test_odd_rows(docs, items):
-    benchmark = with_clashes(items((1, ITEM), (1, ITEM), (None, "name the longest river"), (2, None), (3, ""), (4, "why")))
+    too_short = [(2, None), (3, ""), (4, "why")]
+    benchmark = with_clashes(items((1, ITEM), (1, ITEM), (None, "name the longest river"), *too_short))
     clean = [(1, "why not"), (None, "fine"), (2, None), (3, ""), (3, "")]
     rows = with_clashes(docs(*clean, (1, ITEM), (1, ITEM), (None, "now name the longest river")))
     expected = [(doc_id, False, []) for doc_id, _ in clean] + [(1, True, [1]), (1, True, [1]), (None, True, [])]

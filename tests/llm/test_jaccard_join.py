@@ -53,7 +53,8 @@ def test_the_threshold_is_exact_and_links_chain(docs):
     words, long = prose("chain", 200), line("long", 120_000)
     # These have 75, 100, 133 and 178 shingles: the first three are linked in a chain, and the last just is not.
     rows = [(doc_id, " ".join(words[: size + 4])) for doc_id, size in enumerate([75, 100, 133, 178])]
-    rows += [(4, "Two WORDS"), (5, "two\twords "), (6, "two words more"), (7, "É"), (8, "é"), (9, long), (10, long + " x")]
+    rows += [(4, "Two WORDS"), (5, "two\twords "), (6, "two words more"), (7, "É"), (8, "é")]
+    rows += [(9, long), (10, f"{long} x")]
     groups = near_duplicate_groups(docs(*rows)).collect()
     assert [row.component_id for row in sorted(groups)] == [0, 0, 0, 3, 4, 4, 6, 7, 8, 9, 9]
     assert bag(groups) == brute_force(rows)

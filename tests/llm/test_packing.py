@@ -67,7 +67,9 @@ def test_the_plan_is_optimal_where_best_fit_decreasing_needs_two_ninths_more():
     assert sum(plan_sequences(histogram, 1000).values()) <= 9001
 
 
-@pytest.mark.parametrize(("shortest", "longest", "count"), [(1, 256, 9), (1, 9, 5000), (65, 128, 5000), (20, 99, 10**12)])
+@pytest.mark.parametrize(
+    ("shortest", "longest", "count"), [(1, 256, 9), (1, 9, 5000), (65, 128, 5000), (20, 99, 10**12)]
+)
 def test_every_piece_gets_one_place_in_nearly_the_fewest_sequences(shortest, longest, count):
     demand = np.zeros(257, np.int64)
     kinds = longest - shortest + 1
@@ -84,7 +86,7 @@ def test_every_piece_gets_one_place_in_nearly_the_fewest_sequences(shortest, lon
 def test_odd_documents_come_back_from_their_sequences(docs):
     rows = [(1, None), (2, ""), (None, "no id"), (3, "twice"), (3, "twice"), (4, " a" * 31), (5, line("long", 20_000))]
     packed = pack_documents(with_clashes(docs(*rows)), queries.tokenizer_file(), capacity=32, end_id=2)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
+    sequences = {row[0]: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
     placed, expected = packed.collect(), []
     for doc_id, text in rows:
         ids = [*ids_of(text), 2]

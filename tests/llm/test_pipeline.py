@@ -17,7 +17,7 @@ from tests.helpers import bag
 from tests.llm.helpers import line, with_clashes
 
 LEAK = f'{line("leak", 30)} token = "{hashlib.sha1(b"made up").hexdigest()}"'
-CLEAN = [*((n, line(n, 40)) for n in range(60)), (None, line("no id", 40)), (70, None), (71, ""), (72, line(72, 30_000))]
+CLEAN = [*((n, line(n, 40)) for n in range(60)), (None, line(None, 40)), (70, None), (71, ""), (72, line(72, 30_000))]
 TOXIC = [(n, f"{line(n, 40)} gronk") for n in range(100, 130)]
 COPIES = [CLEAN[0], (200, CLEAN[1][1].upper()), (201, f"{CLEAN[2][1]} more")]
 CONTAMINATED = [(300, f"{line(300, 40)} {line('item', 20)}")]

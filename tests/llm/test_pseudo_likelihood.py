@@ -69,7 +69,8 @@ def test_a_score_is_the_sum_of_the_conditional_log_probabilities(docs, model):
     slots = (spaced_words(pa.array([text])).hashes % SLOTS).astype(int)
     padded = np.pad(model.symbols[slots], 3, constant_values=PADDING)
     network = WindowNetwork(Shape(*model.shape), model.parameters)
-    of_class = [network.log_probabilities(padded[at : at + 7], model.classes[[slot]])[0] for at, slot in enumerate(slots)]
+    classes = model.classes[slots]
+    of_class = [network.log_probabilities(padded[at : at + 7], classes[[at]])[0] for at in range(len(slots))]
     _, score, _ = scores(docs, model, "the1 cat1", text, "sits2")
     assert score.n_tokens == 1501
     assert score.log_likelihood == pytest.approx(sum(of_class) + model.log_shares[slots].sum(), rel=1e-3)
@@ -85,7 +86,7 @@ def test_averaging_in_a_tree_gives_the_model_of_averaging_at_once(docs, stored,
 
 def test_odd_rows(docs, model):
     rows = with_clashes(docs((None, None), (1, " "), (1, "the1 " * 150_000), (1, "the1 " * 150_000)))
-    found = sorted((row.pseudo_likelihood for row in score_pseudo_likelihood(rows, model).collect()), key=lambda s: s[0])
+    found = sorted(row.pseudo_likelihood for row in score_pseudo_likelihood(rows, model).collect())
     assert found[:2] == [(0, 0.0, None)] * 2 and found[2].n_tokens == 150_000
     assert found[2].log_likelihood == pytest.approx(found[3].log_likelihood)
     assert scores(docs, train_masked_model(docs()), "any word")[0].perplexity == pytest.approx(SLOTS, rel=1e-3)

@@ -34,13 +34,14 @@ def model(spark):
 
 
 def test_credentials_are_redacted_and_look_alikes_are_left(docs, model):
+    key_body = f"{random_text(6, 64)}\n{random_text(7, 64)}"
     secrets = {
         'é token = "{}" here': random_hex(1),
         "export SERVICE_API_KEY={}": random_text(2, 32),
         "use {} to log in": "ghp_" + random_text(3, 36),
         "mysql://admin:{}@localhost/shop": random_text(4, 14),
         "Authorization: Bearer {}": random_text(5, 48),
-        "-----BEGIN RSA PRIVATE KEY-----\n{}\n-----END RSA PRIVATE KEY-----": f"{random_text(6, 64)}\n{random_text(7, 64)}",
+        "-----BEGIN RSA PRIVATE KEY-----\n{}\n-----END RSA PRIVATE KEY-----": key_body,
     }
     harmless = [
         f"fixed in commit {random_hex(8)}",
@@ -58,7 +59,7 @@ def test_credentials_are_redacted_and_look_alikes_are_left(docs, model):
 
 def test_reviewed_findings_teach_the_forest_that_a_path_is_harmless(table):
     paths = {"deploy/live.env": True, "tests/fixtures.env": False}
-    reviewed = [(random_hex((path, n)), "token=", None, path, label) for path, label in paths.items() for n in range(40)]
+    reviewed = [(random_hex((path, n)), "token=", None, path, paths[path]) for path in paths for n in range(40)]
     odd = [(None, "", "", "", True), ("unlabelled", "", "", None, None), reviewed[0]]
     model = train_secret_model(table(FINDING_SCHEMA, *reviewed, *odd), [], trees=20)
     files = table("path string, text string", *((path, f"token={random_hex('new')}") for path in paths))

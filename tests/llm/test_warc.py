@@ -30,7 +30,8 @@ def folder(tmp_path):
 
 def test_pages_come_back_exactly_and_any_decoder_reads_a_bundle(spark, pages, folder):
     moment = datetime(2025, 6, 1, tzinfo=timezone.utc)
-    index = write_archive(pages(*ROWS), str(folder), captured_at=moment, frame_bytes=5000, bundle_bytes=20_000).collect()
+    small = {"frame_bytes": 5000, "bundle_bytes": 20_000}
+    index = write_archive(pages(*ROWS), str(folder), captured_at=moment, **small).collect()
     assert bag(read_archive(spark, str(folder)).selectExpr("page_id", "url", "string(payload)")) == bag(ROWS)
     assert len({entry.bundle for entry in index}) > 3
 
@@ -51,7 +52,8 @@ def test_a_lookup_reads_only_its_own_frame_and_damage_is_noticed(spark, pages, t
     # The first frame is corrupted on purpose.
     bundle.write_bytes(bundle.read_bytes()[:100] + b"damage" + bundle.read_bytes()[106:])
     wanted = table("record_id string", (index[-1].record_id,), (index[-1].record_id,), ("absent",), (None,))
-    assert bag(read_archive(spark, str(folder), wanted).selectExpr("page_id", "url", "string(payload)")) == bag(ROWS[-1:])
+    found = read_archive(spark, str(folder), wanted)
+    assert bag(found.selectExpr("page_id", "url", "string(payload)")) == bag(ROWS[-1:])
     with pytest.raises(Exception, match="ZstdError"):
         read_archive(spark, str(folder)).collect()
 
@@ -70,9 +72,9 @@ def test_odd_rows(spark, pages, folder):
     forged, long = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\x00", line("long", 300_000)
     rows = [(0, None, None), (1, "a\r\nWARC-Type: x", forged), (None, "", ""), (2, "u", long), (2, "u", long)]
     write_archive(with_clashes(pages(*rows)), str(folder))
-    assert bag(read_archive(spark, str(folder)).selectExpr("page_id", "url", "string(payload)", "refers_to")) == bag(
-        [(0, None, "", None), (1, "a%0D%0AWARC-Type:%20x", forged, None), (None, None, None, 0), *[(2, "u", long, None)] * 2]
-    )
+    found = read_archive(spark, str(folder)).selectExpr("page_id", "url", "string(payload)", "refers_to")
+    expected = [(0, None, "", None), (1, "a%0D%0AWARC-Type:%20x", forged, None), (None, None, None, 0)]
+    assert bag(found) == bag(expected + [(2, "u", long, None)] * 2)
     with pytest.raises(FileExistsError):
         write_archive(pages(), str(folder))
 
