@@ -137,7 +137,7 @@ def match_reissued_keys(
 
 
 def _in_blocks(signed: DataFrame) -> DataFrame:
-    """The rows whose ``signature`` puts them in a ``block`` with rows of the other side, and whether it ``is_large``."""
+    """The rows whose ``signature`` puts them in a ``block`` with the other side, and whether it ``is_large``."""
     signed = signed.withColumn("block", F.expr("xxhash64(signature, transform(signature, at -> hashes[at]))"))
     sizes = signed.groupBy("block").agg(F.expr("double(count_if(gone)) * count_if(NOT gone) AS pairs"))
     blocks = sizes.where("pairs > 0").select("block", (F.col("pairs") > BLOCK_PAIRS).alias("is_large"))

@@ -99,7 +99,7 @@ def test_only_the_first_line_of_a_file_is_its_header(spark, csv_files):
     prev, curr = ["id,name"], ["id,name", "id,name", '"1","a \\"b\\", c"', "#2,x", "id,name"]
     result = run_declared_csv_audit(spark, *csv_files(prev, curr), ["id"], StructType.fromDDL("id int, name string"))
     assert bag(result.audit) == bag([(1, 'a "b", c', "I")])
-    assert bag(result.quarantine.select("line", "reason")) == bag(zip(["id,name", "#2,x", "id,name"], ["bad_number"] * 3))
+    assert bag(result.quarantine.select("line", "reason")) == {("id,name", "bad_number"): 2, ("#2,x", "bad_number"): 1}
 
 
 def test_the_files_are_parsed_once_and_the_audit_can_be_stored_in_key_order(spark, csv_files):

@@ -65,8 +65,9 @@ def test_the_dry_run_estimates_the_changes_of_dirty_ids_and_always_draws_the_sam
 @pytest.mark.parametrize(("broadcast_bytes", "exchanges"), [("1000000", 1), ("1", 2)])
 def test_screening_shuffles_the_current_keys_once(spark, as_if_large, broadcast_bytes, exchanges):
     bits, words = sketches.key_filter(spark.range(1000), ["id"])
+    curr = spark.range(6000).selectExpr("id % 2000 AS id")
     with settings(spark, {BROADCAST_BYTES: broadcast_bytes}):
-        screened = sketches.screen_keys(spark.range(6000).selectExpr("id % 2000 AS id"), ["id"], materialize(bits), words)
+        screened = sketches.screen_keys(curr, ["id"], materialize(bits), words)
     assert plan(screened).count("Exchange hashpartitioning") == exchanges
     verdicts = [surely_new for _, surely_new in sorted(screened.collect())]
     assert len(verdicts) == 2000 and not any(verdicts[:1000]) and sum(verdicts) > 970

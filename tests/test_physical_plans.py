@@ -91,7 +91,8 @@ def test_a_history_with_a_hot_key_scans_the_feed_once_more_and_its_stored_hot_ro
 
 
 def test_a_walk_that_has_ended_is_not_written_again(spark):
-    nodes = spark.range(1064).selectExpr("'g' AS graph", "id AS node", "IF(id BETWEEN 1 AND 63, id - 1, NULL) AS parent")
+    one_chain = "IF(id BETWEEN 1 AND 63, id - 1, NULL) AS parent"
+    nodes = spark.range(1064).selectExpr("'g' AS graph", "id AS node", one_chain)
     with mock.patch.object(hierarchy, "materialize_and_count", wraps=hierarchy.materialize_and_count) as write:
         assert hierarchy.climb(nodes).selectExpr("count(*)", "max(steps)").first() == (1064, 63)
     assert sum(call.args[0].count() for call in write.call_args_list) < 1064 + 6 * 64

@@ -80,7 +80,7 @@ def test_a_stream_stopped_between_two_writes_loses_and_repeats_nothing(spark, od
 
 @pytest.mark.parametrize(
     "query",
-    ["stream_against_snapshot", "stream_running_changes", "stream_upsert", "stream_hourly_volume", "stream_edit_bursts"],
+    [f"stream_{name}" for name in ("against_snapshot", "running_changes", "upsert", "hourly_volume", "edit_bursts")],
 )
 def test_overlapping_files_in_no_order_of_dates_give_the_same_result(spark, odd_dir, tmp_path, query):
     replay = Replay(spark, odd_dir, tmp_path, query)
