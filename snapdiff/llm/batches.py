@@ -14,9 +14,22 @@ from pyspark.sql import functions as F
 # Texts are processed about this many bytes at a time. A longer text is a chunk of its own, and is never cut.
 CHUNK_BYTES = 1 << 19
 
+# Spark's limit on the size of a batch, and a value that suits tasks which work a chunk at a time.
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+SMALL_BATCH_BYTES = 4 << 20
+
 Model = TypeVar("Model", bound=tuple)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Lower the session's limit on Arrow batches, unless it was set.
+
+    A batch exists several times over outside the JVM's heap, and texts easily fill Spark's default of 64 MiB.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SMALL_BATCH_BYTES)
+
+
 def valid_text(name: str = "text") -> Column:
     """A text column in which bytes that are not UTF-8 have become U+FFFD."""
     return F.make_valid_utf8(F.col(name).cast("string"))

@@ -10,6 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapdiff.llm.batches import prefer_small_batches
 from snapdiff.llm.decontamination import find_contamination
 from snapdiff.llm.jaccard_join import near_duplicate_groups
 from snapdiff.llm.language_id import identify_languages, train_languages
@@ -29,7 +30,8 @@ END_OF_DOCUMENT = 2
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the corpus by name."""
+    """A table of the corpus by name, in a session that hands its texts to Python in small batches."""
+    prefer_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
