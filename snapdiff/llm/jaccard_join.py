@@ -22,9 +22,12 @@ from snapdiff.llm.batches import ids_and_texts
 from snapdiff.llm.documents import DOCUMENT_KEY, document_key, one_row_each, without_documents
 from snapdiff.llm.shingles import weighted_sets
 from snapdiff.operators.identity import connected_components
-from snapdiff.operators.skew import find_hot_keys, lookup
+from snapdiff.operators.skew import balanced_join, find_hot_keys, lookup
 from snapdiff.sources.scratch import materialize
 
+# A set's tokens are folded into so many 64-bit words, each token flipping one bit.
+PARITY_WORDS = 8
+
 
 def near_duplicate_groups(
     docs: DataFrame, threshold: float = 0.75, width: int = 5, orders: int = 3, hot_documents: int = 2000
@@ -86,7 +89,8 @@ def _with_prefixes(tokens: DataFrame, least: Fraction, orders: int) -> DataFrame
 
     The first order puts rare tokens first. The others rank frequencies ever more coarsely, and shuffle
     the tokens within a rank. A token's ``rest`` is the weight from it to the end of its set, which bounds
-    the overlap with any set that has no earlier token in common.
+    the overlap with any set that has no earlier token in common. The ``outline`` holds the weight of all
+    its tokens and their parity words.
     """
     whole = Window.partitionBy("set_id")
     needed = F.col("size") * least.numerator
@@ -101,7 +105,10 @@ def _with_prefixes(tokens: DataFrame, least: Fraction, orders: int) -> DataFrame
         entry = F.col("token") if order else F.struct("token", F.col(rest).alias("rest"))
         in_prefix = F.col(rest) * least.denominator >= needed
         prefixes.append(F.collect_list(F.when(in_prefix, entry)).alias(f"prefix_{order}"))
+    word, bit = F.pmod(F.shiftright("token", 6), PARITY_WORDS), F.expr("shiftleft(1L, int(token & 63))")
+    parities = [F.bit_xor(F.when(word == at, bit).otherwise(0)).alias(f"parity_{at}") for at in range(PARITY_WORDS)]
     return tokens.groupBy("set_id", "size").agg(
+        F.struct(F.sum("weight").alias("shared"), *parities).alias("outline"),
         (F.sum(F.col("weight") * F.log("frequency")) / F.col("size")).alias("typicality"),
         F.map_from_entries(F.collect_list(F.struct("token", "weight"))).alias("weights"),
         *prefixes,
@@ -114,7 +121,7 @@ def _components(sets: DataFrame, least: Fraction, orders: int) -> DataFrame:
     first_links = _verified(_pairs_with_pivots(postings, least), sets, least, orders)
     first = materialize(connected_components(first_links.selectExpr("one AS node", "other AS neighbour")))
 
-    postings = _with_component(sets, first).select("set_id", "size", "component", F.inline("prefix_0"))
+    postings = _with_component(sets, first).select("set_id", "size", "component", "outline", F.inline("prefix_0"))
     later_links = _verified(_pairs_across_components(postings, least), sets, least, orders)
     later = materialize(connected_components(later_links.select("node", "neighbour")))
     merged = lookup(first, later.toDF("component", "merged"), ["component"])
@@ -153,13 +160,17 @@ def _pairs_across_components(postings: DataFrame, least: Fraction) -> DataFrame:
     holders = materialize(
         lookup(postings, contested.where("components > 1"), ["token"], "inner")
         .where(_reaches(F.col("rest"), F.col("size") + F.col("smallest"), least))
-        .selectExpr("token", "component = main AS in_main", "as_smaller", "struct(set_id, size, rest, component) AS it")
+        .withColumn("it", F.struct("set_id", "size", "rest", "component", "outline"))
+        .selectExpr("token", "component = main AS in_main", "as_smaller", "it")
     )
     partners = "explode(IF(in_main, array(false), array(false, true))) AS in_main"
     smaller = holders.where("as_smaller").selectExpr("token", partners, "it AS a")
-    paired = smaller.join(holders.selectExpr("token", "in_main", "it AS b"), ["token", "in_main"])
+    paired = balanced_join(smaller, holders.selectExpr("token", "in_main", "it AS b"), ["token", "in_main"], "inner")
+    # Every bit in which the parities differ proves a token that only one of the sets has.
+    differing = sum(F.expr(f"bit_count(a.outline.parity_{at} ^ b.outline.parity_{at})") for at in range(PARITY_WORDS))
+    at_most = F.least("a.rest", "b.rest", F.shiftright(F.expr("a.outline.shared + b.outline.shared") - differing, 1))
     possible = paired.where("a.component != b.component AND (a.size, a.set_id) < (b.size, b.set_id)").where(
-        _reaches(F.least("a.rest", "b.rest"), F.col("a.size") + F.col("b.size"), least)
+        _reaches(at_most, F.col("a.size") + F.col("b.size"), least)
     )
     ends = ["a.set_id AS one", "b.set_id AS other", "a.component AS node", "b.component AS neighbour"]
     return possible.selectExpr(*ends).distinct()
@@ -167,16 +178,23 @@ def _pairs_across_components(postings: DataFrame, least: Fraction) -> DataFrame:
 
 def _verified(pairs: DataFrame, sets: DataFrame, least: Fraction, orders: int) -> DataFrame:
     """The pairs of sets (``one`` and ``other``) that pass the other orders' filters and prove to be similar."""
-    prefixes = [f"prefix_{order}" for order in range(1, orders)]
-    joined = pairs = materialize(pairs)
-    for end, name in (("one", "a"), ("other", "b")):
-        content = sets.select(F.col("set_id").alias(end), F.struct("size", "weights", *prefixes).alias(name))
-        joined = lookup(joined, content, [end], "inner", hot=find_hot_keys(pairs, [end]))
-    prefixes_meet = all_of(F.arrays_overlap(f"a.{prefix}", f"b.{prefix}") for prefix in prefixes)
+    pairs = materialize(pairs)
+    hot = {end: find_hot_keys(pairs, [end]) for end in ("one", "other")}
+
+    def with_both(rows: DataFrame, *columns: str) -> DataFrame:
+        for end, name in zip(hot, "ab"):
+            content = sets.select(F.col("set_id").alias(end), F.struct(*columns).alias(name))
+            rows = lookup(rows, content, [end], "inner", hot[end])
+        return rows
+
+    candidates, prefixes = pairs, [f"prefix_{order}" for order in range(1, orders)]
+    if prefixes:
+        prefixes_meet = all_of(F.arrays_overlap(f"a.{prefix}", f"b.{prefix}") for prefix in prefixes)
+        candidates = with_both(pairs, *prefixes).where(prefixes_meet).select(*pairs.columns)
     common = F.map_zip_with("a.weights", "b.weights", lambda _, a, b: F.when(a == b, a).otherwise(0))
     overlap = F.aggregate(F.map_values(common), F.lit(0).cast("long"), lambda total, weight: total + weight)
-    is_similar = F.when(prefixes_meet, _reaches(overlap, F.col("a.size") + F.col("b.size"), least))
-    return joined.where(is_similar).select(*pairs.columns)
+    is_similar = _reaches(overlap, F.col("a.size") + F.col("b.size"), least)
+    return with_both(candidates, "size", "weights").where(is_similar).select(*pairs.columns)
 
 
 def _reaches(overlap: Column, both_sizes: Column, least: Fraction) -> Column:

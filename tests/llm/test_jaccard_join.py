@@ -70,6 +70,16 @@ def test_a_large_group_and_a_common_passage_cost_a_few_comparisons_per_document(
     assert sum(call.args[0].count() for call in verify.call_args_list) < 2 * len(rows)
 
 
+def test_variants_of_one_template_that_all_fall_just_short_of_a_link_are_not_compared(docs):
+    chance, template, rows = Random(0), prose("template", 200), []
+    for doc_id in range(600):
+        filled = set(chance.sample(range(5, 195, 5), 5))
+        rows.append((doc_id, " ".join(f"{doc_id}" if at in filled else word for at, word in enumerate(template))))
+    with mock.patch.object(jaccard_join, "_verified", wraps=jaccard_join._verified) as verify:
+        assert bag(near_duplicate_groups(docs(*rows), hot_documents=100)) == brute_force(rows)
+    assert sum(call.args[0].count() for call in verify.call_args_list) < 10 * len(rows)
+
+
 def test_odd_rows(docs, as_if_large):
     rows = [(None, "a b"), (7, "a b"), (7, "a b"), (7, "c"), (9, "C"), (None, "d"), (1, None), (2, ""), (3, " ")]
     expected = [(None, 1, 7, 3), (7, 1, 7, 3), (7, 1, 7, 3), (7, 1, 7, 2), (9, 1, 7, 2), (None, 1, None, 1)]
