@@ -10,20 +10,19 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapdiff.llm.batches import run_starts
 
-# With one entry per word, a bucket holds a little over a million entries.
-TEXT_BYTES_PER_BUCKET = 8 << 20
+ENTRIES_PER_BUCKET = 1 << 20
 MIN_BUCKETS = 128
 
 
-def bucket_count(docs: DataFrame) -> int:
-    """How many buckets the words of these documents need. Runs one job."""
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return max(MIN_BUCKETS, total // TEXT_BYTES_PER_BUCKET)
+def bucket_count(rows: DataFrame, entries: Column) -> int:
+    """How many buckets are needed if each row gives about so many entries. Runs one job."""
+    total = rows.agg(F.sum(entries)).first()[0] or 0
+    return max(MIN_BUCKETS, int(total // ENTRIES_PER_BUCKET))
 
 
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:

@@ -64,8 +64,9 @@ def find_contamination(
 
     There is one result per input row: ``doc_id``, ``contaminated``, the sorted ``item_ids``, the largest
     ``matched_share`` of an item, and ``reparameterised``, whether a match changed the value of a slot.
-    Each row is judged by its own text, whether its id is null or repeated. A null text is clean. An item
-    without an id counts, but is not listed. Other columns are ignored.
+    Each row is judged by its own whole text, however long, and whether its id is null or repeated. A null or
+    empty text is clean. A repeated item counts once, and one without an id counts but is not listed. Other
+    columns are ignored. Without documents there is no result, and without items all are clean.
     """
     found = _matches(docs, benchmark, window, min_tokens, min_share).groupBy(DOCUMENT_KEY)
     verdicts = found.agg(

@@ -37,7 +37,8 @@ def fingerprint(text: Column | str, normal_bytes: int = 64) -> Column:
 def with_fingerprints(docs: DataFrame, normal_bytes: int = 64) -> DataFrame:
     """Add the ``fingerprint`` of each ``text``, replacing a column of that name.
 
-    Every row is kept and judged by its text alone, so ids may be null or repeated.
+    Every row is kept and judged by its whole text alone, however long, so ids may be null or repeated and
+    equal texts get equal fingerprints. That of a null or empty text is empty. An empty table stays empty.
     """
     return docs.withColumn("fingerprint", fingerprint(F.col("text").cast("string"), normal_bytes))
 

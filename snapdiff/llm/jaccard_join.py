@@ -13,6 +13,7 @@ The components are exactly those of the full join.
 from __future__ import annotations
 
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +30,32 @@ from snapdiff.sources.scratch import materialize
 PARITY_WORDS = 8
 
 
+class SimilarityJoin(NamedTuple):
+    """Documents with equal sets are one class, named by its ``set_id``.
+
+    ``members`` has ``doc_id``, ``set_id`` and ``n_shingles`` for each input row. ``links`` has each similar
+    pair of classes once: ``one``, ``other`` and their ``similarity``.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+
+def similarity_join(
+    docs: DataFrame, threshold: float = 0.75, width: int = 5, orders: int = 3, hot_documents: int = 2000
+) -> SimilarityJoin:
+    """Every link that :func:`near_duplicate_groups` speaks of, with the same rules for odd rows.
+
+    Copies are not expanded, but n different near copies do have n² links. Ask for the groups if they will do.
+    """
+    members, sets, least = _prepared(docs, threshold, width, orders, hot_documents)
+    pairs = _pairs_across_components(sets.withColumn("component", F.col("set_id")), least)
+    return SimilarityJoin(
+        members.selectExpr(f"{DOCUMENT_KEY}.doc_id", "set_id", "size AS n_shingles"),
+        _verified(pairs.select("one", "other"), sets, least, orders),
+    )
+
+
 def near_duplicate_groups(
     docs: DataFrame, threshold: float = 0.75, width: int = 5, orders: int = 3, hot_documents: int = 2000
 ) -> DataFrame:
@@ -37,10 +64,10 @@ def near_duplicate_groups(
     A document's set holds its distinct shingles of ``width`` words, as 64-bit hashes. ``orders`` and
     ``hot_documents`` affect only the cost.
 
-    There is one result per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id of the
-    group) and ``component_size`` (its rows). Other columns are ignored. A null or blank text is linked with
-    nothing. Each row is judged by its own text, whether its id is repeated or null; a group in which no
-    row has an id has a null ``component_id``.
+    There is one result per input row, and so none for an empty table: ``doc_id``, ``n_shingles``,
+    ``component_id`` (the smallest id of the group) and ``component_size`` (its rows). Other columns are
+    ignored. A null or blank text is linked with nothing. Each row is judged by its own whole text, however
+    long, and whether its id is repeated or null; a group in which no row has an id has a null ``component_id``.
     """
     return _grouped(docs, threshold, width, orders, hot_documents).select(
         F.col(DOCUMENT_KEY)["doc_id"].alias("doc_id"),
@@ -56,7 +83,7 @@ def drop_near_duplicates(
     """Keep one row, with all its columns, of each group of :func:`near_duplicate_groups`.
 
     It is the row with the smallest id; null ids come last, and hashes of the rows break ties. Rows with a
-    null or blank text are in no group and all stay.
+    null or blank text are in no group and all stay. An empty table stays empty.
     """
     grouped = _grouped(docs, threshold, width, orders, hot_documents).where("component_size > 1")
     grouped = materialize(grouped.select(DOCUMENT_KEY, (F.col(DOCUMENT_KEY) == F.col("leader")).alias("leads")))
@@ -64,15 +91,21 @@ def drop_near_duplicates(
     return one_row_each(without_documents(docs, grouped.where("NOT leads")), tied)
 
 
-def _grouped(docs: DataFrame, threshold: float, width: int, orders: int, hot_documents: int) -> DataFrame:
-    """For each row: its key, the ``size`` of its set, its group's ``leader`` and the ``component_size``."""
+def _prepared(
+    docs: DataFrame, threshold: float, width: int, orders: int, hot_documents: int
+) -> tuple[DataFrame, DataFrame, Fraction]:
+    """The set of each row, the sets that may have links, and the threshold as an exact fraction."""
     if not 0 < threshold <= 1 or min(width, orders, hot_documents) < 1:
         raise ValueError("the threshold must be in (0, 1], and width, orders and hot_documents at least 1")
     least = Fraction(threshold).limit_denominator(10_000)
     members, tokens = weighted_sets(ids_and_texts(docs).select(document_key(), "text"), width, hot_documents)
-    components = _components(materialize(_with_prefixes(tokens, least, orders)), least, orders)
+    return members, materialize(_with_prefixes(tokens, least, orders)), least
+
 
-    placed = materialize(_with_component(members, components))
+def _grouped(docs: DataFrame, threshold: float, width: int, orders: int, hot_documents: int) -> DataFrame:
+    """For each row: its key, the ``size`` of its set, its group's ``leader`` and the ``component_size``."""
+    members, sets, least = _prepared(docs, threshold, width, orders, hot_documents)
+    placed = materialize(_with_component(members, _components(sets, least, orders)))
     key = F.col(DOCUMENT_KEY)
     groups = (
         placed.where("size > 0")
@@ -121,8 +154,7 @@ def _components(sets: DataFrame, least: Fraction, orders: int) -> DataFrame:
     first_links = _verified(_pairs_with_pivots(postings, least), sets, least, orders)
     first = materialize(connected_components(first_links.selectExpr("one AS node", "other AS neighbour")))
 
-    postings = _with_component(sets, first).select("set_id", "size", "component", "outline", F.inline("prefix_0"))
-    later_links = _verified(_pairs_across_components(postings, least), sets, least, orders)
+    later_links = _verified(_pairs_across_components(_with_component(sets, first), least), sets, least, orders)
     later = materialize(connected_components(later_links.select("node", "neighbour")))
     merged = lookup(first, later.toDF("component", "merged"), ["component"])
     newcomers = later.join(first.selectExpr("component AS node").distinct(), "node", "left_anti")
@@ -142,12 +174,13 @@ def _pairs_with_pivots(postings: DataFrame, least: Fraction) -> DataFrame:
     return possible.selectExpr("set_id AS one", "pivot.set_id AS other").distinct()
 
 
-def _pairs_across_components(postings: DataFrame, least: Fraction) -> DataFrame:
+def _pairs_across_components(sets: DataFrame, least: Fraction) -> DataFrame:
     """All candidate pairs whose components (``node`` and ``neighbour``) differ.
 
     The smaller set of a pair needs the token in a shorter prefix, since its partner is at least as large.
     The holders that belong to a token's largest component are never joined with one another.
     """
+    postings = sets.select("set_id", "size", "component", "outline", F.inline("prefix_0"))
     postings = postings.withColumn("as_smaller", _reaches(F.col("rest"), 2 * F.col("size"), least))
     shares = postings.groupBy("token", "component").agg(
         F.count("*").alias("holders"), F.min(F.when(F.col("as_smaller"), F.col("size"))).alias("smallest")
@@ -193,8 +226,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, least: Fraction, orders: int) -
         candidates = with_both(pairs, *prefixes).where(prefixes_meet).select(*pairs.columns)
     common = F.map_zip_with("a.weights", "b.weights", lambda _, a, b: F.when(a == b, a).otherwise(0))
     overlap = F.aggregate(F.map_values(common), F.lit(0).cast("long"), lambda total, weight: total + weight)
-    is_similar = _reaches(overlap, F.col("a.size") + F.col("b.size"), least)
-    return with_both(candidates, "size", "weights").where(is_similar).select(*pairs.columns)
+    both_sizes = F.col("a.size") + F.col("b.size")
+    similar = with_both(candidates, "size", "weights").where(_reaches(overlap, both_sizes, least))
+    return similar.select(*pairs.columns, (overlap / (both_sizes - overlap)).alias("similarity"))
 
 
 def _reaches(overlap: Column, both_sizes: Column, least: Fraction) -> Column:

@@ -77,7 +77,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
     Its ``spans`` are ranges of code points with their languages, ``lang`` is the language with the most
     letters, and ``score`` is that share of the letters times the confidence in it. Ties go to the commoner
     language. A text that is null or has no letter is ``und`` with score 0, and so is any text if the model
-    has no language. Only the text counts, so ids may be null or repeated.
+    has no language. Only the text counts, and all of it however long, so other columns may be null and rows
+    may repeat. An empty table stays empty.
     """
     if switch_penalty < 0:
         raise ValueError("the switch penalty cannot be negative")

@@ -23,7 +23,12 @@ _PLACE_SCHEMA = "length long, first_rank long, end_rank long, copies long, first
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
-    """The rows of :func:`token_pieces`, each with its ``sequence_id`` and its ``offset`` there."""
+    """The rows of :func:`token_pieces`, each with its ``sequence_id`` and its ``offset`` there.
+
+    A null or empty text is one piece with the end id, and a long text as many pieces as it needs. Repeated
+    rows are each packed, ids may be null, and other columns are ignored. Pieces of one length are
+    interchangeable, and hashes decide which goes where. An empty table gives no rows.
+    """
     return pack_pieces(token_pieces(docs, tokenizer_file, capacity, end_id), capacity)
 
 

@@ -63,7 +63,8 @@ class _Stream(NamedTuple):
 def train_masked_model(docs: DataFrame, radius: int = 3, epochs: int = 1) -> MaskedModel:
     """Learn from every token of every ``text``, seeing ``radius`` tokens to either side. Null texts are empty.
 
-    The same rows in the same partitions give the same model.
+    Repeated rows count as often as they occur. Without any token, all slots are equally likely. The same
+    rows in the same partitions give the same model.
     """
     if radius < 1:
         raise ValueError("the radius must be at least 1")
@@ -80,8 +81,8 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Add the struct ``pseudo_likelihood``, replacing a column of that name.
 
     It holds ``n_tokens``, the summed ``log_likelihood`` in nats, and the ``perplexity`` per token. A null or
-    blank text has no tokens, a log-likelihood of 0 and a null perplexity. Only the text counts, so ids may be
-    null or repeated.
+    blank text has no tokens, a log-likelihood of 0 and a null perplexity. Only the text counts, and all of it
+    however long, so other columns may be null and rows may repeat. An empty table stays empty.
     """
     shared = broadcast_model(docs.sparkSession, model)
     score = text_function(lambda texts: _score(shared(), texts), _RESULT_TYPE)

@@ -87,7 +87,8 @@ def scan_secrets(docs: DataFrame, model: SecretModel, path: str | None = None, t
 
     It holds ``n_candidates``, the ``secrets`` as ranges of code points with a probability of at least
     ``threshold``, and the ``redacted`` text, which is null if there is no secret. A null text or path is
-    empty. Each row is judged on its own, so ids may be null or repeated.
+    empty. Each row is judged on its own and by its whole text, however long, so other columns may be null
+    and rows may repeat. An empty table stays empty.
     """
     return docs.withColumn("secret_scan", _scan(docs, model, path, threshold))
 

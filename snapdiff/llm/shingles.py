@@ -87,7 +87,8 @@ def weighted_sets(docs: DataFrame, width: int, hot_documents: int) -> tuple[Data
     members = materialize(docs.withColumn("text", description("text")).select("*", "text.*").drop("text"))
     sets = members.select("set_id", "size", "hot").dropDuplicates(["set_id"])
     hot_tokens = sets.select("set_id", F.inline("hot"), F.lit(1).alias("weight"))
-    parts = _merged_shingles(docs, width, hot).unionByName(hot_tokens).repartition("set_id")
+    merged = _merged_shingles(docs, width, hot, bucket_count(members, F.col("size")))
+    parts = merged.unionByName(hot_tokens).repartition("set_id")
     tokens = parts.groupBy("set_id", "token", "frequency").agg(F.sum("weight").alias("weight"))
     sizes = members.groupBy("set_id").agg(F.max("size").alias("size"))
     return members.drop("hot"), tokens.join(sizes, "set_id")
@@ -105,9 +106,8 @@ def _hot_shingles(docs: DataFrame, width: int, hot_documents: int) -> HotShingle
     return HotShingles(found["shingle"].to_numpy(), (found["count"].to_numpy() / share).astype(np.int64))
 
 
-def _merged_shingles(docs: DataFrame, width: int, hot: Callable[[], HotShingles]) -> DataFrame:
+def _merged_shingles(docs: DataFrame, width: int, hot: Callable[[], HotShingles], buckets: int) -> DataFrame:
     """The tokens of the shingles that are not hot. A token's weight comes in parts, one from each bucket."""
-    buckets = bucket_count(docs)
 
     def entries(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         sets = shingle_sets(chunk["text"], width)

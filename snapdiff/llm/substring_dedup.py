@@ -31,6 +31,8 @@ from snapdiff.llm.words import Words, spaced_words
 from snapdiff.operators.skew import find_hot_keys, lookup
 
 RESULT_SCHEMA = "doc_id long, text string, n_words long, n_removed long, removed array<struct<start:long,end:long>>"
+# A rough figure, by which the number of buckets is chosen.
+BYTES_PER_WORD = 7
 
 Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
 """For each occurrence: the hash that chooses its bucket, its key within the bucket, and its ``doc_id``."""
@@ -69,16 +71,17 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, period: int = 13
     Words are the runs between ASCII white space. Earlier means in a smaller ``doc_id``, or further
     ahead in the same text. The period affects only the cost: a longer one has fewer but shorter anchors.
 
-    There is one result per input row: ``doc_id``, the remaining ``text`` with its white space,
-    ``n_words``, ``n_removed``, and the ``removed`` ranges of word numbers. Other columns are ignored.
-    A null text stays null and has no words. Rows that share an id are not earlier than one another.
-    A row without an id has no place in the order: it stays whole and removes nothing.
+    There is one result per input row, and so none for an empty table: ``doc_id``, the remaining ``text``
+    with its white space, ``n_words``, ``n_removed``, and the ``removed`` ranges of word numbers. Other
+    columns are ignored. A text is searched whole, however long; a null or empty one stays so and has no
+    words. Rows that share an id are not earlier than one another. A row without an id has no place in the
+    order: it stays whole and removes nothing.
     """
     if not 1 <= period <= window:
         raise ValueError("the period must be between 1 and the window")
     anchoring = Anchoring(window, period, difference_cover(period))
     docs = ids_and_texts(docs)
-    buckets, hot = bucket_count(docs), find_hot_keys(docs, ["doc_id"])
+    buckets, hot = bucket_count(docs, F.octet_length("text") / BYTES_PER_WORD), find_hot_keys(docs, ["doc_id"])
 
     shared = _flagged_keys(docs, partial(_anchor_entries, anchoring), _occurs_again, "int", buckets)
     anchored = lookup(docs, shared.toDF("doc_id", "shared_anchors"), ["doc_id"], hot=hot)

@@ -100,7 +100,11 @@ def toxicity_score(spark: SparkSession, model: ToxicityModel) -> Column:
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add each row's ``toxicity`` from 0 to 1, replacing a column of that name. Only the text counts."""
+    """Add each row's ``toxicity`` from 0 to 1, replacing a column of that name.
+
+    Only the text counts, and all of it however long, so other columns may be null and rows may repeat. A null
+    or empty text gets the score of the bias alone. An empty table stays empty.
+    """
     return docs.withColumn("toxicity", toxicity_score(docs.sparkSession, model))
 
 

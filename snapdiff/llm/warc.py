@@ -65,7 +65,8 @@ def write_archive(
     The payload is the html in UTF-8, and empty for null. Of the pages with equal payloads of at least
     ``min_revisit_bytes``, the one with the smallest id is a response and the others revisit it. Null ids come
     last, and the url breaks ties. Rows that are equal in all three columns give equal records, with one
-    record id. A null or empty url is read back as null. Other columns are ignored.
+    record id. A null or empty url is read back as null. Other columns are ignored. A page that is longer than
+    a frame makes its frame larger, and an empty table gives an archive without bundles.
 
     The archive exists once its index does. A bundle that a failed task left behind is in no index and is never read.
     """

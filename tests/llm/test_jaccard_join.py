@@ -10,18 +10,20 @@ from unittest import mock
 import pytest
 
 from snapdiff.llm import jaccard_join, queries
-from snapdiff.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from snapdiff.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similarity_join
 from snapdiff.llm.statements import NEAR_DUPLICATES_SQL
 from snapdiff.session import BROADCAST_BYTES
 from tests.helpers import bag, duckdb_result, settings
 from tests.llm.helpers import line, prose, split_words, with_clashes
 
 
+def shingles(text, width=5):
+    words = split_words(text.encode().lower().decode())
+    return {tuple(words[at : at + width]) for at in range(max(1, len(words) - width + 1)) if words}
+
+
 def brute_force(rows, threshold="0.75", width=5):
-    sets = {}
-    for doc_id, text in rows:
-        words = split_words(text.encode().lower().decode())
-        sets[doc_id] = {tuple(words[at : at + width]) for at in range(max(1, len(words) - width + 1)) if words}
+    sets = {doc_id: shingles(text, width) for doc_id, text in rows}
     groups = {doc_id: {doc_id} for doc_id in sets}
     for (one, a), (other, b) in combinations(sets.items(), 2):
         if a and len(a & b) >= Fraction(threshold) * len(a | b):
@@ -49,6 +51,17 @@ def test_families_of_edits_around_the_threshold_give_the_groups_of_brute_force(d
     assert bag(near_duplicate_groups(docs(*rows), float(threshold), width, orders, hot)) == expected
 
 
+def test_the_full_join_has_every_link_between_different_sets_once(docs):
+    chance, base = Random(0), prose("base", 100)
+    rows = [(doc_id, " ".join(edited(base, chance, doc_id % 4))) for doc_id in range(80)]
+    members, links = similarity_join(docs(*rows))
+    sets = {member.set_id: shingles(rows[member.doc_id][1]) for member in members.collect()}
+    pairs = [(one, other, len(a & b) / len(a | b)) for (one, a), (other, b) in combinations(sorted(sets.items()), 2)]
+    expected = [pair for pair in pairs if pair[2] >= 0.75]
+    assert len(sets) < 62 and 100 < len(expected) < len(pairs) - 100
+    assert bag((*sorted(link[:2]), link.similarity) for link in links.collect()) == bag(expected)
+
+
 def test_the_threshold_is_exact_and_links_chain(docs):
     words, long = prose("chain", 200), line("long", 120_000)
     # These have 75, 100, 133 and 178 shingles: the first three are linked in a chain, and the last just is not.
