@@ -109,10 +109,13 @@ class Comparison:
     def inserts(self) -> DataFrame:
         """Current rows whose key the previous table lacks. Only its key columns are read."""
         rows, known = self._keyed(self.curr, "*"), self._narrowed(self._keyed(self.prev))
-        if self._small_side == "prev" and fits_broadcast(known):
-            rows = rows.join(F.broadcast(known), self._join_keys, "left_anti")
+        keys = self._join_keys
+        if self._small_side != "prev":
+            rows = lookup(rows, known.distinct(), keys, "left_anti")
+        elif fits_broadcast(known):
+            rows = rows.join(F.broadcast(known), keys, "left_anti")
         else:
-            rows = lookup(rows, known.distinct(), self._join_keys, "left_anti")
+            rows = lookup(rows, known.distinct().hint("merge"), keys, "left_anti", find_hot_keys(rows, keys))
         return self._delivered(rows, F.lit(INSERT))
 
     def updates(self) -> DataFrame:
@@ -121,8 +124,12 @@ class Comparison:
 
     def unchanged(self) -> DataFrame:
         """The current row of each matching pair that is equal. Rows are joined by digest, so no other pair forms."""
-        curr, prev = self._keyed(self.curr, "*", self._curr_digest.alias(DIGEST)), self._prev_rows()
-        pairs = self._join(curr, prev, "inner", self._suits_broadcast(prev), by_digest=True)
+        curr, prev = self._curr_rows().withColumn(DIGEST, self._curr_digest), self._prev_rows()
+        keys = [*self._join_keys, DIGEST]
+        if self._suits_broadcast(prev):
+            pairs = curr.join(F.broadcast(prev), keys)
+        else:
+            pairs = balanced_join(curr, self._shuffled(prev), keys, "inner", None if may_be_flooded(self._hot) else {})
         return self._delivered(pairs, F.lit(UNCHANGED))
 
     def deletes(self) -> DataFrame:
@@ -150,8 +157,10 @@ class Comparison:
         The result has the current table's columns, ``IN_PREV`` and ``IN_CURR``, and in ``CARRIED`` the
         value of ``carry`` for the previous row.
         """
-        prev = self._prev_rows(carry)
-        return self._join(self._keyed(self.curr, "*"), prev, how, how != "full" and self._suits_broadcast(prev))
+        curr, prev = self._curr_rows(), self._prev_rows(carry)
+        if how != "full" and self._suits_broadcast(prev):
+            return curr.join(F.broadcast(prev), self._join_keys, how)
+        return balanced_join(curr, prev if how == "full" else self._shuffled(prev), self._join_keys, how, self._hot)
 
     def differing_matches(self, carry: Column | None = None) -> DataFrame:
         """Like :meth:`matches`, but only the matching pairs that differ.
@@ -159,14 +168,14 @@ class Comparison:
         Where a key may repeat very often, equal previous rows are counted instead of paired, so that the
         work follows the size of the result and not the number of equal pairs.
         """
-        curr, prev, differs = self._keyed(self.curr, "*"), self._prev_rows(carry), ~self._equals_match
+        curr, prev, keys, differs = self._curr_rows(), self._prev_rows(carry), self._join_keys, ~self._equals_match
         if self._suits_broadcast(prev):
-            return self._join(curr, prev, "inner", broadcast=True).where(differs)
+            return curr.join(F.broadcast(prev), keys).where(differs)
         if not self._prev_multiplies:
-            return self._join(curr, prev, "inner", broadcast=False).where(differs)
+            return balanced_join(curr, self._shuffled(prev), keys, "inner", self._hot).where(differs)
         kept = [] if carry is None else [F.first(CARRIED).alias(CARRIED)]
-        variants = prev.groupBy(*self._join_keys, DIGEST).agg(F.count("*").alias("__copies"), *kept)
-        return repeat_rows(self._join(curr, variants, "inner", broadcast=False).where(differs), "__copies")
+        variants = prev.groupBy(*keys, IN_PREV, DIGEST).agg(F.count("*").alias("__copies"), *kept)
+        return repeat_rows(balanced_join(curr, self._shuffled(variants), keys, "inner").where(differs), "__copies")
 
     def _suits_broadcast(self, prev: DataFrame) -> bool:
         """True if the previous side seems or is said to be small, measures so, and multiplies no hot key."""
@@ -177,17 +186,9 @@ class Comparison:
         fits, most_rows = measure_join_side(prev, self._join_keys)
         return fits and not (most_rows > PAIRS_PER_ROW and self._prev_multiplies)
 
-    def _join(self, curr: DataFrame, prev: DataFrame, how: str, broadcast: bool, by_digest: bool = False) -> DataFrame:
-        """Broadcast the previous side, or shuffle both with their hot keys salted."""
-        keys = [*self._join_keys, DIGEST] if by_digest else self._join_keys
-        curr, prev = curr.withColumn(IN_CURR, F.lit(True)), prev.withColumn(IN_PREV, F.lit(True))
-        if broadcast:
-            return curr.join(F.broadcast(prev), keys, how)
-        if how != "full":
-            # Left alone, Spark would broadcast a side that only seems small.
-            prev = prev.hint("merge") if is_small(prev) else self._narrowed(prev)
-        regrouped = by_digest or "__copies" in prev.columns
-        return balanced_join(curr, prev, keys, how, None if regrouped and may_be_flooded(self._hot) else self._hot)
+    def _shuffled(self, prev: DataFrame) -> DataFrame:
+        """The previous side for a shuffled join. Left alone, Spark would broadcast one that only seems small."""
+        return prev.hint("merge") if is_small(prev) else self._narrowed(prev)
 
     def _keyed(self, side: Side, *columns: Column | str) -> DataFrame:
         """The join keys of a side, and further ``columns``."""
@@ -198,9 +199,12 @@ class Comparison:
             keys = [F.struct(key.alias("key"), mark) for key, mark in zip(keys, marks)]
         return side.rows.select(*(key.alias(name) for key, name in zip(keys, self._join_keys)), *columns)
 
+    def _curr_rows(self) -> DataFrame:
+        return self._keyed(self.curr, "*", F.lit(True).alias(IN_CURR))
+
     def _prev_rows(self, carry: Column | None = None) -> DataFrame:
         carried = [] if carry is None else [carry.alias(CARRIED)]
-        return self._keyed(self.prev, self._prev_digest.alias(DIGEST), *carried)
+        return self._keyed(self.prev, F.lit(True).alias(IN_PREV), self._prev_digest.alias(DIGEST), *carried)
 
     def _narrowed(self, prev: DataFrame) -> DataFrame:
         return narrowed_to(prev, self._keyed(self.curr), self._join_keys) if self._small_side == "curr" else prev
