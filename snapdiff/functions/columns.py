@@ -62,6 +62,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return _combined(operator.or_, list(conditions) or [F.lit(False)])
 
 
+def sum_of(terms: Iterable[Column]) -> Column:
+    """The sum of the terms; 0 if there are none."""
+    return _combined(operator.add, list(terms) or [F.lit(0)])
+
+
 def is_true(condition: Column) -> Column:
     """The condition with null turned into false."""
     return F.coalesce(condition, F.lit(False))

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from snapdiff.functions.columns import has_key, quoted, values_of
+from snapdiff.functions.columns import Value, has_key, quoted, sum_of, values_of
 from snapdiff.functions.equality import framed_text
 from snapdiff.session import broadcast_bytes
 
 # What a row costs in a broadcast hash table beyond its values.
 ROW_OVERHEAD_BYTES = 64
 
+_FIXED_WIDTH = (T.IntegralType, T.FloatType, T.DoubleType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
+
 
 def is_small(rows: DataFrame) -> bool:
     """True if Spark would broadcast the rows of its own accord, or knows that there are none. No job runs.
@@ -31,13 +34,15 @@ def is_known_empty(rows: DataFrame) -> bool:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure the rows with one job, and tell whether they are within ``spark.snapdiff.broadcastBytes``."""
-    return (rows.agg(F.sum(_row_bytes(rows))).first()[0] or 0) <= broadcast_bytes(rows.sparkSession)
+    size = _for_summary(rows).agg(F.sum(_row_bytes(rows))).first()[0]
+    return (size or 0) <= broadcast_bytes(rows.sparkSession)
 
 
 def measure_join_side(rows: DataFrame, keys: Sequence[str]) -> tuple[bool, int]:
     """Whether the rows fit a broadcast, and the most rows that a non-null key has."""
-    per_key = rows.groupBy(quoted(keys)).agg(F.sum(_row_bytes(rows)).alias("__bytes"), F.count("*").alias("__rows"))
-    size, most = per_key.agg(F.sum("__bytes"), F.max(F.when(has_key(keys), F.col("__rows")))).first()
+    key = F.when(has_key(keys), F.xxhash64(*quoted(keys))).alias("key")
+    per_key = _for_summary(rows).groupBy(key).agg(F.sum(_row_bytes(rows)), F.count("*"))
+    size, most = per_key.toDF("key", "size", "rows").selectExpr("sum(size)", "max(nvl2(key, rows, 0))").collect()[0]
     return (size or 0) <= broadcast_bytes(rows.sparkSession), most or 0
 
 
@@ -58,5 +63,21 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def _for_summary(rows: DataFrame) -> DataFrame:
+    """Prepare rows for a summary. Those of a small table are then summed up in one stage, without a shuffle."""
+    return rows.coalesce(1) if is_small(rows) else rows
+
+
 def _row_bytes(rows: DataFrame) -> Column:
-    return F.octet_length(framed_text(values_of(rows, rows.columns))) + ROW_OVERHEAD_BYTES
+    """Values of a fixed width are not looked at, so they need not be read or computed."""
+    leaves = list(_leaves(values_of(rows, rows.columns)))
+    varying = (F.octet_length(framed_text([leaf])) for leaf in leaves if not isinstance(leaf.type, _FIXED_WIDTH))
+    return sum_of(varying) + (ROW_OVERHEAD_BYTES + 8 * len(leaves))
+
+
+def _leaves(values: Iterable[Value]) -> Iterator[Value]:
+    for value in values:
+        if isinstance(value.type, T.StructType):
+            yield from _leaves(Value(value.column[field.name], field.dataType) for field in value.type)
+        else:
+            yield value

@@ -145,7 +145,8 @@ def _sample_heat(sides: Sequence[DataFrame], keys: Sequence[str]) -> HotPairs:
         for number, rows in enumerate(sides)
     )
     estimates = [(F.count_if(F.col("side") == side) / share).alias(name) for side, name in enumerate("mn")]
-    counts = reduce(DataFrame.union, samples).groupBy("key").agg(*estimates)
+    sampled = reduce(DataFrame.union, samples)
+    counts = (sampled.coalesce(1) if all(map(is_small, sides)) else sampled).groupBy("key").agg(*estimates)
     work = F.expr(f"greatest(m, n, IF(key = {NO_KEY}, 0, m * n / {PAIRS_PER_ROW}))")
     heaviest = counts.where(work >= threshold).orderBy(work.desc()).limit(slice_count(sides[0]))
     return {key: (round(m), round(n)) for key, m, n in heaviest.collect()}
