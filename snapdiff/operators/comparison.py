@@ -17,7 +17,7 @@ from snapdiff.functions.numbers import convert
 from snapdiff.labels import DELETE, FLAG, INSERT, UNCHANGED, UPDATE, change_flag, load_time_column, run_time
 from snapdiff.operators.alignment import Side, align, schema_drift
 from snapdiff.operators.copies import may_be_flooded, repeat_rows
-from snapdiff.operators.sizing import fits_broadcast, is_known_empty, is_small, measure_join_side, narrowed_to
+from snapdiff.operators.sizing import is_known_empty, is_small, measure_join_side, narrowed_to
 from snapdiff.operators.skew import (
     NO_KEY,
     PAIRS_PER_ROW,
@@ -26,6 +26,7 @@ from snapdiff.operators.skew import (
     find_hot_keys,
     find_hot_pairs,
     lookup,
+    measured_lookup,
     still_hot,
 )
 from snapdiff.operators.validation import check_free_names
@@ -109,14 +110,8 @@ class Comparison:
     def inserts(self) -> DataFrame:
         """Current rows whose key the previous table lacks. Only its key columns are read."""
         rows, known = self._keyed(self.curr, "*"), self._narrowed(self._keyed(self.prev))
-        keys = self._join_keys
-        if self._small_side != "prev":
-            rows = lookup(rows, known.distinct(), keys, "left_anti")
-        elif fits_broadcast(known):
-            rows = rows.join(F.broadcast(known), keys, "left_anti")
-        else:
-            rows = lookup(rows, known.distinct().hint("merge"), keys, "left_anti", find_hot_keys(rows, keys))
-        return self._delivered(rows, F.lit(INSERT))
+        find = measured_lookup if self._small_side == "prev" else lookup
+        return self._delivered(find(rows, known.distinct(), self._join_keys, "left_anti"), F.lit(INSERT))
 
     def updates(self) -> DataFrame:
         """The current row of each matching pair that differs."""

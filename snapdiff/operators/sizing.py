@@ -1,7 +1,8 @@
-"""How large a table is, and the broadcasts that depend on knowing it."""
+"""What is known of a table's size and order, and the broadcasts that depend on its size."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from snapdiff.session import broadcast_bytes
 # What a row costs in a broadcast hash table beyond its values.
 ROW_OVERHEAD_BYTES = 64
 
+_ORDERLY_STEP = re.compile(r"[ :+-]*(Project |Filter |Union |Range |LocalRelation |Relation .* parquet$)")
 _FIXED_WIDTH = (T.IntegralType, T.FloatType, T.DoubleType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
@@ -32,6 +34,12 @@ def is_known_empty(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) == 0
 
 
+def has_fixed_order(rows: DataFrame) -> bool:
+    """True if a task that is run again surely gets its rows in the same order, as it does straight from files."""
+    steps = rows._jdf.queryExecution().optimizedPlan().treeString().splitlines()
+    return all(_ORDERLY_STEP.match(step) for step in steps)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure the rows with one job, and tell whether they are within ``spark.snapdiff.broadcastBytes``."""
     size = _for_summary(rows).agg(F.sum(_row_bytes(rows))).first()[0]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from snapdiff.functions.columns import has_key, quoted, values_of
 from snapdiff.functions.digest import fingerprint
-from snapdiff.operators.sizing import is_known_empty, is_small
+from snapdiff.operators.sizing import fits_broadcast, has_fixed_order, is_known_empty, is_small
 from snapdiff.session import hot_key_rows, shuffle_partitions
 from snapdiff.sources.inline import inline_table
 
@@ -119,6 +119,13 @@ def lookup(
     return _cut(rows, keys, slices).join(copies, [*keys, _SLICE], how).drop(_SLICE)
 
 
+def measured_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """A :func:`lookup` that spares wide rows their shuffle if the table measures small enough to be broadcast."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return lookup(rows, table.hint("merge"), keys, how, find_hot_keys(rows, keys))
+
+
 def balanced_repartition(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Bring each key's rows into one partition, or into several if the key is hot."""
     sliced = _cut(rows, keys, _slices(rows, find_hot_keys(rows, keys)))
@@ -167,13 +174,15 @@ def _hash_alike(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> bool:
 def _cut(rows: DataFrame, keys: Sequence[str], slices: Mapping[int, int]) -> DataFrame:
     """Deal the rows of the given keys to their slices in turn, so that even equal rows part. The rest get slice 0.
 
-    Each task first sorts these rows by their content. If it is run again after an executor is lost, it
-    therefore sends the same rows to the same places, in whatever order they reach it.
+    A task that is run again after an executor is lost must send the same rows to the same places. Unless
+    their order is fixed anyway, it therefore first sorts them by their content.
     """
     if not slices:
         return rows.withColumn(_SLICE, F.lit(0).cast("bigint"))
-    content = F.when(F.isnotnull(_CUT), fingerprint(values_of(rows, rows.columns))["high"])
-    ordered = with_key_figure(rows, keys, slices, _CUT).withColumn(_SLICE, content).sortWithinPartitions(_SLICE)
+    ordered = with_key_figure(rows, keys, slices, _CUT)
+    if not has_fixed_order(rows):
+        content = F.when(F.isnotnull(_CUT), fingerprint(values_of(rows, rows.columns))["high"])
+        ordered = ordered.withColumn(_SLICE, content).sortWithinPartitions(_SLICE)
     numbered = ordered.withColumn(_SLICE, F.monotonically_increasing_id() + F.spark_partition_id())
     return numbered.withColumn(_SLICE, F.zeroifnull(F.col(_SLICE) % F.col(_CUT))).drop(_CUT)
 

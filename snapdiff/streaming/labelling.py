@@ -15,7 +15,7 @@ from snapdiff.operators.alignment import conform
 from snapdiff.operators.arrivals import label_records
 from snapdiff.operators.feed import ENVELOPE, fingerprinted, is_save, last_records, payload
 from snapdiff.operators.sizing import narrowed_to
-from snapdiff.operators.skew import find_hot_keys, lookup
+from snapdiff.operators.skew import measured_lookup
 from snapdiff.operators.validation import check_comparison
 from snapdiff.sources.replica import LastRecords, Replica
 from snapdiff.sources.versioned import VersionedTable
@@ -46,7 +46,7 @@ class SnapshotLabeller(RecordStream):
             sole = sole_fingerprint(F.col(DIGEST)).alias("__sole")
             with cached(rows.groupBy(quoted(self._keys)).agg(sole)) as digests:
                 ambiguous = digests.where("__sole IS NULL")
-                self._variants.overwrite(lookup(rows, ambiguous, self._keys, "left_semi").distinct())
+                self._variants.overwrite(measured_lookup(rows, ambiguous, self._keys, "left_semi").distinct())
                 self._digests.overwrite(digests)
         return stream
 
@@ -56,7 +56,7 @@ class SnapshotLabeller(RecordStream):
         probes, variant = fingerprinted(records, self._keys), [*self._keys, DIGEST]
         digests = narrowed_to(self._digests.read(), records, self._keys).withColumn("__known", F.lit(True))
         variants = self._variants.read().withColumn("__equal", F.lit(True))
-        found = lookup(lookup(probes, digests, self._keys), variants, variant, hot=find_hot_keys(probes, variant))
+        found = measured_lookup(measured_lookup(probes, digests, self._keys), variants, variant)
         is_equal = F.coalesce(F.col("__sole") == F.col(DIGEST), "__equal")
         flag = change_flag(F.isnotnull("__known"), is_save(), is_equal)
         self.audit.append(found.select(*quoted(records.columns), flag, load_time_column()), batch_id=batch_id)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from snapdiff import Comparison
 from snapdiff.operators import comparison, skew
-from snapdiff.operators.sizing import is_small
+from snapdiff.operators.sizing import has_fixed_order, is_small
 from snapdiff.operators.skew import NO_KEY, balanced_join, find_hot_keys, find_hot_pairs, lookup
 from snapdiff.operators.timeline import Following, LeastAfter, Preceding, SumBefore, Timeline
 from snapdiff.session import HOT_KEY_ROWS
@@ -146,8 +146,17 @@ def test_a_task_that_is_run_again_in_another_order_sends_every_row_to_the_same_p
     def placement(rows):
         return bag(lookup(rows, even(spark).drop("v"), ["k"]).select("v", F.spark_partition_id()))
 
-    reordered = skewed(spark).sortWithinPartitions(F.desc("v")).withColumn("n", F.monotonically_increasing_id())
-    assert placement(skewed(spark)) == placement(reordered.where("n >= 0").drop("n"))
+    def arriving(order):
+        numbered = skewed(spark).sortWithinPartitions(order).withColumn("n", F.monotonically_increasing_id())
+        return numbered.where("n >= 0").drop("n")
+
+    assert placement(arriving(F.hash("v"))) == placement(arriving(F.desc("v")))
+
+
+def test_only_rows_that_come_straight_from_files_are_taken_to_have_a_fixed_order(spark, stored):
+    rows = spark.read.parquet(stored(even(spark)))
+    assert has_fixed_order(rows.where("k > 5").select("v").union(rows.select("k")))
+    assert not any(map(has_fixed_order, [rows.repartition(3), rows.distinct(), rows.join(rows, "k"), rows.limit(5)]))
 
 
 def test_a_timeline_spreads_a_hot_key_whose_rows_all_tie_in_time(spark, on_a_cluster):
