@@ -10,6 +10,7 @@ import math
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -94,26 +95,30 @@ class RekeyModel:
 
         Rows that are still many when they agree in every column are equally good rivals, and none is likely.
         """
-        values = paired_values(changes)
-        hashes = [F.xxhash64(*exact_parts(Value(F.coalesce(a.column, b.column), a.type))) for a, b in values.values()]
-        rows = changes.where(has_flag(DELETE, INSERT)).select(
-            column(key).alias("key"), has_flag(DELETE).alias("gone"), F.array(hashes).alias("hashes")
-        )
-        names = list(values)
-        signatures = array_literal(([names.index(name) for name in own] for own in self.signatures), "array<int>")
-        signed = _in_blocks(materialize(rows).withColumn("signature", F.explode(signatures)))
+        values, names = paired_values(changes).values(), list(self.evidence)
+        parts = [exact_parts(Value(F.coalesce(old.column, new.column), old.type)) for old, new in values]
+        hashes = F.array([F.xxhash64(F.lit(position), *own) for position, own in enumerate(parts)]).alias("hashes")
+        moved = changes.where(has_flag(DELETE, INSERT))
+        rows = materialize(moved.select(column(key).alias("key"), has_flag(DELETE).alias("gone"), hashes))
+        signatures = [[names.index(name) for name in signature] for signature in self.signatures]
+
+        def block(positions: Column) -> Column:
+            return F.aggregate(positions, F.lit(0).cast("long"), lambda bits, at: bits.bitwiseXOR(F.col("hashes")[at]))
+
+        blocks = F.transform(array_literal(signatures, "array<int>"), block)
+        signed = _in_blocks(rows.select("key", "gone", F.posexplode(blocks).alias("number", "block")))
 
         steadiest = sorted(range(len(names)), key=lambda position: self.evidence[names[position]][DIFFERENT])
-        others = F.array_except(array_literal(steadiest, "int"), "signature")
-        longer = F.transform(others, lambda _, at: F.sort_array(F.concat("signature", F.slice(others, 1, at + 1))))
-        crowded = signed.where("is_large").select("key", "gone", "hashes", F.explode(longer).alias("signature"))
-        refined = _in_blocks(crowded.distinct())
+        longer = [list(accumulate(([at] for at in steadiest if at not in own), initial=own))[1:] for own in signatures]
+        finer = F.transform(array_literal(longer, "array<array<int>>")[F.col("number")], block)
+        crowded = signed.where("is_large").join(rows, ["key", "gone"])
+        refined = _in_blocks(crowded.select("key", "gone", F.explode(finer).alias("block")).distinct())
 
-        members = signed.unionByName(refined).where("NOT is_large").groupBy("block")
-        blocks = members.agg(
+        members = signed.drop("number").unionByName(refined).where("NOT is_large").groupBy("block")
+        sides = members.agg(
             F.expr("collect_set(IF(gone, key, NULL)) AS old"), F.expr("collect_set(IF(gone, NULL, key)) AS new")
         )
-        pairs = blocks.selectExpr("explode(old) AS old_key", "new").selectExpr("old_key", "explode(new) AS new_key")
+        pairs = sides.selectExpr("explode(old) AS old_key", "new").selectExpr("old_key", "explode(new) AS new_key")
         return pairs.distinct()
 
 
@@ -137,8 +142,8 @@ def match_reissued_keys(
 
 
 def _in_blocks(signed: DataFrame) -> DataFrame:
-    """The rows whose ``signature`` puts them in a ``block`` with the other side, and whether it ``is_large``."""
-    signed = signed.withColumn("block", F.expr("xxhash64(signature, transform(signature, at -> hashes[at]))"))
+    """The rows whose ``block`` also holds rows of the other side, and whether it ``is_large``."""
+    signed = materialize(signed)
     sizes = signed.groupBy("block").agg(F.expr("double(count_if(gone)) * count_if(NOT gone) AS pairs"))
     blocks = sizes.where("pairs > 0").select("block", (F.col("pairs") > BLOCK_PAIRS).alias("is_large"))
     return materialize(lookup(signed, materialize(blocks), ["block"], "inner"))
