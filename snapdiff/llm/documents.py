@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from snapdiff.functions.columns import hashable_columns
 from snapdiff.llm.batches import valid_text
-from snapdiff.operators.sizing import fits_broadcast
-from snapdiff.operators.skew import lookup
+from snapdiff.operators.skew import measured_lookup
 from snapdiff.sources.scratch import materialize, materialize_and_count
 
 DOCUMENT_KEY = "document"
@@ -37,6 +36,4 @@ def one_row_each(docs: DataFrame, repeated: DataFrame) -> DataFrame:
 
 def _matching(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     keyed = docs.select(document_key(), F.struct("*").alias("row"))
-    if fits_broadcast(keys):
-        return keyed.join(F.broadcast(keys), DOCUMENT_KEY, how).select("row.*")
-    return lookup(keyed, keys, [DOCUMENT_KEY], how).select("row.*")
+    return measured_lookup(keyed, keys, [DOCUMENT_KEY], how).select("row.*")

@@ -5,7 +5,7 @@ summed. Text that is unlike the corpus scores low. Tokens are the runs between A
 into slots. A softmax over all slots would cost too much, so slots are binned by frequency into classes of
 equal mass: the network predicts the class, and the corpus counts give the slot's share of its class.
 
-Both parts learn from every document. In each of a few rounds, every task trains a copy of the network
+Both parts learn from every document. In each of a few phases, every task trains a copy of the network
 on its share of the documents, and the copies are averaged.
 """
 
@@ -32,8 +32,8 @@ COMMON_SLOTS = 4096
 PADDING = 0
 BATCH_TOKENS = 1024
 LEARNING_RATE = 0.05
-# Where the rounds of an epoch begin, in sixteenths of the corpus. Early copies drift apart soonest.
-ROUND_BOUNDS = (0, 1, 4, 16)
+# Where the phases of an epoch begin, in sixteenths of the corpus. Early copies drift apart soonest.
+PHASE_BOUNDS = (0, 1, 4, 16)
 # How many trained copies one task adds up.
 FAN_IN = 32
 
@@ -71,9 +71,9 @@ def train_masked_model(docs: DataFrame, radius: int = 3, epochs: int = 1) -> Mas
     texts = docs.select(valid_text().alias("text"))
     model = _untrained_model(_slot_counts(texts), radius)
     state = np.stack([model.parameters, np.full_like(model.parameters, 1e-3)])
-    sixteenth = F.pmod(F.xxhash64("text"), ROUND_BOUNDS[-1])
-    for first, end in [*pairwise(ROUND_BOUNDS)] * epochs:
-        state = _train_round(texts.where(sixteenth.between(first, end - 1)), model, state)
+    sixteenth = F.pmod(F.xxhash64("text"), PHASE_BOUNDS[-1])
+    for first, end in [*pairwise(PHASE_BOUNDS)] * epochs:
+        state = _train_phase(texts.where(sixteenth.between(first, end - 1)), model, state)
     return model._replace(parameters=state[0])
 
 
@@ -117,7 +117,7 @@ def _untrained_model(counts: np.ndarray, radius: int) -> MaskedModel:
     return MaskedModel(symbols, classes, log_shares, tuple(shape), parameters)
 
 
-def _train_round(texts: DataFrame, model: MaskedModel, state: np.ndarray) -> np.ndarray:
+def _train_phase(texts: DataFrame, model: MaskedModel, state: np.ndarray) -> np.ndarray:
     """Run AdaGrad in every task, and average the states, which are the parameters and their squared gradients."""
     shared = broadcast_model(texts.sparkSession, model._replace(parameters=state))
 

@@ -41,7 +41,7 @@ def tokenizer_file(folder: str | None = None) -> str:
 
 
 def starter_secret_model(docs: DataFrame) -> SecretModel:
-    """A secret classifier for a corpus that has no reviewed findings yet."""
+    """A secret classifier for a corpus that has no triaged findings yet."""
     dictionary = corpus_dictionary(docs)
     return train_secret_model(starter_findings(docs.sparkSession, dictionary), dictionary)
 

@@ -1,4 +1,4 @@
-"""Labelled findings to start from, for teams that have not yet reviewed findings of their own.
+"""Labelled findings to start from, for teams that have not yet triaged findings of their own.
 
 Every value here is made up from random characters. Lines are composed by rule and passed through the
 candidate search, so the findings look like those of a real scan.

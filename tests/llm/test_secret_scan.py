@@ -57,16 +57,16 @@ def test_credentials_are_redacted_and_look_alikes_are_left(docs, model):
     assert scan_secrets(docs(*enumerate(texts)), model).where("secret_scan.n_candidates = 0").isEmpty()
 
 
-def test_reviewed_findings_teach_the_forest_that_a_path_is_harmless(table):
+def test_triaged_findings_teach_the_forest_that_a_path_is_harmless(table):
     paths = {"deploy/live.env": True, "tests/fixtures.env": False}
-    reviewed = [(random_hex((path, n)), "token=", None, path, paths[path]) for path in paths for n in range(40)]
-    odd = [(None, "", "", "", True), ("unlabelled", "", "", None, None), reviewed[0]]
-    model = train_secret_model(table(FINDING_SCHEMA, *reviewed, *odd), [], trees=20)
+    triaged = [(random_hex((path, n)), "token=", None, path, paths[path]) for path in paths for n in range(40)]
+    odd = [(None, "", "", "", True), ("unlabelled", "", "", None, None), triaged[0]]
+    model = train_secret_model(table(FINDING_SCHEMA, *triaged, *odd), [], trees=20)
     files = table("path string, text string", *((path, f"token={random_hex('new')}") for path in paths))
     found = scan_secrets(files, model, path="path").selectExpr("path", "size(secret_scan.secrets) = 1")
     assert dict(found.collect()) == paths
     with pytest.raises(ValueError, match="both secrets and false positives"):
-        train_secret_model(table(FINDING_SCHEMA, reviewed[0]), [])
+        train_secret_model(table(FINDING_SCHEMA, triaged[0]), [])
 
 
 def test_the_exported_forest_predicts_a_rule_that_no_single_feature_gives(spark):
