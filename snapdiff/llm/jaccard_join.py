@@ -107,7 +107,7 @@ def _grouped(docs: DataFrame, threshold: float, width: int, orders: int, hot_doc
     members, sets, least = _prepared(docs, threshold, width, orders, hot_documents)
     placed = materialize(_with_component(members, _components(sets, least, orders)))
     key = F.col(DOCUMENT_KEY)
-    groups = (
+    groups = materialize(
         placed.where("size > 0")
         .groupBy("component")
         .agg(F.min_by(key, F.struct(key["doc_id"].isNull(), key)).alias("leader"), F.count("*").alias("rows"))
