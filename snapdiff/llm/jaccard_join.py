@@ -169,7 +169,7 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 def _pairs_with_pivots(postings: DataFrame, least: Fraction) -> DataFrame:
     """Pair each set with the most typical holder of each of its prefix tokens."""
     pivots = postings.groupBy("token").agg(F.max(F.struct("typicality", "set_id", "size", "rest")).alias("pivot"))
-    paired = lookup(postings, pivots, ["token"], "inner").where("set_id != pivot.set_id")
+    paired = lookup(postings, materialize(pivots), ["token"], "inner").where("set_id != pivot.set_id")
     possible = paired.where(_reaches(F.least("rest", "pivot.rest"), F.col("size") + F.col("pivot.size"), least))
     return possible.selectExpr("set_id AS one", "pivot.set_id AS other").distinct()
 
@@ -191,7 +191,7 @@ def _pairs_across_components(sets: DataFrame, least: Fraction) -> DataFrame:
         F.count("*").alias("components"),
     )
     holders = materialize(
-        lookup(postings, contested.where("components > 1"), ["token"], "inner")
+        lookup(postings, materialize(contested.where("components > 1")), ["token"], "inner")
         .where(_reaches(F.col("rest"), F.col("size") + F.col("smallest"), least))
         .withColumn("it", F.struct("set_id", "size", "rest", "component", "outline"))
         .selectExpr("token", "component = main AS in_main", "as_smaller", "it")
