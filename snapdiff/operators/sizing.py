@@ -11,13 +11,14 @@ from pyspark.sql import types as T
 
 from snapdiff.functions.columns import Value, has_key, quoted, sum_of, values_of
 from snapdiff.functions.equality import framed_text
+from snapdiff.functions.numbers import FLOAT_TYPES
 from snapdiff.session import broadcast_bytes
 
 # What a row costs in a broadcast hash table beyond its values.
 ROW_OVERHEAD_BYTES = 64
 
 _ORDERLY_STEP = re.compile(r"[ :+-]*(Project |Filter |Union |Range |LocalRelation |Relation .* parquet$)")
-_FIXED_WIDTH = (T.IntegralType, T.FloatType, T.DoubleType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
+_FIXED_WIDTH = (T.IntegralType, *FLOAT_TYPES, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
 def is_small(rows: DataFrame) -> bool:
