@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import TypeVar
@@ -55,6 +57,14 @@ def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterat
             starts = text_bytes(batch["text"])[1][:-1]
             for first, last in pairwise([*run_starts(starts // size), batch.num_rows]):
                 yield batch.slice(first, last - first)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. Workers are reused, and Arrow and numpy each hoard their own peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def text_function(compute: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapdiff.llm.batches import run_starts
+from snapdiff.llm.batches import release_memory, run_starts
 
 ENTRIES_PER_BUCKET = 1 << 20
 MIN_BUCKETS = 128
@@ -58,6 +58,8 @@ def reduce_buckets(dealt: DataFrame, reduce: Callable[..., pa.RecordBatch], sche
 
     def reduce_rows(key, rows):
         columns = {name: rows[name].combine_chunks().flatten().to_numpy() for name in names}
-        return pa.Table.from_batches([reduce(key[0].as_py(), **columns)])
+        reduced = reduce(key[0].as_py(), **columns)
+        release_memory()
+        return pa.Table.from_batches([reduced])
 
     return dealt.groupBy("bucket").applyInArrow(reduce_rows, schema)

@@ -39,7 +39,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for chunk in chunks(batches, 2 << 20):
+        for chunk in chunks(batches, 1 << 20):
             encoder = encoder or kind(definition.value)
             ids, counts = encoder.encode(chunk["text"])
             yield _pieces(chunk["doc_id"], np.insert(ids, np.cumsum(counts), end_id), counts + 1, capacity)

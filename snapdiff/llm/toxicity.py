@@ -22,6 +22,7 @@ from snapdiff.llm.batches import (
     ids_and_texts,
     lists_by_owner,
     ranges,
+    release_memory,
     run_starts,
     text_function,
     valid_text,
@@ -84,6 +85,8 @@ def train_toxicity(
     encoded = examples.select("toxic", "text_hash", text_function(encode, "array<int>")("text").alias("columns"))
     rows = encoded.toArrow().sort_by("text_hash")
     weights, bias = fit_ftrl(rows["columns"].combine_chunks(), rows["toxic"].to_numpy(), scales.weights, ftrl)
+    del rows
+    release_memory()
     return ToxicityModel(scales.features[weights != 0], weights[weights != 0], bias)
 
 
