@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -51,15 +52,21 @@ class TextEncoder:
     """Encodes text by text, with any tokenizer."""
 
     def __init__(self, definition: str):
+        # A task has one core, on which the library's threads would only wait for one another.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and how many each text has."""
-        encoded = [self.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts.to_pylist()]
+        encoded = [self._ids([text or ""]) for text in texts.to_pylist()]
         return np.fromiter(chain.from_iterable(encoded), ID_TYPE), np.fromiter(map(len, encoded), np.int64)
 
+    def _ids(self, parts: list[str]) -> list[int]:
+        """The ids of several parts, each encoded on its own. This call does not work out their offsets."""
+        return self.tokenizer.encode_batch_fast([parts], is_pretokenized=True, add_special_tokens=False)[0].ids
+
 
 class WordEncoder(TextEncoder):
     """Gives the same ids several times faster, by asking a byte-level tokenizer only once about each word."""
@@ -74,7 +81,9 @@ class WordEncoder(TextEncoder):
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and how many each text has."""
         data, offsets = text_bytes(texts)
-        edges = _sure_token_edges(data, offsets)
+        is_edge = _is_sure_edge(data)
+        is_edge[offsets] = True
+        edges = np.flatnonzero(is_edge)
         hashes = hash_ranges(data, edges[:-1], edges[1:])
         examples, numbers = distinct(hashes)
         entries = self._entries(hashes[examples], data, edges[examples], edges[examples + 1])
@@ -90,7 +99,7 @@ class WordEncoder(TextEncoder):
         places = self.hashes.searchsorted(hashes[order])
         is_new = places == self.hashes.searchsorted(hashes[order], side="right")
         new = order[is_new]
-        ids, firsts = self._encode_words(data.tobytes(), starts[new], ends[new])
+        ids, firsts = self._encode_words(data, starts[new], ends[new])
         self.hashes = np.insert(self.hashes, places[is_new], hashes[new])
         self.firsts = np.insert(self.firsts, places[is_new], len(self.ids) + firsts)
         self.counts = np.insert(self.counts, places[is_new], np.diff(firsts, append=len(ids)))
@@ -99,14 +108,19 @@ class WordEncoder(TextEncoder):
         entries[order] = places + np.cumsum(is_new) - is_new
         return entries
 
-    def _encode_words(self, data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the words, and where each word's ids begin, which the tokens' lengths in bytes tell."""
-        words = [data[start:end].decode() for start, end in zip(starts.tolist(), ends.tolist())]
-        calls = (words[first : first + WORDS_PER_CALL] for first in range(0, len(words), WORDS_PER_CALL))
-        encoded = (self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False).ids for some in calls)
-        ids = np.fromiter(chain.from_iterable(encoded), ID_TYPE)
-        bytes_before = np.cumsum(ends - starts) - (ends - starts)
-        return ids, np.cumsum(self.token_bytes[ids]).searchsorted(bytes_before, side="right")
+    def _encode_words(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words, and where each word's ids begin, which the tokens' lengths in bytes tell.
+
+        The words are joined up again, and cut apart only where the tokenizer might not split them itself.
+        """
+        joined, offsets = data[ranges(starts, ends - starts)], np.append(0, np.cumsum(ends - starts))
+        needs_cut = ~_is_sure_edge(joined)[offsets]
+        needs_cut[::WORDS_PER_CALL] = needs_cut[-1] = True
+        text, cuts = joined.tobytes(), np.flatnonzero(needs_cut)
+        parts = [text[start:end].decode() for start, end in pairwise(offsets[cuts].tolist())]
+        calls = pairwise([*np.flatnonzero(cuts[:-1] % WORDS_PER_CALL == 0), len(parts)])
+        ids = np.fromiter(chain.from_iterable(self._ids(parts[first:end]) for first, end in calls), ID_TYPE)
+        return ids, np.cumsum(self.token_bytes[ids]).searchsorted(offsets[:-1], side="right")
 
     def _forget(self) -> None:
         self.hashes, self.ids = np.empty(0, np.uint64), np.empty(0, ID_TYPE)
@@ -129,16 +143,15 @@ def _is_plain_byte_level(definition: dict) -> bool:
     )
 
 
-def _sure_token_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Places where the byte-level pattern always splits, and where a cut changes none of its other splits."""
+def _is_sure_edge(data: np.ndarray) -> np.ndarray:
+    """A mask of the places where the byte-level pattern always splits, and a cut changes no other split."""
     visible, letter = (data > 0x20) & (data < 0x7F), (data | 0x20) - ord("a") < 26
     space, newline, stop = data == ord(" "), data == ord("\n"), (data == ord(".")) | (data == ord(","))
     is_edge = np.zeros(len(data) + 1, bool)
     is_edge[1:-1] = visible[:-1] & (space | newline)[1:] | letter[:-1] & stop[1:]
     is_edge[:-2] |= space[:-1] & letter[1:]
     is_edge[2:-1] |= visible[:-2] & newline[1:-1] & letter[2:]
-    is_edge[offsets] = True
-    return np.flatnonzero(is_edge)
+    return is_edge
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, capacity: int) -> pa.RecordBatch:
