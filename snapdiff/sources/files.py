@@ -1,10 +1,10 @@
-"""Folders and small files on any file system that the Spark session can reach. Nothing here deletes."""
+"""Folders and small files on any file system that the Spark session can reach."""
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import SparkSession
 
@@ -100,3 +100,18 @@ class Location:
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+class OwnFolder(Location):
+    """A folder under a fresh name, so that all its content is this run's work. Nothing else can be deleted."""
+
+    def __init__(self, parent: Location, prefix: str):
+        self.name = f"{prefix}-{uuid.uuid4().hex[:12]}"
+        super().__init__(parent.spark, f"{parent}/{self.name}")
+
+    def discard(self, keep: Collection[str] = ()) -> None:
+        """Delete the folder, or, if some of its entries are to be kept, the others."""
+        for unwanted in [self / name for name in self.names() if name not in keep] if keep else [self]:
+            system, path = unwanted._resolve()
+            if system.exists(path) and not system.delete(path, True):
+                raise OSError(f"could not delete {unwanted}")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Collection, Sequence
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from snapdiff.functions.columns import quoted
-from snapdiff.sources.files import Location
+from snapdiff.sources.files import Location, OwnFolder
 from snapdiff.sources.inline import empty_table
 
 # What Spark calls the folder of a null partition value.
@@ -27,6 +26,7 @@ class Version:
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
+    partition_by: list[str] = field(default_factory=list)
 
 
 class VersionedTable:
@@ -44,6 +44,14 @@ class VersionedTable:
         self.location = Location(spark, path)
         self.partition_by = list(partition_by)
         self._last_seen = Version()
+        self._own_folders: list[OwnFolder] = []
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: object) -> VersionedTable:
+        """A table that will be written with the partition columns of its latest version."""
+        table = cls(spark, path)
+        table.partition_by = list(table.latest().partition_by)
+        return table
 
     def latest(self) -> Version:
         """The newest published version."""
@@ -110,15 +118,30 @@ class VersionedTable:
         written = [name for name in self.location.names() if name.startswith("__write=")]
         return [f"{self.location}/{name}" for name in written if name not in used]
 
+    def superseded_folders(self) -> list[str]:
+        """The :meth:`unused_folders`, and the replaced partitions inside folders that are still partly in use."""
+        used = set(self.latest().folders)
+        writes = sorted({name.partition("/")[0] for name in used if "/" in name})
+        partitions = [f"{write}/{name}" for write in writes for name in (self.location / write).names() if "=" in name]
+        return self.unused_folders() + [f"{self.location}/{name}" for name in partitions if name not in used]
+
+    def discard_own_superseded(self) -> None:
+        """Delete what this very object wrote and the latest version does not need. Versions that did are lost."""
+        used = self.latest().folders
+        for folder in self._own_folders:
+            if folder.name not in used:
+                folder.discard(keep={name.partition("/")[2] for name in used if name.startswith(f"{folder.name}/")})
+
     def _publish(self, latest: Version, kept: list[str], rows: DataFrame, notes: dict) -> None:
         number = latest.number + 1
         # Named like a partition, so that Spark reads the folders of many writes as one table.
-        folder = f"__write=v{number}-{uuid.uuid4().hex[:12]}"
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.location}/{folder}")
-        added = [folder]
+        folder = OwnFolder(self.location, f"__write=v{number}")
+        self._own_folders.append(folder)
+        rows.write.partitionBy(*self.partition_by).parquet(folder.path)
+        added = [folder.name]
         if self.partition_by:
-            added = [f"{folder}/{name}" for name in (self.location / folder).names() if "=" in name]
-        version = Version(number, rows.schema.jsonValue(), kept + added, latest.notes | notes)
+            added = [f"{folder.name}/{name}" for name in folder.names() if "=" in name]
+        version = Version(number, rows.schema.jsonValue(), kept + added, latest.notes | notes, self.partition_by)
         self._version_file(number).create_json(asdict(version))
 
     def _version(self, number: int) -> Version:
