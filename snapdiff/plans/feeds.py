@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapdiff.jobs.increments import DailyIncrements, roll_back_batch
 from snapdiff.labels import FLAG
-from snapdiff.operators import arrivals, feed, history
+from snapdiff.operators import arrivals, bitemporal, feed, history
 from snapdiff.plans import staff
 from snapdiff.plans.staff import EMPLOYEE_KEY
 from snapdiff.sources.scratch import scratch_folder
@@ -45,6 +45,13 @@ def history_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def bitemporal_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store when each saved row held and when that was known, so that any day's report can be reproduced."""
+    table = VersionedTable(spark, scratch_folder(spark, "bitemporal-history"))
+    table.overwrite(bitemporal.bitemporal_history(staff.feed(spark, data_dir), EMPLOYEE_KEY))
+    return table.read()
+
+
 def daily_increment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the increments day by day to a state that starts as the previous employees; returns the job's log."""
     base, records = staff.base_and_feed(spark, data_dir)
