@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapdiff.operators import cells, checksums, explain, reports, tally
+from snapdiff.operators import cells, checksums, explain, key_discovery, reports, tally
 from snapdiff.plans import staff
 from snapdiff.plans.staff import EMPLOYEE_KEY
 from snapdiff.sources import events
@@ -23,6 +23,11 @@ def key_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return tally.key_quality(*staff.snapshots(spark, data_dir), EMPLOYEE_KEY)
 
 
+def business_key_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every employee column and pair of columns, ranked by how well it identifies rows across the snapshots."""
+    return key_discovery.rank_candidate_keys(*staff.snapshots(spark, data_dir))
+
+
 def keyless_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole employee rows that the two snapshots hold a different number of times."""
     return tally.row_diff(*staff.snapshots(spark, data_dir))
