@@ -8,12 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdiff.jobs.digest_store import DigestStore
+from snapdiff.jobs.erasure import PersonalData, erase
 from snapdiff.jobs.folders import store_in_folders, sync_folders
 from snapdiff.jobs.history import RunningHistory
+from snapdiff.jobs.joined_view import JoinedView, touched_keys
+from snapdiff.jobs.merge import run_merge
 from snapdiff.jobs.summary import StoredSummary
+from snapdiff.jobs.surrogates import SurrogateLoader
 from snapdiff.jobs.upsert import UpsertTarget
 from snapdiff.labels import FLAG
 from snapdiff.operators.alignment import conform
+from snapdiff.operators.feed import payload, replay
 from snapdiff.operators.pairing import ambiguous_in_either
 from snapdiff.operators.skew import lookup
 from snapdiff.operators.tally import row_diff
@@ -67,3 +72,57 @@ def changed_folder_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
     target = VersionedTable(spark, scratch_folder(spark, "assignments"), ["start_month"])
     store_in_folders(target, conform(prev, curr.schema).selectExpr("*", start_month))
     return sync_folders(target, curr.selectExpr("*", start_month))
+
+
+def joined_view_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the previous assignments joined to their employees, refresh the changed ids, and list what moved."""
+
+    def snapshots(name: str, *columns: str) -> tuple[DataFrame, DataFrame]:
+        prev, curr = (rows.select(*columns) for rows in staff.snapshots(spark, data_dir, name))
+        return conform(prev, curr.schema), curr
+
+    tables = [
+        snapshots("assignments", "dept_id", "emp_id", "weekly_hours", "start_date"),
+        snapshots("employees", "emp_id", "role", "salary", "status"),
+    ]
+    previous, current = zip(*tables)
+    view = JoinedView(spark, scratch_folder(spark, "staffing"), EMPLOYEE_KEY, matched="has_employee")
+    view.build(*previous)
+    return view.refresh(touched_keys(tables, EMPLOYEE_KEY), *current, run_id=str(CURR_DATE))
+
+
+def surrogate_key_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the roster snapshots into a warehouse in which each person keeps one number, and read them back."""
+    loader = SurrogateLoader(spark, scratch_folder(spark, "warehouse"), EMPLOYEE_KEY)
+    return loader.load(staff.table(spark, data_dir, "roster_snapshots"))
+
+
+def three_way_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the current employees with what the feed makes of the previous ones, and tell what became of each id."""
+    prev, curr = staff.snapshots(spark, data_dir)
+    replayed = payload(replay(prev, staff.feed(spark, data_dir), EMPLOYEE_KEY))
+    return run_merge(prev, curr, replayed, EMPLOYEE_KEY, scratch_folder(spark, "merge")).outcomes
+
+
+def archive_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the feed and the roster, erase the people whom the source deleted, and list the rows that remain."""
+    folder = scratch_folder(spark, "archives")
+
+    def archived(name: str, dated_by: str, *references: str) -> tuple[str, PersonalData]:
+        table = VersionedTable(spark, f"{folder}/{name}", [dated_by])
+        table.overwrite(staff.table(spark, data_dir, name))
+        return name, PersonalData(table, "emp_id", references)
+
+    def listed(name: str, table: VersionedTable) -> DataFrame:
+        return table.read().withColumns({"table_name": F.lit(name), "archive_date": F.col(table.partition_by[0])})
+
+    archives = dict(
+        [archived("employee_feed", "batch_date", "manager_id"), archived("roster_snapshots", "snapshot_date")]
+    )
+    before, now = (rows.select(EMPLOYEE_KEY).distinct() for rows in staff.snapshots(spark, data_dir))
+    deleted = before.join(now, EMPLOYEE_KEY, "left_anti")
+    erase(archives, deleted, VersionedTable(spark, f"{folder}/receipts"), run_id=str(CURR_DATE))
+    records, roster = (listed(name, archive.table) for name, archive in archives.items())
+    return records.unionByName(roster, allowMissingColumns=True).select(
+        "table_name", "archive_date", "record_id", "emp_id", "manager_id", "salary", "status"
+    )
