@@ -20,14 +20,19 @@ from snapdiff.jobs.audit import run_audit, run_quarantined_audit
 from snapdiff.jobs.backfill import backfill_audit
 from snapdiff.jobs.csv_audit import DEFAULT_KEYS, run_csv_audit, run_declared_csv_audit
 from snapdiff.jobs.digest_store import DigestStore
+from snapdiff.jobs.erasure import PersonalData, erase
 from snapdiff.jobs.guard import publish_guarded
 from snapdiff.jobs.history import RunningHistory
 from snapdiff.jobs.increments import DailyIncrements
+from snapdiff.jobs.merge import run_merge
 from snapdiff.jobs.mirror import sync_mirror
+from snapdiff.jobs.surrogates import SurrogateLoader
 from snapdiff.jobs.tables import TableSpec, run_tables
 from snapdiff.jobs.upsert import UpsertTarget
 from snapdiff.labels import DELETE, INSERT, UNCHANGED, UPDATE, flag_counts
 from snapdiff.operators.archive import Archive, count_changes
+from snapdiff.operators.bitemporal import bitemporal_history
+from snapdiff.operators.key_discovery import rank_candidate_keys
 from snapdiff.operators.tally import change_counts
 from snapdiff.session import build_session
 from snapdiff.sources.audit import in_key_order, split_audit, write_audit
@@ -66,6 +71,11 @@ _OPTIONS = {
     "archive": {"required": True, "help": "the Parquet folder of snapshots, with a snapshot_date column"},
     "redo": {"nargs": "+", "default": [], "type": date.fromisoformat, "help": "dates to write again"},
     "max-deleted-percent": {"type": float, "default": 20, "help": "hold back snapshots that delete more (default: 20)"},
+    "copies": {"nargs": 2, "required": True, "metavar": ("A", "B"), "help": "two changed copies of the previous table"},
+    "table": {"required": True, "help": "the folder of a versioned table"},
+    "ids": {"required": True, "help": "a Parquet table of one column, with the ids to erase"},
+    "subject": {"default": "emp_id", "help": "the column that says whom a row is about (default: emp_id)"},
+    "references": {"nargs": "+", "default": [], "help": "the columns that refer to other people"},
     "interval": {"help": "keep running and look for files this often, such as '1 minute' (default: catch up and stop)"},
     "by": {"nargs": "+", "default": [], "help": "the columns to count by"},
     "gap-minutes": {"type": float, "default": 15, "help": "the longest pause within a burst (default: 15)"},
@@ -93,7 +103,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     session = spark or build_session(f"snapdiff {args.command}")
     try:
         _COMMANDS[args.command].run(session, args)
-    except (ValueError, FileExistsError, AnalysisException) as refusal:
+    except (ValueError, FileExistsError, FileNotFoundError, AnalysisException) as refusal:
         print(f"snapdiff {args.command}: {refusal}", file=sys.stderr)
         return REFUSED
     finally:
@@ -172,6 +182,20 @@ def _counts(spark: SparkSession, args: Namespace) -> None:
     _report_rows(change_counts(*_snapshots(spark, args), args.keys))
 
 
+@_command("keys", "prev curr")
+def _keys(spark: SparkSession, args: Namespace) -> None:
+    """Rank each column and pair of columns as a business key for two Parquet snapshots."""
+    ranked = rank_candidate_keys(*_snapshots(spark, args))
+    _report_rows(ranked.select("key_rank", *ranked.drop("key_rank").columns))
+
+
+@_command("merge", "prev copies keys output replace")
+def _merge(spark: SparkSession, args: Namespace) -> None:
+    """Merge two changed copies of a table column by column, and set the conflicts aside for review."""
+    result = run_merge(*map(spark.read.parquet, [args.prev, *args.copies]), args.keys, args.output, args.replace)
+    print(json.dumps({"rows": result.merged.count(), "conflicts": result.review.count()}))
+
+
 @_command("events", "prev curr keys output replace")
 def _events(spark: SparkSession, args: Namespace) -> None:
     """Publish the changes between two Parquet snapshots as JSON events."""
@@ -217,6 +241,14 @@ def _daily(spark: SparkSession, args: Namespace) -> None:
     _report_rows(job.run(spark.read.parquet(args.feed)))
 
 
+@_command("bitemporal", "feed keys output")
+def _bitemporal(spark: SparkSession, args: Namespace) -> None:
+    """Store when each row of a feed held, and on which days that was known."""
+    history = VersionedTable(spark, args.output)
+    history.overwrite(bitemporal_history(spark.read.parquet(args.feed), args.keys))
+    _report_rows(history.read().selectExpr("count(*) AS rows", "count(known_to) AS superseded"))
+
+
 @_command("backfill", "archive keys output redo")
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Store the missing audits of an archive of snapshots."""
@@ -238,6 +270,20 @@ def _mirror(spark: SparkSession, args: Namespace) -> None:
     _report_rows(mirror.selectExpr("count(*) AS rows", "count_if(is_deleted) AS deleted"))
 
 
+@_command("surrogates", "archive keys output")
+def _surrogates(spark: SparkSession, args: Namespace) -> None:
+    """Load an archive's new snapshots, giving each new key the next free number."""
+    rows = SurrogateLoader(spark, args.output, args.keys).load(spark.read.parquet(args.archive))
+    _report_rows(rows.selectExpr("count(*) AS rows", "count_if(is_new) AS keys"))
+
+
+@_command("erase", "table ids subject references output run-id")
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase people from a versioned table. The receipt in the output names the old folders that you must remove."""
+    archives = {args.table: PersonalData(VersionedTable.open(spark, args.table), args.subject, args.references)}
+    _report_rows(erase(archives, spark.read.parquet(args.ids), VersionedTable(spark, args.output), args.run_id))
+
+
 @_command("stream-labels", f"{_STREAM_OPTIONS} prev keys")
 def _stream_labels(spark: SparkSession, args: Namespace) -> None:
     """Label arriving records against a fixed snapshot."""

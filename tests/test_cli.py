@@ -12,6 +12,7 @@ import pytest
 
 import snapdiff
 from snapdiff.cli import REFUSED, main
+from snapdiff.sources.versioned import VersionedTable
 
 FEED = "record_id bigint, batch_date date, changed_at timestamp_ntz, is_deleted boolean, emp_id int, v string"
 JAN, FEB = date(2025, 1, 1), date(2025, 2, 1)
@@ -37,6 +38,10 @@ def inputs(table, stored, tmp_path):
         entry = {"name": "staff", "prev": parquet(prev), "curr": {"path": parquet(curr)}, "keys": ["emp_id"]}
         return text_file("config.json", json.dumps({"tables": [entry]}))
 
+    def versioned(rows):
+        VersionedTable(rows.sparkSession, tmp_path / "versioned", ["snapshot_date"]).overwrite(rows)
+        return str(tmp_path / "versioned")
+
     dated = [*((*row, JAN) for row in prev), *((*row, FEB) for row in curr)]
     return {
         "PREV": lambda: parquet(prev),
@@ -45,6 +50,8 @@ def inputs(table, stored, tmp_path):
         "CURR_CSV": lambda: csv("curr.csv", curr),
         "ARCHIVE": lambda: stored(table("emp_id int, v string, snapshot_date date", *dated)),
         "FEED": lambda: stored(table(FEED, *((row[0], FEB, datetime(2025, 2, 1), False, *row) for row in curr))),
+        "VERSIONED": lambda: versioned(table("emp_id int, v string, snapshot_date date", *dated)),
+        "IDS": lambda: stored(table("id int", (2,))),
         "CONFIG": config,
         "ROW_SCHEMA": lambda: "emp_id int, v string",
         "FEED_SCHEMA": lambda: FEED,
@@ -66,6 +73,11 @@ def run(spark, inputs):
         ("csv-declared --prev PREV_CSV --curr CURR_CSV --schema ROW_SCHEMA --output OUT", ONE_OF_EACH),
         ("quarantine --prev PREV --curr CURR --output OUT --strict", ONE_OF_EACH | {"quarantined": 0}),
         ("counts --prev PREV --curr CURR", ONE_OF_EACH | {"prev_only": 1}),
+        ("keys --prev PREV --curr CURR", {"key_rank": 3, "key_columns": "v", "ambiguous_rows": 5}),
+        ("merge --prev PREV --copies CURR PREV --output OUT", {"rows": 3, "conflicts": 0}),
+        ("bitemporal --feed FEED --output OUT", {"rows": 3, "superseded": 0}),
+        ("surrogates --archive ARCHIVE --output OUT", {"rows": 6, "keys": 4}),
+        ("erase --table VERSIONED --ids IDS --output OUT --run-id first", {"removed_rows": 2}),
         ("events --prev PREV --curr CURR --output OUT", {"deleted": 1, "unchanged": 0}),
         ("tables --config CONFIG --output OUT", ONE_OF_EACH | {"table_name": "staff"}),
         ("upsert --base PREV --curr CURR --output OUT --run-id first", {"rows": 4}),
