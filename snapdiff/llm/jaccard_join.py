@@ -56,6 +56,19 @@ def similarity_join(
     )
 
 
+def link_counts(join: SimilarityJoin) -> DataFrame:
+    """The members of a join, each with ``n_links``: how many other rows it is linked to, its copies included.
+
+    Classes are weighted by their rows, so copies are never paired. A null or blank text has no links.
+    """
+    classes = materialize(join.members.where("n_shingles > 0").groupBy("set_id").agg(F.count("*").alias("rows")))
+    ends = materialize(join.links.selectExpr("stack(2, one, other, other, one) AS (linked, set_id)"))
+    to_others = lookup(ends, classes, ["set_id"], "inner").selectExpr("linked AS set_id", "rows")
+    to_copies = classes.selectExpr("set_id", "rows - 1 AS rows")
+    totals = materialize(to_others.union(to_copies).groupBy("set_id").agg(F.sum("rows").alias("n_links")))
+    return lookup(join.members, totals, ["set_id"]).select(*join.members.columns, "n_links").fillna({"n_links": 0})
+
+
 def near_duplicate_groups(
     docs: DataFrame, threshold: float = 0.75, width: int = 5, orders: int = 3, hot_documents: int = 2000
 ) -> DataFrame:

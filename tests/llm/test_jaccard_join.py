@@ -10,7 +10,7 @@ from unittest import mock
 import pytest
 
 from snapdiff.llm import jaccard_join, queries
-from snapdiff.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similarity_join
+from snapdiff.llm.jaccard_join import drop_near_duplicates, link_counts, near_duplicate_groups, similarity_join
 from snapdiff.llm.statements import NEAR_DUPLICATES_SQL
 from snapdiff.session import BROADCAST_BYTES
 from tests.helpers import bag, duckdb_result, settings
@@ -62,6 +62,17 @@ def test_the_full_join_has_every_link_between_different_sets_once(docs):
     assert bag((*sorted(link[:2]), link.similarity) for link in links.collect()) == bag(expected)
 
 
+def test_each_row_counts_its_links_to_copies_and_near_copies(docs):
+    chance, base = Random(1), prose("base", 100)
+    rows = [(doc_id, " ".join(edited(base, chance, doc_id % 5))) for doc_id in range(40)]
+    rows += [rows[1], (None, rows[2][1]), (50, None), (51, ""), (51, ""), (52, "alone")]
+    sets = [shingles(text or "") for _, text in rows]
+    links = [sum(4 * len(a & b) >= 3 * len(a | b) for b in sets) - 1 if a else 0 for a in sets]
+    counted = link_counts(similarity_join(with_clashes(docs(*rows))))
+    assert bag(counted.select("doc_id", "n_links")) == bag((row[0], count) for row, count in zip(rows, links))
+    assert link_counts(similarity_join(docs())).isEmpty()
+
+
 def test_the_threshold_is_exact_and_links_chain(docs):
     words, long = prose("chain", 200), line("long", 120_000)
     # These have 75, 100, 133 and 178 shingles: the first three are linked in a chain, and the last just is not.
