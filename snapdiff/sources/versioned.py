@@ -51,6 +51,8 @@ class VersionedTable:
         """A table that will be written with the partition columns of its latest version."""
         table = cls(spark, path)
         table.partition_by = list(table.latest().partition_by)
+        if not table.partition_by and any("/" in folder for folder in table.latest().folders):
+            raise ValueError(f"the table in {table.location} is partitioned, but does not record by which columns")
         return table
 
     def latest(self) -> Version:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -72,6 +73,14 @@ def test_files_of_an_earlier_run_are_listed_instead_of_deleted(spark, store, era
     assert set(listed) == {str(folder) for folder in tmp_path.glob("archive/*/day=*") if 9 in ids_in_files(folder)}
 
 
+def test_a_table_that_does_not_record_its_partition_columns_is_not_rewritten_without_them(spark, store, tmp_path):
+    store()
+    first, second = (tmp_path / f"archive/_versions/{number:010d}.json" for number in (1, 2))
+    second.write_text(json.dumps(json.loads(first.read_text()) | {"number": 2, "partition_by": []}))
+    with pytest.raises(ValueError, match="does not record"):
+        VersionedTable.open(spark, tmp_path / "archive")
+
+
 def test_ids_of_another_type_are_refused(store, erase_nine):
     with pytest.raises(ValueError, match="of the type"):
         erase_nine(store(), "double")
