@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from snapdiff.functions.columns import date_literal, has_key, other_columns, quoted
 from snapdiff.operators.feed import ENVELOPE, ORDER, batch_dates, distinct_records, is_save
+from snapdiff.operators.sizing import sized_repartition
+from snapdiff.operators.skew import find_hot_keys, with_key_figure
 from snapdiff.operators.timeline import LeastAfter, Preceding, Timeline
 from snapdiff.operators.validation import check_free_names, check_keys
 from snapdiff.sources.inline import inline_table
@@ -33,15 +35,16 @@ def bitemporal_history(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     check_keys(keys, feed=feed)
     check_free_names(feed, *PERIODS)
+    count = feed.count()
     by_record = Window.partitionBy("record_id").orderBy("known_from")
     belief = F.struct("valid_to")
     runs = (
-        _beliefs(feed, keys)
+        sized_repartition(_beliefs(feed, keys, count), ["record_id"], count)
         .withColumn("__as_before", F.lag(belief).over(by_record).eqNullSafe(belief))
         .where("NOT __as_before")
         .withColumn("known_to", F.lead("known_from").over(by_record))
     )
-    saves = distinct_records(feed.where(has_key(keys) & is_save())).withColumnRenamed("changed_at", "valid_from")
+    saves = _distinct_saves(feed, keys, count).withColumnRenamed("changed_at", "valid_from")
     return saves.join(runs, "record_id").select("record_id", *quoted(other_columns(feed, ENVELOPE)), *PERIODS)
 
 
@@ -56,7 +59,20 @@ def as_known_on(history: DataFrame, moment: datetime, day: date) -> DataFrame:
     return history.where(held & within("known_from", "known_to", date_literal(day)))
 
 
-def _beliefs(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _distinct_saves(feed: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """The saves among the feed's ``count`` rows, each once, partitioned by record.
+
+    Merging copies ahead of the shuffle sorts all the values that a task reads. That is done only for records
+    with too many copies for one task.
+    """
+    saves = feed.where(has_key(keys) & is_save())
+    if floods := find_hot_keys(saves, ["record_id"]):
+        marked, is_flood = with_key_figure(saves, ["record_id"], floods, "__copies"), F.isnotnull("__copies")
+        saves = marked.where(~is_flood).unionByName(distinct_records(marked.where(is_flood))).drop("__copies")
+    return distinct_records(sized_repartition(saves, ["record_id"], count))
+
+
+def _beliefs(feed: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
     """Where each record ends as of its delivery, and as of each day that puts another one right behind it.
 
     A record has at most one such row per day, so the calendar bounds any window over it.
@@ -66,10 +82,10 @@ def _beliefs(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
         "__before.record_id", F.col("batch_date").alias("known_from"), F.col("changed_at").alias("valid_to")
     )
     news = F.when(F.expr("__before.batch_date < batch_date"), F.array(own, cut_short)).otherwise(F.array(own))
-    return _neighbours_on_delivery(feed, keys).select(F.inline(news))
+    return _neighbours_on_delivery(feed, keys, count).select(F.inline(news))
 
 
-def _neighbours_on_delivery(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _neighbours_on_delivery(feed: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
     """Per record, among those of its key known on its day: the one ``__before`` it, and the time of the one after."""
     days = batch_dates(feed)
     places = [(day, place, _spans(place, len(days))) for place, day in enumerate(days, start=1)]
@@ -81,7 +97,8 @@ def _neighbours_on_delivery(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
         __after=LeastAfter(F.when(lies_in_span, F.col("changed_at"))),
     )
     # A record has only a few rows, which lie in different tasks, so merging them before the shuffle gains nothing.
-    by_record = nearest.rows.where(sees_span).repartition("record_id").groupBy(*ORDER, "batch_date")
+    seen = sized_repartition(nearest.rows.where(sees_span), ["record_id"], count * len(days).bit_length())
+    by_record = seen.groupBy(*ORDER, "batch_date")
     return by_record.agg(F.max("__before").alias("__before"), F.min("__after").alias("__after"))
 
 

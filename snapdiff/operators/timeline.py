@@ -12,7 +12,8 @@ from pyspark.sql.types import ArrayType
 
 from snapdiff.functions.columns import array_literal, column, count_up_to, has_key, packed, quoted
 from snapdiff.operators.copies import drop_copies
-from snapdiff.operators.skew import find_hot_keys, key_hash, slice_count, with_key_figure
+from snapdiff.operators.sizing import is_small, sized_repartition, tasks_for
+from snapdiff.operators.skew import SLICES_PER_PARTITION, find_hot_keys, key_hash, slice_count, with_key_figure
 from snapdiff.sources.scratch import materialize
 
 MAX_CUTS = 10_000
@@ -97,7 +98,8 @@ class Timeline:
     An ordinary key is one window. Hot keys are cut into segments at sampled positions, each segment is
     a window of its own, and what must cross the cuts is worked out from one summary row per segment.
     There are at most ``MAX_CUTS`` such rows plus one per hot key, so they are broadcast. The hot rows are
-    kept apart and stored, so that the summaries never go back to the source.
+    kept apart and stored, so that the summaries never go back to the source. Keys and segments are dealt to
+    as many tasks as their rows need, so a task's memory does not grow with the table.
 
     ``carry`` names the columns to keep beside key and order; by default all are kept.
     """
@@ -109,8 +111,12 @@ class Timeline:
         self._keys, self._order, self._group = list(keys), list(order), [*keys, _SEGMENT]
         hot_keys = find_hot_keys(rows, keys)
         marked = with_key_figure(rows, keys, hot_keys, _SEGMENT)
-        self._ordinary = drop_copies(marked.where(F.isnull(_SEGMENT)).drop(_SEGMENT), keys, order, flooded=False)
-        self._hot = self._segmented(marked.where(F.isnotnull(_SEGMENT)), sum(hot_keys.values())) if hot_keys else None
+        ordinary = marked.where(F.isnull(_SEGMENT)).drop(_SEGMENT)
+        if not is_small(rows):
+            ordinary = sized_repartition(ordinary, keys, ordinary.count())
+        self._ordinary = drop_copies(ordinary, keys, order, flooded=False)
+        self._hot_count = sum(hot_keys.values())
+        self._hot = self._segmented(marked.where(F.isnotnull(_SEGMENT)), self._hot_count) if hot_keys else None
 
     @property
     def rows(self) -> DataFrame:
@@ -132,7 +138,8 @@ class Timeline:
             stored = materialize(rows)
             others = F.broadcast(self._across_cuts(stored, columns))
             merged = {name: wanted.merged(F.col(name), column("__others", name)) for name, wanted in columns.items()}
-            return windowed(stored, self._group).join(others, self._group, "left").withColumns(merged).drop("__others")
+            dealt = sized_repartition(stored, self._group, self._hot_count)
+            return windowed(dealt, self._group).join(others, self._group, "left").withColumns(merged).drop("__others")
 
         return self._with_parts(lambda rows: windowed(rows, self._keys), in_segments)
 
@@ -156,7 +163,8 @@ class Timeline:
         wherever its rows crowd together in time. A row that is drawn twice has enough copies to fill one.
         """
         positions = rows.select(key_hash(self._keys).alias("__key"), *quoted(self._order))
-        share = min(1.0, min(slice_count(rows), MAX_CUTS / 2) / count)
+        segments = max(slice_count(rows), SLICES_PER_PARTITION * tasks_for(rows, count))
+        share = min(1.0, min(segments, MAX_CUTS / 2) / count)
         as_text = [F.col(name).cast("string") for name in quoted(positions.columns)]
         cuts = positions.sample(share, seed=0).select(as_text).orderBy(F.rand(0)).limit(MAX_CUTS).collect()
 
@@ -165,4 +173,6 @@ class Timeline:
         sorted_cuts = F.sort_array(cut_texts.cast(ArrayType(positions.schema.toNullable())))
         position = F.struct(key_hash(self._keys).alias("__key"), *quoted(self._order))
         segmented = rows.withColumn(_SEGMENT, count_up_to(sorted_cuts, len(cuts), position))
-        return drop_copies(segmented, self._group, self._order, flooded=len(set(cuts)) < len(cuts))
+        flooded = len(set(cuts)) < len(cuts)
+        dealt = segmented if flooded else sized_repartition(segmented, self._group, count)
+        return drop_copies(dealt, self._group, self._order, flooded)

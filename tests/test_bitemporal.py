@@ -5,9 +5,13 @@ from __future__ import annotations
 import random
 from datetime import date, datetime, timedelta
 
+import pytest
+from pyspark.sql import functions as F
+
 from snapdiff.operators.bitemporal import as_known_on, bitemporal_history
+from snapdiff.session import HOT_KEY_ROWS, TASK_ROWS
 from snapdiff.sources.scratch import materialize
-from tests.helpers import bag
+from tests.helpers import bag, settings
 
 FEED = "record_id bigint, batch_date date, changed_at timestamp_ntz, is_deleted boolean, k int"
 
@@ -55,3 +59,15 @@ def test_the_history_equals_a_replay_of_every_day(table, at_either_size):
     keys = [1, 1, 1, 2, 3, None]
     records = [(n, day(pick(range(37))), at(pick(range(20))), n % 7 == 0, pick(keys)) for n in range(150)]
     assert bag(bitemporal_history(table(FEED, *records, *records[:20]), ["k"])) == bag(day_by_day(records))
+
+
+@pytest.mark.parametrize("copies", [1, 500])
+def test_a_history_is_built_in_as_many_tasks_as_its_records_need(spark, table, copies):
+    pick = random.Random(5).choice
+    keys = [0] * 20 + list(range(1, 40))
+    records = [(n, day(pick(range(6))), at(pick(range(20))), n % 7 == 0, pick(keys)) for n in range(600)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "50", TASK_ROWS: "50"}):
+        history = bitemporal_history(table(FEED, *records, *[records[1]] * copies), ["k"])
+        history = materialize(history.withColumn("task", F.spark_partition_id()))
+    assert bag(history.drop("task")) == bag(day_by_day(records))
+    assert max(size for _, size in history.groupBy("task").agg(F.count_distinct("record_id")).collect()) < 100

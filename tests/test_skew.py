@@ -14,7 +14,7 @@ from snapdiff.operators import comparison, skew
 from snapdiff.operators.sizing import has_fixed_order, is_small
 from snapdiff.operators.skew import NO_KEY, balanced_join, find_hot_keys, find_hot_pairs, lookup
 from snapdiff.operators.timeline import Following, LeastAfter, Preceding, SumBefore, Timeline
-from snapdiff.session import HOT_KEY_ROWS
+from snapdiff.session import HOT_KEY_ROWS, TASK_ROWS
 from tests.helpers import bag, plan, settings
 
 ROWS = 48_000
@@ -166,6 +166,16 @@ def test_a_timeline_spreads_a_hot_key_whose_rows_all_tie_in_time(spark, on_a_clu
     assert rows.where("k = -1 AND NOT before <=> nullif(v - 3, -3)").isEmpty()
 
 
+@pytest.mark.parametrize("count", [8_000, 32_000])
+@pytest.mark.parametrize("key", ["id DIV 5", "id DIV 1000000"], ids=["ordinary", "hot"])
+def test_a_longer_timeline_gets_more_tasks_instead_of_larger_ones(spark, key, count):
+    source = spark.range(count).selectExpr(f"{key} AS k", "id AS v")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "1000", TASK_ROWS: "1000"}):
+        sizes = task_sizes(Timeline(source, ["k"], ["v"]).with_columns(before=Preceding(F.col("v"))).rows.dropna())
+    assert sum(sizes) == count - source.select("k").distinct().count()
+    assert max(sizes) < 3000
+
+
 @pytest.mark.parametrize("copies", [1, 3])
 def test_a_timeline_gives_the_results_of_ordinary_windows(table, at_either_size, copies):
     random = Random(copies)
