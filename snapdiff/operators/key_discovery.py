business_key_discovery: count pairs where their rare values meet

Symptom: Ranking candidate keys shuffled 1,024 MB for 16 MB of snapshots, and a task's memory grew with the tables.
Evidence: One stage wrote 826 MB: 29.2 million fingerprints of value pairs, which do not compress and mostly occur once, so counting ahead of the shuffle saved little.
Fix: Send a row's short values once per rare value, and form and count its pairs in that task. A row that both tables have travels once. Pairs with a null or two hot values are still counted ahead of their shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 827 -> 795 s, shuffle 11.24 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.88 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 201 -> 109 MB; at 6 GB of input CPU 8899 -> 2792 s, shuffle 50.90 -> 18.07 GB, spill 38.53 -> 0.00 GB, read 0.94 -> 5.29 GB, longest task 52 -> 11 s, peak JVM execution memory of a task 940 -> 302 MB; with hot keys, at 1 GB of input CPU 881 -> 826 s, shuffle 10.89 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 1.06 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 201 -> 109 MB.

@@ -1,21 +1,37 @@
-"""Finding out which columns could serve as the business key of a comparison."""
+"""Finding out which columns could serve as the business key of a comparison.
+
+A row has a value for each pair of columns, and most of these occur once, so counting them ahead of a shuffle
+saves little. Instead the row is sent to the task of each of its *rare* values, where all rows with that value
+meet, and the pairs are formed and counted there. That leaves the pairs with a null and those of two hot values.
+They are few, so each task counts its own before they are shuffled.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from snapdiff.functions.columns import Value, array_literal, values_of
+from snapdiff.functions.columns import Value, array_literal, other_columns, values_of
 from snapdiff.functions.digest import fingerprint
 from snapdiff.functions.numbers import FLOAT_TYPES
 from snapdiff.operators.alignment import shared_value
-from snapdiff.session import shuffle_partitions
+from snapdiff.operators.sizing import sized_repartition, tasks_for
+from snapdiff.operators.skew import NO_KEY, find_hot_keys, key_hash
 from snapdiff.sources.inline import inline_table
 
+# Longer text takes more room than its fingerprint written out.
+LONG_TEXT_BYTES = 48
+# Rare values travel under the number of a lot, which is shorter than their hash. Many lots even out the tasks.
+LOTS_PER_TASK = 64
+
 _HALVES = ("high", "low")
+_SIDES = ("old", "new")
+_SHORT_TYPES = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
 def rank_candidate_keys(prev: DataFrame, curr: DataFrame) -> DataFrame:
@@ -28,17 +44,24 @@ def rank_candidate_keys(prev: DataFrame, curr: DataFrame) -> DataFrame:
     - ``key_rank``: from 1, by most matched keys, then fewest columns, then name.
 
     Repeated rows count once. As in a join, 0.0 equals -0.0 and NaN equals NaN. Every row is counted, by the
-    128-bit fingerprints of its values, and each table is read once. The work grows with the square of the
-    number of columns, so select the plausible ones of a wide table first.
+    128-bit fingerprints of its values, and each table is read once. The counting is done by this call, during
+    which the distinct rows lie on the executors' disks. The work grows with the square of the number of
+    columns, so select the plausible ones of a wide table first.
     """
     names = [name for name in curr.columns if name in prev.columns]
     if not names:
         raise ValueError("the tables have no column in common")
     pairs = list(combinations_with_replacement(range(len(names)), 2))
     old, new = zip(*map(shared_value, values_of(prev, names), values_of(curr, names)))
-    rows = _digested(prev, old, is_prev=True).union(_digested(curr, new, is_prev=False)).distinct().drop("whole_row")
-    # A fixed number of partitions keeps Spark from merging rows whose few bytes stand for many candidates.
-    counts = _count_candidates(rows.repartition(shuffle_partitions(curr.sparkSession)), pairs)
+    both = _as_cells(prev, old, "old").union(_as_cells(curr, new, "new"))
+    # A row that both tables have goes on as one, and counts for each.
+    distinct = both.groupBy(other_columns(both, _SIDES)).agg(*(F.max(side).alias(side) for side in _SIDES))
+    rows = distinct.drop("whole_row").persist(StorageLevel.DISK_ONLY)
+    try:
+        counted = _count_candidates(rows, pairs)
+        counts = inline_table(curr.sparkSession, counted.collect(), counted.schema)
+    finally:
+        rows.unpersist()
 
     titles = [(*pair, ",".join(names[at] for at in sorted(set(pair)))) for pair in pairs]
     candidates = inline_table(curr.sparkSession, titles, "one int, other int, key_columns string")
@@ -47,15 +70,22 @@ def rank_candidate_keys(prev: DataFrame, curr: DataFrame) -> DataFrame:
     return rated.withColumn("key_rank", F.row_number().over(best_first)).drop("one", "other")
 
 
-def _digested(rows: DataFrame, values: Sequence[Value], is_prev: bool) -> DataFrame:
-    """Each row as two arrays, with one half of each value's fingerprint, or null for null."""
+def _as_cells(rows: DataFrame, values: Sequence[Value], side: str) -> DataFrame:
+    """Each row as one short cell per value, with a 1 under its own side and a 0 under the other."""
+    cells = [_shortened(_with_unsigned_zero(value)).alias(f"cell_{at}") for at, value in enumerate(values)]
+    sides = [F.lit(int(name == side)).alias(name) for name in _SIDES]
+    whole_row = fingerprint(map(_with_unsigned_zero, values_of(rows, rows.columns)))
+    return rows.select(*cells, *sides, whole_row.alias("whole_row"))
 
-    def half_of(value: Value, half: str) -> Column:
-        return F.when(value.column.isNotNull(), fingerprint([_with_unsigned_zero(value)])[half])
 
-    arrays = [F.array(*(half_of(value, half) for value in values)).alias(half) for half in _HALVES]
-    whole_row = fingerprint(map(_with_unsigned_zero, values_of(rows, rows.columns)))
-    return rows.select(F.lit(is_prev).alias("is_prev"), *arrays, whole_row.alias("whole_row"))
+def _shortened(value: Value) -> Column:
+    """A short value as it is, since a fingerprint does not compress, and any other as its fingerprint."""
+    if isinstance(value.type, _SHORT_TYPES):
+        return value.column
+    if value.type == T.StringType():
+        is_long = F.octet_length(value.column) > LONG_TEXT_BYTES
+        return F.when(is_long, fingerprint([value]).cast("string")).otherwise(value.column)
+    return F.when(value.column.isNotNull(), fingerprint([value]))
 
 
 def _with_unsigned_zero(value: Value) -> Value:
@@ -65,16 +95,74 @@ def _with_unsigned_zero(value: Value) -> Value:
 
 
 def _count_candidates(rows: DataFrame, pairs: Sequence[tuple[int, int]]) -> DataFrame:
-    """The figures of each pair of positions. Each task counts the values it holds first, so none can be hot."""
-    positions = array_literal(({"one": one, "other": other} for one, other in pairs), "struct<one: int, other: int>")
-    complete = F.expr("high[one] IS NOT NULL AND high[other] IS NOT NULL")
-    value = [F.when(complete, F.expr(f"xxhash64({half}[one], {half}[other])")).alias(half) for half in _HALVES]
-    entries = rows.select("*", F.inline(positions)).select("one", "other", *value, "is_prev")
-    holders = entries.groupBy("one", "other", *_HALVES).agg(
-        F.expr("count_if(is_prev) AS old"), F.expr("count_if(NOT is_prev) AS new")
-    )
+    """The figures of each pair of positions."""
+    cells, entry_count = other_columns(rows, _SIDES), rows.count() * len(pairs)
+    claimed = _with_claims(rows, cells)
+    holders = _holders_of_rare(claimed, cells, entry_count).unionByName(_holders_of_common(claimed, cells, pairs))
     return holders.groupBy("one", "other").agg(
         F.expr("sum(old + new) FILTER (WHERE high IS NULL) AS null_rows"),
         F.expr("sum(IF(old > 1, old, 0) + IF(new > 1, new, 0)) FILTER (WHERE high IS NOT NULL) AS ambiguous_rows"),
         F.expr("count_if(high IS NOT NULL AND old = 1 AND new = 1) AS matched_keys"),
     )
+
+
+def _with_claims(rows: DataFrame, cells: Sequence[str]) -> DataFrame:
+    """Add the cells' ``hashes`` and ``claims``. A pair is counted at its value with the higher claim.
+
+    Only rare values have a claim above 0. Of two such the longer wins, so that long values travel least.
+    A claim depends only on the value and its column, so all rows with the same pair agree on where it goes.
+    """
+    tags = {f"tag_{at}": F.xxhash64(F.lit(at), cell) for at, cell in enumerate(cells)}
+    tagged = rows.withColumns(tags)
+    hot = find_hot_keys(tagged.select(F.explode(F.array(*tags)).alias("tag")), ["tag"])
+    # As text, the list reaches the JVM in one call. Column.isin takes several calls per element.
+    listed = ", ".join(f"{key}L" for key in hot or [NO_KEY])
+
+    def claim(at: int, tag: str) -> Column:
+        rank = F.octet_length(F.col(cells[at]).cast("string")) * len(cells) + at + 1
+        return F.when(F.expr(f"{tag} IN ({listed})"), 0).otherwise(rank)
+
+    hashed = tagged.withColumns({tag: key_hash([tag]) for tag in tags})
+    claims = F.array(*(claim(at, tag) for at, tag in enumerate(tags)))
+    return hashed.select(*rows.columns, F.array(*tags).alias("hashes"), claims.alias("claims"))
+
+
+def _holders_of_rare(rows: DataFrame, cells: Sequence[str], entry_count: int) -> DataFrame:
+    """The holders of the null-free pairs with a rare value. Tasks are sized by the pairs that they will form."""
+    each_position = F.explode(array_literal(range(len(cells)), "int"))
+    owners = rows.withColumn("owner", each_position).where("claims[owner] > 0")
+    lot = F.pmod(F.expr("hashes[owner]"), F.lit(LOTS_PER_TASK * max(1, tasks_for(rows, entry_count))))
+    partners = [F.expr(f"IF(claims[{at}] <= claims[owner], {cell}, NULL) AS {cell}") for at, cell in enumerate(cells)]
+    dealt = sized_repartition(owners.select(lot.alias("lot"), "owner", *_SIDES, *partners), ["lot"], entry_count)
+    entries = (
+        _digested(dealt, cells)
+        .withColumn("partner", each_position)
+        .where("high[partner] IS NOT NULL")
+        .withColumns({"one": F.least("owner", "partner"), "other": F.greatest("owner", "partner")})
+    )
+    return _holders(entries, "lot")
+
+
+def _holders_of_common(rows: DataFrame, cells: Sequence[str], pairs: Sequence[tuple[int, int]]) -> DataFrame:
+    """The holders of the pairs that have a null or no rare value."""
+    positions = array_literal(({"one": one, "other": other} for one, other in pairs), "struct<one: int, other: int>")
+    entries = _digested(rows, cells).select("*", F.inline(positions))
+    return _holders(entries.where("claims[one] + claims[other] = 0 OR high[one] IS NULL OR high[other] IS NULL"))
+
+
+def _digested(rows: DataFrame, cells: Sequence[str]) -> DataFrame:
+    """Each row's cells as two arrays, with one half of each cell's fingerprint, or null for null."""
+
+    def half_of(value: Value, half: str) -> Column:
+        return F.when(value.column.isNotNull(), fingerprint([value])[half])
+
+    arrays = {half: F.array(*(half_of(value, half) for value in values_of(rows, cells))) for half in _HALVES}
+    return rows.withColumns(arrays).drop(*cells)
+
+
+def _holders(entries: DataFrame, *dealt_by: str) -> DataFrame:
+    """How many rows of each side hold each value of a pair. Entries that are ``dealt_by`` a column stay in place."""
+    complete = F.expr("high[one] IS NOT NULL AND high[other] IS NOT NULL")
+    value = {half: F.when(complete, F.expr(f"xxhash64({half}[one], {half}[other])")) for half in _HALVES}
+    values = entries.withColumns(value).groupBy(*dealt_by, "one", "other", *_HALVES)
+    return values.agg(*(F.sum(side).alias(side) for side in _SIDES)).drop(*dealt_by)

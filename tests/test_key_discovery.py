@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+from itertools import combinations
+from unittest import mock
+
 import pytest
 
-from snapdiff.operators.key_discovery import rank_candidate_keys
-from tests.helpers import bag
+from snapdiff.operators.key_discovery import LONG_TEXT_BYTES, rank_candidate_keys
+from snapdiff.session import HOT_KEY_ROWS, TASK_ROWS
+from tests.helpers import bag, settings
 
 NAN = float("nan")
 
@@ -30,3 +36,68 @@ def test_ties_go_to_fewer_columns_and_then_to_the_name(table):
 def test_tables_without_a_shared_column_are_refused(table):
     with pytest.raises(ValueError, match="no column in common"):
         rank_candidate_keys(table("a int"), table("b int"))
+
+
+def counted_by_hand(names, prev, curr):
+    for places in (*combinations(range(len(names)), 1), *combinations(range(len(names)), 2)):
+        values = [[tuple(row[at] for at in places) for row in set(rows)] for rows in (prev, curr)]
+        old, new = (Counter(value for value in side if None not in value) for side in values)
+        yield (
+            ",".join(names[at] for at in places),
+            sum(None in value for side in values for value in side),
+            sum(count for side in (old, new) for count in side.values() if count > 1),
+            sum(old[value] == new[value] == 1 for value in old),
+        )
+
+
+@pytest.mark.parametrize("hot_key_rows", ["0", "3", "40"])
+def test_nulls_copies_and_long_texts_count_the_same_whichever_values_are_hot(spark, table, hot_key_rows):
+    pick, long = random.Random(0).choice, "x" * LONG_TEXT_BYTES
+    choices = (
+        [None, *[7] * 10, *range(40)],
+        [None, "", "a", "A", "a ", long, f"{long}1", f"{long}2"],
+        [None, 0.0, -0.0, NAN, 1.5, 7.0],
+        [None, *range(20)],
+    )
+    rows = [tuple(map(pick, choices)) for _ in range(120)] + [(None,) * 4]
+    prev, curr = rows[:80] + rows[:10] + rows[-1:], rows[40:] + rows[-5:]
+    schema = "id int, name string, x double, n int"
+    with settings(spark, {HOT_KEY_ROWS: hot_key_rows, TASK_ROWS: "100"}):
+        ranked = rank_candidate_keys(table(schema, *prev), table(schema, *curr))
+        assert bag(ranked.drop("key_rank")) == bag(counted_by_hand(["id", "name", "x", "n"], prev, curr))
+
+
+def test_nested_values_and_collated_text_are_compared_exactly(spark):
+    def rows(*values):
+        listed = spark.sql(" UNION ALL ".join(f"SELECT {row}" for row in values)).toDF("m", "a", "s")
+        return listed.selectExpr("m", "a", "s COLLATE UTF8_LCASE AS s")
+
+    prev = rows("map(1, 2, 3, 4), array(0D), 'a'", "map(1, 2), array(-0D), 'A'")
+    curr = rows("map(3, 4, 1, 2), array(0D), 'a'", "map(1, 2), array(-0D), 'A'")
+    assert bag(rank_candidate_keys(prev, curr).drop("key_columns", "key_rank")) == bag([(0, 0, 2)] * 6)
+
+
+def test_empty_tables_count_nothing(table):
+    empty = table("id int")
+    assert bag(rank_candidate_keys(empty, empty)) == bag([("id", 0, 0, 0, 1)])
+    assert bag(rank_candidate_keys(empty, table("id int", (1,), (None,)))) == bag([("id", 1, 0, 0, 1)])
+
+
+def shuffled_rows(node) -> int:
+    """The rows that the exchanges of a physical plan have written."""
+    written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+    below = sum(shuffled_rows(children.apply(at)) for at in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+def test_a_row_is_shuffled_once_per_rare_value_and_not_once_per_pair(spark):
+    count, rare = 2000, 6
+    columns = [*(f"id + {at} AS rare_{at}" for at in range(rare)), "id % 2 AS parity", "'a' AS constant"]
+    rows = spark.range(count).selectExpr(columns)
+    with (
+        settings(spark, {"spark.sql.adaptive.enabled": "false", HOT_KEY_ROWS: "100"}),
+        mock.patch.object(type(rows), "collect", autospec=True, side_effect=type(rows).collect) as collect,
+    ):
+        assert max(row.matched_keys for row in rank_candidate_keys(rows, rows).collect()) == count
+    plans = [call.args[0]._jdf.queryExecution().executedPlan() for call in collect.call_args_list]
+    assert count * rare <= sum(map(shuffled_rows, plans)) < count * (rare + 1)
