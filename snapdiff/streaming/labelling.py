@@ -85,8 +85,8 @@ class RunningLabeller(RecordStream):
     def take(self, records: DataFrame, batch_id: int) -> None:
         first = str(records.agg(F.min("batch_date")).first()[0] or date.max)
         summed_up = self._known.table.notes.get("through", "")
+        days = self.audit.partitions()
         if is_new(self.audit, batch_id):
-            days = self.audit.partitions()
             reopened = [day for day in days if day >= first]
             new = fingerprinted(self._stored(reopened, like=records).unionByName(records), self._keys)
             # The summary is of no use if it reaches into the dates that are labelled again.
@@ -99,9 +99,11 @@ class RunningLabeller(RecordStream):
                 self.audit.replace_partitions(labelled, reopened, batch_id=batch_id)
 
         closed = sorted(self.audit.partitions())[:-1]
-        changed = [day for day in closed if day > summed_up or day >= first]
-        if changed:
-            self._known.merge(self._versions(self._stored(changed, like=records)), through=closed[-1])
+        if any(day > summed_up or day >= first for day in closed):
+            # The summary lacks only the records at hand, and those stored earlier for a date that was still open.
+            waiting = self._stored([day for day in closed if day > summed_up and day in days], like=records)
+            arrived = records.where(F.col("batch_date") <= closed[-1])
+            self._known.merge(self._versions(waiting.unionByName(arrived)), through=closed[-1])
 
     def result(self) -> DataFrame:
         return self.audit.read()

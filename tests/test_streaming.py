@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from snapdiff.streaming.snapshots import SnapshotLanding, SnapshotWatcher
 from tests.helpers import bag, stated_rows, stopped_before_publishing
 
 KEY = ["emp_id"]
-JAN, FEB, MAR = (date(2025, month, 1) for month in (1, 2, 3))
+JAN, FEB, MAR, APR = (date(2025, month, 1) for month in (1, 2, 3, 4))
+RECORD_SCHEMA = "record_id bigint, batch_date date, changed_at timestamp_ntz, is_deleted boolean, emp_id int, v string"
 
 
 class Replay:
@@ -121,6 +123,39 @@ def test_landed_files_are_read_once(spark, odd_dir, tmp_path, as_if_large, query
     assert sum(batch.numInputRows for batch in running.recentProgress) == replay.feed.count()
 
 
+@pytest.fixture
+def deliver(spark, table, tmp_path):
+    """Land saves, given as (record_id, batch_date, emp_id, v) and made in the order of their ids, and catch up."""
+    landing = str(tmp_path / "landing")
+
+    def land_and_catch_up(job, *saves):
+        records = [(number, day, datetime(2025, 1, 1, number), False, *row) for number, day, *row in saves]
+        table(RECORD_SCHEMA, *records).write.mode("append").parquet(landing)
+        job.catch_up(read_increments(spark, landing, RECORD_SCHEMA))
+
+    return land_and_catch_up
+
+
+def test_running_labels_read_back_only_the_date_that_was_still_open(spark, tmp_path, deliver):
+    job = RunningLabeller(spark, str(tmp_path / "output"), KEY)
+    with mock.patch.object(job.audit, "read", wraps=job.audit.read) as read:
+        deliver(job, (1, JAN, 7, "a"), (2, FEB, 8, "a"))
+        deliver(job, (3, MAR, 7, "a"), (4, APR, 8, "b"))
+    assert {day for call in read.call_args_list for day in call.kwargs["partitions"]} == {str(FEB)}
+    assert bag(VersionedTable(spark, tmp_path / "output/known").read().select("record_id")) == bag([(1,), (2,), (3,)])
+
+
+def test_keyless_repeated_late_and_no_records_leave_the_known_versions_right(spark, tmp_path, deliver):
+    job = RunningLabeller(spark, str(tmp_path / "output"), KEY)
+    deliver(job, (1, JAN, 7, "a"), (1, JAN, 7, "a"), (2, JAN, None, "a"), (3, FEB, 8, None), (4, APR, None, None))
+    deliver(job)
+    with stopped_before_publishing("/known/"):
+        deliver(job, (1, JAN, 7, "a"), (5, JAN, 7, None))
+    deliver(job, (6, MAR, 7, None), (7, MAR, 8, ""))
+    labels = [(1, "I", None), (3, "I", None), (5, "U", 1), (6, "NC", 5), (7, "U", 3)]
+    assert bag(job.result().select("record_id", "cdc_flag", "prior_record_id")) == bag(labels)
+
+
 def test_the_tables_that_grow_with_every_batch_are_compacted(spark, odd_dir, tmp_path, monkeypatch):
     monkeypatch.setattr("snapdiff.streaming.base.COMPACT_AFTER", 2)
     replay = Replay(spark, odd_dir, tmp_path, "stream_hourly_volume")
