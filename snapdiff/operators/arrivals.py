@@ -11,10 +11,19 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapdiff.functions.columns import date_literal, has_key, is_true, packed, quoted
-from snapdiff.functions.digest import DIGEST
+from snapdiff.functions.columns import date_literal, has_key, is_true, other_columns, packed, quoted, values_of
+from snapdiff.functions.digest import DIGEST, fingerprint
 from snapdiff.labels import FLAG, STALE, change_flag
-from snapdiff.operators.feed import BASE_DIGEST, BASE_ROWS, ORDER, base_states, days_late, is_save, last_records
+from snapdiff.operators.feed import (
+    BASE_DIGEST,
+    BASE_ROWS,
+    ORDER,
+    base_states,
+    days_late,
+    is_save,
+    last_records,
+    payload,
+)
 from snapdiff.operators.timeline import LeastAfter, Preceding, Timeline, earlier_rows
 
 
@@ -63,14 +72,17 @@ def label_records(records: DataFrame, known: DataFrame, keys: Sequence[str]) ->
     """Label every record against its key's preceding record, which ``prior_record_id`` names.
 
     No record is judged against a stale one. ``records`` must hold whole batch dates, and ``known`` each
-    key's last record of all earlier ones. Both are fingerprinted.
+    key's last record of all earlier ones, fingerprinted. The records carry their values anyway, so they get
+    their fingerprints only after the shuffle, just before these are compared.
     """
     before_all_batches = date_literal(date.min)
     history = known.withColumns({"batch_date": before_all_batches, "__is_known": F.lit(True)})
     timeline = Timeline(records.unionByName(history, allowMissingColumns=True), keys, ORDER)
     stale, prior = F.col("overtaken"), F.col("__prior")
     version = F.when(~stale, packed(["record_id", "is_deleted", DIGEST]))
-    rows = _with_overtaken(timeline).with_columns(__prior=Preceding(version)).rows
+    digest = F.coalesce(DIGEST, fingerprint(values_of(records, other_columns(payload(records), keys))))
+    digested = _with_overtaken(timeline).transform(lambda rows: rows.withColumn(DIGEST, digest))
+    rows = digested.with_columns(__prior=Preceding(version)).rows
     flag = change_flag(~prior["is_deleted"], is_save(), prior[DIGEST] == F.col(DIGEST))
     return rows.where(F.isnull("__is_known")).select(
         *quoted(records.columns),

@@ -88,14 +88,14 @@ class RunningLabeller(RecordStream):
         days = self.audit.partitions()
         if is_new(self.audit, batch_id):
             reopened = [day for day in days if day >= first]
-            new = fingerprinted(self._stored(reopened, like=records).unionByName(records), self._keys)
+            new = self._stored(reopened, like=records).unionByName(records)
             # The summary is of no use if it reaches into the dates that are labelled again.
             usable = summed_up if summed_up < first else ""
             earlier = self._versions(self._stored([day for day in days if usable < day < first], like=records))
             if usable:
                 earlier = earlier.unionByName(self._known.candidates(earlier))
             with cached(last_records(narrowed_to(earlier, new, self._keys), self._keys)) as known:
-                labelled = label_records(new, known, self._keys).drop(DIGEST).select("*", load_time_column())
+                labelled = label_records(new, known, self._keys).select("*", load_time_column())
                 self.audit.replace_partitions(labelled, reopened, batch_id=batch_id)
 
         closed = sorted(self.audit.partitions())[:-1]

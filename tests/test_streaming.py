@@ -8,6 +8,8 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from snapdiff.functions.digest import DIGEST
+from snapdiff.operators import timeline
 from snapdiff.operators.feed import batch_dates, days_late
 from snapdiff.plans import staff
 from snapdiff.sources.replica import Replica
@@ -145,6 +147,21 @@ def test_running_labels_read_back_only_the_date_that_was_still_open(spark, tmp_p
     assert bag(VersionedTable(spark, tmp_path / "output/known").read().select("record_id")) == bag([(1,), (2,), (3,)])
 
 
+def test_only_known_versions_enter_the_shuffle_with_a_fingerprint(spark, tmp_path, deliver, as_if_large):
+    job = RunningLabeller(spark, str(tmp_path / "output"), KEY)
+    deliver(job, (1, JAN, 7, "a"))
+    repartition, shuffled = timeline.sized_repartition, []
+
+    def note_and_repartition(rows, *layout):
+        shuffled.extend(rows.select("record_id", F.isnotnull(DIGEST)).collect())
+        return repartition(rows, *layout)
+
+    with mock.patch.object(timeline, "sized_repartition", note_and_repartition):
+        deliver(job, (2, FEB, 7, "a"))
+    assert bag(shuffled) == bag([(1, True), (2, False)])
+    assert bag(job.result().select("record_id", "cdc_flag")) == bag([(1, "I"), (2, "NC")])
+
+
 def test_keyless_repeated_late_and_no_records_leave_the_known_versions_right(spark, tmp_path, deliver):
     job = RunningLabeller(spark, str(tmp_path / "output"), KEY)
     deliver(job, (1, JAN, 7, "a"), (1, JAN, 7, "a"), (2, JAN, None, "a"), (3, FEB, 8, None), (4, APR, None, None))
