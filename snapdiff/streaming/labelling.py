@@ -14,7 +14,7 @@ from snapdiff.labels import FLAG, change_flag, load_time_column
 from snapdiff.operators.alignment import conform
 from snapdiff.operators.arrivals import label_records
 from snapdiff.operators.feed import ENVELOPE, fingerprinted, is_save, last_records, payload
-from snapdiff.operators.sizing import narrowed_to
+from snapdiff.operators.sizing import fits_broadcast, narrowed_to
 from snapdiff.operators.skew import measured_lookup
 from snapdiff.operators.validation import check_comparison
 from snapdiff.sources.replica import LastRecords, Replica
@@ -27,7 +27,8 @@ class SnapshotLabeller(RecordStream):
 
     A save is unchanged if it equals any of its key's rows; a deletion is, if the snapshot lacks the key.
     The snapshot is reduced once to one stored fingerprint per key. Only the few keys whose rows differ
-    have their variants in a second table.
+    have their variants in a second table. Neither table changes, so each is measured once, ahead of the
+    micro-batches.
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], snapshot: DataFrame):
@@ -37,6 +38,8 @@ class SnapshotLabeller(RecordStream):
         self._variants = VersionedTable(spark, f"{folder}/variants")
         self._keys = list(keys)
         self._snapshot = snapshot
+        self._digests_fit: bool | None = None
+        self._variants_fit: bool | None = None
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         check_comparison(self._snapshot, payload(stream), self._keys)
@@ -44,19 +47,35 @@ class SnapshotLabeller(RecordStream):
             rows = fingerprinted(conform(self._snapshot, payload(stream).schema), self._keys)
             rows = rows.where(has_key(self._keys)).select(*quoted(self._keys), DIGEST)
             sole = sole_fingerprint(F.col(DIGEST)).alias("__sole")
-            with cached(rows.groupBy(quoted(self._keys)).agg(sole)) as digests:
+            with cached(rows), cached(rows.groupBy(quoted(self._keys)).agg(sole)) as digests:
                 ambiguous = digests.where("__sole IS NULL")
-                self._variants.overwrite(measured_lookup(rows, ambiguous, self._keys, "left_semi").distinct())
+                self._digests_fit = fits_broadcast(_as_known(digests))
+                # A part of a table fits if the whole does. Otherwise it has to be measured.
+                variants = measured_lookup(rows, ambiguous, self._keys, "left_semi", fits=self._digests_fit or None)
+                self._variants.overwrite(variants.distinct())
                 self._digests.overwrite(digests)
+        if self._digests_fit is None:
+            self._digests_fit = fits_broadcast(_as_known(self._digests.read()))
+        if self._variants_fit is None:
+            self._variants_fit = fits_broadcast(_as_equal(self._variants.read()))
         return stream
 
     def take(self, records: DataFrame, batch_id: int) -> None:
         if not is_new(self.audit, batch_id):
             return
+        stored = self._digests.read()
+        digests = narrowed_to(stored, records, self._keys)
+        if self._digests_fit or digests is stored:
+            self._label(records, digests, self._digests_fit, batch_id)
+            return
+        # The part for these few keys may fit although the whole does not. Kept, it is measured without another scan.
+        with cached(digests):
+            self._label(records, digests, None, batch_id)
+
+    def _label(self, records: DataFrame, digests: DataFrame, digests_fit: bool | None, batch_id: int) -> None:
         probes, variant = fingerprinted(records, self._keys), [*self._keys, DIGEST]
-        digests = narrowed_to(self._digests.read(), records, self._keys).withColumn("__known", F.lit(True))
-        variants = self._variants.read().withColumn("__equal", F.lit(True))
-        found = measured_lookup(measured_lookup(probes, digests, self._keys), variants, variant)
+        found = measured_lookup(probes, _as_known(digests), self._keys, fits=digests_fit)
+        found = measured_lookup(found, _as_equal(self._variants.read()), variant, fits=self._variants_fit)
         is_equal = F.coalesce(F.col("__sole") == F.col(DIGEST), "__equal")
         flag = change_flag(F.isnotnull("__known"), is_save(), is_equal)
         self.audit.append(found.select(*quoted(records.columns), flag, load_time_column()), batch_id=batch_id)
@@ -133,3 +152,11 @@ class ReplicaUpdater(StreamJob):
 
     def result(self) -> DataFrame:
         return self.replica.read()
+
+
+def _as_known(digests: DataFrame) -> DataFrame:
+    return digests.withColumn("__known", F.lit(True))
+
+
+def _as_equal(variants: DataFrame) -> DataFrame:
+    return variants.withColumn("__equal", F.lit(True))

@@ -9,16 +9,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapdiff.functions.digest import DIGEST
-from snapdiff.operators import timeline
+from snapdiff.operators import skew, timeline
 from snapdiff.operators.feed import batch_dates, days_late
 from snapdiff.plans import staff
+from snapdiff.session import BROADCAST_BYTES
 from snapdiff.sources.replica import Replica
 from snapdiff.sources.versioned import VersionedTable
 from snapdiff.streaming.activity import EditBursts, HourlyVolume
 from snapdiff.streaming.base import is_new, read_increments
 from snapdiff.streaming.labelling import ReplicaUpdater, RunningLabeller, SnapshotLabeller
 from snapdiff.streaming.snapshots import SnapshotLanding, SnapshotWatcher
-from tests.helpers import bag, stated_rows, stopped_before_publishing
+from tests.helpers import AS_IF_LARGE, bag, settings, stated_rows, stopped_before_publishing
 
 KEY = ["emp_id"]
 JAN, FEB, MAR, APR = (date(2025, month, 1) for month in (1, 2, 3, 4))
@@ -173,6 +174,36 @@ def test_keyless_repeated_late_and_no_records_leave_the_known_versions_right(spa
     assert bag(job.result().select("record_id", "cdc_flag", "prior_record_id")) == bag(labels)
 
 
+def test_a_fixed_snapshot_is_read_once_and_not_measured_for_each_batch(spark, tmp_path, deliver, as_if_large):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string", useArrow=False)
+    def counted(_):
+        reads.add(1)
+        return "a"
+
+    snapshot = spark.range(10).select(F.col("id").cast("int").alias("emp_id"), counted("id").alias("v"))
+    job = SnapshotLabeller(spark, str(tmp_path / "output"), KEY, snapshot.union(spark.sql("SELECT 7, 'b'")))
+    with mock.patch.object(skew, "fits_broadcast", wraps=skew.fits_broadcast) as measure:
+        deliver(job, (1, JAN, 7, "b"))
+        deliver(job, (2, FEB, 8, "b"))
+    assert (reads.value, measure.call_count) == (10, 0)
+    assert bag(job.result().select("record_id", "cdc_flag")) == bag([(1, "NC"), (2, "U")])
+
+
+@pytest.mark.parametrize("limit", ["1000000", "1000", "1"], ids=["all_fit", "a_part_fits", "nothing_fits"])
+def test_null_and_repeated_keys_get_their_labels_whatever_is_broadcast(spark, table, tmp_path, deliver, limit):
+    odd = [(None, "a"), (1, None), (2, "a"), (2, "a"), (3, "a"), (3, "b")]
+    snapshot = table("emp_id int, v string", *odd, *((key, "a") for key in range(100, 150)))
+    labels = {(None, "a"): "I", (1, None): "NC", (1, ""): "U", (2, "a"): "NC", (3, "b"): "NC", (3, "c"): "U"}
+    saves = [(number, JAN, *row) for number, row in enumerate(labels)]
+    with settings(spark, AS_IF_LARGE | {BROADCAST_BYTES: limit}):
+        for part in ([], saves + saves[:2]):
+            job = SnapshotLabeller(spark, str(tmp_path / "output"), KEY, snapshot)
+            deliver(job, *part)
+    assert bag(job.result().select("emp_id", "v", "cdc_flag")) == bag((*row, flag) for row, flag in labels.items())
+
+
 def test_the_tables_that_grow_with_every_batch_are_compacted(spark, odd_dir, tmp_path, monkeypatch):
     monkeypatch.setattr("snapdiff.streaming.base.COMPACT_AFTER", 2)
     replay = Replay(spark, odd_dir, tmp_path, "stream_hourly_volume")
